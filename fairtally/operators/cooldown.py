@@ -71,6 +71,23 @@ class Cooldown:
         timelines = self.timelines(self.candidates(rows, keys), keys)
         return timelines.select(*keys, F.inline_outer("kept")).select(*rows.columns)
 
+    def filter_with_counts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``filter``, adding the days since the previous kept row (``gap_days``) and the rows blocked (``n_blocked``).
+
+        The counts come from whole cells, which is why this is for calendar days only; otherwise use ``flag``.
+        """
+        if self.grain is not Grain.CALENDAR:
+            raise ValueError("blocked rows can be counted per cell only for calendar days")
+        timelines = self.timelines(self.candidates(rows, keys, _size=F.count("*")), keys)
+
+        def with_counts(row: Column, index: Column) -> Column:
+            covered = F.filter("entries", lambda entry: (entry[TICK] - row[TICK]).between(0, self.days - 1))
+            n_blocked = F.aggregate(covered["_size"], F.lit(-1).cast("long"), lambda total, size: total + size)
+            return row.withField("gap_days", row[TICK] - F.get("kept", index - 1)[TICK]).withField("n_blocked", n_blocked)
+
+        kept = timelines.select(*keys, F.inline_outer(F.transform("kept", with_counts)))
+        return kept.select(*rows.columns, "gap_days", "n_blocked")
+
     def cascade(self, rows: DataFrame, identities: Sequence[Sequence[str]], period: Period | None = None) -> DataFrame:
         """Filter by each set of keys in turn, so that later passes see only the survivors of earlier ones.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.workspace import concurrently, materialize
+from fairtally.workspace import materialize_all
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,6 +29,6 @@ def drill_down(summary: DataFrame, details: DataFrame, keys: Sequence[str]) -> D
     The right side of a left join cannot be split, so this is an inner join, which can, plus the
     summary rows that have no details.
     """
-    summary, details = concurrently(summary.sparkSession, [lambda: materialize(summary), lambda: materialize(details)])
+    summary, details = materialize_all(summary, details)
     childless = summary.join(details.select(*keys).distinct(), list(keys), "left_anti")
     return details.join(summary, list(keys)).unionByName(childless, allowMissingColumns=True)

@@ -84,11 +84,12 @@ def combine_words(*pieces: DataFrame) -> DataFrame:
     return first.groupBy(*SURVEY_WORD).agg(*bitmaps)
 
 
-def rates_from_words(words: DataFrame) -> DataFrame:
-    """Count the bits of combined words. A survey that requires nothing has no rate and no row."""
+def rates_from_words(words: DataFrame, *aggregates: Column) -> DataFrame:
+    """Count the bits of each survey's combined words. A survey that requires nothing has no rate and no row."""
     counts = words.where(F.col("required") != 0).groupBy("research_apply_id").agg(
         F.sum(F.bit_count("required")).alias("n_required"),
         F.sum(F.bit_count(F.col("required").bitwiseAND(F.coalesce("answered", F.lit(0))))).alias("n_answered"),
+        *aggregates,
     )
     return counts.withColumn("finish_rate", F.col("n_answered") / F.col("n_required"))
 

@@ -76,7 +76,7 @@ def address_counts(filings: DataFrame) -> DataFrame:
     return filings.dropna(subset=ADDRESS_KEY).groupBy(*ADDRESS_KEY).agg(F.count("*").alias("address_count"))
 
 
-def _firsts_around(filings: DataFrame, config: CampaignConfig, period: Period, *carry: Column) -> DataFrame:
+def _firsts_around(filings: DataFrame, config: CampaignConfig, period: Period, *carry: Column | str) -> DataFrame:
     """The first filings of the period and of the days on either side that a burst can reach."""
     reach = timedelta(days=config.burst_seconds // SECONDS_PER_DAY + 1)
     around = Period(period.start - reach, period.end and period.end + reach)
@@ -84,13 +84,17 @@ def _firsts_around(filings: DataFrame, config: CampaignConfig, period: Period, *
     return first_for_phone(filings.where(up_to_end(created_at, around)), *carry).where(during(created_at, around))
 
 
-def rewarded_filings(warehouse: Warehouse, config: CampaignConfig, period: Period) -> DataFrame:
-    """The period's filings that earn a point, judged against all earlier and later ones."""
+def rewarded_filings(warehouse: Warehouse, config: CampaignConfig, period: Period, *extra: str) -> DataFrame:
+    """The period's filings that earn a point, judged against all earlier and later ones.
+
+    They have their id, creator, time, phone and address, ``nearest_gap_seconds``, ``address_count`` and
+    the ``extra`` columns.
+    """
     filings = scorable_filings(warehouse, config)
     # Only a filing that could earn takes its address, the widest column, through the shuffles.
     # The others play their part in the first two rules and then find no match in the join.
     could_earn = during(F.col("created_at"), period) & ~season_rejected(config)
-    firsts = _firsts_around(filings, config, period, F.when(could_earn, F.col("address")).alias("address"))
+    firsts = _firsts_around(filings, config, period, F.when(could_earn, F.col("address")).alias("address"), *extra)
     within_cap = address_counts(filings).where(F.col("address_count") <= config.max_address_uses)
     return well_spaced(firsts, config).join(within_cap, list(ADDRESS_KEY))
 

@@ -64,15 +64,18 @@ def code_months(rewarded: DataFrame, warehouse: Warehouse, config: CampaignConfi
     )
 
 
-def code_month_applications(months: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
-    """``qr_month_applications`` from the rows of ``code_months``."""
+def code_month_applications(
+    months: DataFrame, warehouse: Warehouse, config: CampaignConfig, details: DataFrame | None = None
+) -> DataFrame:
+    """``qr_month_applications`` from ``code_months``, and from the campaign's application ``details`` if at hand."""
     keys = ("bank_name", *CODE_MONTH)
     from_month = (*keys, "qr_name", "qr_label", "qualified")
     from_application = (
         "task_id", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin",
         "product_name", "apply_date", "state", "rec_amount",
     )
-    details = application_details(warehouse, config, config.since_start)
+    if details is None:
+        details = application_details(warehouse, config, config.since_start)
     details = details.join(milestone_codes(warehouse, config), "qr_id", "left_semi").select(*keys, *from_application)
     return drill_down(months.select(*from_month), details, keys).select(*from_month, *from_application)
 

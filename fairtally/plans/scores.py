@@ -14,11 +14,16 @@ from fairtally.functions.text import spelled_id
 from fairtally.functions.times import during
 from fairtally.operators.ranking import with_running_total
 from fairtally.plans.applications import rewarded_applications
+from fairtally.plans.completion import ANSWER_TABLES
 from fairtally.plans.directory import competing_managers
 from fairtally.plans.filings import rewarded_filings
 from fairtally.plans.milestones import MILESTONE_COLUMNS, reached_milestones
 from fairtally.plans.surveys import rewarded_surveys
+from fairtally.plans.tasks import TASK_TABLES
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
+from fairtally.workspace import materialize_all
+
+SCORING_TABLES = (*TASK_TABLES, *ANSWER_TABLES, "exemptions", "survey_questions", "filings", "managers")
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,10 @@ class Rewarded:
             applications = rewarded_applications(warehouse, config, period)
         return cls(rewarded_filings(warehouse, config, period), applications, rewarded_surveys(warehouse, config, period))
 
+    def materialized(self) -> Rewarded:
+        """The same records, computed once for several reports."""
+        return Rewarded(*materialize_all(self.filings, self.applications, self.surveys))
+
 
 def _credit(rows: DataFrame, activity: Column, record: str, manager: Column, time: str) -> DataFrame:
     return rows.select(

@@ -34,13 +34,17 @@ def complete_enough(config: CampaignConfig) -> Column:
     return F.col("finish_rate") > config.min_finish_rate
 
 
-def surveys(warehouse: Warehouse, config: CampaignConfig, through: Period | None = None) -> DataFrame:
-    """The eligible tasks with a phone whose survey began in the campaign and ended by the end of ``through``."""
+def finished_surveys(warehouse: Warehouse, config: CampaignConfig, through: Period | None = None) -> DataFrame:
+    """The eligible tasks whose survey began in the campaign and ended by the end of ``through``."""
     finish = F.col("research_over_time")
     only = (F.col("research_apply_time") >= config.campaign_start) & finish.isNotNull()
     tasks = eligible(warehouse, config, only if through is None else only & up_to_end(finish, through))
-    timed = tasks.withColumn("duration_seconds", seconds_between(F.col("started_at"), F.col("finished_at")))
-    return timed.where(F.col("mobile").isNotNull()).select(*SURVEY_COLUMNS)
+    return tasks.withColumn("duration_seconds", seconds_between(F.col("started_at"), F.col("finished_at")))
+
+
+def surveys(warehouse: Warehouse, config: CampaignConfig, through: Period | None = None) -> DataFrame:
+    """The finished surveys that enter the cooldown: those with a phone, with or without managers."""
+    return finished_surveys(warehouse, config, through).where(F.col("mobile").isNotNull()).select(*SURVEY_COLUMNS)
 
 
 def with_finish_rate(rows: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:

@@ -10,6 +10,7 @@ from fairtally.plans.directory import CONTACTS, village_banks, with_manager_name
 from fairtally.sources.schemas import NO_BANK
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
+TASK_TABLES = ("loan_tasks", "applicants", "qr_codes", "banks")
 # The two ways in which a bank recognises a returning customer, in the order in which scoring applies them.
 CUSTOMER_KEYS = {"mobile": ("bank_id", "mobile"), "id_card": ("bank_id", "id_card")}
 

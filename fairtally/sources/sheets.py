@@ -35,9 +35,9 @@ def write_sheets(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) ->
     writer.options(**_DIALECT, header=True, lineSep="\n", maxRecordsPerFile=MAX_SHEET_ROWS).csv(folder)
 
 
-def read_sheets(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
+def read_sheets(spark: SparkSession, path: str, schema: StructType | str, **options: bool | str) -> DataFrame:
     """Read a CSV file, or all of them below a folder, by column position. A malformed row is an error."""
     # Spark reads a blank cell as this text and then nulls every cell equal to it, so no real cell may be.
     never_in_data = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_DIALECT, header=header, nullValue=never_in_data)
-    return reader.options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True).csv(path)
+    reader = spark.read.schema(schema).options(**_DIALECT, header=True, nullValue=never_in_data, multiLine=True)
+    return reader.options(mode="FAILFAST", recursiveFileLookup=True).options(**options).csv(path)

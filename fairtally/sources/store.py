@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairtally.sources.files import Folder
-from fairtally.workspace import concurrently
+from fairtally.workspace import concurrently, fresh_folder
 
 WHOLE_TABLE = "all"
 _COMMITS = "_commits"
@@ -175,3 +175,8 @@ class Store(StoreView):
             }
             self._folder.create_text(f"{_COMMITS}/{state['number']:010d}.json", json.dumps(state, sort_keys=True))
             self._state = state
+
+
+def open_store(spark: SparkSession, output: str | os.PathLike | None, name: str) -> Store:
+    """The store ``name`` in the folder ``output``. Without one, a new folder on shared storage is used."""
+    return Store(spark, fresh_folder(spark, name) if output is None else f"{os.fspath(output).rstrip('/')}/{name}")
