@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import calendar
 import tomllib
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date, timedelta
 from enum import StrEnum
+from typing import Any
+
+
+class ConfigError(ValueError):
+    """Settings that make no sense."""
 
 
 class Mode(StrEnum):
@@ -25,7 +30,7 @@ class Period:
 
     def __post_init__(self) -> None:
         if self.end is not None and self.end < self.start:
-            raise ValueError(f"the period ends on {self.end}, before it starts on {self.start}")
+            raise ConfigError(f"the period ends on {self.end}, before it starts on {self.start}")
 
     @classmethod
     def week_of(cls, day: date) -> Period:
@@ -41,7 +46,7 @@ class Period:
     def sundays(self) -> list[date]:
         """The last day of every week that the period touches."""
         if self.end is None:
-            raise ValueError("an open period has no last week")
+            raise ConfigError("an open period has no last week")
         first, last = Period.week_of(self.start).end, Period.week_of(self.end).end
         return [first + timedelta(days=offset) for offset in range(0, (last - first).days + 1, 7)]
 
@@ -116,7 +121,7 @@ class CampaignConfig:
         }
         broken = [requirement for requirement, met in requirements.items() if not met]
         if broken:
-            raise ValueError("; ".join(broken))
+            raise ConfigError("; ".join(broken))
 
     @property
     def since_start(self) -> Period:
@@ -142,17 +147,24 @@ class CampaignConfig:
         return replace(self, mode=mode)
 
     def with_toml(self, text: str) -> CampaignConfig:
-        """A copy with the settings of a TOML document applied; an unknown setting is an error."""
-        settings = tomllib.loads(text)
-        unknown = settings.keys() - {field.name for field in fields(self)}
-        if unknown:
-            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
-        for name, value in settings.items():
-            if isinstance(value, dict):
-                settings[name] = replace(getattr(self, name), **value)
-            elif isinstance(value, list):
-                settings[name] = tuple(value)
-        return replace(self, **settings)
+        """A copy with the settings of a TOML document applied; an unknown or mistyped one is an error."""
+        try:
+            return _overridden(self, tomllib.loads(text), "settings")
+        except ValueError as error:
+            raise ConfigError(str(error)) from error
+
+
+def _overridden(default: Any, value: Any, name: str) -> Any:
+    """``value`` in the place of ``default``, whose type it has to fit. A table changes only the fields it names."""
+    if is_dataclass(default) and isinstance(value, dict):
+        if unknown := value.keys() - {field.name for field in fields(default)}:
+            raise ConfigError(f"unknown in {name}: {', '.join(sorted(unknown))}")
+        return replace(default, **{key: _overridden(getattr(default, key), item, key) for key, item in value.items()})
+    if type(value) is type(default):
+        return value
+    if (type(value), type(default)) in {(int, float), (list, tuple), (str, Mode)}:
+        return type(default)(value)
+    raise ConfigError(f"{name} has to be like {default!r}, not {value!r}")
 
 
 WEEKLY = CampaignConfig()

@@ -33,6 +33,10 @@ def standalone_sql(statement: str) -> str:
     return f"WITH {prelude}\nSELECT * FROM (\n{statement}\n)" if needed else statement
 
 
+def has_definition(name: str) -> bool:
+    return name in _statements()
+
+
 def sql_definition(name: str) -> str:
     """The standalone statement of the report ``name``."""
     return standalone_sql(_statements()[name])

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairtally.config import WEEKLY, CampaignConfig, Mode, Period
+from fairtally.config import WEEKLY, CampaignConfig, ConfigError, Mode, Period
 from fairtally.functions.times import week_end
 from fairtally.plans.leaderboards import enrolled_totals, rank_banks, rank_managers
 from fairtally.plans.scores import SCORING_TABLES, score_days
@@ -22,7 +22,7 @@ def publish_weeks(store: Store, warehouse: Warehouse, config: CampaignConfig, su
     """
     sundays = sorted(set(sundays))
     if any(Period.week_of(day).end != day for day in sundays):
-        raise ValueError("a week is named by its Sunday")
+        raise ConfigError("a week is named by its Sunday")
     if not sundays:
         return
     warehouse.verify([*SCORING_TABLES, "roster"])

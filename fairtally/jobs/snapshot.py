@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.sources.schemas import TABLES
-from fairtally.sources.store import StoreView, open_store
+from fairtally.sources.store import NotPublishedError, StoreView, open_store
 from fairtally.sources.warehouse import Frames, Source, Warehouse, open_warehouse
 from fairtally.workspace import concurrently
 
@@ -24,7 +24,7 @@ def _missing_tables(store: StoreView, label: str) -> list[str]:
 def open_snapshot(store: StoreView, label: str) -> Warehouse:
     """A snapshot as a source for any job. One that lacks a table is refused."""
     if missing := _missing_tables(store, label):
-        raise LookupError(f"the snapshot {label} is not complete: it lacks {', '.join(missing)}")
+        raise NotPublishedError(f"the snapshot {label} is not complete: it lacks {', '.join(missing)}")
     return Frames(store.spark, {table: store.read(table, label) for table in TABLES})
 
 

@@ -21,7 +21,7 @@ from fairtally.plans.milestones import MILESTONE_COLUMNS, reached_milestones
 from fairtally.plans.surveys import rewarded_surveys
 from fairtally.plans.tasks import TASK_TABLES
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
-from fairtally.workspace import materialize_all
+from fairtally.workspace import concurrently, materialize_all
 
 SCORING_TABLES = (*TASK_TABLES, *ANSWER_TABLES, "exemptions", "survey_questions", "filings", "managers")
 
@@ -38,11 +38,16 @@ class Rewarded:
     def during(cls, warehouse: Warehouse, config: CampaignConfig, period: Period) -> Rewarded:
         """What it takes to score ``period``. Milestones count from the first of the month, so applications do too."""
         if config.mode is Mode.MONTHLY:
-            whole_months = Period(period.start.replace(day=1), period.end)
-            applications = rewarded_applications(warehouse, config, whole_months, *MILESTONE_COLUMNS)
+            span, extra = Period(period.start.replace(day=1), period.end), MILESTONE_COLUMNS
         else:
-            applications = rewarded_applications(warehouse, config, period)
-        return cls(rewarded_filings(warehouse, config, period), applications, rewarded_surveys(warehouse, config, period))
+            span, extra = period, ()
+        # No data moves yet, but laying out these three plans takes long enough to be worth overlapping.
+        plans = [
+            lambda: rewarded_filings(warehouse, config, period),
+            lambda: rewarded_applications(warehouse, config, span, *extra),
+            lambda: rewarded_surveys(warehouse, config, period),
+        ]
+        return cls(*concurrently(warehouse.spark, plans))
 
     def materialized(self) -> Rewarded:
         """The same records, computed once for several reports."""

@@ -34,6 +34,10 @@ WHOLE_TABLE = "all"
 _COMMITS = "_commits"
 
 
+class NotPublishedError(LookupError):
+    """A store does not hold what was asked of it."""
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
@@ -61,8 +65,10 @@ class StoreView:
 
     def locate(self, table: str, label: str = WHOLE_TABLE) -> str | None:
         """The folder that holds a part, or ``None`` for an empty part that needed none."""
-        name = self._entry(table)["parts"][label]
-        return name and self._folder.locate(name)
+        parts = self._entry(table)["parts"]
+        if label not in parts:
+            raise NotPublishedError(f"{self._folder.locate(table)} has not been published for {label}")
+        return parts[label] and self._folder.locate(parts[label])
 
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._entry(table)["schema"])
@@ -76,7 +82,7 @@ class StoreView:
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self._state["tables"]:
-            raise LookupError(f"nothing has been published as {self._folder.locate(table)}")
+            raise NotPublishedError(f"nothing has been published as {self._folder.locate(table)}")
         return self._state["tables"][table]
 
     def _folders_in_use(self) -> set[str]:

@@ -4,3 +4,20 @@ Rows may arrive in any order and none is dropped for being late, so there are no
 corrects the stored result instead. Each function takes a ``Warehouse`` in which the tables that it follows
 are streams, and returns a ``LiveJob``.
 """
+
+from fairtally.streaming.completion import survey_progress
+from fairtally.streaming.filings import address_cap_counts, burst_alerts, first_filing_register
+from fairtally.streaming.leaderboard import live_leaderboard
+from fairtally.streaming.tasks import cooldown_verdicts, qr_progress, task_intake
+
+# Each job by name, with the tables that it follows.
+LIVE_JOBS = {
+    "task_intake": (task_intake, ("loan_tasks",)),
+    "cooldown_verdicts": (cooldown_verdicts, ("loan_tasks",)),
+    "qr_progress": (qr_progress, ("loan_tasks",)),
+    "first_filing_register": (first_filing_register, ("filings",)),
+    "burst_alerts": (burst_alerts, ("filings",)),
+    "address_cap_counts": (address_cap_counts, ("filings",)),
+    "survey_progress": (survey_progress, ("survey_answers", "photo_answers")),
+    "live_leaderboard": (live_leaderboard, ("loan_tasks", "filings")),
+}
