@@ -61,3 +61,13 @@ def up_to_end(time: Column, period: Period) -> Column:
 def during(time: Column, period: Period) -> Column:
     """Whether a time or date lies in ``period``, as plain comparisons that a scan can take over."""
     return (time >= period.start) & up_to_end(time, period)
+
+
+def text_up_to_end(text: Column, period: Period) -> Column:
+    """``up_to_end`` for a time that is still text. Readable times sort like their text, so nothing is parsed."""
+    return F.lit(True) if period.end is None else text < str(period.end + timedelta(days=1))
+
+
+def text_during(text: Column, period: Period) -> Column:
+    """``during`` for a time that is still text."""
+    return (text >= str(period.start)) & text_up_to_end(text, period)

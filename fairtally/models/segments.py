@@ -1,5 +1,7 @@
 """Groups of managers whose filings fail the rules in the same way."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,9 @@ from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.labels import look_up
 from fairtally.plans.filings import filing_rule_flags
 from fairtally.sources.warehouse import Source
-from fairtally.workspace import materialize
+from fairtally.workspace import concurrently, materialize
 
-_SEEDS = range(1, 11)
+_STARTS = 5
 
 
 def manager_filing_segments(
@@ -38,16 +40,14 @@ def manager_filing_segments(
     segments = min(segments, profiles.count())
     if segments < 2:
         return creators.withColumn("segment", F.lit(0))
-    model = _fit_without_empty_segments(profiles, segments)
+    model = _best_fit(profiles, segments)
     by_carefulness = sorted(range(segments), key=lambda cluster: model.clusterCenters()[cluster].sum())
     segment = look_up(F.col("prediction"), {cluster: number for number, cluster in enumerate(by_carefulness)})
     return model.transform(creators.select("*", features)).select(*creators.columns, segment.alias("segment"))
 
 
-def _fit_without_empty_segments(profiles: DataFrame, segments: int) -> KMeansModel:
-    """An unlucky start can leave a centre without members; another seed is tried then."""
-    for seed in _SEEDS:
-        model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-4).fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            return model
-    raise RuntimeError(f"k-means left one of {segments} segments empty from every start")
+def _best_fit(profiles: DataFrame, segments: int) -> KMeansModel:
+    """The tightest result of several starts. One start can settle badly, or leave a centre without members."""
+    learners = [KMeans(k=segments, weightCol="count", seed=seed, initSteps=3, maxIter=100) for seed in range(_STARTS)]
+    models = concurrently(profiles.sparkSession, [partial(learner.fit, profiles) for learner in learners])
+    return min(models, key=lambda model: model.summary.trainingCost)

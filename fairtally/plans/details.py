@@ -3,15 +3,13 @@
 Each has its own idea of which banks and customers belong in it, so the details need not add up to the scores.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.labels import SURVEY_STATUSES
 from fairtally.functions.text import readable_phone, spelled_id
-from fairtally.functions.times import during, up_to_end
+from fairtally.functions.times import during, text_during, up_to_end
 from fairtally.plans.applications import application_cooldown
 from fairtally.plans.directory import IDENTITY, bank_is_active, managers, village_banks, with_readable_contacts
 from fairtally.plans.filings import rewarded_filings
@@ -22,9 +20,8 @@ from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
 def filing_details(rewarded: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
     """``valid_filings`` from the period's rewarded filings."""
-    stored_time, period = F.col("c_date"), config.period
-    in_period = (stored_time >= str(period.start)) & (stored_time < str(period.end + timedelta(days=1)))
-    as_entered = warehouse["filings"].where(in_period).select(
+    in_period = warehouse["filings"].where(text_during(F.col("c_date"), config.period))
+    as_entered = in_period.select(
         F.col("id").alias("filing_id"),
         spelled_id(F.col("bank_id")).alias("bank_id"),
         spelled_id(F.col("c_user")).alias("manager_id"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.text import null_if_blank
-from fairtally.functions.times import SECONDS_PER_DAY, during, parse_time, up_to_end
+from fairtally.functions.times import SECONDS_PER_DAY, during, parse_time, text_during, text_up_to_end
 from fairtally.operators.bursts import drop_bursts
 from fairtally.operators.joins import join_summary
 from fairtally.operators.per_key import first_per_key
@@ -28,16 +28,17 @@ def _campaign_filings(warehouse: Warehouse, config: CampaignConfig, needed: str)
     """Hand-entered filings since the campaign began that have the stored column ``needed``.
 
     ``phone`` is the preferred phone or else the basic one, as stored. ``address`` is null if left blank.
+    ``c_date`` stays beside ``created_at`` because a bound on the stored text reaches the scan.
     """
     created_at = parse_time(F.col("c_date"))
-    # Readable times sort like their text, so the date bound can be left to the scan.
-    in_campaign = (F.col("c_date") >= str(config.campaign_start)) & created_at.isNotNull()
+    in_campaign = text_during(F.col("c_date"), config.since_start) & created_at.isNotNull()
     by_hand = (F.col("data_source") == config.filing_source) & ~F.col("c_user").eqNullSafe(str(NO_CREATOR))
     filings = warehouse["filings"].where(by_hand & F.col(needed).isNotNull() & in_campaign)
     return filings.select(
         F.col("id").alias("filing_id"),
         "bank_id",
         "c_user",
+        "c_date",
         created_at.alias("created_at"),
         F.coalesce("extentive52", "mobile_phone").alias("phone"),
         F.col("extentive45").alias("season"),
@@ -80,8 +81,8 @@ def _firsts_around(filings: DataFrame, config: CampaignConfig, period: Period, *
     """The first filings of the period and of the days on either side that a burst can reach."""
     reach = timedelta(days=config.burst_seconds // SECONDS_PER_DAY + 1)
     around = Period(period.start - reach, period.end and period.end + reach)
-    created_at = F.col("created_at")
-    return first_for_phone(filings.where(up_to_end(created_at, around)), *carry).where(during(created_at, around))
+    contenders = filings.where(text_up_to_end(F.col("c_date"), around))
+    return first_for_phone(contenders, *carry).where(during(F.col("created_at"), around))
 
 
 def rewarded_filings(warehouse: Warehouse, config: CampaignConfig, period: Period, *extra: str) -> DataFrame:
@@ -93,7 +94,7 @@ def rewarded_filings(warehouse: Warehouse, config: CampaignConfig, period: Perio
     filings = scorable_filings(warehouse, config)
     # Only a filing that could earn takes its address, the widest column, through the shuffles.
     # The others play their part in the first two rules and then find no match in the join.
-    could_earn = during(F.col("created_at"), period) & ~season_rejected(config)
+    could_earn = text_during(F.col("c_date"), period) & ~season_rejected(config)
     firsts = _firsts_around(filings, config, period, F.when(could_earn, F.col("address")).alias("address"), *extra)
     within_cap = address_counts(filings).where(F.col("address_count") <= config.max_address_uses)
     return well_spaced(firsts, config).join(within_cap, list(ADDRESS_KEY))
@@ -108,7 +109,7 @@ def filing_verdicts(warehouse: Warehouse, config: CampaignConfig, period: Period
     firsts = _firsts_around(filings, config, period).drop("phone")
     overused = address_counts(filings).where(F.col("address_count") > config.max_address_uses)
     marked = (
-        join_summary(filings.where(during(F.col("created_at"), period)), overused, ADDRESS_KEY)
+        join_summary(filings.where(text_during(F.col("c_date"), period)), overused, ADDRESS_KEY)
         .join(firsts.select("filing_id", F.lit(True).alias("first")), "filing_id", "left")
         .join(well_spaced(firsts, config).select("filing_id", F.lit(True).alias("spaced")), "filing_id", "left")
     )

@@ -4,7 +4,7 @@ Overwriting a folder in place destroys the published report before its successor
 writes each result to a new folder instead, and a small numbered file then says which folders are current::
 
     <root>/_commits/0000000002.json
-    <root>/manager_ranking/0000000002-1f3a9c0e/part-....parquet
+    <root>/manager_ranking/2019-12-22.v2.1f3a9c0e55d2/part-....parquet
 
 A table consists of labelled parts, usually one per reporting period, and a transaction replaces only the
 parts that it writes. A store has one writer at a time; a second one fails when it commits. Folders of
@@ -16,6 +16,7 @@ from __future__ import annotations
 import copy
 import json
 import os
+import re
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -32,6 +33,7 @@ from fairtally.workspace import concurrently, fresh_folder
 
 WHOLE_TABLE = "all"
 _COMMITS = "_commits"
+_FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
 class NotPublishedError(LookupError):
@@ -99,7 +101,7 @@ class Transaction(StoreView):
 
     def new_part(self, table: str, schema: StructType, label: str = WHOLE_TABLE) -> str:
         """Reserve an unused folder as the part ``label``, for the caller to fill in any format."""
-        self._parts(table, schema)[label] = self._reserve(table)
+        self._parts(table, schema)[label] = self._reserve(table, label)
         return self.locate(table, label)
 
     def put(self, table: str, rows: DataFrame, label: str = WHOLE_TABLE) -> DataFrame:
@@ -114,7 +116,7 @@ class Transaction(StoreView):
 
     def put_by_date(self, table: str, rows: DataFrame, column: str, labels: Sequence[str]) -> None:
         """Write one part per date in a single pass. ``labels`` lists all the dates, also those without rows."""
-        name = self._reserve(table)
+        name = self._reserve(table, f"by_{column}")
         rows.withColumn("label", F.col(column)).write.partitionBy("label").parquet(self._folder.locate(name))
         filled = self._folder.children(name)
         parts = {label: f"{name}/label={label}" if f"label={label}" in filled else None for label in labels}
@@ -130,10 +132,10 @@ class Transaction(StoreView):
         entry["schema"] = schema.jsonValue()
         return entry["parts"]
 
-    def _reserve(self, table: str) -> str:
-        if not table.isidentifier() or table.startswith("_"):
-            raise ValueError(f"{table!r} cannot name a table")
-        name = f"{table}/{self._state['number'] + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _reserve(self, table: str, label: str) -> str:
+        if not (_FOLDER_NAME.fullmatch(table) and _FOLDER_NAME.fullmatch(label)):
+            raise ValueError(f"the table {table!r} and the label {label!r} have to be plain folder names")
+        name = f"{table}/{label}.v{self._state['number'] + 1}.{uuid.uuid4().hex[:12]}"
         self.made.append(name)
         return name
 

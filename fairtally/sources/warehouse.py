@@ -2,15 +2,27 @@
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.sources.schemas import SCHEMAS, SchemaError, conform, convert_types, schema_problems
 from fairtally.workspace import concurrently
 
 
+@contextmanager
+def _explaining_absence(table: str, place: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise SchemaError(f"the table {table} is missing: there is no {place}") from error
+        raise
+
+
 class Warehouse(ABC):
     """The input tables by name: ``warehouse["filings"]`` has exactly the declared columns."""
 
@@ -59,7 +71,8 @@ class ParquetFolder(Warehouse):
         self._checked = checked
 
     def as_stored(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(table))
+        with _explaining_absence(table, self._path(table)):
+            return self.spark.read.parquet(self._path(table))
 
     def _open(self, table: str) -> DataFrame:
         if self._checked:
@@ -83,7 +96,9 @@ class CatalogTables(Warehouse):
         self._names = dict(names or {})
 
     def as_stored(self, table: str) -> DataFrame:
-        return convert_types(table, self.spark.table(self._names.get(table, self._prefix + table)))
+        name = self._names.get(table, self._prefix + table)
+        with _explaining_absence(table, name):
+            return convert_types(table, self.spark.table(name))
 
 
 class Frames(Warehouse):

@@ -58,7 +58,6 @@ def address_cap_counts(warehouse: Warehouse, config: CampaignConfig = WEEKLY) ->
 
     The use that breaks the cap also moves the earlier uses over, on their own days.
     """
-    outcomes = ["n_passing", "n_over_cap", "n_no_address"]
 
     def passing(uses: str) -> Column:
         within_cap = F.sum(uses).over(Window.partitionBy(*ADDRESS_KEY)) <= config.max_address_uses
@@ -75,19 +74,15 @@ def address_cap_counts(warehouse: Warehouse, config: CampaignConfig = WEEKLY) ->
         has_address = F.col("address").isNotNull()
         corrections = changed.select(
             *DAILY_COUNTS.keys,
-            F.when(has_address, F.col("passed")).otherwise(0),
-            F.when(has_address, F.col("added") - F.col("passed")).otherwise(0),
-            F.when(has_address, 0).otherwise(F.col("added")),
-        )
-        counts = DAILY_COUNTS.read(transaction, matching=changed.select(*DAILY_COUNTS.keys)).union(corrections)
-        counts = counts.groupBy(*DAILY_COUNTS.keys).agg(*[F.sum(name).alias(name) for name in outcomes])
-        concurrently(
-            transaction.spark,
-            [
-                lambda: ADDRESS_DAYS.upsert(transaction, changed.where(has_address)),
-                lambda: DAILY_COUNTS.upsert(transaction, counts),
-            ],
+            F.when(has_address, F.col("passed")).otherwise(0).alias("n_passing"),
+            F.when(has_address, F.col("added") - F.col("passed")).otherwise(0).alias("n_over_cap"),
+            F.when(has_address, 0).otherwise(F.col("added")).alias("n_no_address"),
         )
+        updates = [
+            lambda: ADDRESS_DAYS.upsert(transaction, changed.where(has_address)),
+            lambda: DAILY_COUNTS.add(transaction, corrections),
+        ]
+        concurrently(transaction.spark, updates)
 
     filings = scorable_filings(warehouse, config).where(F.col("c_user").isNotNull())
     return LiveJob(filings.select(*ADDRESS_KEY, F.col("created_at").cast("date").alias("day")), apply, DAILY_COUNTS.read)
