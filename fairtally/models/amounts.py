@@ -23,7 +23,8 @@ def credit_amount_model(spark: SparkSession, source: Source, config: CampaignCon
     tasks = application_features(open_warehouse(spark, source))
     priced = tasks.where((F.col("m_state") == config.admitted_state) & F.col("log_amount").isNotNull())
     known = F.col("loan_apply_time") < config.period.start
-    training, judged = materialize(priced.where(known).select("log_amount", *_CATEGORIES)), priced.where(~known)
+    training = materialize(priced.where(known).select("log_amount", *_CATEGORIES))
+    judged = priced.where(~known)
 
     size, lowest, highest = training.agg(F.count("*"), F.min("log_amount"), F.max("log_amount")).first()
     if lowest == highest:

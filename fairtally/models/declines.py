@@ -27,7 +27,8 @@ def survey_decline_model(spark: SparkSession, source: Source, config: CampaignCo
     closed = closed.withColumn("declined", F.col("research_status") == SURVEY_DECLINED)
     known = F.col("research_over_time") < config.period.start
     outcome = F.col("declined").cast("double").alias("outcome")
-    training, judged = materialize(closed.where(known).select(outcome, "log_amount", *_CATEGORIES)), closed.where(~known)
+    training = materialize(closed.where(known).select(outcome, "log_amount", *_CATEGORIES))
+    judged = closed.where(~known)
 
     size, declined_share, usual_log_amount = training.agg(F.count("*"), F.avg("outcome"), F.avg("log_amount")).first()
     if declined_share in (None, 0.0, 1.0):

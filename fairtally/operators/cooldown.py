@@ -14,7 +14,7 @@ fold over each key's timeline. To keep that timeline short however many rows a k
 A year of one key comes to at most 366 entries by day, or 8,784 by hour.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -88,7 +88,7 @@ class Cooldown:
         kept = timelines.select(*keys, F.inline_outer(F.transform("kept", with_counts)))
         return kept.select(*rows.columns, "gap_days", "n_blocked")
 
-    def cascade(self, rows: DataFrame, identities: Sequence[Sequence[str]], period: Period | None = None) -> DataFrame:
+    def cascade(self, rows: DataFrame, identities: Iterable[Sequence[str]], period: Period | None = None) -> DataFrame:
         """Filter by each set of keys in turn, so that later passes see only the survivors of earlier ones.
 
         With a ``period``, only its rows are returned. Earlier rows still block; later ones are not read.

@@ -30,7 +30,7 @@ def applications(warehouse: Warehouse, config: CampaignConfig, through: Period |
 def rewarded_applications(warehouse: Warehouse, config: CampaignConfig, period: Period, *extra: str) -> DataFrame:
     """The period's applications that earn points: ``APPLICATION_COLUMNS``, ``apply_date`` and ``extra`` columns."""
     history = applications(warehouse, config, period).select(*APPLICATION_COLUMNS, *extra)
-    survivors = application_cooldown(config).cascade(history, list(CUSTOMER_KEYS.values()), period)
+    survivors = application_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period)
     return _in_campaign(survivors, config)
 
 

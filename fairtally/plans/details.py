@@ -46,7 +46,7 @@ def application_details(warehouse: Warehouse, config: CampaignConfig, period: Pe
     at_active_banks = admitted(warehouse, config, up_to_end(stored_time, period)).where(bank_is_active(config))
     credited = attributed(at_active_banks, warehouse).where(F.col("manager_id").isNotNull())
     history = with_contacts(credited, warehouse["applicants"]).select("task_id", "applied_at", *IDENTITY)
-    survivors = application_cooldown(config).cascade(history, list(CUSTOMER_KEYS.values()), period)
+    survivors = application_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period)
     details = described(warehouse, config, during(stored_time, period) & (stored_time >= config.campaign_start))
     return with_readable_contacts(survivors.join(details, "task_id")).select(
         "task_id", "bank_name", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin",

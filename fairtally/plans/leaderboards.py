@@ -68,6 +68,11 @@ def bank_ranking(spark: SparkSession, source: Source, config: CampaignConfig = W
     return rank_banks(_period_totals(open_warehouse(spark, source), config))
 
 
+def bank_ranking_monthly(spark: SparkSession, source: Source, config: CampaignConfig = MONTHLY) -> DataFrame:
+    """``bank_ranking`` by points that include channel and referral milestones."""
+    return bank_ranking(spark, source, config.in_mode(Mode.MONTHLY))
+
+
 def campaign_standings(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
     """Each manager's cumulative points, ranks and places gained, week by week through the contest.
 

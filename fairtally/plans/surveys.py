@@ -54,13 +54,15 @@ def with_finish_rate(rows: DataFrame, warehouse: Warehouse, config: CampaignConf
 
 def rewarded_surveys(warehouse: Warehouse, config: CampaignConfig, period: Period | None = None) -> DataFrame:
     """The surveys finished in the period that earn points: ``SURVEY_COLUMNS`` and ``finish_rate``."""
-    survivors = survey_cooldown(config).cascade(surveys(warehouse, config, period), list(CUSTOMER_KEYS.values()), period)
+    history = surveys(warehouse, config, period)
+    survivors = survey_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period)
     return with_finish_rate(survivors.where(long_enough(config)), warehouse, config).where(complete_enough(config))
 
 
 def survey_verdicts(warehouse: Warehouse, config: CampaignConfig, period: Period | None = None) -> DataFrame:
     """The surveys finished in the period with the audit's verdict on each rule and on all (``is_valid``)."""
-    flagged = survey_cooldown(config).flag(materialize(surveys(warehouse, config, period)), CUSTOMER_KEYS, period)
+    history = materialize(surveys(warehouse, config, period))
+    flagged = survey_cooldown(config).flag(history, CUSTOMER_KEYS, period)
     cooldown_kept = F.col("mobile_kept") & F.col("id_card_kept")
     verdicts = {
         "cooldown_kept": cooldown_kept,

@@ -59,6 +59,7 @@ _REPORTS = (
     leaderboards.manager_ranking,
     leaderboards.manager_ranking_monthly,
     leaderboards.bank_ranking,
+    leaderboards.bank_ranking_monthly,
     leaderboards.campaign_standings,
     details.valid_filings,
     details.valid_applications,

@@ -98,6 +98,7 @@ class Transaction(StoreView):
     def __init__(self, spark: SparkSession, folder: Folder, state: dict[str, Any]) -> None:
         super().__init__(spark, folder, state)
         self.made: list[str] = []
+        self.changed: dict[str, dict[str, Any]] = {}
 
     def new_part(self, table: str, schema: StructType, label: str = WHOLE_TABLE) -> str:
         """Reserve an unused folder as the part ``label``, for the caller to fill in any format."""
@@ -124,11 +125,13 @@ class Transaction(StoreView):
 
     def withdraw(self, table: str, labels: Sequence[str]) -> None:
         """Take parts out of a table. Their files stay."""
+        parts = self._parts(table, self.schema(table))
         for label in labels:
-            del self._entry(table)["parts"][label]
+            del parts[label]
 
     def _parts(self, table: str, schema: StructType) -> dict[str, str | None]:
-        entry = self._state["tables"].setdefault(table, {"parts": {}})
+        """A table's folders by label, to be changed in place."""
+        entry = self.changed[table] = self._state["tables"].setdefault(table, {"parts": {}})
         entry["schema"] = schema.jsonValue()
         return entry["parts"]
 
@@ -174,11 +177,10 @@ class Store(StoreView):
         return [self._folder.locate(name) for name in sorted(found - self._folders_in_use())]
 
     def _commit(self, transaction: Transaction) -> None:
-        written = {name.split("/")[0] for name in transaction.made}
         with self._committing:
             state = {
                 "number": self._state["number"] + 1,
-                "tables": self._state["tables"] | {table: transaction._entry(table) for table in written},
+                "tables": self._state["tables"] | transaction.changed,
                 "progress": self.progress | transaction.progress,
             }
             self._folder.create_text(f"{_COMMITS}/{state['number']:010d}.json", json.dumps(state, sort_keys=True))

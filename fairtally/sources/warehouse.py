@@ -88,6 +88,10 @@ class CatalogTables(Warehouse):
 
     A table is found under ``names[table]``, or else under its own name after ``prefix`` (``"sales."``).
     Times and ids that the catalog stores as text are converted.
+
+    A catalog may keep two of the tables in halves. If it has ``question_groups`` (``version_id``,
+    ``group_id``, ``enable``), the questions get their ``group_enable`` from there. If it has
+    ``group_exemptions`` (``id``, ``task_id``, ``group_id``), those are added to the exempt questions.
     """
 
     def __init__(self, spark: SparkSession, prefix: str = "", names: Mapping[str, str] | None = None) -> None:
@@ -96,9 +100,23 @@ class CatalogTables(Warehouse):
         self._names = dict(names or {})
 
     def as_stored(self, table: str) -> DataFrame:
+        rows = self._read(table)
+        if table == "survey_questions" and self._has("question_groups"):
+            groups = self._read("question_groups").select("version_id", "group_id", "enable")
+            rows = rows.join(groups.toDF("version_id", "g_id", "group_enable"), ["version_id", "g_id"], "left")
+        if table == "exemptions" and self._has("group_exemptions"):
+            questions = rows.select("id", "task_id", "xy_id")
+            groups = self._read("group_exemptions").select("id", "task_id", "group_id")
+            rows = questions.unionByName(groups, allowMissingColumns=True)
+        return convert_types(table, rows)
+
+    def _read(self, table: str) -> DataFrame:
         name = self._names.get(table, self._prefix + table)
         with _explaining_absence(table, name):
-            return convert_types(table, self.spark.table(name))
+            return self.spark.table(name)
+
+    def _has(self, table: str) -> bool:
+        return table in self._names or self.spark.catalog.tableExists(self._prefix + table)
 
 
 class Frames(Warehouse):

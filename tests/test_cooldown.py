@@ -93,13 +93,13 @@ def test_ties_go_to_the_lowest_id_within_each_key(spark):
 
 def test_cascading_and_judging_independently_keep_different_rows(spark):
     rows = frame(spark, COLUMNS, on_days(("A", "X", 0), ("A", "Y", 50), ("B", "Y", 120), ("C", "Y", 160)))
-    assert values(HUNDRED_DAYS.cascade(rows, list(BOTH_KEYS.values())), "id") == [1, 3]
+    assert values(HUNDRED_DAYS.cascade(rows, BOTH_KEYS.values()), "id") == [1, 3]
     assert values(HUNDRED_DAYS.flag(rows, BOTH_KEYS).where("mobile_kept AND card_kept"), "id") == [1, 4]
 
 
 def test_a_row_without_the_second_key_still_blocks_by_the_first(spark):
     rows = frame(spark, COLUMNS, on_days(("A", None, 0), ("A", "X", 10), (None, "Y", 0)))
-    assert values(HUNDRED_DAYS.cascade(rows, list(BOTH_KEYS.values())), "id") == []
+    assert values(HUNDRED_DAYS.cascade(rows, BOTH_KEYS.values()), "id") == []
     assert by_key(HUNDRED_DAYS.flag(rows, BOTH_KEYS), "id", "mobile_kept", "card_kept") == {2: (False, True)}
 
 
@@ -109,7 +109,7 @@ def test_crowded_keys_match_a_plain_walk(spark, grain, days):
     rows, cooldown = crowded_rows(days), Cooldown(days, "at", "id", grain)
     table = frame(spark, COLUMNS, rows).repartition(5)
     assert flags(cooldown, table) == walk(rows, 1, days, grain)
-    assert values(cooldown.cascade(table, list(BOTH_KEYS.values())), "id") == cascade(rows, days, grain)
+    assert values(cooldown.cascade(table, BOTH_KEYS.values()), "id") == cascade(rows, days, grain)
 
 
 @pytest.mark.parametrize("grain", Grain)
@@ -117,7 +117,7 @@ def test_a_period_only_narrows_the_result(spark, grain):
     rows, cooldown = crowded_rows(7), Cooldown(2, "at", "id", grain)
     table, period = frame(spark, COLUMNS, rows), Period(date(2019, 10, 1), date(2019, 10, 4))
     inside = {row[0] for row in rows if row[3] and period.start <= row[3].date() <= period.end}
-    survivors = cooldown.cascade(table, list(BOTH_KEYS.values()), period)
+    survivors = cooldown.cascade(table, BOTH_KEYS.values(), period)
     assert values(survivors, "id") == sorted(inside.intersection(cascade(rows, 2, grain)))
     verdicts = {number: verdict[0] for number, verdict in walk(rows, 2, 2, grain).items() if number in inside}
     assert by_key(cooldown.flag(table, {"card": ["card"]}, period), "id", "card_kept") == verdicts
