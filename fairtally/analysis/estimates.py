@@ -55,7 +55,9 @@ def approx_placeholder_phones(spark: SparkSession, source: Source, min_share: fl
     """
     warehouse = open_warehouse(spark, source)
     filed = warehouse["filings"].select(
-        F.lit("filing").alias("source"), F.coalesce("extentive52", "mobile_phone").alias("phone"), F.lit(1).alias("count")
+        F.lit("filing").alias("source"),
+        F.coalesce("extentive52", "mobile_phone").alias("phone"),
+        F.lit(1).alias("count"),
     )
     tasks_per_applicant = warehouse["loan_tasks"].groupBy(F.col("customer_id").alias("id")).count()
     applied = tasks_per_applicant.join(warehouse["applicants"], "id").select(F.lit("application"), "mobile", "count")

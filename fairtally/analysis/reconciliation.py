@@ -62,12 +62,17 @@ def rejection_summary(spark: SparkSession, source: Source, config: CampaignConfi
     )
 
 
-def _disagreements(activity: str, audited: DataFrame, verdict: str, scored: DataFrame, key: str, time: str) -> DataFrame:
+def _disagreements(
+    activity: str, audited: DataFrame, verdict: str, scored: DataFrame, key: str, time: str
+) -> DataFrame:
     record = [F.col(key).alias("record_id"), F.col(time).cast("date").alias("day")]
     audit_side = audited.select(*record, F.when(F.col(verdict), "valid").otherwise("invalid").alias("audit_verdict"))
     both = audit_side.join(scored.select(*record, F.lit(True).alias("scored")), ["record_id", "day"], "full")
     both = both.fillna({"audit_verdict": "absent", "scored": False})
-    return both.where((F.col("audit_verdict") == "valid") != F.col("scored")).select(F.lit(activity).alias("activity"), "*")
+    return (
+        both.where((F.col("audit_verdict") == "valid") != F.col("scored"))
+        .select(F.lit(activity).alias("activity"), "*")
+    )
 
 
 def audit_scoring_disagreement(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
@@ -123,7 +128,9 @@ def roster_gaps(spark: SparkSession, source: Source, config: CampaignConfig = WE
         .fillna(0, ["n_matches", "n_id_matches"])
     )
     problem = (
-        F.when(F.col("n_matches") > 1, "listed_twice").when(F.col("n_id_matches") > 0, "mistyped").otherwise("not_enrolled")
+        F.when(F.col("n_matches") > 1, "listed_twice")
+        .when(F.col("n_id_matches") > 0, "mistyped")
+        .otherwise("not_enrolled")
     )
     return matched.where(F.col("n_matches") != 1).select(
         "manager_id", "bank_name", "account", "points", "n_matches", "n_id_matches", problem.alias("problem")
@@ -132,7 +139,9 @@ def roster_gaps(spark: SparkSession, source: Source, config: CampaignConfig = WE
 
 def attribution_transfers(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
     """The application points that move from a task's own manager to the owner of the scanned QR code."""
-    rewarded = rewarded_applications(open_warehouse(spark, source), config, config.since_start, "task_manager_id", "qr_id")
+    rewarded = rewarded_applications(
+        open_warehouse(spark, source), config, config.since_start, "task_manager_id", "qr_id"
+    )
     pair = {"task_manager_id": "from_manager_id", "manager_id": "to_manager_id"}
     moved = rewarded.where(F.col("task_manager_id") != F.col("manager_id")).withColumnsRenamed(pair)
     flows = moved.groupBy(*pair.values()).agg(

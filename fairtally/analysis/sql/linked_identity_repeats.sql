@@ -12,6 +12,7 @@ WITH RECURSIVE entrants AS (
     WHERE e.apply_date - kept.apply_date >= 100
     QUALIFY row_number() OVER (PARTITION BY kept.task_id ORDER BY e.applied_at, e.task_id) = 1
 )
-SELECT e.task_id, e.manager_id, cluster_id, k.task_id AS blocking_task_id, (e.apply_date - k.apply_date)::INT AS gap_days
+SELECT e.task_id, e.manager_id, cluster_id, k.task_id AS blocking_task_id,
+       (e.apply_date - k.apply_date)::INT AS gap_days
 FROM entrants e JOIN kept k USING (bank_id, cluster_id)
 WHERE e.task_id <> k.task_id AND e.apply_date - k.apply_date BETWEEN 0 AND 99

@@ -21,7 +21,8 @@ WITH checks (table_name, column_name, pointing, known) AS (
                      (SELECT list(research_apply_id) FROM loan_tasks) FROM photo_answers
 ), dangling AS (
     FROM (SELECT table_name, column_name, unnest(pointing) AS value FROM checks)
-    ANTI JOIN (SELECT table_name, column_name, unnest(known) AS value FROM checks) USING (table_name, column_name, value)
+    ANTI JOIN (SELECT table_name, column_name, unnest(known) AS value FROM checks)
+    USING (table_name, column_name, value)
 ), sizes AS (
     SELECT table_name, column_name, coalesce(len(pointing), 0) AS n_rows,
            coalesce(len(pointing) - list_count(pointing), 0) AS n_null

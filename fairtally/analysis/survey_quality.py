@@ -54,7 +54,7 @@ def survey_quality_by_manager(spark: SparkSession, source: Source, config: Campa
 
 
 def question_miss_rates(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
-    """For each required question, how many tasks were exempt from it, answered it, sent only a photo or left it open."""
+    """Per required question, the tasks that were exempt from it, answered it, sent only a photo or left it open."""
     warehouse = open_warehouse(spark, source)
     plain = answer_bits(warehouse, "survey_answers").withColumnRenamed("answered", "plain")
     photo = answer_bits(warehouse, "photo_answers").withColumnRenamed("answered", "photo")

@@ -150,7 +150,9 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     source.add_argument("--input", metavar="FOLDER", help="a folder with one <table>.parquet per table")
     source.add_argument("--catalog", metavar="PREFIX", help="catalog tables whose names start with PREFIX")
     source.add_argument("--snapshot", nargs=2, metavar=("STORE", "LABEL"), help="a snapshot taken earlier")
-    reads.add_argument("--table", nargs=2, action="append", metavar=("TABLE", "NAME"), help="a table's own name in the catalog")
+    reads.add_argument(
+        "--table", nargs=2, action="append", metavar=("TABLE", "NAME"), help="a table's own name in the catalog"
+    )
     period = rules.add_mutually_exclusive_group()
     period.add_argument("--week", type=date.fromisoformat, metavar="DAY", help="the week of DAY, in weekly mode")
     period.add_argument("--month", type=_month, metavar="YYYY-MM", help="a calendar month, in monthly mode")

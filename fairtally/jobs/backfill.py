@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from fairtally.sources.store import Store, open_store
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 from fairtally.workspace import concurrently, materialize
 
+RANKINGS = {"manager_ranking": rank_managers, "bank_ranking": rank_banks}
+
 
 def publish_weeks(store: Store, warehouse: Warehouse, config: CampaignConfig, sundays: Iterable[date]) -> None:
     """Publish the manager and bank rankings of these weeks, replacing only them.
@@ -29,16 +32,14 @@ def publish_weeks(store: Store, warehouse: Warehouse, config: CampaignConfig, su
     span = Period(Period.week_of(sundays[0]).start, sundays[-1])
     scores = score_days(warehouse, config.in_mode(Mode.WEEKLY), span).withColumn("period_end", week_end(F.col("day")))
     roster = warehouse["roster"].withColumn("period_end", F.explode(F.lit(sundays)))
-    per_week, labels = ["period_end"], [str(sunday) for sunday in sundays]
-    enrolled = materialize(enrolled_totals(scores, roster, per_week))
+    enrolled = materialize(enrolled_totals(scores, roster, per=["period_end"]))
     with store.transaction() as transaction:
-        concurrently(
-            store.spark,
-            [
-                lambda: transaction.put_by_date("manager_ranking", rank_managers(enrolled, per_week), "period_end", labels),
-                lambda: transaction.put_by_date("bank_ranking", rank_banks(enrolled, per_week), "period_end", labels),
-            ],
-        )
+
+        def publish(name: str) -> None:
+            ranking = RANKINGS[name](enrolled, per=["period_end"])
+            transaction.put_by_date(name, ranking, "period_end", [str(sunday) for sunday in sundays])
+
+        concurrently(store.spark, [partial(publish, name) for name in RANKINGS])
 
 
 def leaderboard_backfill(

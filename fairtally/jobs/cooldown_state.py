@@ -95,7 +95,8 @@ def cooldown_state_incremental(
     # The joins run once for all pending months, and each load then reads its own folder.
     scratch = Folder(spark, fresh_folder(spark, "pending_months"))
     tasks = tasks.select(*STATE.keys, "applied_at", "task_id")
-    tasks.withColumn("month", month_start(F.col("applied_at"))).write.partitionBy("month").parquet(scratch.locate("tasks"))
+    by_month = tasks.withColumn("month", month_start(F.col("applied_at")))
+    by_month.write.partitionBy("month").parquet(scratch.locate("tasks"))
     for name in scratch.children("tasks"):
         if name.startswith("month="):
             month_tasks = spark.read.schema(tasks.schema).parquet(scratch.locate(f"tasks/{name}"))

@@ -42,9 +42,16 @@ def audit_csv_export(
     if exported_before:
         audit = materialize(audit)
     if not (exported_before and _same_rows(audit, read_export(store, label))):
-        folders = active_banks(warehouse, config).groupBy("bank_name").agg(F.min("bank_id").cast("string").alias("bank"))
+        folders = (
+            active_banks(warehouse, config)
+            .groupBy("bank_name")
+            .agg(F.min("bank_id").cast("string").alias("bank"))
+        )
         sorted_out = join_summary(audit, folders, ["bank_name"]).withColumns(
-            {"bank": F.coalesce("bank", F.lit("unnamed")), "side": F.when(F.col("is_valid"), "valid").otherwise("invalid")}
+            {
+                "bank": F.coalesce("bank", F.lit("unnamed")),
+                "side": F.when(F.col("is_valid"), "valid").otherwise("invalid"),
+            }
         )
         with store.transaction() as transaction:
             write_sheets(sorted_out, transaction.new_part(EXPORT, audit.schema, label), split_by=["bank", "side"])

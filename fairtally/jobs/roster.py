@@ -33,7 +33,9 @@ def read_roster_sheet(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         F.array_join(F.array(*lines.columns), ",", "").alias("cells"),
     )
-    headers = numbered.groupBy("file").agg(F.translate(F.min_by("cells", "line"), BYTE_ORDER_MARK + '"', "").alias("cells"))
+    headers = numbered.groupBy("file").agg(
+        F.translate(F.min_by("cells", "line"), BYTE_ORDER_MARK + '"', "").alias("cells")
+    )
     wrong = F.when(F.col("cells") != ",".join([*expected, ""]), F.struct("file", "cells"))
     n_files, offender = headers.agg(F.count("*"), F.min(wrong)).first()
     if n_files == 0:

@@ -99,7 +99,11 @@ def control_totals(store: StoreView, config: CampaignConfig) -> DataFrame:
 
 
 def scoring_run(
-    spark: SparkSession, source: Source, config: CampaignConfig, output: str | None = None, roster: DataFrame | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig,
+    output: str | None = None,
+    roster: DataFrame | None = None,
 ) -> DataFrame:
     """Score ``config.period`` in ``config.mode``, publish the reports together and return their control totals.
 

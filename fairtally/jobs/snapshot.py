@@ -35,7 +35,10 @@ def column_totals(warehouse: Warehouse) -> DataFrame:
         rows = warehouse[table]
         filled = rows.agg(F.count("*").alias("n_rows"), *[F.count(column).alias(column) for column in rows.columns])
         return filled.unpivot("n_rows", rows.columns, "column_name", "n_filled").select(
-            F.lit(table).alias("table_name"), "column_name", "n_rows", (F.col("n_rows") - F.col("n_filled")).alias("n_null")
+            F.lit(table).alias("table_name"),
+            "column_name",
+            "n_rows",
+            (F.col("n_rows") - F.col("n_filled")).alias("n_null"),
         )
 
     return reduce(DataFrame.union, map(totals, TABLES))

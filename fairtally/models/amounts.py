@@ -30,7 +30,9 @@ def credit_amount_model(spark: SparkSession, source: Source, config: CampaignCon
     if lowest == highest:
         log_expected = F.lit(lowest).cast("double")
     else:
-        learner = LinearRegression(labelCol="log_amount", regParam=_PRIOR_ROWS / size, standardization=False, maxIter=20)
+        learner = LinearRegression(
+            labelCol="log_amount", regParam=_PRIOR_ROWS / size, standardization=False, maxIter=20
+        )
         model = learner.fit(with_feature_vector(training, _CATEGORIES))
         judged = model.transform(with_feature_vector(judged, _CATEGORIES))
         log_expected = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))

@@ -39,6 +39,8 @@ def survey_decline_model(spark: SparkSession, source: Source, config: CampaignCo
         centred = rows.withColumn("log_amount", F.col("log_amount") - (usual_log_amount or 0.0))
         return with_feature_vector(centred, _CATEGORIES, ["log_amount"])
 
-    learner = LogisticRegression(labelCol="outcome", regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=30)
+    learner = LogisticRegression(
+        labelCol="outcome", regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=30
+    )
     predicted = learner.fit(vectorised(training)).transform(vectorised(judged))
     return predicted.select("task_id", "declined", vector_to_array(F.col("probability"))[1].alias("p_declined"))

@@ -31,6 +31,9 @@ def application_features(warehouse: Warehouse) -> DataFrame:
 
 def with_feature_vector(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
     hasher = FeatureHasher(
-        inputCols=[*categories, *numbers], categoricalCols=list(categories), outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=[*categories, *numbers],
+        categoricalCols=list(categories),
+        outputCol="features",
+        numFeatures=_HASHED_FEATURES,
     )
     return hasher.transform(rows)

@@ -25,6 +25,7 @@ from fairtally.config import Period
 from fairtally.functions.times import SECONDS_PER_DAY, day_number, during, second_number, up_to_end
 from fairtally.operators.per_key import first_per_key, group_for_sorting
 
+# A row's place in time as a number: its day when counting calendar days, its second when counting elapsed time.
 TICK = "_tick"
 _SECONDS_PER_CELL = 3_600
 
@@ -83,7 +84,10 @@ class Cooldown:
         def with_counts(row: Column, index: Column) -> Column:
             covered = F.filter("entries", lambda entry: (entry[TICK] - row[TICK]).between(0, self.days - 1))
             n_blocked = F.aggregate(covered["_size"], F.lit(-1).cast("long"), lambda total, size: total + size)
-            return row.withField("gap_days", row[TICK] - F.get("kept", index - 1)[TICK]).withField("n_blocked", n_blocked)
+            return (
+                row.withField("gap_days", row[TICK] - F.get("kept", index - 1)[TICK])
+                .withField("n_blocked", n_blocked)
+            )
 
         kept = timelines.select(*keys, F.inline_outer(F.transform("kept", with_counts)))
         return kept.select(*rows.columns, "gap_days", "n_blocked")

@@ -59,7 +59,9 @@ def survey_details(rewarded: DataFrame, warehouse: Warehouse, config: CampaignCo
     """``valid_surveys`` from the period's rewarded surveys."""
     details = described(warehouse, config, during(F.col("research_over_time"), config.period), "task_manager_id")
     shown = F.col("research_status").isin(*SURVEY_STATUSES) & bank_is_active(config)
-    descriptors = ("bank_name", "customer_name", "id_card", "mobile", "product_name", "marketing_manager", "lead_manager")
+    descriptors = (
+        "bank_name", "customer_name", "id_card", "mobile", "product_name", "marketing_manager", "lead_manager",
+    )
     masked = rewarded.join(details, "task_id").withColumns({name: F.when(shown, F.col(name)) for name in descriptors})
     return with_readable_contacts(masked).select(
         "task_id", "bank_name", "customer_name", "id_card", "mobile", "loan_apply_id", "product_name",

@@ -33,7 +33,9 @@ def summarise_managers(enrolled: DataFrame) -> DataFrame:
 
 def rank_managers(enrolled: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     ranked = with_ranks(enrolled, "points", {"overall_rank": per, "rank_in_bank": [*per, "bank_name"]})
-    return ranked.select(*per, "bank_name", "manager_name", "account", "points", "overall_rank", "rank_in_bank", *COUNTS)
+    return ranked.select(
+        *per, "bank_name", "manager_name", "account", "points", "overall_rank", "rank_in_bank", *COUNTS
+    )
 
 
 def rank_banks(enrolled: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -90,6 +92,8 @@ def campaign_standings(spark: SparkSession, source: Source, config: CampaignConf
     week_points = F.when(F.col("period_end") == F.col("week"), F.col("points")).otherwise(0.0)
     weeks = weeks.select("period_end", "manager_id", "bank_id", week_points.alias("week_points"), "total_points")
 
-    ranked = with_ranks(weeks, "total_points", {"overall_rank": ["period_end"], "rank_in_bank": ["period_end", "bank_id"]})
+    ranked = with_ranks(
+        weeks, "total_points", {"overall_rank": ["period_end"], "rank_in_bank": ["period_end", "bank_id"]}
+    )
     previous_rank = F.lag("overall_rank").over(Window.partitionBy("manager_id").orderBy("period_end"))
     return ranked.withColumn("places_gained", previous_rank - F.col("overall_rank"))

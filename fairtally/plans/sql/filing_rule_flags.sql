@@ -1,7 +1,8 @@
 -- uses: campaign_filings
 WITH audited AS (
     SELECT *, row_number() OVER (PARTITION BY phone ORDER BY created_at, id) = 1 AS is_first,
-           c_user IS NOT NULL AND address IS NOT NULL AND count(*) OVER (PARTITION BY c_user, address) <= 8 AS address_ok
+           c_user IS NOT NULL AND address IS NOT NULL AND count(*) OVER (PARTITION BY c_user, address) <= 8
+               AS address_ok
     FROM campaign_filings WHERE bank_id IS NOT NULL
 )
 SELECT filing_id, c_user, created_at, phone, is_first,

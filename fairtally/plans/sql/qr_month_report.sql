@@ -12,7 +12,8 @@ WITH raw AS (
     GROUP BY ALL
 ), counted AS (
     SELECT *, (SELECT count(DISTINCT t.loan_apply_id) FROM scored_applications a JOIN loan_tasks t ON t.id = a.task_id
-               WHERE a.qr_id = raw.qr_id AND year(apply_date) = apply_year AND month(apply_date) = apply_month) AS n_valid
+               WHERE a.qr_id = raw.qr_id AND year(apply_date) = apply_year AND month(apply_date) = apply_month
+              ) AS n_valid
     FROM raw
 )
 SELECT *, n_valid >= CASE qr_label WHEN '渠道' THEN 2 ELSE 3 END AS qualified FROM counted

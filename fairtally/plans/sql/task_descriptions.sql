@@ -13,7 +13,8 @@ SELECT t.id AS task_id, t.bank_id, bank.name AS bank_name, t.customer_name, cont
             ELSE code.label::VARCHAR END AS qr_label,
        product.name AS product_name, t.loan_apply_id, date_trunc('second', t.loan_apply_time) AS applied_at,
        t.loan_apply_time::DATE AS apply_date, t.m_state AS state, t.rec_amount, t.research_status,
-       CASE t.research_status WHEN 4 THEN '调查完成' WHEN 5 THEN '调查拒绝' ELSE t.research_status::VARCHAR END AS status
+       CASE t.research_status WHEN 4 THEN '调查完成' WHEN 5 THEN '调查拒绝'
+            ELSE t.research_status::VARCHAR END AS status
 FROM loan_tasks t
 LEFT JOIN banks bank ON bank.id = t.bank_id
 LEFT JOIN applicants applicant ON applicant.id = t.customer_id

@@ -19,9 +19,13 @@ REGISTER = KeyedTable(
     keys=("phone",),
 )
 RUNS = KeyedTable(
-    "runs", "c_user string, started_at timestamp_ntz, ended_at timestamp_ntz, n_rows bigint", keys=("c_user", "started_at")
+    "runs",
+    "c_user string, started_at timestamp_ntz, ended_at timestamp_ntz, n_rows bigint",
+    keys=("c_user", "started_at"),
+)
+ADDRESS_DAYS = KeyedTable(
+    "address_days", "c_user string, address string, day date, uses bigint", keys=(*ADDRESS_KEY, "day")
 )
-ADDRESS_DAYS = KeyedTable("address_days", "c_user string, address string, day date, uses bigint", keys=(*ADDRESS_KEY, "day"))
 DAILY_COUNTS = KeyedTable(
     "daily_counts",
     "c_user string, day date, n_passing bigint, n_over_cap bigint, n_no_address bigint",
@@ -85,4 +89,5 @@ def address_cap_counts(warehouse: Warehouse, config: CampaignConfig = WEEKLY) ->
         concurrently(transaction.spark, updates)
 
     filings = scorable_filings(warehouse, config).where(F.col("c_user").isNotNull())
-    return LiveJob(filings.select(*ADDRESS_KEY, F.col("created_at").cast("date").alias("day")), apply, DAILY_COUNTS.read)
+    uses = filings.select(*ADDRESS_KEY, F.col("created_at").cast("date").alias("day"))
+    return LiveJob(uses, apply, DAILY_COUNTS.read)

@@ -41,7 +41,9 @@ def surveyed(number: int, at: datetime = MONDAY, seconds: float = 600, **changes
 def filing(number: int, second: int | None = None, **changes) -> dict:
     created = MONDAY + timedelta(seconds=number * 1000 if second is None else second)
     details = {"mobile_phone": f"1{number:010d}", "extentive45": "3,4", "real_address": f"{number}号"}
-    return {"id": number, "bank_id": "1", "c_user": "1", "c_date": str(created), "data_source": "0", **details} | changes
+    return (
+        {"id": number, "bank_id": "1", "c_user": "1", "c_date": str(created), "data_source": "0", **details} | changes
+    )
 
 
 IN_ORDER = {

@@ -11,9 +11,13 @@ from tests.support import encoded
 
 FIRST_ID = 1_800_000_000_000_000
 BANK_NAMES = ["甲村镇银行", "乙村镇银行", "乙村镇银行", '丙/"村镇银行", ', "丁村镇银行已废弃", "戊商业银行", None]
-AWKWARD_TEXT = ["", " ", " 前后 ", "null", "NULL", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "\r", "#", "😀", "ｚ"]
+AWKWARD_TEXT = [
+    "", " ", " 前后 ", "null", "NULL", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "\r", "#", "😀", "ｚ",
+]
 BAD_BASE64 = ["", "####", "MTI", "/w==", "MTIz\n", "=AAA", "无"]
-BAD_TIMES = ["None", "", "2019-11-31 09:00:00", "2019-12-17T10:00:00", "2019-12-17", "2019-12-17 24:00:00", "2019-12-7 1:02:03"]
+BAD_TIMES = [
+    "None", "", "2019-11-31 09:00:00", "2019-12-17T10:00:00", "2019-12-17", "2019-12-17 24:00:00", "2019-12-7 1:02:03",
+]
 SEASONS = ["3,4"] * 12 + ["", "-1", "0", "1,2,3,4,5,6,7,8,9,10,11,12", "0,1,2,3,4,5,6,7,8,9,10,11,12", "12,11"]
 EDGES = [
     datetime(2019, 9, 1),
@@ -37,7 +41,9 @@ class _Dice(random.Random):
 
     def id_text(self, count: int) -> str:
         plain = str(self.id_below(count))
-        return self.choice([plain] * 20 + ["-1", "-9999", "sys_import", "", f"0{plain}", f" {plain}", f"{plain}\n", "9" * 20])
+        return self.choice(
+            [plain] * 20 + ["-1", "-9999", "sys_import", "", f"0{plain}", f" {plain}", f"{plain}\n", "9" * 20]
+        )
 
     def name(self) -> str:
         return self.choice(["甲", "乙", "丙", "丁"] * 6 + AWKWARD_TEXT)
@@ -136,11 +142,17 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         for manager in managers[2:]
     ]
     exemptions = [
-        {"task_id": dice.id_below(1200)} | dice.choice([{"xy_id": dice.choice(questions)}, {"group_id": dice.randrange(4)}])
+        {"task_id": dice.id_below(1200)} | dice.choice(
+            [{"xy_id": dice.choice(questions)}, {"group_id": dice.randrange(4)}]
+        )
         for _ in range(900)
     ]
     events = [
-        {"ts": dice.moment(), "user_id": dice.randrange(12), "event_type": dice.choice(["signup", "purchase", "", "null", "Signup"])}
+        {
+            "ts": dice.moment(),
+            "user_id": dice.randrange(12),
+            "event_type": dice.choice(["signup", "purchase", "", "null", "Signup"]),
+        }
         for _ in range(500)
     ]
     return {
@@ -159,18 +171,36 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "filings": keyed([_filing(dice) for _ in range(2000)]),
         "survey_questions": repeated(
             [
-                {"xy_id": question, "g_id": dice.randrange(3), "version_id": version, **switches, "enable": int(version < 3)}
+                {
+                    "xy_id": question,
+                    "g_id": dice.randrange(3),
+                    "version_id": version,
+                    **switches,
+                    "enable": int(version < 3),
+                }
                 for version in (1, 2, 3)
                 for question in questions + questions[:2]
             ]
         ),
         "exemptions": [row | {"id": number // 2} for number, row in enumerate(repeated(exemptions))],
         "survey_answers": repeated(
-            [{"r_id": question, "research_id": survey} for survey in range(1250) for question in [*questions, 5] if dice.random() < 0.9]
+            [
+                {"r_id": question, "research_id": survey}
+                for survey in range(1250)
+                for question in [*questions, 5]
+                if dice.random() < 0.9
+            ]
         ),
         "photo_answers": repeated(
-            [{"question_id": question, "research_id": survey} for survey in range(1250) for question in questions if dice.random() < 0.4]
+            [
+                {"question_id": question, "research_id": survey}
+                for survey in range(1250)
+                for question in questions
+                if dice.random() < 0.4
+            ]
+        ),
+        "orders": keyed(
+            [{"o_custkey": dice.randrange(20), "o_orderdate": dice.moment()} for _ in range(400)], "o_orderkey"
         ),
-        "orders": keyed([{"o_custkey": dice.randrange(20), "o_orderdate": dice.moment()} for _ in range(400)], "o_orderkey"),
         "events": [row | {"event_id": number % 450} for number, row in enumerate(repeated(events))],
     }

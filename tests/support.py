@@ -101,7 +101,9 @@ def values(rows: DataFrame, column: str) -> list:
 def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     """A column's value, or a tuple of several, for each value of the unique column ``key``."""
     collected = rows.collect()
-    result = {row[key]: row[columns[0]] if len(columns) == 1 else tuple(row[name] for name in columns) for row in collected}
+    result = {
+        row[key]: row[columns[0]] if len(columns) == 1 else tuple(row[name] for name in columns) for row in collected
+    }
     assert len(result) == len(collected), f"{key} is not unique"
     return result
 

@@ -144,7 +144,9 @@ def test_a_sweep_equals_one_cascade_per_length(spark):
         swept = sweep_cooldowns(swept, keys, "at", "id", "lengths")
     kept_under = by_key(swept, "id", "lengths")
     for days in lengths:
-        assert sorted(number for number in kept_under if days in kept_under[number]) == cascade(rows, days, Grain.CALENDAR)
+        assert (
+            sorted(number for number in kept_under if days in kept_under[number]) == cascade(rows, days, Grain.CALENDAR)
+        )
 
 
 def test_a_cooldown_needs_a_length():

@@ -34,7 +34,11 @@ def test_times_are_read_strictly_and_cut_to_seconds(check):
 
 
 def test_fractions_are_cut_towards_the_past(check):
-    moments = [datetime(2020, 3, 8, 2, 30, 0, 999_999), datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(9999, 12, 31)]
+    moments = [
+        datetime(2020, 3, 8, 2, 30, 0, 999_999),
+        datetime(1969, 12, 31, 23, 59, 59, 500_000),
+        datetime(9999, 12, 31),
+    ]
     check(times.whole_seconds, "timestamp_ntz", {None: None} | {at: at.replace(microsecond=0) for at in moments})
 
 
@@ -60,7 +64,14 @@ def test_a_sunday_ends_its_own_week(check):
 
 def test_base64_decodes_wholly_or_not_at_all(check):
     long_text = "长" * 20_000
-    good = {encoded("证件 1 "): "证件 1 ", "": "", " \n": "", "MT\r\nIz\t": "123", "MQ==": "1", encoded(long_text): long_text}
+    good = {
+        encoded("证件 1 "): "证件 1 ",
+        "": "",
+        " \n": "",
+        "MT\r\nIz\t": "123",
+        "MQ==": "1",
+        encoded(long_text): long_text,
+    }
     bad = [None, "!!!!", "MTI", "MQ=", "M===", "====", "MQ==MQ==", "/w==", "5Lg=", "-_-_", "MTIz\x0b", "无"]
     check(text.decode_base64, "string", good | dict.fromkeys(bad))
 
@@ -72,7 +83,11 @@ def test_a_phone_may_be_plain_or_encoded(check):
 
 def test_an_id_has_to_be_spelled_exactly(check):
     exact = {"0": 0, "42": 42, "-9999": -9999, str(2**63 - 1): 2**63 - 1}
-    check(text.spelled_id, "string", exact | dict.fromkeys(["042", "+42", " 42", "42\n", "-0", "4.0", "４", "", str(2**63)]))
+    check(
+        text.spelled_id,
+        "string",
+        exact | dict.fromkeys(["042", "+42", " 42", "42\n", "-0", "4.0", "４", "", str(2**63)]),
+    )
 
 
 def test_a_key_may_have_leading_zeros_but_at_most_18_digits(check):
@@ -85,7 +100,11 @@ def test_only_the_exact_blank_spellings_are_null(check):
 
 
 def test_addresses_lose_spacing_and_full_width_digits_only(check):
-    check(text.canonical_address, "string", {" 东\N{IDEOGRAPHIC SPACE}村\t１０9号\r\n": "东村109号", "Ａb": "Ａb", " ": ""})
+    check(
+        text.canonical_address,
+        "string",
+        {" 东\N{IDEOGRAPHIC SPACE}村\t１０9号\r\n": "东村109号", "Ａb": "Ａb", " ": ""},
+    )
 
 
 def test_unknown_codes_show_as_numbers(check):

@@ -42,7 +42,9 @@ def failing_in(warehouse, table: str):
 
 
 def rows_in_file_order(folder: str, column: str) -> list:
-    return [value for path in sorted(Path(folder).glob("*.parquet")) for value in pq.read_table(path)[column].to_pylist()]
+    return [
+        value for path in sorted(Path(folder).glob("*.parquet")) for value in pq.read_table(path)[column].to_pylist()
+    ]
 
 
 def sheet_rows(folder: str) -> list[dict]:
@@ -54,7 +56,8 @@ def sheet_rows(folder: str) -> list[dict]:
 
 
 @pytest.mark.parametrize(
-    "job", [audit_run, weekly_scoring_run, leaderboard_backfill, warehouse_snapshot, filing_conformance, audit_csv_export]
+    "job",
+    [audit_run, weekly_scoring_run, leaderboard_backfill, warehouse_snapshot, filing_conformance, audit_csv_export],
 )
 def test_a_missing_column_stops_a_job_before_it_writes(spark, folder_of, tmp_path, job):
     folder = folder_of()
@@ -126,7 +129,10 @@ def test_the_export_has_a_folder_per_bank_and_side_and_one_copy_of_each_row(spar
     contents = [{(row["bank_name"], row["is_valid"]) for row in sheet_rows(side)} for side in tmp_path.rglob("side=*")]
     assert [len(content) for content in contents] == [1] * exported.select("bank_name", "is_valid").distinct().count()
 
-    assert audit_csv_export(spark, warehouse.replacing(filings=warehouse["filings"].limit(0)), output=tmp_path).isEmpty()
+    assert (
+        audit_csv_export(spark, warehouse.replacing(filings=warehouse["filings"].limit(0)), output=tmp_path)
+        .isEmpty()
+    )
 
 
 def test_a_stopped_snapshot_is_refused_then_finished_and_then_left_alone(spark, warehouse, empty, tmp_path):
@@ -186,7 +192,9 @@ def test_a_backfill_adds_only_the_missing_weeks_and_republishes_on_request(spark
     assert_equals_sql(rankings, messy, sql_definition("leaderboard_backfill"))
 
     store = Store(spark, tmp_path / "leaderboards")
-    untouched = [store.locate("bank_ranking", str(week)) == started.locate("bank_ranking", str(week)) for week in first_weeks]
+    untouched = [
+        store.locate("bank_ranking", str(week)) == started.locate("bank_ranking", str(week)) for week in first_weeks
+    ]
     assert untouched == [True, False]
     assert_equals_sql(store.read("bank_ranking", WEEK_END).drop("period_end"), messy, sql_definition("bank_ranking"))
     assert bag(leaderboard_backfill(spark, failing_in(warehouse, "filings"), output=tmp_path)) == bag(rankings)

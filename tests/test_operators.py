@@ -27,7 +27,11 @@ def timed_rows(seed: int, count: int = 900, spread: int = 6_000) -> list[tuple]:
     dice = random.Random(seed)
 
     def moment() -> datetime | None:
-        return None if dice.random() < 0.02 else MIDNIGHT + timedelta(seconds=dice.randrange(-spread, spread, 30) + dice.randrange(2))
+        return (
+            None
+            if dice.random() < 0.02
+            else MIDNIGHT + timedelta(seconds=dice.randrange(-spread, spread, 30) + dice.randrange(2))
+        )
 
     keys = [None, "", *map(str, range(38)), *["hot"] * 20]
     return [(number, dice.choice(keys), moment()) for number in dice.sample(range(count), count)]
@@ -54,7 +58,9 @@ def test_bursts_match_comparing_all_pairs(spark, seconds, spread):
     isolated, runs = {}, []
     for key, timeline in timelines(rows).items():
         for at, number in timeline:
-            nearest = min((abs(at - other).total_seconds() for other, rival in timeline if rival != number), default=None)
+            nearest = min(
+                (abs(at - other).total_seconds() for other, rival in timeline if rival != number), default=None
+            )
             if nearest is None or nearest > seconds:
                 isolated[number] = nearest
             if runs and runs[-1][0] == key and (at - runs[-1][2]).total_seconds() <= seconds:
@@ -88,7 +94,9 @@ def test_the_cap_keeps_all_of_a_key_or_none_and_counts_exact_repeats(spark):
 def test_ranks_count_the_higher_scores(spark):
     dice = random.Random(2)
     rows = [(number, dice.choice(["a", "b", None]), dice.choice([0.0, 0.0, 2.5, 7.0, 10.0])) for number in range(60)]
-    ranked = with_ranks(frame(spark, "id bigint, bank string, points double", rows), "points", {"all": [], "own": ["bank"]})
+    ranked = with_ranks(
+        frame(spark, "id bigint, bank string, points double", rows), "points", {"all": [], "own": ["bank"]}
+    )
     assert by_key(ranked, "id", "all", "own") == {
         number: (
             1 + sum(other[2] > points for other in rows),
@@ -112,7 +120,9 @@ def test_running_totals_carry_across_ranges(spark):
 def test_the_next_event_matches_a_search(spark):
     events = timed_rows(4, spread=400_000)
     events += [(number + 1000, key, at) for number, key, at in events[:200]]
-    probes = timed_rows(5, count=300, spread=500_000) + [(number + 1000, key, at) for number, key, at in events[150:250]]
+    probes = (
+        timed_rows(5, count=300, spread=500_000) + [(number + 1000, key, at) for number, key, at in events[150:250]]
+    )
     ordered = timelines(events)
     expected = {
         number: next((event for when, event in ordered.get(key, []) if at is not None and when >= at), None)
@@ -147,7 +157,10 @@ def test_components_of_chains_stars_and_tangles(spark, block_edges):
 
 def test_text_nodes_are_ordered_by_code_point(spark):
     edges = [("😀", "ｚ"), ("b", "B"), ("10", "9"), ("9", "")]
-    assert by_key(connected_components(frame(spark, "a string, b string", edges)), "node", "root") == least_reachable(edges)
+    assert (
+        by_key(connected_components(frame(spark, "a string, b string", edges)), "node", "root")
+        == least_reachable(edges)
+    )
 
 
 def test_heavy_hitters_are_exact_at_the_threshold(spark):

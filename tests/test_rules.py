@@ -85,7 +85,13 @@ def test_survey_gates_are_exclusive_and_use_whole_seconds(spark, campaign):
 
 
 def test_finish_rate_with_photos_and_exemptions(spark, campaign):
-    not_required = [{"enable": 0}, {"is_required": False}, {"is_entry": None}, {"statement_type": 1}, {"group_enable": None}]
+    not_required = [
+        {"enable": 0},
+        {"is_required": False},
+        {"is_entry": None},
+        {"statement_type": 1},
+        {"group_enable": None},
+    ]
     questions = [*map(question, range(1, 22)), question(22, g_id=2), question(20, g_id=2), question(1)]
     folder = campaign(
         loan_tasks=[surveyed(1), surveyed(2), surveyed(3, version_id=2)],
@@ -114,7 +120,10 @@ def test_a_phone_is_taken_in_its_stored_form_even_by_a_nameless_creator(spark, c
 
 
 def test_a_burst_reaches_across_the_edges_of_the_period(spark, campaign):
-    times = ["2019-12-15 23:59:00", "2019-12-16 00:02:00", "2019-12-19 12:00:00", "2019-12-22 23:58:00", "2019-12-23 00:01:00"]
+    times = [
+        "2019-12-15 23:59:00", "2019-12-16 00:02:00", "2019-12-19 12:00:00", "2019-12-22 23:58:00",
+        "2019-12-23 00:01:00",
+    ]
     folder = campaign(filings=[filing(number, c_date=at) for number, at in enumerate(times)])
     assert by_key(daily_scores(spark, folder), "day", "filings") == {date(2019, 12, 19): 1}
 

@@ -98,8 +98,15 @@ def test_joining_back_on_the_hot_key_is_split(spark, skewed, operator):
 
 def test_all_three_lookups_of_a_hot_bank_applicant_and_code_are_split(spark, data_dir):
     warehouse = ParquetFolder(spark, data_dir / "sf0.1")
-    hot = warehouse["loan_tasks"].join(eligible_tasks(spark, warehouse).dropna().select(F.col("task_id").alias("id")), "id").first()
-    keys = {name: F.when(F.col("id") % 3 == 0, hot[name]).otherwise(F.col(name)) for name in ("bank_id", "customer_id", "qrcode")}
+    hot = (
+        warehouse["loan_tasks"]
+        .join(eligible_tasks(spark, warehouse).dropna().select(F.col("task_id").alias("id")), "id")
+        .first()
+    )
+    keys = {
+        name: F.when(F.col("id") % 3 == 0, hot[name]).otherwise(F.col(name))
+        for name in ("bank_id", "customer_id", "qrcode")
+    }
     tasks = warehouse["loan_tasks"].withColumns(keys).repartition(6).checkpoint()
     with spark_settings(spark, NO_BROADCASTS | SMALL_SKEW_LIMITS):
         plan = final_plan(eligible_tasks(spark, warehouse.replacing(loan_tasks=tasks)))

@@ -44,7 +44,9 @@ class Feed:
         return self
 
     def job(self) -> LiveJob:
-        streams = {table: read_stream(self.warehouse.spark, table, str(self.folder / table), 1) for table in self.tables}
+        streams = {
+            table: read_stream(self.warehouse.spark, table, str(self.folder / table), 1) for table in self.tables
+        }
         return self.make_job(self.warehouse.replacing(**streams))
 
     def run(self) -> DataFrame:
@@ -64,7 +66,9 @@ def cooldown_verdicts(warehouse):
 
 
 def qr_progress(warehouse):
-    tasks = attributed(eligible(warehouse, WEEKLY), warehouse).where("manager_id IS NOT NULL AND applied_at >= '2019-09-20'")
+    tasks = attributed(eligible(warehouse, WEEKLY), warehouse).where(
+        "manager_id IS NOT NULL AND applied_at >= '2019-09-20'"
+    )
     scans = tasks.join(milestone_codes(warehouse, WEEKLY).select("qr_id", "target"), "qr_id")
     deciding = F.try_element_at(F.sort_array(F.collect_list(F.struct("applied_at", "task_id"))), F.col("target"))
     months = scans.groupBy("qr_id", F.trunc(F.col("applied_at").cast("date"), "month"), "manager_id", "target")
@@ -79,7 +83,11 @@ def first_filing_register(warehouse):
 def burst_alerts(warehouse):
     filings = scorable_filings(warehouse, WEEKLY).dropna(subset="c_user")
     runs = filings.groupBy("c_user", F.session_window("created_at", "180 seconds"))
-    return runs.agg(F.min("created_at"), F.max("created_at"), F.count("*").alias("n")).where("n > 1").drop("session_window")
+    return (
+        runs.agg(F.min("created_at"), F.max("created_at"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("session_window")
+    )
 
 
 def address_cap_counts(warehouse):
@@ -155,7 +163,9 @@ def test_an_empty_inbox_gives_an_empty_result(feed, name):
     assert feed(name).run().isEmpty()
 
 
-@pytest.mark.parametrize(("name", "count", "expected"), [("first_filing_register", "n_repeats", 2), ("burst_alerts", "n_filings", 3)])
+@pytest.mark.parametrize(
+    ("name", "count", "expected"), [("first_filing_register", "n_repeats", 2), ("burst_alerts", "n_filings", 3)]
+)
 def test_a_batch_that_was_committed_but_not_acknowledged_counts_once(feed, monkeypatch, name, count, expected):
     live, commit = feed(name), Store._commit
     copies = [filing(number, 0, mobile_phone="10000000000") for number in range(3)]
@@ -172,7 +182,9 @@ def test_a_batch_that_was_committed_but_not_acknowledged_counts_once(feed, monke
 
 def test_a_late_application_flips_verdicts_both_ways(feed):
     live = feed("cooldown_verdicts")
-    early, middle, late = (task(month, datetime(2019 + month // 12, month % 12 + 1, 5), customer_id=1) for month in (9, 11, 13))
+    early, middle, late = (
+        task(month, datetime(2019 + month // 12, month % 12 + 1, 5), customer_id=1) for month in (9, 11, 13)
+    )
     assert by_key(live.deliver(loan_tasks=[middle, late]).run(), "task_id", "kept") == {11: True, 13: False}
     assert by_key(live.deliver(loan_tasks=[early]).run(), "task_id", "kept") == {9: True, 11: False, 13: True}
 
