@@ -72,6 +72,11 @@ def well_spaced(firsts: DataFrame, config: CampaignConfig) -> DataFrame:
     return drop_bursts(firsts, ["c_user"], FILING_ORDER, config.burst_seconds)
 
 
+def burst_reach_days(config: CampaignConfig) -> int:
+    """How many calendar days apart two filings of one burst can lie."""
+    return config.burst_seconds // SECONDS_PER_DAY + 1
+
+
 def address_counts(filings: DataFrame) -> DataFrame:
     """How often each creator used each address, as ``address_count``."""
     return filings.dropna(subset=ADDRESS_KEY).groupBy(*ADDRESS_KEY).agg(F.count("*").alias("address_count"))
@@ -79,7 +84,7 @@ def address_counts(filings: DataFrame) -> DataFrame:
 
 def _firsts_around(filings: DataFrame, config: CampaignConfig, period: Period, *carry: Column | str) -> DataFrame:
     """The first filings of the period and of the days on either side that a burst can reach."""
-    reach = timedelta(days=config.burst_seconds // SECONDS_PER_DAY + 1)
+    reach = timedelta(days=burst_reach_days(config))
     around = Period(period.start - reach, period.end and period.end + reach)
     contenders = filings.where(text_up_to_end(F.col("c_date"), around))
     return first_for_phone(contenders, *carry).where(during(F.col("created_at"), around))

@@ -76,17 +76,9 @@ def earned_credits(rewarded: Rewarded, warehouse: Warehouse, config: CampaignCon
     return reduce(DataFrame.unionByName, earned).where(during(F.col("day"), period))
 
 
-def count_columns(config: CampaignConfig) -> list[str]:
-    """The names of the columns that count each activity's credits."""
-    return [f"{activity}s" for activity in config.activities]
-
-
-def tally(credits: DataFrame, config: CampaignConfig, *keys: str) -> DataFrame:
-    """Count each activity's credits per ``keys`` and weigh the counts into ``points``."""
-    counted = dict(zip(config.activities, count_columns(config), strict=True))
-    counts = [F.count_if(F.col("activity") == activity).alias(column) for activity, column in counted.items()]
-    points = sum(F.col(column) * config.points.of(activity) for activity, column in counted.items())
-    return credits.groupBy(*keys).agg(*counts).withColumn("points", points)
+def points_from_counts(config: CampaignConfig) -> Column:
+    """The weighted sum of the count columns, each of which is named for its activity in the plural."""
+    return sum(F.col(f"{activity}s") * config.points.of(activity) for activity in config.activities)
 
 
 def score_days(
@@ -94,9 +86,11 @@ def score_days(
 ) -> DataFrame:
     """``daily_scores`` for any period, from ``rewarded`` if those records are at hand already."""
     credits = earned_credits(rewarded or Rewarded.during(warehouse, config, period), warehouse, config, period)
-    days = tally(credits, config, "manager_id", "day").join(competing_managers(warehouse, config), "manager_id")
-    return days.select(
-        "day", "manager_id", "bank_id", "bank_name", "account", "manager_name", "points", *count_columns(config)
+    counts = {f"{activity}s": F.count_if(F.col("activity") == activity) for activity in config.activities}
+    days = credits.groupBy("manager_id", "day").agg(*[count.alias(name) for name, count in counts.items()])
+    return days.join(competing_managers(warehouse, config), "manager_id").select(
+        "day", "manager_id", "bank_id", "bank_name", "account", "manager_name",
+        points_from_counts(config).alias("points"), *counts,
     )
 
 

@@ -14,6 +14,17 @@ TASK_TABLES = ("loan_tasks", "applicants", "qr_codes", "banks")
 # The two ways in which a bank recognises a returning customer, in the order in which scoring applies them.
 CUSTOMER_KEYS = {"mobile": ("bank_id", "mobile"), "id_card": ("bank_id", "id_card")}
 
+# What the stored keys and times of a task are called from here on.
+_KEYS = {
+    "id": "task_id",
+    "user_id": "task_manager_id",
+    "a_user_id": "lead_id",
+    "qrcode": "qr_id",
+    "customer_id": "applicant_id",
+    "bank_pro_id": "product_id",
+}
+_TIMES = {"loan_apply_time": "applied_at", "research_apply_time": "started_at", "research_over_time": "finished_at"}
+
 
 def admitted(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
     """Admitted tasks at village banks since the lookback start, with times in whole seconds.
@@ -22,24 +33,9 @@ def admitted(warehouse: Warehouse, config: CampaignConfig, only: Column | None =
     """
     wanted = (F.col("m_state") == config.admitted_state) & (F.col("loan_apply_time") >= config.lookback_start)
     tasks = warehouse["loan_tasks"].where(wanted if only is None else wanted & only)
-    return tasks.select(
-        F.col("id").alias("task_id"),
-        "bank_id",
-        F.col("user_id").alias("task_manager_id"),
-        F.col("a_user_id").alias("lead_id"),
-        F.col("qrcode").alias("qr_id"),
-        F.col("customer_id").alias("applicant_id"),
-        "customer_name",
-        F.col("bank_pro_id").alias("product_id"),
-        "loan_apply_id",
-        F.col("m_state").alias("state"),
-        "rec_amount",
-        "research_apply_id",
-        "research_status",
-        whole_seconds(F.col("loan_apply_time")).alias("applied_at"),
-        whole_seconds(F.col("research_apply_time")).alias("started_at"),
-        whole_seconds(F.col("research_over_time")).alias("finished_at"),
-    ).join(village_banks(warehouse, config), "bank_id")
+    times = {name: whole_seconds(F.col(stored)) for stored, name in _TIMES.items()}
+    named = tasks.withColumns(times).drop(*_TIMES).withColumnsRenamed(_KEYS)
+    return named.join(village_banks(warehouse, config), "bank_id")
 
 
 def with_contacts(tasks: DataFrame, applicants: DataFrame) -> DataFrame:
