@@ -28,16 +28,13 @@ _FILING_HEADINGS = {
     "address_ok": "地址是否有效",
     "address_count": "地址重复次数",
 }
-_TASK_HEADINGS = {
+_APPLICATION_HEADINGS = {
     "bank_name": "银行名称",
     "customer_name": "客户姓名",
     "id_card": "身份证号",
     "mobile": "联系方式",
     "marketing_manager": "营销客户经理",
     "lead_manager": "主办客户经理",
-    "cooldown_kept": "同一百天保留",
-}
-_APPLICATION_HEADINGS = _TASK_HEADINGS | {
     "origin": "客户来源（APP/二维码）",
     "qr_name": "二维码名称",
     "qr_label": "二维码标签",
@@ -46,16 +43,24 @@ _APPLICATION_HEADINGS = _TASK_HEADINGS | {
     "state": "申请进度",
     "rec_amount": "申请预授信额度",
     "qr_id": "二维码id",
+    "cooldown_kept": "同一百天保留",
     "apply_year": "申请年份",
     "apply_month": "申请月份",
 }
-_SURVEY_HEADINGS = _TASK_HEADINGS | {
+_SURVEY_HEADINGS = {
+    "bank_name": "银行名称",
+    "customer_name": "客户姓名",
+    "id_card": "身份证号",
+    "mobile": "联系方式",
     "loan_apply_id": "贷款申请编码",
     "product_name": "产品名称",
+    "marketing_manager": "营销客户经理",
+    "lead_manager": "主办客户经理",
     "finish_rate": "调查完成度",
     "duration_minutes": "调查耗时（分）",
     "finished_at": "调查完成时间",
     "status": "调查状态",
+    "cooldown_kept": "同一百天保留",
     "duration_ok": "调查耗时是否大于5分钟",
     "completion_ok": "调查完成度是否大于95%",
 }

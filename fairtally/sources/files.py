@@ -16,9 +16,12 @@ class Folder:
     def locate(self, name: str) -> str:
         return f"{self._root}/{name}"
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
     def children(self, name: str) -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
-        if not self._files.exists(self._path(name)):
+        if not self.exists(name):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
@@ -42,6 +45,7 @@ class Folder:
             raise FileExistsError(self.locate(name))
 
     def remove(self, name: str) -> None:
+        """Delete a subfolder that the caller itself made, under a unique name, in this run."""
         self._files.delete(self._path(name), True)
 
     def _path(self, name: str):

@@ -7,8 +7,9 @@ writes each result to a new folder instead, and a small numbered file then says
     <root>/manager_ranking/2019-12-22.v2.1f3a9c0e55d2/part-....parquet
 
 A table consists of labelled parts, usually one per reporting period, and a transaction replaces only the
-parts that it writes. A store has one writer at a time; a second one fails when it commits. Folders of
-earlier runs are never deleted: ``obsolete_folders`` lists them for the site's retention policy.
+parts that it writes. So jobs for different periods may run side by side; of two that write the same part,
+the later one fails. Folders of earlier runs are never deleted: ``obsolete_folders`` lists them for the
+site's retention policy.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -40,15 +42,41 @@ class NotPublishedError(LookupError):
     """A store does not hold what was asked of it."""
 
 
+class ConflictError(RuntimeError):
+    """Another writer changed the same thing first."""
+
+
+@dataclass
+class _Commit:
+    """The content of a commit file. ``parts`` maps ``<table>/<label>`` to a folder, or to ``""`` if it has no rows."""
+
+    number: int = 0
+    parts: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:010d}.json"
+
+
+def _carried_over(before: dict, after: dict, latest: dict) -> dict:
+    """``latest`` with the changes that lead from ``before`` to ``after``."""
+    changes = {key: after.get(key) for key in before.keys() | after.keys() if before.get(key) != after.get(key)}
+    if contested := [key for key, value in changes.items() if latest.get(key) not in (before.get(key), value)]:
+        raise ConflictError(f"another writer has changed {', '.join(sorted(contested))}")
+    return {key: value for key, value in (latest | changes).items() if value is not None}
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.range(1).limit(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
 
 
 class StoreView:
     """Reads one consistent state of a store."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, state: dict[str, Any]) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder, state: _Commit) -> None:
         self.spark = spark
         self._folder = folder
         self._state = state
@@ -56,24 +84,26 @@ class StoreView:
     @property
     def progress(self) -> dict[str, Any]:
         """Notes on how far a job has come. They are committed together with the tables."""
-        return self._state["progress"]
+        return self._state.progress
 
     def tables(self) -> list[str]:
-        return sorted(self._state["tables"])
+        return sorted(self._state.schemas)
 
     def labels(self, table: str) -> list[str]:
         """The labels of a table's parts; none if the table has not been written."""
-        return sorted(self._state["tables"].get(table, {}).get("parts", ()))
+        return sorted(part.partition("/")[2] for part in list(self._state.parts) if part.startswith(f"{table}/"))
 
     def locate(self, table: str, label: str = WHOLE_TABLE) -> str | None:
         """The folder that holds a part, or ``None`` for an empty part that needed none."""
-        parts = self._entry(table)["parts"]
-        if label not in parts:
+        name = self._state.parts.get(f"{table}/{label}")
+        if name is None:
             raise NotPublishedError(f"{self._folder.locate(table)} has not been published for {label}")
-        return parts[label] and self._folder.locate(parts[label])
+        return self._folder.locate(name) if name else None
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._entry(table)["schema"])
+        if table not in self._state.schemas:
+            raise NotPublishedError(f"nothing has been published as {self._folder.locate(table)}")
+        return StructType.fromJson(json.loads(self._state.schemas[table]))
 
     def read(self, table: str, *labels: str) -> DataFrame:
         """The parts of a table with these labels, or all of them."""
@@ -82,27 +112,17 @@ class StoreView:
             return no_rows(self.spark, self.schema(table))
         return self.spark.read.schema(self.schema(table)).option("recursiveFileLookup", True).parquet(*folders)
 
-    def _entry(self, table: str) -> dict[str, Any]:
-        if table not in self._state["tables"]:
-            raise NotPublishedError(f"nothing has been published as {self._folder.locate(table)}")
-        return self._state["tables"][table]
-
-    def _folders_in_use(self) -> set[str]:
-        parts = [name for entry in self._state["tables"].values() for name in entry["parts"].values() if name]
-        return {"/".join(name.split("/")[:2]) for name in parts}
-
 
 class Transaction(StoreView):
     """Changes that become visible together. It reads its own writes; threads may write different tables."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, state: dict[str, Any]) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder, state: _Commit) -> None:
         super().__init__(spark, folder, state)
         self.made: list[str] = []
-        self.changed: dict[str, dict[str, Any]] = {}
 
     def new_part(self, table: str, schema: StructType, label: str = WHOLE_TABLE) -> str:
         """Reserve an unused folder as the part ``label``, for the caller to fill in any format."""
-        self._parts(table, schema)[label] = self._reserve(table, label)
+        self._state.parts[f"{table}/{label}"] = self._reserve(table, label, schema)
         return self.locate(table, label)
 
     def put(self, table: str, rows: DataFrame, label: str = WHOLE_TABLE) -> DataFrame:
@@ -110,35 +130,28 @@ class Transaction(StoreView):
         rows.write.parquet(self.new_part(table, rows.schema, label))
         return self.read(table, label)
 
-    def put_all(self, tables: Mapping[str, DataFrame], label: str = WHOLE_TABLE) -> dict[str, DataFrame]:
+    def put_all(self, tables: Mapping[str, DataFrame], label: str = WHOLE_TABLE) -> None:
         """``put`` several tables at the same time."""
-        written = concurrently(self.spark, [partial(self.put, table, rows, label) for table, rows in tables.items()])
-        return dict(zip(tables, written, strict=True))
+        concurrently(self.spark, [partial(self.put, table, rows, label) for table, rows in tables.items()])
 
     def put_by_date(self, table: str, rows: DataFrame, column: str, labels: Sequence[str]) -> None:
         """Write one part per date in a single pass. ``labels`` lists all the dates, also those without rows."""
-        name = self._reserve(table, f"by_{column}")
+        name = self._reserve(table, f"by_{column}", rows.schema)
         rows.withColumn("label", F.col(column)).write.partitionBy("label").parquet(self._folder.locate(name))
         filled = self._folder.children(name)
-        parts = {label: f"{name}/label={label}" if f"label={label}" in filled else None for label in labels}
-        self._parts(table, rows.schema).update(parts)
+        for label in labels:
+            self._state.parts[f"{table}/{label}"] = f"{name}/label={label}" if f"label={label}" in filled else ""
 
     def withdraw(self, table: str, labels: Sequence[str]) -> None:
         """Take parts out of a table. Their files stay."""
-        parts = self._parts(table, self.schema(table))
         for label in labels:
-            del parts[label]
-
-    def _parts(self, table: str, schema: StructType) -> dict[str, str | None]:
-        """A table's folders by label, to be changed in place."""
-        entry = self.changed[table] = self._state["tables"].setdefault(table, {"parts": {}})
-        entry["schema"] = schema.jsonValue()
-        return entry["parts"]
+            del self._state.parts[f"{table}/{label}"]
 
-    def _reserve(self, table: str, label: str) -> str:
+    def _reserve(self, table: str, label: str, schema: StructType) -> str:
         if not (_FOLDER_NAME.fullmatch(table) and _FOLDER_NAME.fullmatch(label)):
             raise ValueError(f"the table {table!r} and the label {label!r} have to be plain folder names")
-        name = f"{table}/{label}.v{self._state['number'] + 1}.{uuid.uuid4().hex[:12]}"
+        self._state.schemas[table] = schema.toNullable().json()
+        name = f"{table}/{label}.v{self._state.number + 1}.{uuid.uuid4().hex[:12]}"
         self.made.append(name)
         return name
 
@@ -146,46 +159,50 @@ class Transaction(StoreView):
 class Store(StoreView):
     """The tables published under ``root``, as of the moment it was opened or last committed to."""
 
+    _committing = threading.Lock()
+
     def __init__(self, spark: SparkSession, root: str | os.PathLike) -> None:
-        folder = Folder(spark, os.fspath(root))
-        commits = [name for name in folder.children(_COMMITS) if name.endswith(".json")]
-        state = {"number": 0, "tables": {}, "progress": {}}
-        if commits:
-            state = json.loads(folder.read_text(f"{_COMMITS}/{commits[-1]}"))
-        super().__init__(spark, folder, state)
-        self._committing = threading.Lock()
+        super().__init__(spark, Folder(spark, os.fspath(root)), _Commit())
+        if commits := [name for name in self._folder.children(_COMMITS) if name.endswith(".json")]:
+            self._state = self._load(f"{_COMMITS}/{commits[-1]}")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish everything written in the block, or nothing of it if the block fails.
-
-        Transactions on one ``Store`` object may overlap as long as they write different tables.
-        """
-        transaction = Transaction(self.spark, self._folder, copy.deepcopy(self._state))
+        """Publish everything written in the block, or nothing of it if the block fails."""
+        before = self._state
+        after = copy.deepcopy(before)
+        transaction = Transaction(self.spark, self._folder, after)
         try:
             yield transaction
         except Exception:
             for name in transaction.made:
                 self._folder.remove(name)
             raise
-        self._commit(transaction)
+        self._commit(before, after)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that were replaced or never finished. They can go once no job is writing or still reading them."""
-        tables = [name for name in self._folder.children("") if name in self._state["tables"]]
-        found = {f"{table}/{name}" for table in tables for name in self._folder.children(table)}
-        return [self._folder.locate(name) for name in sorted(found - self._folders_in_use())]
+        found = {f"{table}/{name}" for table in self.tables() for name in self._folder.children(table)}
+        in_use = {"/".join(name.split("/")[:2]) for name in self._state.parts.values()}
+        return [self._folder.locate(name) for name in sorted(found - in_use)]
 
-    def _commit(self, transaction: Transaction) -> None:
+    def _commit(self, before: _Commit, after: _Commit) -> None:
         with self._committing:
-            state = {
-                "number": self._state["number"] + 1,
-                "tables": self._state["tables"] | transaction.changed,
-                "progress": self.progress | transaction.progress,
-            }
-            self._folder.create_text(f"{_COMMITS}/{state['number']:010d}.json", json.dumps(state, sort_keys=True))
+            latest = self._state
+            while self._folder.exists(_commit_file(latest.number + 1)):
+                latest = self._load(_commit_file(latest.number + 1))
+            state = _Commit(
+                latest.number + 1,
+                _carried_over(before.parts, after.parts, latest.parts),
+                _carried_over(before.schemas, after.schemas, latest.schemas),
+                _carried_over(before.progress, after.progress, latest.progress),
+            )
+            self._folder.create_text(_commit_file(state.number), json.dumps(asdict(state), indent=1, sort_keys=True))
             self._state = state
 
+    def _load(self, name: str) -> _Commit:
+        return _Commit(**json.loads(self._folder.read_text(name)))
+
 
 def open_store(spark: SparkSession, output: str | os.PathLike | None, name: str) -> Store:
     """The store ``name`` in the folder ``output``. Without one, a new folder on shared storage is used."""

@@ -31,7 +31,10 @@ class LiveJob:
         store = Store(self.rows.sparkSession, folder)
 
         def handle(batch: DataFrame, number: int) -> None:
-            if number > store.progress.get("batch", -1):
+            done = store.progress.get("batch", -1)
+            if number not in (done, done + 1):
+                raise RuntimeError(f"{folder} holds batch {done}, but its stream is at batch {number}")
+            if number > done:
                 with store.transaction() as transaction:
                     self.apply(transaction, batch)
                     transaction.progress["batch"] = number

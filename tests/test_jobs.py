@@ -1,4 +1,7 @@
-"""What the jobs publish, and how they behave when rerun, stopped or given bad input."""
+"""What the jobs publish, and how they behave when rerun, stopped or given bad input.
+
+The roster sheets, with their mangled ids, are made up for the tests.
+"""
 
 import csv
 from dataclasses import replace

@@ -1,4 +1,7 @@
-"""Live jobs against the batch rules, with rows arriving in random order and a crash on the way."""
+"""Live jobs against the batch rules, with rows arriving in random order and a crash on the way.
+
+All people and phone numbers are made up for the tests.
+"""
 
 import random
 from collections.abc import Iterator
@@ -170,8 +173,8 @@ def test_a_batch_that_was_committed_but_not_acknowledged_counts_once(feed, monke
     live, commit = feed(name), Store._commit
     copies = [filing(number, 0, mobile_phone="10000000000") for number in range(3)]
 
-    def commit_then_crash(store, transaction):
-        commit(store, transaction)
+    def commit_then_crash(*arguments):
+        commit(*arguments)
         raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
@@ -180,6 +183,14 @@ def test_a_batch_that_was_committed_but_not_acknowledged_counts_once(feed, monke
     assert [row[count] for row in live.deliver(filings=copies[2:]).run().collect()] == [expected]
 
 
+def test_a_store_that_is_ahead_of_its_stream_is_refused(spark, feed):
+    live = feed("burst_alerts").deliver(filings=[filing(1)])
+    with Store(spark, live.store).transaction() as transaction:
+        transaction.progress["batch"] = 5
+    with pytest.raises(Exception, match="holds batch 5, but its stream is at batch 0"):
+        live.run()
+
+
 def test_a_late_application_flips_verdicts_both_ways(feed):
     live = feed("cooldown_verdicts")
     early, middle, late = (
