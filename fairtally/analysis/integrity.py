@@ -1,12 +1,12 @@
 """Null and dangling foreign keys, which would silently drop rows from a run or leave them unnamed."""
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.functions.text import spelled_id
+from fairtally.operators.joins import stacked
 from fairtally.sources.schemas import column_types
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -62,9 +62,12 @@ def source_integrity_check(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     pointing = [_pointing_values(warehouse, number, *link) for number, link in enumerate(_POINTERS)]
-    known = [warehouse[key.table].select(F.lit(target), key.column) for target, key in enumerate(FOREIGN_KEYS)]
-    values = reduce(DataFrame.union, pointing).groupBy("pointer", "target", "key", "junk").count()
-    keys = reduce(DataFrame.union, known).toDF("target", "key").distinct().withColumn("found", F.lit(True))
+    known = [
+        warehouse[key.table].select(F.lit(target).alias("target"), F.col(key.column).alias("key"))
+        for target, key in enumerate(FOREIGN_KEYS)
+    ]
+    values = stacked(pointing).groupBy("pointer", "target", "key", "junk").count()
+    keys = stacked(known).distinct().withColumn("found", F.lit(True))
 
     is_null = F.col("key").isNull() & F.col("junk").isNull()
     dangling = ~is_null & F.col("found").isNull()

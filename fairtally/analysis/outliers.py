@@ -6,14 +6,12 @@ threshold and asks how many hug it. Looking only at that neighbourhood keeps a m
 busy or quick from standing out.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.text import spelled_id
-from fairtally.operators.joins import join_summary
+from fairtally.operators.joins import join_summary, stacked
 from fairtally.operators.ranking import with_ranks
 from fairtally.plans.directory import competing_managers
 from fairtally.plans.filings import rewarded_filings
@@ -51,7 +49,7 @@ def _evidence(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
         ),
         rewarded_surveys(warehouse, config).select(F.col("lead_id").alias("manager_id"), F.inline(of_survey)),
     ]
-    per_signal = reduce(DataFrame.unionByName, observations).groupBy("manager_id", "signal")
+    per_signal = stacked(observations).groupBy("manager_id", "signal")
     return per_signal.agg(F.sum("trials").alias("trials"), F.sum("hits").alias("hits"))
 
 

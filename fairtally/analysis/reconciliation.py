@@ -1,7 +1,7 @@
 """Why the audit, the scores, the leaderboard and the details do not show the same numbers."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.text import spelled_id
 from fairtally.functions.times import week_end
+from fairtally.operators.joins import stacked
 from fairtally.plans.applications import application_cooldown_flags, rewarded_applications
 from fairtally.plans.details import application_details, filing_details, survey_details
 from fairtally.plans.filings import filing_rule_flags
@@ -57,7 +58,7 @@ def rejection_summary(spark: SparkSession, source: Source, config: CampaignConfi
         _rejections(applications, "application", "apply_date", cooldown_failures),
         _rejections(surveys, "survey", "finished_at", cooldown_failures | quality_failures),
     ]
-    return reduce(DataFrame.unionByName, summaries).select(
+    return stacked(summaries).select(
         "activity", "period_end", "rule", "n_audited", "n_valid", "n_failed", "n_failed_only"
     )
 
@@ -85,7 +86,7 @@ def audit_scoring_disagreement(spark: SparkSession, source: Source, config: Camp
         _disagreements("application", applications, "cooldown_kept", rewarded.applications, "task_id", "apply_date"),
         _disagreements("survey", surveys, "is_valid", rewarded.surveys, "task_id", "finished_at"),
     ]
-    return reduce(DataFrame.unionByName, by_activity)
+    return stacked(by_activity)
 
 
 def score_detail_reconciliation(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
@@ -107,8 +108,8 @@ def score_detail_reconciliation(spark: SparkSession, source: Source, config: Cam
         sources.append(rows.select("bank_name", F.lit(activity).alias("activity"), F.lit(1).alias("n_detail")))
 
     numbers = ("n_scored", "n_ranked", "n_detail")
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources).fillna(0, numbers)
-    totals = stacked.groupBy("bank_name", "activity").agg(*[F.sum(name).alias(name) for name in numbers])
+    by_bank = stacked(sources).fillna(0, numbers).groupBy("bank_name", "activity")
+    totals = by_bank.agg(*[F.sum(name).alias(name) for name in numbers])
     return totals.where(F.greatest(*numbers) > 0).withColumns(
         {"detail_gap": F.col("n_detail") - F.col("n_scored"), "roster_gap": F.col("n_ranked") - F.col("n_scored")}
     )

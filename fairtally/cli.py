@@ -118,9 +118,9 @@ def _load_roster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Keep a live result current from the files that arrive in <inbox>/<table>."""
-    make_job, tables = LIVE_JOBS[args.name]
-    streams = {table: read_stream(spark, table, f"{args.inbox}/{table}", args.files_per_batch) for table in tables}
-    job = make_job(_warehouse(spark, args).replacing(**streams), _config(args))
+    followed = LIVE_JOBS[args.name].follows
+    streams = {table: read_stream(spark, table, f"{args.inbox}/{table}", args.files_per_batch) for table in followed}
+    job = LIVE_JOBS[args.name](_warehouse(spark, args).replacing(**streams), _config(args))
     folder = f"{args.output}/{args.name}"
     if args.every is None:
         return job.catch_up(folder)

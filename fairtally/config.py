@@ -137,6 +137,10 @@ class CampaignConfig:
     def milestones(self) -> dict[str, Milestone]:
         return {"channel": self.channel, "referral": self.referral}
 
+    @property
+    def highest_target(self) -> int:
+        return max(milestone.target for milestone in self.milestones.values())
+
     @property
     def activities(self) -> tuple[str, ...]:
         """The activities that earn points in this mode, in the order in which reports show them."""

@@ -1,11 +1,12 @@
 """The audit: three reports on a period, each also split into its valid and its invalid side."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
+from fairtally.operators.joins import stacked
 from fairtally.plans.audits import application_audit, filing_audit, invalid_side, survey_audit, valid_side
 from fairtally.sources.schemas import TABLES
 from fairtally.sources.store import open_store
@@ -38,4 +39,4 @@ def audit_run(
         report = store.read(name, label)
         return report.select(F.lit(name).alias("report"), F.col(report.columns[0]).alias("record_id"), "bank_name")
 
-    return reduce(DataFrame.union, map(records, store.tables())).withColumn("period_end", F.lit(config.period.end))
+    return stacked(map(records, store.tables())).withColumn("period_end", F.lit(config.period.end))

@@ -1,12 +1,13 @@
 """Published reports as the sheets that the banks read: Chinese headings, and words in place of true and false."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.jobs.audit import audit_run
+from fairtally.operators.joins import stacked
 from fairtally.sources.sheets import read_sheets, write_sheets
 from fairtally.sources.store import NotPublishedError, open_store
 from fairtally.sources.warehouse import Source
@@ -160,7 +161,7 @@ def publish_sheets(spark: SparkSession, output: str, run: str, label: str) -> Da
         header = F.lit(",".join(sheet.columns))
         return sheet.agg(F.lit(name).alias("report"), header.alias("header"), F.count("*").alias("n_rows"))
 
-    return reduce(DataFrame.union, map(summary, names))
+    return stacked(map(summary, names))
 
 
 def audit_sheets(

@@ -1,12 +1,11 @@
 """The scoring: daily scores, three leaderboards and three detail reports, plus four QR code reports by the month."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import MONTHLY, WEEKLY, CampaignConfig, Mode
 from fairtally.functions.times import during
+from fairtally.operators.joins import stacked
 from fairtally.plans.applications import rewarded_applications
 from fairtally.plans.details import application_details, filing_details, survey_details
 from fairtally.plans.filings import rewarded_filings
@@ -93,9 +92,10 @@ def control_totals(store: StoreView, config: CampaignConfig) -> DataFrame:
         points = F.col("points") if "points" in report.columns else F.lit(None).cast("double")
         return report.select(F.lit(name).alias("report"), bank_name.alias("bank_name"), points.alias("points"))
 
-    stacked = reduce(DataFrame.union, map(lines, store.tables()))
-    stamped = stacked.groupBy("report", "bank_name", F.lit(config.period.end).alias("period_end"))
-    return stamped.agg(F.count("*").alias("n_rows"), F.sum("points").alias("points"))
+    stamped = stacked(map(lines, store.tables())).withColumn("period_end", F.lit(config.period.end))
+    return stamped.groupBy("report", "bank_name", "period_end").agg(
+        F.count("*").alias("n_rows"), F.sum("points").alias("points")
+    )
 
 
 def scoring_run(

@@ -3,12 +3,13 @@
 Later rows change earlier verdicts, so a period's reports can be reproduced only from the input of its day.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
+from fairtally.operators.joins import stacked
 from fairtally.sources.schemas import TABLES
 from fairtally.sources.store import NotPublishedError, StoreView, open_store
 from fairtally.sources.warehouse import Frames, Source, Warehouse, open_warehouse
@@ -41,7 +42,7 @@ def column_totals(warehouse: Warehouse) -> DataFrame:
             (F.col("n_rows") - F.col("n_filled")).alias("n_null"),
         )
 
-    return reduce(DataFrame.union, map(totals, TABLES))
+    return stacked(map(totals, TABLES))
 
 
 def warehouse_snapshot(

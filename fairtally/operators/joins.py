@@ -1,9 +1,10 @@
-"""Joins shaped so that adaptive execution can split a hot key.
+"""Combining tables, with joins shaped so that adaptive execution can split a hot key.
 
 Nothing here forces a broadcast. Spark chooses one where a side measures small enough, and shuffles otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from fairtally.workspace import materialize_all
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``frames``, matched by column name, with nulls in the columns that a frame lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregate with one row per key. A null key matches a null key.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.bitmaps import bit_of, word_of
+from fairtally.operators.joins import stacked
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The tables that hold answers, each with the column that names the question.
@@ -72,16 +73,14 @@ def answer_bits(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def all_answer_bits(warehouse: Warehouse) -> DataFrame:
-    return answer_bits(warehouse, "survey_answers").unionByName(answer_bits(warehouse, "photo_answers"))
+    return stacked(answer_bits(warehouse, table) for table in ANSWER_TABLES)
 
 
 def combine_words(*pieces: DataFrame) -> DataFrame:
     """Unite words that have ``required`` bits, ``answered`` bits or both into one row per survey and word."""
-    first, *others = pieces
-    for piece in others:
-        first = first.unionByName(piece, allowMissingColumns=True)
-    bitmaps = [F.bit_or(name).alias(name) for name in ("required", "answered") if name in first.columns]
-    return first.groupBy(*SURVEY_WORD).agg(*bitmaps)
+    words = stacked(pieces)
+    bitmaps = [F.bit_or(name).alias(name) for name in ("required", "answered") if name in words.columns]
+    return words.groupBy(*SURVEY_WORD).agg(*bitmaps)
 
 
 def rates_from_words(words: DataFrame, *aggregates: Column) -> DataFrame:

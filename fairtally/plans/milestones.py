@@ -42,8 +42,7 @@ def _apply_month() -> dict[str, Column]:
 def reached_milestones(rewarded: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
     """The rewarded application with which a code meets its target. ``rewarded`` must begin with a month."""
     scanned = rewarded.join(milestone_codes(warehouse, config), "qr_id").withColumns(_apply_month())
-    highest_target = max(milestone.target for milestone in config.milestones.values())
-    leading = leading_rows(scanned, CODE_MONTH, ["applied_at", "task_id"], highest_target)
+    leading = leading_rows(scanned, CODE_MONTH, ["applied_at", "task_id"], config.highest_target)
     return leading.where(F.col("position") == F.col("target")).select(
         *CODE_MONTH, "kind", "manager_id", "task_id", "loan_apply_id", F.col("apply_date").alias("reached_on")
     )

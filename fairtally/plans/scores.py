@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from fairtally.config import MONTHLY, WEEKLY, CampaignConfig, Mode, Period
 from fairtally.functions.labels import look_up
 from fairtally.functions.text import spelled_id
 from fairtally.functions.times import during
+from fairtally.operators.joins import stacked
 from fairtally.operators.ranking import with_running_total
 from fairtally.plans.applications import rewarded_applications
 from fairtally.plans.completion import ANSWER_TABLES
@@ -73,7 +73,7 @@ def earned_credits(rewarded: Rewarded, warehouse: Warehouse, config: CampaignCon
     if config.mode is Mode.MONTHLY:
         milestones = reached_milestones(rewarded.applications, warehouse, config)
         earned.append(_credit(milestones, F.col("kind"), "task_id", F.col("manager_id"), "reached_on"))
-    return reduce(DataFrame.unionByName, earned).where(during(F.col("day"), period))
+    return stacked(earned).where(during(F.col("day"), period))
 
 
 def points_from_counts(config: CampaignConfig) -> Column:

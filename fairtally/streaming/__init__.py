@@ -1,23 +1,22 @@
 """Live versions of the rules, on Structured Streaming.
 
 Rows may arrive in any order and none is dropped for being late, so there are no watermarks: a late row
-corrects the stored result instead. Each function takes a ``Warehouse`` in which the tables that it follows
-are streams, and returns a ``LiveJob``.
+corrects the stored result instead.
 """
 
-from fairtally.streaming.completion import survey_progress
-from fairtally.streaming.filings import address_cap_counts, burst_alerts, first_filing_register
-from fairtally.streaming.leaderboard import live_leaderboard
-from fairtally.streaming.tasks import cooldown_verdicts, qr_progress, task_intake
+from fairtally.streaming.completion import SurveyProgress
+from fairtally.streaming.filings import AddressCapCounts, BurstAlerts, FirstFilingRegister
+from fairtally.streaming.leaderboard import LiveLeaderboard
+from fairtally.streaming.live import LiveJob
+from fairtally.streaming.tasks import CooldownVerdicts, QrProgress, TaskIntake
 
-# Each job by name, with the tables that it follows.
-LIVE_JOBS = {
-    "task_intake": (task_intake, ("loan_tasks",)),
-    "cooldown_verdicts": (cooldown_verdicts, ("loan_tasks",)),
-    "qr_progress": (qr_progress, ("loan_tasks",)),
-    "first_filing_register": (first_filing_register, ("filings",)),
-    "burst_alerts": (burst_alerts, ("filings",)),
-    "address_cap_counts": (address_cap_counts, ("filings",)),
-    "survey_progress": (survey_progress, ("survey_answers", "photo_answers")),
-    "live_leaderboard": (live_leaderboard, ("loan_tasks", "filings")),
+LIVE_JOBS: dict[str, type[LiveJob]] = {
+    "task_intake": TaskIntake,
+    "cooldown_verdicts": CooldownVerdicts,
+    "qr_progress": QrProgress,
+    "first_filing_register": FirstFilingRegister,
+    "burst_alerts": BurstAlerts,
+    "address_cap_counts": AddressCapCounts,
+    "survey_progress": SurveyProgress,
+    "live_leaderboard": LiveLeaderboard,
 }

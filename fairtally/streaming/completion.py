@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
-from fairtally.plans.completion import all_answer_bits, combine_words, rates_from_words, required_words
+from fairtally.plans.completion import ANSWER_TABLES, all_answer_bits, combine_words, rates_from_words, required_words
 from fairtally.plans.surveys import complete_enough
 from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import StoreView, Transaction
@@ -20,23 +20,30 @@ SURVEY_PROGRESS = KeyedTable(
 )
 
 
-def survey_progress(warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> LiveJob:
+class SurveyProgress(LiveJob):
     """The finish rate of every survey that has an answer to a required question.
 
     A survey's answers are kept as bitmap words, so a question counts once however often it is sent.
     """
-    required = materialize(combine_words(required_words(warehouse, config)))
 
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
+    follows = tuple(ANSWER_TABLES)
+
+    def __init__(self, warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> None:
+        super().__init__(warehouse, config)
+        self._required = materialize(combine_words(required_words(warehouse, config)))
+
+    def rows(self) -> DataFrame:
+        return all_answer_bits(self.warehouse)
+
+    def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         arrivals = materialize(combine_words(batch))
         surveys = arrivals.select("research_apply_id")
         stored = SURVEY_PROGRESS.read(transaction, matching=surveys).select("research_apply_id", F.inline("words"))
-        words = combine_words(stored, arrivals, required.join(surveys, "research_apply_id", "left_semi"))
+        words = combine_words(stored, arrivals, self._required.join(surveys, "research_apply_id", "left_semi"))
         rates = rates_from_words(words, F.collect_list(F.struct("word", "answered")).alias("words"))
         started = rates.where(F.col("n_answered") > 0)
-        SURVEY_PROGRESS.upsert(transaction, started.withColumn("completion_ok", complete_enough(config)))
+        SURVEY_PROGRESS.upsert(transaction, started.withColumn("completion_ok", complete_enough(self.config)))
 
+    @staticmethod
     def result(store: StoreView) -> DataFrame:
         return SURVEY_PROGRESS.read(store).drop("words")
-
-    return LiveJob(all_answer_bits(warehouse), apply, result)

@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.operators.bursts import merge_runs, short_runs
 from fairtally.operators.per_key import first_per_key
 from fairtally.plans.filings import ADDRESS_KEY, FILING_ORDER, scorable_filings
 from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import StoreView, Transaction
-from fairtally.sources.warehouse import Warehouse
 from fairtally.streaming.live import LiveJob
 from fairtally.workspace import concurrently, materialize
 
@@ -33,46 +31,65 @@ DAILY_COUNTS = KeyedTable(
 )
 
 
-def first_filing_register(warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> LiveJob:
+class FirstFilingRegister(LiveJob):
     """Who filed each phone first. An earlier filing that arrives late takes the phone over."""
-    filings = scorable_filings(warehouse, config).select("phone", *FILING_ORDER, "c_user")
-    holders = first_per_key(filings, ["phone"], FILING_ORDER, n_repeats=F.count("*") - 1)
-    return LiveJob(holders, REGISTER.upsert, REGISTER.read, aggregates=True)
 
+    follows = ("filings",)
+    aggregates = True
 
-def burst_alerts(warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> LiveJob:
+    def rows(self) -> DataFrame:
+        filings = scorable_filings(self.warehouse, self.config).select("phone", *FILING_ORDER, "c_user")
+        return first_per_key(filings, ["phone"], FILING_ORDER, n_repeats=F.count("*") - 1)
+
+    def apply(self, transaction: Transaction, batch: DataFrame) -> None:
+        REGISTER.upsert(transaction, batch)
+
+    @staticmethod
+    def result(store: StoreView) -> DataFrame:
+        return REGISTER.read(store)
+
+
+class BurstAlerts(LiveJob):
     """Runs of two or more filings that a creator entered in quick succession, including runs still open.
 
     Lone filings are stored as runs too, since a late row can extend them or bridge two runs into one.
     """
 
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
-        pieces = materialize(short_runs(batch, ["c_user"], ["created_at"], config.burst_seconds))
+    follows = ("filings",)
+
+    def rows(self) -> DataFrame:
+        return scorable_filings(self.warehouse, self.config).select("c_user", "created_at")
+
+    def apply(self, transaction: Transaction, batch: DataFrame) -> None:
+        seconds = self.config.burst_seconds
+        pieces = materialize(short_runs(batch, ["c_user"], ["created_at"], seconds))
         stored = RUNS.read(transaction, matching=pieces.select("c_user"))
-        RUNS.replace(transaction, stored, merge_runs(stored.unionByName(pieces), ["c_user"], config.burst_seconds))
+        RUNS.replace(transaction, stored, merge_runs(stored.unionByName(pieces), ["c_user"], seconds))
 
+    @staticmethod
     def result(store: StoreView) -> DataFrame:
         return RUNS.read(store).where(F.col("n_rows") > 1).withColumnRenamed("n_rows", "n_filings")
 
-    return LiveJob(scorable_filings(warehouse, config).select("c_user", "created_at"), apply, result)
 
-
-def address_cap_counts(warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> LiveJob:
+class AddressCapCounts(LiveJob):
     """Each creator's daily filings that pass the address cap, exceed it, or have no address.
 
-    The use that breaks the cap also moves the earlier uses over, on their own days.
+    Uses are stored per address and day, so the use that breaks the cap can move the earlier ones over on
+    their own days.
     """
 
-    def passing(uses: str) -> Column:
-        within_cap = F.sum(uses).over(Window.partitionBy(*ADDRESS_KEY)) <= config.max_address_uses
-        return F.when(within_cap, F.col(uses)).otherwise(0)
+    follows = ("filings",)
+
+    def rows(self) -> DataFrame:
+        filings = scorable_filings(self.warehouse, self.config).where(F.col("c_user").isNotNull())
+        return filings.select(*ADDRESS_KEY, F.col("created_at").cast("date").alias("day"))
 
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
+    def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         arrivals = materialize(batch.groupBy(*ADDRESS_DAYS.keys).agg(F.count("*").alias("uses")))
         stored = ADDRESS_DAYS.read(transaction, matching=arrivals.select(*ADDRESS_KEY))
         pooled = stored.withColumn("before", F.col("uses")).union(arrivals.withColumn("before", F.lit(0)))
         days = pooled.groupBy(*ADDRESS_DAYS.keys).agg(F.sum("before").alias("before"), F.sum("uses").alias("uses"))
-        shifts = {"added": F.col("uses") - F.col("before"), "passed": passing("uses") - passing("before")}
+        shifts = {"added": F.col("uses") - F.col("before"), "passed": self._passing("uses") - self._passing("before")}
         changed = materialize(days.withColumns(shifts).where((F.col("added") != 0) | (F.col("passed") != 0)))
 
         has_address = F.col("address").isNotNull()
@@ -88,6 +105,11 @@ def address_cap_counts(warehouse: Warehouse, config: CampaignConfig = WEEKLY) ->
         ]
         concurrently(transaction.spark, updates)
 
-    filings = scorable_filings(warehouse, config).where(F.col("c_user").isNotNull())
-    uses = filings.select(*ADDRESS_KEY, F.col("created_at").cast("date").alias("day"))
-    return LiveJob(uses, apply, DAILY_COUNTS.read)
+    @staticmethod
+    def result(store: StoreView) -> DataFrame:
+        return DAILY_COUNTS.read(store)
+
+    def _passing(self, uses: str) -> Column:
+        """A day's ``uses`` of an address if those of all its days stay within the cap, or else 0."""
+        within_cap = F.sum(uses).over(Window.partitionBy(*ADDRESS_KEY)) <= self.config.max_address_uses
+        return F.when(within_cap, F.col(uses)).otherwise(0)

@@ -1,26 +1,41 @@
 """Running a stream so that every batch changes a store exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from abc import ABC, abstractmethod
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.sources.store import Store, StoreView, Transaction
+from fairtally.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class LiveJob:
-    """A stream of ``rows``, how to ``apply`` one batch of them to a store, and how to read the ``result`` there.
+class LiveJob(ABC):
+    """Keeps a stored result current. In its warehouse, the tables that it ``follows`` have to be streams."""
 
-    ``aggregates`` says that ``rows`` is a streaming aggregation, whose batches are the groups that changed.
-    """
+    follows: ClassVar[tuple[str, ...]]
+    # Whether ``rows`` is a streaming aggregation, whose batches are the groups that changed.
+    aggregates: ClassVar[bool] = False
 
-    rows: DataFrame
-    apply: Callable[[Transaction, DataFrame], Any]
-    result: Callable[[StoreView], DataFrame]
-    aggregates: bool = False
+    def __init__(self, warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> None:
+        if static := [table for table in self.follows if not warehouse[table].isStreaming]:
+            raise ValueError(f"{type(self).__name__} needs a stream of {' and '.join(static)}")
+        self.warehouse = warehouse
+        self.config = config
+
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The stream, cut down to the rows and columns that ``apply`` needs."""
+
+    @abstractmethod
+    def apply(self, transaction: Transaction, batch: DataFrame) -> None:
+        """Work one batch of ``rows`` into the stored tables."""
+
+    @staticmethod
+    @abstractmethod
+    def result(store: StoreView) -> DataFrame:
+        """The result as of the last batch. Any session can read it, also while the job is running."""
 
     def start(self, folder: str, **trigger: Any) -> StreamingQuery:
         """Keep the store in ``folder`` current. Starting again on the same folder resumes where it stopped.
@@ -28,7 +43,7 @@ class LiveJob:
         A batch's number is committed together with its changes. If Spark offers the batch again, because
         it stopped before noting that the batch was done, the store already knows it.
         """
-        store = Store(self.rows.sparkSession, folder)
+        store = Store(self.warehouse.spark, folder)
 
         def handle(batch: DataFrame, number: int) -> None:
             done = store.progress.get("batch", -1)
@@ -42,11 +57,11 @@ class LiveJob:
                 # Spark saves the state of an aggregation only while its batch is being read.
                 batch.write.format("noop").mode("append").save()
 
-        writer = self.rows.writeStream.outputMode("update" if self.aggregates else "append").foreachBatch(handle)
+        writer = self.rows().writeStream.outputMode("update" if self.aggregates else "append").foreachBatch(handle)
         writer = writer.option("checkpointLocation", f"{folder}/_stream")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, folder: str) -> DataFrame:
         """Work through everything that has arrived so far, stop, and return the result."""
         self.start(folder, availableNow=True).awaitTermination()
-        return self.result(Store(self.rows.sparkSession, folder))
+        return self.result(Store(self.warehouse.spark, folder))

@@ -6,7 +6,6 @@ All people and phone numbers are made up for the tests.
 import random
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -35,15 +34,16 @@ class Feed:
     """Delivers rows to a live job's inboxes. Every run starts the job afresh, as after a restart."""
 
     def __init__(self, warehouse: Warehouse, name: str, folder: Path) -> None:
-        self.make_job, self.tables = LIVE_JOBS[name]
+        self.make_job, self.tables = LIVE_JOBS[name], LIVE_JOBS[name].follows
         self.warehouse, self.folder, self.store = warehouse, folder, str(folder / "store")
         for table in self.tables:
             (folder / table).mkdir()
 
     def deliver(self, **tables: list[dict]) -> "Feed":
         for table, rows in tables.items():
-            inbox = self.folder / table
-            write_table(inbox / f"{len(list(inbox.iterdir()))}.parquet", table, rows)
+            inbox, outside = self.folder / table, self.folder / "next.parquet"
+            write_table(outside, table, rows)
+            outside.rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
         return self
 
     def job(self) -> LiveJob:
@@ -120,11 +120,12 @@ BATCH_VERSIONS = {
 
 
 def crashing_before_its_commit(job: LiveJob) -> LiveJob:
-    def apply(transaction, batch):
-        job.apply(transaction, batch)
+    def apply_then_crash(transaction, batch):
+        type(job).apply(job, transaction, batch)
         raise RuntimeError("power cut")
 
-    return replace(job, apply=apply)
+    job.apply = apply_then_crash
+    return job
 
 
 @pytest.fixture(scope="module")
@@ -183,6 +184,24 @@ def test_a_batch_that_was_committed_but_not_acknowledged_counts_once(feed, monke
     assert [row[count] for row in live.deliver(filings=copies[2:]).run().collect()] == [expected]
 
 
+def test_a_job_needs_streams(spark, empty):
+    with pytest.raises(ValueError, match="needs a stream of loan_tasks and filings"):
+        LIVE_JOBS["live_leaderboard"](ParquetFolder(spark, empty))
+
+
+def test_a_running_job_picks_up_new_files_and_can_be_read_meanwhile(spark, feed):
+    live = feed("task_intake")
+    job = live.job()
+    query = job.start(live.store)
+    try:
+        for number in (1, 2):
+            live.deliver(loan_tasks=[task(number)])
+            query.processAllAvailable()
+            assert [row.n_tasks for row in job.result(Store(spark, live.store)).collect()] == [number]
+    finally:
+        query.stop()
+
+
 def test_a_store_that_is_ahead_of_its_stream_is_refused(spark, feed):
     live = feed("burst_alerts").deliver(filings=[filing(1)])
     with Store(spark, live.store).transaction() as transaction:
