@@ -24,7 +24,8 @@ def application_cooldown(config: CampaignConfig) -> Cooldown:
 def applications(warehouse: Warehouse, config: CampaignConfig, through: Period | None = None) -> DataFrame:
     """The eligible tasks that have a manager and a phone, from the lookback start to the end of ``through``."""
     only = None if through is None else up_to_end(F.col("loan_apply_time"), through)
-    return attributed(eligible(warehouse, config, only), warehouse).dropna(subset=["manager_id", "mobile"])
+    with_phone = eligible(warehouse, config, only).where(F.col("mobile").isNotNull())
+    return attributed(with_phone, warehouse).where(F.col("manager_id").isNotNull())
 
 
 def rewarded_applications(warehouse: Warehouse, config: CampaignConfig, period: Period, *extra: str) -> DataFrame:

@@ -38,6 +38,7 @@ def start_spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # Clocks change in this zone during the campaign, which exposes any detour through zoned time.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("fairtally-tests", settings)

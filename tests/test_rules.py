@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from fairtally.analysis.sensitivity import cooldown_sensitivity, filing_threshold_sensitivity
 from fairtally.config import MONTHLY, WEEKLY, Period
 from fairtally.plans.applications import scored_applications
 from fairtally.plans.completion import survey_completion
@@ -192,3 +193,21 @@ def test_idle_managers_are_ranked_and_unlisted_ones_are_not(spark, campaign):
     assert ranks == {"0001": (10, 1, 1), "0002": (10, 1, 1), "0003": (0, 4, 3), "0004": (7, 3, 1)}
     banks = by_key(bank_ranking(spark, folder), "bank_name", "mean_points", "bank_rank")
     assert banks == {"乙村镇银行": (7, 1), "甲村镇银行": (20 / 3, 2)}
+
+
+def test_other_thresholds_pay_what_the_sensitivity_reports_foretell(spark, messy):
+    config = replace(WEEKLY, cooldown_days=30, burst_seconds=60, max_address_uses=16)
+    foretold = values(cooldown_sensitivity(spark, messy).where("cooldown_days = 30"), "n_scored")
+    assert scored_applications(spark, messy, config).count() == sum(foretold)
+    setting = filing_threshold_sensitivity(spark, messy).where("burst_seconds = 60 AND max_address_uses = 16")
+    assert [scored_filings(spark, messy, config).count()] == values(setting, "n_scored")
+
+
+def test_a_burst_limit_of_days_reaches_that_far_beyond_the_period(spark, campaign):
+    folder = campaign(filings=[filing(1, c_date="2019-12-13 23:00:00"), filing(2, c_date="2019-12-16 01:00:00")])
+    assert daily_scores(spark, folder, replace(WEEKLY, burst_seconds=50 * 3600)).count() == 0
+    assert daily_scores(spark, folder, replace(WEEKLY, burst_seconds=50 * 3600 - 1)).count() == 1
+
+
+def test_a_period_before_the_campaign_earns_nothing(spark, messy):
+    assert daily_scores(spark, messy, replace(WEEKLY, period=Period.week_of(date(2019, 9, 2)))).count() == 0
