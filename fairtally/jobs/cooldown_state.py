@@ -13,11 +13,10 @@ from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.times import during, month_start, up_to_end
 from fairtally.plans.applications import application_cooldown, applications
 from fairtally.plans.tasks import CUSTOMER_KEYS, TASK_TABLES
-from fairtally.sources.files import Folder
+from fairtally.sources.files import scratch_folder
 from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import Store, StoreView, open_store
 from fairtally.sources.warehouse import Source, open_warehouse
-from fairtally.workspace import fresh_folder
 
 STATE = KeyedTable(
     "cooldown_state",
@@ -91,15 +90,14 @@ def cooldown_state_incremental(
     if loaded := loaded_months(store):
         pending = pending.where(~up_to_end(stored_time, Period.month_of(loaded[-1])))
     tasks = applications(warehouse.replacing(loan_tasks=pending), config, through and Period.month_of(through))
+    tasks = tasks.select(*STATE.keys, "applied_at", "task_id")
 
     # The joins run once for all pending months, and each load then reads its own folder.
-    scratch = Folder(spark, fresh_folder(spark, "pending_months"))
-    tasks = tasks.select(*STATE.keys, "applied_at", "task_id")
-    by_month = tasks.withColumn("month", month_start(F.col("applied_at")))
-    by_month.write.partitionBy("month").parquet(scratch.locate("tasks"))
-    for name in scratch.children("tasks"):
-        if name.startswith("month="):
-            month_tasks = spark.read.schema(tasks.schema).parquet(scratch.locate(f"tasks/{name}"))
-            load_month(store, month_tasks, date.fromisoformat(name.removeprefix("month=")), config)
-    scratch.remove("tasks")
+    with scratch_folder(spark, "pending_months") as scratch:
+        by_month = tasks.withColumn("month", month_start(F.col("applied_at")))
+        by_month.write.partitionBy("month").parquet(scratch.locate("tasks"))
+        for name in scratch.children("tasks"):
+            if name.startswith("month="):
+                month_tasks = spark.read.schema(tasks.schema).parquet(scratch.locate(f"tasks/{name}"))
+                load_month(store, month_tasks, date.fromisoformat(name.removeprefix("month=")), config)
     return STATE.read(store)

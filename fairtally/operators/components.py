@@ -6,6 +6,7 @@ logarithm of a component's size. Between passes, every task merges the edges tha
 which settles small components at once.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.operators.joins import join_summary
+from fairtally.sources.files import scratch_folder
 from fairtally.workspace import materialize
 
 BLOCK_EDGES = 1_000_000
@@ -28,11 +30,18 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other))
     links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    while True:
-        links = materialize(_merge_within_tasks(links, block_edges))
-        if _only_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    # Each pass is written as a table, whose size Spark can measure. A checkpoint would inherit the estimate
+    # of the joins before it, which multiplies from pass to pass until planning chokes on the number.
+    spark = edges.sparkSession
+    with scratch_folder(spark, "components") as scratch:
+        for number in itertools.count():
+            table = scratch.locate(f"pass-{number}")
+            _merge_within_tasks(links, block_edges).write.parquet(table)
+            links = spark.read.schema(links.schema).parquet(table)
+            if _only_stars(links):
+                break
+            links = _small_star(_large_star(links))
+        return materialize(links)
 
 
 def _only_stars(links: DataFrame) -> bool:

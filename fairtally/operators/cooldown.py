@@ -11,7 +11,8 @@ fold over each key's timeline. To keep that timeline short however many rows a k
   the next kept row is the earliest of some other hour. So every hour's entry is the *chain* of rows that
   would be kept within its lane if its earliest row were, and the fold strings chains together.
 
-A year of one key comes to at most 366 entries by day, or 8,784 by hour.
+A year of one key comes to at most 366 entries by day, or 8,784 by hour, and a lane holds at most 3,600
+rows for each cooldown that fits into the timeline.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

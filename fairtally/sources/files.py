@@ -1,9 +1,13 @@
 """The few operations on small files that Spark's readers and writers do not offer."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from fairtally.workspace import shared_folder
+
 
 class Folder:
     """A folder on any file system that Spark can reach. All names are relative to it."""
@@ -50,3 +54,13 @@ class Folder:
 
     def _path(self, name: str):
         return self._to_path(self.locate(name))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new, uniquely named folder on shared storage for tables that are needed only within the block."""
+    shared, name = Folder(spark, shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield Folder(spark, shared.locate(name))
+    finally:
+        shared.remove(name)

@@ -15,6 +15,8 @@ from fairtally.operators.heavy_hitters import heavy_hitters
 from fairtally.operators.joins import drill_down, join_summary
 from fairtally.operators.per_key import first_per_key, frequency_cap, nth_per_key
 from fairtally.operators.ranking import with_ranks, with_running_total
+from fairtally.sources.files import Folder
+from fairtally.workspace import shared_folder
 from tests.support import bag, by_key, frame, spark_settings, values
 
 MIDNIGHT = datetime(2019, 12, 23)
@@ -155,6 +157,16 @@ def test_components_of_chains_stars_and_tangles(spark, block_edges):
     assert by_key(components, "node", "root") == least_reachable(edges)
 
 
+def test_a_long_chain_neither_inflates_the_size_estimate_nor_leaves_files_behind(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = [name for name in shared.children("") if name.startswith("components-")]
+    with spark_settings(spark, MANY_TASKS):
+        components = connected_components(spark.range(100).selectExpr("id AS a", "id + 1 AS b").repartition(8))
+    assert values(components, "root") == [0] * 100
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+    assert [name for name in shared.children("") if name.startswith("components-")] == before
+
+
 def test_text_nodes_are_ordered_by_code_point(spark):
     edges = [("😀", "ｚ"), ("b", "B"), ("10", "9"), ("9", "")]
     assert (
