@@ -16,9 +16,11 @@ _LAST_ID = 2**63 - 1
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """``<folder>/<table>.parquet``. A table with fewer splits than there are cores is dealt over all of them."""
+    """``<folder>/<table>.parquet``. With fewer splits than cores, it is dealt over all of them by its first column."""
     rows, cores = spark.read.parquet(f"{folder}/{table}.parquet"), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, rows[0]).sortWithinPartitions(rows[0])
 
 
 def plain_text(text: Column | str) -> Column:

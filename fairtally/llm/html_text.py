@@ -98,7 +98,7 @@ def _inherited(elements: list[Element], marks: list[bool]) -> list[bool]:
 
 
 def _furniture(page: Page, names: list[set[str]]) -> list[bool]:
-    """Whether each element is left out. A form or layout box around a page's only article is not."""
+    """Whether each element is left out. A form or layout box around a page's only article is not, nor its headline."""
     elements = page.elements
     marked = [_is_furniture(element, words) for element, words in zip(elements, names)]
     dropped = _inherited(elements, marked)
@@ -112,7 +112,15 @@ def _furniture(page: Page, names: list[set[str]]) -> list[bool]:
         while element:
             marked[element.index], element = False, element.parent
         dropped = _inherited(elements, marked)
-    return dropped
+    headlines = _inherited(elements, [_is_headline(element, dropped) for element in elements])
+    return [out and (own or not headline) for out, own, headline in zip(dropped, marked, headlines)]
+
+
+def _is_headline(element: Element, dropped: list[bool]) -> bool:
+    """Whether this is a heading in the ``header`` of an article that stays."""
+    if element.tag not in HEADINGS or element.parent.tag != "header":
+        return False
+    return _is_landmark(article := element.parent.parent) and not dropped[article.index]
 
 
 def _blocks(page: Page, dropped: list[bool]) -> list[_Block]:

@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairtally.llm.chunk_dedup import remove_repeated_chunks
 from fairtally.llm.decontamination import mark_contamination
 from fairtally.llm.frames import read_table
 from fairtally.llm.html_text import extract_main_text
+from fairtally.llm.pii import find_personal_data, train_tagger
+from fairtally.llm.pii_examples import labelled_examples
+from fairtally.llm.pii_rules import KINDS
 from fairtally.llm.sentence_pieces import load_model, tokenize
 from fairtally.llm.simhash import near_duplicate_groups
+from fairtally.llm.suffix_dedup import remove_repeated_passages
+from fairtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from fairtally.llm.vector_search import quantized, top_inner_products
 
 
@@ -20,12 +26,61 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of the folder's labelled documents. A third of them is held out, so that it can be judged."""
+    docs, labels = (spark.read.parquet(f"{folder}/{table}.parquet") for table in ("documents", "labels"))
+    return train_toxicity(docs, labels.where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out of the training."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document, as ``kind:start:end``.
+
+    The counts by kind and the digest cover the spans of the fixed rules. ``spans`` also has the ``n_added`` more
+    that the tagger finds.
+    """
+
+    def spelled(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+    return find_personal_data(read_table(spark, folder, "documents"), train_tagger(labelled_examples(spark))).select(
+        "doc_id",
+        *map(count, KINDS),
+        _list_digest(spelled(by_rule)).alias("base_sha256"),
+        F.array_join(spelled(F.col("spans")), ",").alias("spans"),
+        (F.size("spans") - F.size(by_rule)).cast("long").alias("n_added"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the 20 others with the highest inner product in 64ths."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantized("embedding", 64).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that the corpus already has earlier."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of content-defined chunks that the corpus already has earlier."""
+    return remove_repeated_chunks(read_table(spark, folder, "documents"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     return tokenize(read_table(spark, folder, "documents"), load_model()).select(

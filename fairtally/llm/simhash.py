@@ -79,7 +79,7 @@ def near_duplicate_groups(
     ``component_id``. Rows that share an id are judged each by its own text. Other columns are ignored.
     """
     prints = materialize(docs.select(F.col(id).alias("id"), fingerprint(text, rule.shingle_words).alias("fingerprint")))
-    members = _with_roots(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), rule)
+    members = with_roots(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), rule)
     labels = members.groupBy("root").agg(F.min("least").alias("component_id"))
     labelled = salted_lookup(members.select("fingerprint", "root"), labels, "root", F.col("fingerprint"))
     grouped = salted_lookup(prints, labelled, "fingerprint", F.col("id"))
@@ -94,7 +94,7 @@ def drop_near_duplicates(
     A row without an id stays only if its group has none with one. Of rows that repeat id and text, one stays.
     """
     prints = docs.select(*document_key(id, text), fingerprint(text, rule.shingle_words).alias("fingerprint"))
-    members = _with_roots(prints.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("least")), rule)
+    members = with_roots(prints.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("least")), rule)
     key, turn = spare_name("key"), spare_name("turn")
     keepers = members.groupBy("root").agg(F.min("least").alias(key)).select(key)
     kept = docs.withColumn(key, F.struct(*document_key(id, text))).join(keepers, key, "left_semi")
@@ -102,7 +102,7 @@ def drop_near_duplicates(
     return kept.where(F.col(turn) == 1).drop(key, turn)
 
 
-def _with_roots(distinct: DataFrame, rule: SimHash) -> DataFrame:
+def with_roots(distinct: DataFrame, rule: SimHash) -> DataFrame:
     """Add to rows with distinct fingerprints the ``root``, one fingerprint that stands for each component."""
     distinct = materialize(distinct)
     fields = _bit_fields(distinct.count(), rule.tile_size)
