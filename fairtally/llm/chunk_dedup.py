@@ -25,7 +25,7 @@ from fairtally.llm.passages import Span, cut_copies, keyed_texts
 HASH_SPAN = 16
 GEAR = scrambled(np.arange(1, (1 << 16) + 1, dtype=np.uint64)).astype(np.uint16)
 _CHUNKS = "doc long, version long, start int, end int, digest long, is_copy boolean, is_repeated boolean"
-_REST_OF_WORD = re.compile(r"\S{0,24}(?=\s)")
+_REST_OF_WORD, _WHITE_SPACE = re.compile(r"(\S{0,24}\s+)?"), re.compile(r"\s*")
 
 
 @dataclass(frozen=True)
@@ -80,11 +80,13 @@ def chunk_edges(texts: Ragged, rule: Chunking) -> np.ndarray:
     hashes, radius = gear_hashes(texts.values), rule.radius
     least = sliding_minimum(hashes, radius)
     middle = hashes[radius:-radius]
-    lows = radius + np.flatnonzero((middle < least[: len(middle)]) & (middle < least[radius + 1 :]))
+    lows = radius + np.flatnonzero(middle <= np.minimum(least[: len(middle)], least[radius + 1 :]))
     rows = owner_of(texts.offsets, lows)
-    inside = (lows - texts.offsets[rows] >= radius + HASH_SPAN - 1) & (lows + radius < texts.offsets[rows + 1])
-    edges = np.union1d(lows[inside], texts.offsets)
-    # Text with a short period has no strict minimum and is cut by size.
+    lows = lows[(lows - texts.offsets[rows] >= radius + HASH_SPAN - 1) & (lows + radius < texts.offsets[rows + 1])]
+    # Text with a short period ties for the minimum once in each. There a chunk takes several whole periods.
+    periods, turns = np.diff(lows, prepend=-1), np.arange(len(lows))
+    turns -= np.maximum.accumulate(turns * (periods > radius))
+    edges = np.union1d(lows[turns % (2 * radius // periods + 1) == 0], texts.offsets)
     n_parts = -(-np.diff(edges) // rule.max_chars)
     starts = np.repeat(edges[:-1], n_parts) + rule.max_chars * ranges(np.zeros_like(n_parts), n_parts)
     return np.append(starts, edges[-1])
@@ -135,6 +137,5 @@ def _long_runs(text: str, starts: np.ndarray, ends: np.ndarray, min_run: int) ->
 
 
 def _overhang(neighbour: str, run: str) -> int:
-    """How many characters at the start of ``run`` belong to the word that ``neighbour`` is part of."""
-    rest = _REST_OF_WORD.match(run) if neighbour.strip() else None
-    return rest.end() if rest else 0
+    """How much of the start of ``run`` has to stay: the rest of the word of ``neighbour``, and white space."""
+    return (_REST_OF_WORD if neighbour.strip() else _WHITE_SPACE).match(run).end()
