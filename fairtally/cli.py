@@ -22,7 +22,7 @@ from fairtally.jobs.snapshot import open_snapshot, warehouse_snapshot
 from fairtally.reports import REPORTS, build_report, default_config
 from fairtally.session import build_session
 from fairtally.sources.schemas import SchemaError
-from fairtally.sources.store import NotPublishedError, Store, open_store
+from fairtally.sources.store import ConflictError, NotPublishedError, Store, open_store
 from fairtally.sources.warehouse import CatalogTables, ParquetFolder, Warehouse, read_stream
 from fairtally.streaming import LIVE_JOBS
 
@@ -36,7 +36,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
         store, label = args.snapshot
         return open_snapshot(Store(spark, store), label)
     if args.input:
-        return ParquetFolder(spark, args.input, checked=True)
+        return ParquetFolder(spark, args.input)
     return CatalogTables(spark, args.catalog, dict(args.table or ()))
 
 
@@ -75,7 +75,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     config = _config(args, default_config(args.name) or WEEKLY)
     report = build_report(args.name, spark, _warehouse(spark, args), config)
     with open_store(spark, args.output, "reports").transaction() as transaction:
-        return transaction.put(args.name, report, str(config.period.end))
+        return transaction.put(args.name, report, transaction.label_for(config.period))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,7 +90,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish the weekly leaderboards that are still missing."""
+    """Publish the weekly leaderboards that are missing or were made from other input."""
     rankings = leaderboard_backfill(spark, _warehouse(spark, args), _config(args), args.output, args.republish)
     return rankings.groupBy("period_end").sum("points").toDF("period_end", "points").orderBy("period_end")
 
@@ -101,7 +101,7 @@ def _update_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _cooldown_state(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Carry the stored phone cooldown forward by the months not loaded yet."""
+    """Carry the stored phone cooldown forward by the months that are new or have changed."""
     state = cooldown_state_incremental(spark, _warehouse(spark, args), _config(args), args.output, args.through)
     return state.groupBy().sum("n_seen", "n_kept").toDF("n_seen", "n_kept")
 
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("update-history", _update_history)
     add("cooldown-state", _cooldown_state).add_argument(
-        "--through", type=_month, metavar="YYYY-MM", help="the last month that is complete"
+        "--through", type=_month, metavar="YYYY-MM", help="load no month after this one"
     )
     add("conform", _conform, [reads, writes])
     add("load-roster", _load_roster, [writes]).add_argument("sheet", help="a CSV file, or a folder of them")
@@ -206,7 +206,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     try:
         summary = args.run(build_session(), args)
-    except (ConfigError, NotPublishedError, SchemaError) as error:
+    except (ConfigError, ConflictError, NotPublishedError, SchemaError) as error:
         raise SystemExit(f"fairtally: {error}") from error
     if summary is not None:
         summary.show(_PREVIEW_ROWS, truncate=40)

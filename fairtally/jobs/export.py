@@ -24,6 +24,12 @@ def _same_rows(one: DataFrame, other: DataFrame) -> bool:
     return one.exceptAll(other).union(other.exceptAll(one)).isEmpty()
 
 
+def _with_folders(audit: DataFrame, banks: DataFrame) -> DataFrame:
+    folders = banks.groupBy("bank_name").agg(F.min("bank_id").cast("string").alias("bank"))
+    bank, side = F.coalesce("bank", F.lit("unnamed")), F.when(F.col("is_valid"), "valid").otherwise("invalid")
+    return join_summary(audit, folders, ["bank_name"]).withColumns({"bank": bank, "side": side})
+
+
 def audit_csv_export(
     spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY, output: str | None = None
 ) -> DataFrame:
@@ -31,29 +37,20 @@ def audit_csv_export(
 
     The folders are ``bank=<id>/side=valid`` and ``side=invalid``. They go by id because not every file
     system takes Chinese names; banks with one name share the lowest id's folder, and rows without a bank
-    name go to ``bank=unnamed``. A rerun publishes a new export only if a row has changed.
+    name go to ``bank=unnamed``. A rerun publishes a new export only if a row has changed. It does so in a new
+    folder and deletes nothing, so hand out the folder that ``Store.locate`` names, not its parent.
     """
     warehouse = open_warehouse(spark, source)
     warehouse.verify(["filings", "managers", "banks"])
-    store, label = open_store(spark, output, "exports"), str(config.period.end)
-    audit = filing_audit(spark, warehouse, config)
-
-    exported_before = label in store.labels(EXPORT)
-    if exported_before:
-        audit = materialize(audit)
-    if not (exported_before and _same_rows(audit, read_export(store, label))):
-        folders = (
-            active_banks(warehouse, config)
-            .groupBy("bank_name")
-            .agg(F.min("bank_id").cast("string").alias("bank"))
-        )
-        sorted_out = join_summary(audit, folders, ["bank_name"]).withColumns(
-            {
-                "bank": F.coalesce("bank", F.lit("unnamed")),
-                "side": F.when(F.col("is_valid"), "valid").otherwise("invalid"),
-            }
-        )
-        with store.transaction() as transaction:
+    store, audit = open_store(spark, output, "exports"), filing_audit(spark, warehouse, config)
+
+    with store.transaction() as transaction:
+        label = transaction.label_for(config.period)
+        exported_before = label in store.labels(EXPORT)
+        if exported_before:
+            audit = materialize(audit)
+        if not (exported_before and _same_rows(audit, read_export(store, label))):
+            sorted_out = _with_folders(audit, active_banks(warehouse, config))
             write_sheets(sorted_out, transaction.new_part(EXPORT, audit.schema, label), split_by=["bank", "side"])
 
     return read_export(store, label).select(

@@ -1,5 +1,6 @@
 """The few operations on small files that Spark's readers and writers do not offer."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,16 +38,25 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once. An existing file is never replaced."""
+        """Make a new file appear with all of its text at once. Of two writers, one gets ``FileExistsError``.
+
+        That holds on mounted folders, and wherever a rename refuses an existing target in one step, as on HDFS.
+        Where renaming copies, as on S3, two writers at the same moment can both succeed.
+        """
         target, draft = self._path(name), self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        try:
+            if self._files.getUri().getScheme() == "file":
+                # A POSIX rename would replace the target, whereas a link refuses to.
+                os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, target)))
+            elif self._files.exists(target) or not self._files.rename(draft, target):
+                raise FileExistsError(self.locate(name))
+        finally:
             self._files.delete(draft, False)
-            raise FileExistsError(self.locate(name))
 
     def remove(self, name: str) -> None:
         """Delete a subfolder that the caller itself made, under a unique name, in this run."""

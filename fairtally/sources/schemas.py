@@ -1,5 +1,7 @@
 """The declared schema of every input table, and the checks that hold a source to it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,14 @@ def schema_problems(table: str, rows: DataFrame, every_column: bool = False) ->
     return problems
 
 
+def require_columns(table: str, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Select ``columns``, or raise a ``SchemaError`` that names the missing ones."""
+    present = {name.lower() for name in rows.columns}
+    if missing := [f"{table}.{name} is missing" for name in columns if name not in present]:
+        raise SchemaError("; ".join(missing))
+    return rows.select(*columns)
+
+
 def conform(table: str, rows: DataFrame) -> DataFrame:
     """Select exactly the declared columns, with nulls for absent optional ones; refuse anything else."""
     if problems := schema_problems(table, rows):

@@ -18,7 +18,6 @@ import copy
 import json
 import os
 import re
-import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairtally.config import Period
 from fairtally.sources.files import Folder
 from fairtally.workspace import concurrently, fresh_folder
 
@@ -125,9 +125,18 @@ class Transaction(StoreView):
         self._state.parts[f"{table}/{label}"] = self._reserve(table, label, schema)
         return self.locate(table, label)
 
-    def put(self, table: str, rows: DataFrame, label: str = WHOLE_TABLE) -> DataFrame:
+    def label_for(self, period: Period) -> str:
+        """The label of a period's parts, its last day. A period that only ends like a published one is refused."""
+        start = self.progress.setdefault(f"start of {period.end}", str(period.start))
+        if start != str(period.start):
+            raise ConflictError(f"{start} to {period.end} is published here; give {period.start} another output")
+        return str(period.end)
+
+    def put(
+        self, table: str, rows: DataFrame, label: str = WHOLE_TABLE, options: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Write ``rows`` as the part ``label``, replacing any earlier one, and return them read back."""
-        rows.write.parquet(self.new_part(table, rows.schema, label))
+        rows.write.options(**options or {}).parquet(self.new_part(table, rows.schema, label))
         return self.read(table, label)
 
     def put_all(self, tables: Mapping[str, DataFrame], label: str = WHOLE_TABLE) -> None:
@@ -159,8 +168,6 @@ class Transaction(StoreView):
 class Store(StoreView):
     """The tables published under ``root``, as of the moment it was opened or last committed to."""
 
-    _committing = threading.Lock()
-
     def __init__(self, spark: SparkSession, root: str | os.PathLike) -> None:
         super().__init__(spark, Folder(spark, os.fspath(root)), _Commit())
         if commits := [name for name in self._folder.children(_COMMITS) if name.endswith(".json")]:
@@ -187,18 +194,23 @@ class Store(StoreView):
         return [self._folder.locate(name) for name in sorted(found - in_use)]
 
     def _commit(self, before: _Commit, after: _Commit) -> None:
-        with self._committing:
-            latest = self._state
-            while self._folder.exists(_commit_file(latest.number + 1)):
-                latest = self._load(_commit_file(latest.number + 1))
+        """Take the next commit number. If another writer has it, build on that writer's commit and try again."""
+        latest = self._state
+        while True:
             state = _Commit(
                 latest.number + 1,
                 _carried_over(before.parts, after.parts, latest.parts),
                 _carried_over(before.schemas, after.schemas, latest.schemas),
                 _carried_over(before.progress, after.progress, latest.progress),
             )
-            self._folder.create_text(_commit_file(state.number), json.dumps(asdict(state), indent=1, sort_keys=True))
-            self._state = state
+            name = _commit_file(state.number)
+            try:
+                self._folder.create_text(name, json.dumps(asdict(state), indent=1, sort_keys=True))
+            except FileExistsError:
+                latest = self._load(name)
+            else:
+                self._state = state
+                return
 
     def _load(self, name: str) -> _Commit:
         return _Commit(**json.loads(self._folder.read_text(name)))

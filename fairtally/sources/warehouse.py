@@ -8,8 +8,9 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fairtally.sources.schemas import SCHEMAS, SchemaError, conform, convert_types, schema_problems
+from fairtally.sources.schemas import SCHEMAS, SchemaError, conform, convert_types, require_columns, schema_problems
 from fairtally.workspace import concurrently
 
 
@@ -24,7 +25,7 @@ def _explaining_absence(table: str, place: str) -> Iterator[None]:
 
 
 class Warehouse(ABC):
-    """The input tables by name: ``warehouse["filings"]`` has exactly the declared columns."""
+    """The input tables by name: ``warehouse["filings"]`` has exactly the declared columns, or is refused."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
@@ -59,39 +60,30 @@ class Warehouse(ABC):
 
 
 class ParquetFolder(Warehouse):
-    """A folder that holds each table as the Parquet file or folder ``<table>.parquet``.
+    """A folder that holds each table as the Parquet file or folder ``<table>.parquet``."""
 
-    Tables are read with their declared schemas, which spares a job per table but reads a missing column
-    as nulls. Jobs call ``verify`` before they write; ``checked`` checks every table as it is opened.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike, checked: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
         super().__init__(spark)
         self._folder = os.fspath(folder).rstrip("/")
-        self._checked = checked
+        self._listed: dict[str, DataFrame] = {}
 
     def as_stored(self, table: str) -> DataFrame:
-        with _explaining_absence(table, self._path(table)):
-            return self.spark.read.parquet(self._path(table))
-
-    def _open(self, table: str) -> DataFrame:
-        if self._checked:
-            return super()._open(table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-
-    def _path(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
+        if table not in self._listed:
+            path = f"{self._folder}/{table}.parquet"
+            with _explaining_absence(table, path):
+                self._listed.setdefault(table, self.spark.read.parquet(path))
+        return self._listed[table]
 
 
 class CatalogTables(Warehouse):
-    """Tables or views in the session's catalog, such as those of a Hive metastore.
+    """Tables or views in the session's catalog, such as those of a Hive metastore, with their current rows.
 
     A table is found under ``names[table]``, or else under its own name after ``prefix`` (``"sales."``).
     Times and ids that the catalog stores as text are converted.
 
-    A catalog may keep two of the tables in halves. If it has ``question_groups`` (``version_id``,
-    ``group_id``, ``enable``), the questions get their ``group_enable`` from there. If it has
-    ``group_exemptions`` (``id``, ``task_id``, ``group_id``), those are added to the exempt questions.
+    A catalog may keep two of the tables in halves. If the questions have no ``group_enable``, it is true where any
+    row of ``question_groups`` (``version_id``, ``group_id``, ``enable``) says so. If the exemptions have no
+    ``group_id``, those of ``group_exemptions`` (``id``, ``task_id``, ``group_id``) are added.
     """
 
     def __init__(self, spark: SparkSession, prefix: str = "", names: Mapping[str, str] | None = None) -> None:
@@ -101,23 +93,30 @@ class CatalogTables(Warehouse):
 
     def as_stored(self, table: str) -> DataFrame:
         rows = self._read(table)
-        if table == "survey_questions" and self._has("question_groups"):
-            groups = self._read("question_groups").select("version_id", "group_id", "enable")
-            rows = rows.join(groups.toDF("version_id", "g_id", "group_enable"), ["version_id", "g_id"], "left")
-        if table == "exemptions" and self._has("group_exemptions"):
-            questions = rows.select("id", "task_id", "xy_id")
-            groups = self._read("group_exemptions").select("id", "task_id", "group_id")
-            rows = questions.unionByName(groups, allowMissingColumns=True)
+        columns = {name.lower() for name in rows.columns}
+        if table == "survey_questions" and "group_enable" not in columns:
+            group = ["version_id", "g_id"]
+            require_columns(table, rows, group)
+            switches = self._half("question_groups", "version_id", "group_id", "enable").toDF(*group, "enable")
+            switches = convert_types(table, switches.withColumnRenamed("enable", "switch"))
+            enabled = switches.groupBy(*group).agg(F.bool_or(F.col("switch").cast("boolean")).alias("group_enable"))
+            rows = convert_types(table, rows).join(enabled, group, "left")
+        if table == "exemptions" and "group_id" not in columns:
+            questions = require_columns(table, rows, ["id", "task_id", "xy_id"])
+            groups = self._half("group_exemptions", "id", "task_id", "group_id")
+            rows = convert_types(table, questions).unionByName(convert_types(table, groups), allowMissingColumns=True)
         return convert_types(table, rows)
 
+    def _half(self, table: str, *columns: str) -> DataFrame:
+        return require_columns(table, self._read(table), columns)
+
     def _read(self, table: str) -> DataFrame:
         name = self._names.get(table, self._prefix + table)
         with _explaining_absence(table, name):
+            # A session remembers a table's files, and would miss those that another one has added since.
+            self.spark.catalog.refreshTable(name)
             return self.spark.table(name)
 
-    def _has(self, table: str) -> bool:
-        return table in self._names or self.spark.catalog.tableExists(self._prefix + table)
-
 
 class Frames(Warehouse):
     """DataFrames from any other source, batch or streaming. Tables that are not given come from ``fallback``."""
