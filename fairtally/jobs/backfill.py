@@ -1,6 +1,7 @@
 """The weekly leaderboards of the whole contest."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig, ConfigError, Mode, Period
+from fairtally.functions.checksums import checksum, fingerprint
 from fairtally.functions.times import week_end
+from fairtally.operators.joins import stacked
 from fairtally.plans.leaderboards import enrolled_totals, rank_banks, rank_managers
 from fairtally.plans.scores import SCORING_TABLES, score_days
 from fairtally.sources.store import Store, open_store
@@ -16,10 +19,23 @@ from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 from fairtally.workspace import concurrently, materialize
 
 RANKINGS = {"manager_ranking": rank_managers, "bank_ranking": rank_banks}
+_TABLES = (*SCORING_TABLES, "roster")
 
 
-def publish_weeks(store: Store, warehouse: Warehouse, config: CampaignConfig, sundays: Iterable[date]) -> None:
-    """Publish the manager and bank rankings of these weeks, replacing only them.
+def input_fingerprint(warehouse: Warehouse, config: CampaignConfig) -> str:
+    """Changes with any row that the rankings read and with any rule. Later rows affect earlier weeks, so all count."""
+    warehouse.verify(_TABLES)
+    sums = (
+        warehouse[table].agg(F.lit(table).alias("table"), checksum(warehouse[table].columns).alias("checksum"))
+        for table in _TABLES
+    )
+    return fingerprint(sorted(map(tuple, stacked(sums).collect())), replace(config, period=config.contest))
+
+
+def publish_weeks(
+    store: Store, warehouse: Warehouse, config: CampaignConfig, sundays: Iterable[date], made_from: str | None = None
+) -> None:
+    """Publish the manager and bank rankings of these weeks with their ``input_fingerprint``, replacing only them.
 
     The rules run once for all the weeks, and each ranking is written in a single pass.
     """
@@ -28,7 +44,7 @@ def publish_weeks(store: Store, warehouse: Warehouse, config: CampaignConfig, su
         raise ConfigError("a week is named by its Sunday")
     if not sundays:
         return
-    warehouse.verify([*SCORING_TABLES, "roster"])
+    made_from = made_from or input_fingerprint(warehouse, config)
     span = Period(Period.week_of(sundays[0]).start, sundays[-1])
     scores = score_days(warehouse, config.in_mode(Mode.WEEKLY), span).withColumn("period_end", week_end(F.col("day")))
     roster = warehouse["roster"].withColumn("period_end", F.explode(F.lit(sundays)))
@@ -40,6 +56,7 @@ def publish_weeks(store: Store, warehouse: Warehouse, config: CampaignConfig, su
             transaction.put_by_date(name, ranking, "period_end", [str(sunday) for sunday in sundays])
 
         concurrently(store.spark, [partial(publish, name) for name in RANKINGS])
+        transaction.progress.update({f"input of {sunday}": made_from for sunday in sundays})
 
 
 def leaderboard_backfill(
@@ -49,12 +66,13 @@ def leaderboard_backfill(
     output: str | None = None,
     republish: Iterable[date] = (),
 ) -> DataFrame:
-    """Publish under ``<output>/leaderboards`` every week of the contest that is missing, and those in ``republish``.
+    """Bring every week of the contest under ``<output>/leaderboards`` in line with the input.
 
+    A week is published if it is missing, was made from other rows or rules, or is named in ``republish``.
     Returns the stored manager rankings of all weeks. Points and ranks are each week's own.
     """
-    store = open_store(spark, output, "leaderboards")
-    published = store.labels("manager_ranking")
-    missing = [sunday for sunday in config.contest.sundays() if str(sunday) not in published]
-    publish_weeks(store, open_warehouse(spark, source), config, [*missing, *republish])
+    warehouse, store = open_warehouse(spark, source), open_store(spark, output, "leaderboards")
+    current = input_fingerprint(warehouse, config)
+    stale = [sunday for sunday in config.contest.sundays() if store.progress.get(f"input of {sunday}") != current]
+    publish_weeks(store, warehouse, config, [*stale, *republish], current)
     return store.read("manager_ranking")

@@ -2,6 +2,9 @@
 
 All that the rule needs from a customer's past is the last kept application. So a load reads only its own
 month and the stored state, and puts that application at the head of the month's timeline.
+
+Each loaded month is noted with a checksum. If its rows have changed since, because it was still running or a
+row came late, the state goes back to what it was before that month.
 """
 
 from datetime import date
@@ -10,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig, Period
-from fairtally.functions.times import during, month_start, up_to_end
+from fairtally.functions.checksums import checksum, fingerprint
+from fairtally.functions.times import during, month_start
 from fairtally.plans.applications import application_cooldown, applications
 from fairtally.plans.tasks import CUSTOMER_KEYS, TASK_TABLES
 from fairtally.sources.files import scratch_folder
@@ -23,25 +27,52 @@ STATE = KeyedTable(
     "bank_id bigint, mobile string, n_seen bigint, n_kept bigint, last_kept_task_id bigint, last_kept_date date, "
     "next_eligible_date date",
     keys=CUSTOMER_KEYS["mobile"],
+    fan_in=None,
 )
+_LOADED_COLUMNS = (*STATE.keys, "applied_at", "task_id")
+
+
+def loaded_months(store: StoreView) -> dict[date, str]:
+    """The first day of each loaded month, oldest first, with the fingerprint of what was loaded."""
+    return {date.fromisoformat(month): loaded for month, loaded in store.progress.get("months", [])}
 
 
-def loaded_months(store: StoreView) -> list[date]:
-    return [date.fromisoformat(month) for month in store.progress.get("months", [])]
+def _fingerprints(tasks: DataFrame, config: CampaignConfig) -> dict[date, str]:
+    sums = tasks.groupBy(month_start(F.col("applied_at"))).agg(checksum(_LOADED_COLUMNS)).collect()
+    return {month: fingerprint(total, config.cooldown_days) for month, total in sorted(sums)}
 
 
 def load_month(store: Store, tasks: DataFrame, month: date, config: CampaignConfig) -> None:
-    """Advance the state by the applications that ``tasks`` has in ``month``. A month loaded before is skipped."""
+    """Advance the state by the applications that ``tasks`` has in ``month``. Loading the same ones again does nothing.
+
+    Other rows than were loaded, or a month before the last loaded one, are refused.
+    """
     period, loaded = Period.month_of(month), loaded_months(store)
-    if period.start in loaded:
+    tasks = tasks.where(during(F.col("applied_at"), period)).select(*_LOADED_COLUMNS)
+    current = _fingerprints(tasks, config).get(period.start)
+    if loaded.get(period.start) == current:
         return
-    if loaded and period.start < loaded[-1]:
-        raise ValueError(f"{month:%Y-%m} cannot be loaded after {loaded[-1]:%Y-%m}")
-    tasks = tasks.where(during(F.col("applied_at"), period)).select(*STATE.keys, "applied_at", "task_id")
+    if loaded and period.start <= max(loaded):
+        raise ValueError(f"{month:%Y-%m} cannot be loaded after {max(loaded):%Y-%m}")
+    _load(store, tasks, period.start, current, config)
+
+
+def _load(store: Store, tasks: DataFrame, month: date, made_from: str, config: CampaignConfig) -> None:
     with store.transaction() as transaction:
         earlier = STATE.read(transaction, matching=tasks.select(*STATE.keys))
         STATE.upsert(transaction, _advance(earlier, tasks, config))
-        transaction.progress["months"] = [str(start) for start in (*loaded, period.start)]
+        transaction.progress.setdefault("months", []).append([str(month), made_from])
+
+
+def _take_back_changed_months(store: Store, current: dict[date, str]) -> None:
+    """Months before the first that the input has are archived, not emptied, and stay as they were loaded."""
+    loaded, first = loaded_months(store), min(current, default=date.max)
+    changed = [month for month in loaded | current if month >= first and loaded.get(month) != current.get(month)]
+    n_sound = sum(month < min(changed, default=date.max) for month in loaded)
+    if n_sound < len(loaded):
+        with store.transaction() as transaction:
+            STATE.rewind(transaction, n_sound)
+            del transaction.progress["months"][n_sound:]
 
 
 def _advance(earlier: DataFrame, tasks: DataFrame, config: CampaignConfig) -> DataFrame:
@@ -78,26 +109,23 @@ def cooldown_state_incremental(
     output: str | None = None,
     through: date | None = None,
 ) -> DataFrame:
-    """Load the months that ``<output>/cooldown_state`` has not seen yet, oldest first, and return the state.
+    """Bring ``<output>/cooldown_state`` up to date, month by month up to that of ``through``, and return it.
 
-    Every month is committed on its own, so a restart resumes at the first unfinished one. A loaded month
-    is final: while rows are still arriving, pass a day of the last closed month as ``through``.
+    Loading starts at the first month that is new or has changed. Every month is committed on its own, so a
+    restart resumes at the first unfinished one.
     """
     warehouse = open_warehouse(spark, source)
     warehouse.verify(TASK_TABLES)
     store = open_store(spark, output, "cooldown_state")
-    stored_time, pending = F.col("loan_apply_time"), warehouse["loan_tasks"]
-    if loaded := loaded_months(store):
-        pending = pending.where(~up_to_end(stored_time, Period.month_of(loaded[-1])))
-    tasks = applications(warehouse.replacing(loan_tasks=pending), config, through and Period.month_of(through))
-    tasks = tasks.select(*STATE.keys, "applied_at", "task_id")
-
-    # The joins run once for all pending months, and each load then reads its own folder.
-    with scratch_folder(spark, "pending_months") as scratch:
-        by_month = tasks.withColumn("month", month_start(F.col("applied_at")))
-        by_month.write.partitionBy("month").parquet(scratch.locate("tasks"))
-        for name in scratch.children("tasks"):
-            if name.startswith("month="):
-                month_tasks = spark.read.schema(tasks.schema).parquet(scratch.locate(f"tasks/{name}"))
-                load_month(store, month_tasks, date.fromisoformat(name.removeprefix("month=")), config)
+    tasks = applications(warehouse, config).select(*_LOADED_COLUMNS, month_start(F.col("applied_at")).alias("month"))
+
+    # The joins run once for all months, and each load then reads its own folder.
+    with scratch_folder(spark, "months") as scratch:
+        tasks.write.partitionBy("month").parquet(scratch.locate("tasks"))
+        tasks = spark.read.schema(tasks.schema).parquet(scratch.locate("tasks"))
+        current = _fingerprints(tasks, config)
+        _take_back_changed_months(store, current)
+        for month, made_from in current.items():
+            if month not in loaded_months(store) and month <= (through or month):
+                _load(store, tasks.where(F.col("month") == month).drop("month"), month, made_from, config)
     return STATE.read(store)

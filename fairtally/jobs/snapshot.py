@@ -3,8 +3,6 @@
 Later rows change earlier verdicts, so a period's reports can be reproduced only from the input of its day.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from fairtally.operators.joins import stacked
 from fairtally.sources.schemas import TABLES
 from fairtally.sources.store import NotPublishedError, StoreView, open_store
 from fairtally.sources.warehouse import Frames, Source, Warehouse, open_warehouse
-from fairtally.workspace import concurrently
 
 SNAPSHOTS = "snapshots"
 
@@ -50,17 +47,13 @@ def warehouse_snapshot(
 ) -> DataFrame:
     """Copy every table whole into ``<output>/snapshots``, labelled with the period's last day; return its totals.
 
-    Each table is committed once it is copied and is never copied again under that label. Running again
-    thus finishes an interrupted snapshot and leaves a finished one as it is.
+    All tables are committed together, so they stem from one run. Running again thus takes an interrupted
+    snapshot anew, from the source as it is then, and leaves a finished one as it is.
     """
     warehouse = open_warehouse(spark, source)
     store, label = open_store(spark, output, SNAPSHOTS), str(config.period.end)
-    missing = _missing_tables(store, label)
-    warehouse.verify(missing, every_column=True)
-
-    def copy(table: str) -> None:
+    if _missing_tables(store, label):
+        warehouse.verify(TABLES, every_column=True)
         with store.transaction() as transaction:
-            transaction.put(table, warehouse[table], label)
-
-    concurrently(spark, [partial(copy, table) for table in missing])
+            transaction.put_all({table: warehouse[table] for table in TABLES}, label)
     return column_totals(open_snapshot(store, label)).select(F.lit(config.period.end).alias("snapshot_date"), "*")

@@ -1,0 +1,52 @@
+"""Parquet files laid out so that looking up a few keys reads a few pages.
+
+Every row has a *slot*: the number of its lookup, then its ``day`` if the lookup has one, then a hash of the
+lookup's columns. Files are sorted by slot and cut into small pages, which Parquet's page index can skip. A
+lookup of few rows filters on their very slots. One of many still skips the days before its earliest.
+"""
+
+from collections.abc import Sequence
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairtally.workspace import fresh_folder
+
+SLOT = "_slot"
+SMALL_PAGES = {"parquet.page.row.count.limit": "100"}
+MAX_LISTED_SLOTS = 200
+_LOOKUP_SHIFT = 56
+# Spark hands longer lists to Parquet in a form that is checked only against their least and greatest value.
+_LIST_LENGTH = 10
+
+
+def slot(columns: Sequence[str], lookup: int = 0) -> Column:
+    day = "shiftleft(coalesce(unix_date(day), 0) + 8000000L, 32)" if "day" in columns else "0"
+    return F.expr(f"{lookup << _LOOKUP_SHIFT}L + {day} + shiftrightunsigned(xxhash64({', '.join(columns)}), 32)")
+
+
+def slots_of(wanted: DataFrame | None, lookup: int = 0) -> Column:
+    """A filter that passes every row of ``lookup`` that equals one of ``wanted``, or all if that is ``None``."""
+    first, end = lookup << _LOOKUP_SHIFT, lookup + 1 << _LOOKUP_SHIFT
+    if wanted is not None:
+        slots = wanted.dropna().select(slot(wanted.columns, lookup).alias(SLOT))
+        lowest = [row[0] for row in slots.orderBy(SLOT).take(MAX_LISTED_SLOTS + 1)]
+        if len(lowest) <= MAX_LISTED_SLOTS:
+            lists = batched(map(str, sorted(set(lowest))), _LIST_LENGTH)
+            return F.expr(" OR ".join(f"{SLOT} IN ({', '.join(some)})" for some in lists) or "false")
+        first = lowest[0]
+    return F.col(SLOT).between(first, end - 1)
+
+
+class ClusteredCopy:
+    """A copy, in the shared folder, of rows that do not change and are looked up by ``column`` again and again."""
+
+    def __init__(self, rows: DataFrame, column: str) -> None:
+        slotted, folder = rows.withColumn(SLOT, slot([column])), fresh_folder(rows.sparkSession, "clustered")
+        slotted.hint("rebalance", SLOT).sortWithinPartitions(SLOT).write.options(**SMALL_PAGES).parquet(folder)
+        self._rows = rows.sparkSession.read.schema(slotted.schema).parquet(folder)
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """All rows with one of the values in the only column of ``wanted``, and perhaps others."""
+        return self._rows.where(slots_of(wanted)).drop(SLOT)
