@@ -1,20 +1,16 @@
 """The audit: three reports on a period, each also split into its valid and its invalid side."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.operators.joins import stacked
-from fairtally.plans.audits import application_audit, filing_audit, invalid_side, survey_audit, valid_side
+from fairtally.plans.audits import TaskAudits, filing_audit, invalid_side, valid_side
 from fairtally.sources.schemas import TABLES
 from fairtally.sources.store import open_store
 from fairtally.sources.warehouse import Source, open_warehouse
 from fairtally.workspace import concurrently
 
-AUDITS = {"filing_audit": filing_audit, "application_audit": application_audit, "survey_audit": survey_audit}
-
 
 def audit_run(
     spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY, output: str | None = None
@@ -25,15 +21,24 @@ def audit_run(
     """
     warehouse = open_warehouse(spark, source)
     warehouse.verify(table for table in TABLES if table != "roster")
-    store, label = open_store(spark, output, "audit"), str(config.period.end)
+    store = open_store(spark, output, "audit")
 
     with store.transaction() as transaction:
+        label = transaction.label_for(config.period)
 
-        def publish(name: str) -> None:
-            audit = transaction.put(name, AUDITS[name](spark, warehouse, config), label)
+        def publish(name: str, audit: DataFrame) -> None:
+            audit = transaction.put(name, audit, label)
             transaction.put_all({f"{name}_valid": valid_side(audit), f"{name}_invalid": invalid_side(audit)}, label)
 
-        concurrently(spark, [partial(publish, name) for name in AUDITS])
+        def publish_task_audits() -> None:
+            audits = TaskAudits(warehouse, config).for_both()
+            steps = [
+                lambda: publish("application_audit", audits.applications()),
+                lambda: publish("survey_audit", audits.surveys()),
+            ]
+            concurrently(spark, steps)
+
+        concurrently(spark, [publish_task_audits, lambda: publish("filing_audit", filing_audit(spark, warehouse, config))])
 
     def records(name: str) -> DataFrame:
         report = store.read(name, label)

@@ -1,10 +1,13 @@
 """The scoring: daily scores, three leaderboards and three detail reports, plus four QR code reports by the month."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import MONTHLY, WEEKLY, CampaignConfig, Mode
 from fairtally.functions.times import during
+from fairtally.jobs.roster import read_roster_sheet
 from fairtally.operators.joins import stacked
 from fairtally.plans.applications import rewarded_applications
 from fairtally.plans.details import application_details, filing_details, survey_details
@@ -13,11 +16,15 @@ from fairtally.plans.leaderboards import enrolled_totals, rank_banks, rank_manag
 from fairtally.plans.milestones import MILESTONE_COLUMNS, code_month_applications, code_months
 from fairtally.plans.scores import Rewarded, score_days
 from fairtally.plans.surveys import rewarded_surveys
+from fairtally.plans.tasks import task_history
 from fairtally.sources.schemas import TABLES
 from fairtally.sources.store import StoreView, Transaction, open_store
-from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
+from fairtally.sources.warehouse import CatalogTables, Source, Warehouse, open_warehouse
 from fairtally.workspace import concurrently, materialize
 
+BY_DAY = ("day", "manager_id")
+BY_BANK = ("bank_name", "account", "manager_name")
+
 
 class _Publisher:
     """Writes one period's reports into a transaction, applying each rule once for all the reports that need it."""
@@ -26,21 +33,25 @@ class _Publisher:
         self._transaction = transaction
         self._warehouse = warehouse
         self._config = config
-        self._label = str(config.period.end)
+        self._label = transaction.label_for(config.period)
 
     def publish(self) -> None:
         warehouse, config, period = self._warehouse, self._config, self._config.period
         monthly = config.mode is Mode.MONTHLY
         # The QR code reports cover all months, whatever the period.
         span, extra = (config.since_start, MILESTONE_COLUMNS) if monthly else (period, ())
-        filings, applications, surveys, listed = concurrently(
-            warehouse.spark,
-            [
-                lambda: materialize(rewarded_filings(warehouse, config, period)),
-                lambda: materialize(rewarded_applications(warehouse, config, span, *extra).drop("mobile", "id_card")),
-                lambda: materialize(rewarded_surveys(warehouse, config, period)),
-                lambda: materialize(application_details(warehouse, config, span)),
-            ],
+
+        def judge_tasks() -> list[DataFrame]:
+            tasks = task_history(warehouse, config, span)
+            rules = [
+                lambda: rewarded_applications(warehouse, config, span, *extra, tasks=tasks).drop("mobile", "id_card"),
+                lambda: rewarded_surveys(warehouse, config, period, tasks),
+                lambda: application_details(warehouse, config, span, tasks),
+            ]
+            return concurrently(warehouse.spark, [lambda rule=rule: materialize(rule()) for rule in rules])
+
+        (applications, surveys, listed), filings = concurrently(
+            warehouse.spark, [judge_tasks, lambda: materialize(rewarded_filings(warehouse, config, period))]
         )
         steps = [
             lambda: self._scores(Rewarded(filings, applications, surveys)),
@@ -55,13 +66,12 @@ class _Publisher:
     def _scores(self, rewarded: Rewarded) -> None:
         name = "daily_scores_monthly" if self._config.mode is Mode.MONTHLY else "daily_scores"
         scores = score_days(self._warehouse, self._config, self._config.period, rewarded)
-        enrolled = enrolled_totals(self._put(name, scores.orderBy("day", "manager_id")), self._warehouse["roster"])
-        by_bank = ["bank_name", "account", "manager_name"]
+        enrolled = materialize(enrolled_totals(self._put(name, scores.orderBy(*BY_DAY)), self._warehouse["roster"]))
         concurrently(
             self._warehouse.spark,
             [
-                lambda: self._put("manager_ranking", rank_managers(enrolled).orderBy(by_bank)),
-                lambda: self._put("manager_summary", summarise_managers(enrolled.orderBy(by_bank))),
+                lambda: self._put("manager_ranking", rank_managers(enrolled).orderBy(*BY_BANK)),
+                lambda: self._put("manager_summary", summarise_managers(enrolled.orderBy(*BY_BANK))),
                 lambda: self._put("bank_ranking", rank_banks(enrolled).orderBy("bank_name")),
             ],
         )
@@ -132,3 +142,21 @@ def monthly_scoring_run(
 ) -> DataFrame:
     """``scoring_run`` in monthly mode, with milestones and eleven reports."""
     return scoring_run(spark, source, config.in_mode(Mode.MONTHLY), output)
+
+
+def score_catalog(
+    spark: SparkSession,
+    database: str,
+    roster_sheet: str,
+    names: Mapping[str, str] | None = None,
+    config: CampaignConfig = WEEKLY,
+    output: str | None = None,
+) -> DataFrame:
+    """``scoring_run`` straight from the tables of a catalog ``database`` and the hand-kept roster sheet.
+
+    ``names`` says what a table is called there, where that differs. Question groups and group exemptions may
+    be tables of their own, as ``CatalogTables`` describes.
+    """
+    qualified = {table: f"{database}.{name}" for table, name in (names or {}).items()}
+    tables = CatalogTables(spark, f"{database}.", qualified)
+    return scoring_run(spark, tables, config, output, read_roster_sheet(spark, roster_sheet))

@@ -1,16 +1,20 @@
 """Combining tables, with joins shaped so that adaptive execution can split a hot key.
 
-Nothing here forces a broadcast. Spark chooses one where a side measures small enough, and shuffles otherwise.
+Only a ``sieve``, whose size is fixed, is broadcast by force. Otherwise Spark chooses a broadcast where a side
+measures small enough.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairtally.functions.bitmaps import bit_of, holds, word_of
 from fairtally.workspace import materialize_all
 
+SIEVE_BITS = 2**27
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name, with nulls in the columns that a frame lacks."""
@@ -29,6 +33,27 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def look_up_optional(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join on a ``key`` that is often null. Those rows are dealt out by ``spread`` instead of to one task.
+
+    ``spread`` is a column with many values, of the same type as the key.
+    """
+    matches = (F.coalesce(key, spread) == F.col("_looked_up")) & F.col(key).isNotNull()
+    return rows.join(table.withColumnRenamed(key, "_looked_up"), matches, "left").drop("_looked_up")
+
+
+def sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that passes all rows whose ``key`` occurs in ``wanted``, and shuffles none of them.
+
+    The keys are hashed into a bitmap of ``SIEVE_BITS`` bits. The more keys there are, the more others slip
+    through: one in a hundred at a million. It is the same others for every table that is sieved.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    words = F.broadcast(wanted.groupBy(word_of(place).alias("_word")).agg(F.bit_or(bit_of(place)).alias("_bits")))
+    is_set = (word_of(place) == F.col("_word")) & holds(F.col("_bits"), place)
+    return lambda rows: rows.join(words, is_set, "left_semi")
+
+
 def drill_down(summary: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join ``summary`` to its ``details``, of which one key may have very many.
 

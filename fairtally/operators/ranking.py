@@ -25,12 +25,24 @@ def with_ranks(rows: DataFrame, score: str, ranks: Mapping[str, Sequence[str]])
     return ranked
 
 
+def with_fine_rank(rows: DataFrame, score: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """``with_ranks`` for a score, such as a mean, of which nearly every row has its own value."""
+    rows = materialize(rows)
+    ladder = rows.groupBy(*within, score).count().withColumn("_descent", -F.col(score))
+    ladder = with_running_total(ladder, within, ["_descent"], "count", "_reached")
+    ladder = ladder.select(*within, score, (F.col("_reached") - F.col("count") + 1).alias(name))
+    return join_summary(rows, ladder, [*within, score])
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over a key's rows up to and including each row, by a unique ``order``.
 
     The rows are cut into ranges of even size, so a large key spans many. Each range is summed on its own
-    and starts from the total of the ranges before it. Keys and values must not be null.
+    and starts from the total of the ranges before it; only those totals, one per range, meet in one task.
+    Without ``keys``, all rows count as one key. Keys and values must not be null.
     """
+    if not keys:
+        return with_running_total(rows.withColumn("_all", F.lit(0)), ["_all"], order, value, name).drop("_all")
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_subtotal"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.times import up_to_end
 from fairtally.operators.cooldown import Cooldown, Grain
-from fairtally.plans.tasks import CUSTOMER_KEYS, attributed, eligible
+from fairtally.plans.tasks import CUSTOMER_KEYS, attributed, customer_tasks
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 from fairtally.workspace import materialize
 
@@ -21,23 +21,35 @@ def application_cooldown(config: CampaignConfig) -> Cooldown:
     return Cooldown(config.cooldown_days, "applied_at", "task_id", Grain.CALENDAR)
 
 
-def applications(warehouse: Warehouse, config: CampaignConfig, through: Period | None = None) -> DataFrame:
-    """The eligible tasks that have a manager and a phone, from the lookback start to the end of ``through``."""
-    only = None if through is None else up_to_end(F.col("loan_apply_time"), through)
-    with_phone = eligible(warehouse, config, only).where(F.col("mobile").isNotNull())
-    return attributed(with_phone, warehouse).where(F.col("manager_id").isNotNull())
+def applications(
+    warehouse: Warehouse, config: CampaignConfig, through: Period | None = None, tasks: DataFrame | None = None
+) -> DataFrame:
+    """The eligible tasks that have a manager and a phone, from the lookback start to the end of ``through``.
 
+    Here and below, ``tasks`` is the ``task_history`` if that is at hand.
+    """
+    through = through or config.since_start
+    if tasks is None:
+        tasks = attributed(customer_tasks(warehouse, config, up_to_end(F.col("loan_apply_time"), through)), warehouse)
+    made = tasks.where(F.col("is_eligible") & up_to_end(F.col("applied_at"), through))
+    return made.where(F.col("mobile").isNotNull() & F.col("manager_id").isNotNull())
 
-def rewarded_applications(warehouse: Warehouse, config: CampaignConfig, period: Period, *extra: str) -> DataFrame:
+
+def rewarded_applications(
+    warehouse: Warehouse, config: CampaignConfig, period: Period, *extra: str, tasks: DataFrame | None = None
+) -> DataFrame:
     """The period's applications that earn points: ``APPLICATION_COLUMNS``, ``apply_date`` and ``extra`` columns."""
-    history = applications(warehouse, config, period).select(*APPLICATION_COLUMNS, *extra)
+    history = applications(warehouse, config, period, tasks).select(*APPLICATION_COLUMNS, *extra)
     survivors = application_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period)
     return _in_campaign(survivors, config)
 
 
-def application_verdicts(warehouse: Warehouse, config: CampaignConfig, period: Period) -> DataFrame:
+def application_verdicts(
+    warehouse: Warehouse, config: CampaignConfig, period: Period, tasks: DataFrame | None = None
+) -> DataFrame:
     """The period's applications with the audit's verdict by phone, by ID card and by both (``cooldown_kept``)."""
-    history = materialize(applications(warehouse, config, period).select(*APPLICATION_COLUMNS))
+    history = applications(warehouse, config, period, tasks).select(*APPLICATION_COLUMNS)
+    history = materialize(history) if tasks is None else history
     flagged = application_cooldown(config).flag(history, CUSTOMER_KEYS, period)
     return _in_campaign(flagged, config).withColumn("cooldown_kept", F.col("mobile_kept") & F.col("id_card_kept"))
 

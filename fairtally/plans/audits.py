@@ -1,5 +1,7 @@
 """The audit reports: every record of the period with each rule's verdict, so a manager can see why it failed."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from fairtally.plans.applications import application_verdicts
 from fairtally.plans.directory import (
     IDENTITY,
     active_banks,
-    applicant_identities,
     bank_is_active,
     managers,
+    registered_names,
     with_readable_contacts,
 )
 from fairtally.plans.filings import filing_verdicts
 from fairtally.plans.surveys import survey_verdicts
-from fairtally.plans.tasks import described
+from fairtally.plans.tasks import described, task_history
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
+from fairtally.workspace import materialize
 
 UNKNOWN_SEASON = "-1"
 
@@ -39,16 +42,47 @@ def _verdict_column(audit: DataFrame) -> str:
     return "is_valid" if "is_valid" in audit.columns else "cooldown_kept"
 
 
-def _with_task_details(verdicts: DataFrame, warehouse: Warehouse, config: CampaignConfig, time: str) -> DataFrame:
-    """Describe audited tasks, naming the customer as registered rather than as typed on the task.
-
-    Product and amount show only for applications made at an active bank during the campaign.
-    """
-    details = described(warehouse, config, during(F.col(time), config.period)).drop("customer_name")
-    names = applicant_identities(warehouse.spark, warehouse).select(*IDENTITY, "customer_name")
-    on_offer = bank_is_active(config) & (F.col("apply_date") >= config.campaign_start)
-    masked = {name: F.when(on_offer, F.col(name)) for name in ("product_name", "rec_amount")}
-    return with_readable_contacts(join_summary(verdicts, names, IDENTITY).join(details, "task_id").withColumns(masked))
+class TaskAudits:
+    """The application and survey audits of a period, which share the task history and the customers' names."""
+
+    def __init__(self, warehouse: Warehouse, config: CampaignConfig) -> None:
+        self._warehouse, self._config = warehouse, config
+        self._tasks = task_history(warehouse, config, config.period)
+        audited = during(F.col("applied_at"), config.period) | during(F.col("finished_at"), config.period)
+        self._names = registered_names(warehouse, self._tasks.where(audited))
+
+    def for_both(self) -> Self:
+        """Look the names up now, as both reports are going to be made."""
+        self._names = materialize(self._names)
+        return self
+
+    def applications(self) -> DataFrame:
+        verdicts = application_verdicts(self._warehouse, self._config, self._config.period, self._tasks)
+        return self._described(verdicts.select("task_id", *IDENTITY, "cooldown_kept"), "loan_apply_time").select(
+            "task_id", "bank_name", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin",
+            "qr_name", "qr_label", "product_name", "apply_date", "state", "rec_amount", "qr_id", "cooldown_kept",
+        )
+
+    def surveys(self) -> DataFrame:
+        verdicts = survey_verdicts(self._warehouse, self._config, self._config.period, self._tasks)
+        return self._described(verdicts, "research_over_time").select(
+            "task_id", "bank_name", "customer_name", "id_card", "mobile", "loan_apply_id", "product_name",
+            "marketing_manager", "lead_manager", "finish_rate",
+            (F.col("duration_seconds") / 60).alias("duration_minutes"),
+            "finished_at", "status", "cooldown_kept", "duration_ok", "completion_ok", "is_valid",
+        )
+
+    def _described(self, verdicts: DataFrame, time: str) -> DataFrame:
+        """Describe audited tasks, naming the customer as registered rather than as typed on the task.
+
+        Product and amount show only for applications made at an active bank during the campaign.
+        """
+        config = self._config
+        details = described(self._warehouse, config, during(F.col(time), config.period)).drop("customer_name")
+        on_offer = bank_is_active(config) & (F.col("apply_date") >= config.campaign_start)
+        masked = {name: F.when(on_offer, F.col(name)) for name in ("product_name", "rec_amount")}
+        named = join_summary(verdicts, self._names, IDENTITY)
+        return with_readable_contacts(named.join(details, "task_id").withColumns(masked))
 
 
 def filing_audit(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
@@ -74,24 +108,12 @@ def filing_audit(spark: SparkSession, source: Source, config: CampaignConfig = W
 
 def application_audit(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
     """The period's applications with their cooldown verdict, customer, managers, QR code and product."""
-    warehouse = open_warehouse(spark, source)
-    verdicts = application_verdicts(warehouse, config, config.period).select("task_id", *IDENTITY, "cooldown_kept")
-    return _with_task_details(verdicts, warehouse, config, "loan_apply_time").select(
-        "task_id", "bank_name", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin",
-        "qr_name", "qr_label", "product_name", "apply_date", "state", "rec_amount", "qr_id", "cooldown_kept",
-    )
+    return TaskAudits(open_warehouse(spark, source), config).applications()
 
 
 def survey_audit(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
     """The surveys finished in the period with their cooldown, duration and completeness verdicts."""
-    warehouse = open_warehouse(spark, source)
-    verdicts = survey_verdicts(warehouse, config, config.period)
-    return _with_task_details(verdicts, warehouse, config, "research_over_time").select(
-        "task_id", "bank_name", "customer_name", "id_card", "mobile", "loan_apply_id", "product_name",
-        "marketing_manager", "lead_manager", "finish_rate",
-        (F.col("duration_seconds") / 60).alias("duration_minutes"),
-        "finished_at", "status", "cooldown_kept", "duration_ok", "completion_ok", "is_valid",
-    )
+    return TaskAudits(open_warehouse(spark, source), config).surveys()
 
 
 def filing_audit_valid(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:

@@ -7,9 +7,10 @@ answers into a few bitmap words per survey, and the required questions are expre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairtally.config import WEEKLY, CampaignConfig
+from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.bitmaps import bit_of, word_of
-from fairtally.operators.joins import stacked
+from fairtally.functions.times import during
+from fairtally.operators.joins import sieve, stacked
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The tables that hold answers, each with the column that names the question.
@@ -93,8 +94,17 @@ def rates_from_words(words: DataFrame, *aggregates: Column) -> DataFrame:
     return counts.withColumn("finish_rate", F.col("n_answered") / F.col("n_required"))
 
 
-def finish_rates(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
-    return rates_from_words(combine_words(required_words(warehouse, config), all_answer_bits(warehouse)))
+def finish_rates(warehouse: Warehouse, config: CampaignConfig, finished: Period | None = None) -> DataFrame:
+    """The rates of all surveys, or of those that some task ``finished`` in a period and of hardly any others.
+
+    All tasks with such a survey's number still pool their questions.
+    """
+    answers = all_answer_bits(warehouse)
+    if finished is not None:
+        tasks = warehouse["loan_tasks"]
+        of_period = sieve(tasks.where(during(F.col("research_over_time"), finished)), "research_apply_id")
+        warehouse, answers = warehouse.replacing(loan_tasks=of_period(tasks)), of_period(answers)
+    return rates_from_words(combine_words(required_words(warehouse, config), answers))
 
 
 def survey_completion(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:

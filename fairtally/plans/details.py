@@ -14,7 +14,7 @@ from fairtally.plans.applications import application_cooldown
 from fairtally.plans.directory import IDENTITY, bank_is_active, managers, village_banks, with_readable_contacts
 from fairtally.plans.filings import rewarded_filings
 from fairtally.plans.surveys import rewarded_surveys
-from fairtally.plans.tasks import CUSTOMER_KEYS, admitted, attributed, described, with_contacts
+from fairtally.plans.tasks import CUSTOMER_KEYS, attributed, customer_tasks, described
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -40,12 +40,15 @@ def filing_details(rewarded: DataFrame, warehouse: Warehouse, config: CampaignCo
     )
 
 
-def application_details(warehouse: Warehouse, config: CampaignConfig, period: Period) -> DataFrame:
-    """``valid_applications`` for any period."""
+def application_details(
+    warehouse: Warehouse, config: CampaignConfig, period: Period, tasks: DataFrame | None = None
+) -> DataFrame:
+    """``valid_applications`` for any period. ``tasks`` is the ``task_history`` if that is at hand."""
     stored_time = F.col("loan_apply_time")
-    at_active_banks = admitted(warehouse, config, up_to_end(stored_time, period)).where(bank_is_active(config))
-    credited = attributed(at_active_banks, warehouse).where(F.col("manager_id").isNotNull())
-    history = with_contacts(credited, warehouse["applicants"]).select("task_id", "applied_at", *IDENTITY)
+    if tasks is None:
+        tasks = attributed(customer_tasks(warehouse, config, up_to_end(stored_time, period)), warehouse)
+    credited = tasks.where(bank_is_active(config) & F.col("manager_id").isNotNull())
+    history = credited.select("task_id", "applied_at", *IDENTITY)
     survivors = application_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period)
     details = described(warehouse, config, during(stored_time, period) & (stored_time >= config.campaign_start))
     return with_readable_contacts(survivors.join(details, "task_id")).select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fairtally.config import CampaignConfig
 from fairtally.functions.text import decode_base64
+from fairtally.operators.joins import join_summary, look_up_optional
 from fairtally.operators.per_key import group_for_sorting
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -38,10 +39,10 @@ def competing_managers(warehouse: Warehouse, config: CampaignConfig) -> DataFram
     return managers(warehouse).join(active_banks(warehouse, config), "bank_id")
 
 
-def with_manager_name(rows: DataFrame, warehouse: Warehouse, key: str, name: str) -> DataFrame:
+def with_manager_name(tasks: DataFrame, warehouse: Warehouse, key: str, name: str) -> DataFrame:
     """Add, as ``name``, the name of the manager whose id is in ``key``."""
     names = warehouse["managers"].select(F.col("id").alias(key), F.col("user_name").alias(name))
-    return rows.join(names, key, "left")
+    return look_up_optional(tasks, names, key, spread="task_id")
 
 
 def with_readable_contacts(rows: DataFrame) -> DataFrame:
@@ -49,6 +50,14 @@ def with_readable_contacts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({contact: decode_base64(F.col(contact)) for contact in CONTACTS})
 
 
+def registered_names(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """The ``customer_name`` of ``applicant_identities`` for just the identities that occur in ``wanted``."""
+    identities = wanted.select(*IDENTITY).dropna().distinct()
+    registered = join_summary(warehouse["applicants"].dropna(subset=IDENTITY), identities, IDENTITY, "left_semi")
+    names = group_for_sorting(registered, IDENTITY).agg(F.min("name").alias("customer_name"))
+    return names.select(*IDENTITY, "customer_name")
+
+
 def decode_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Every applicant's ID card and phone in plain text, and how many of the two could not be decoded."""
     applicants = open_warehouse(spark, source)["applicants"]

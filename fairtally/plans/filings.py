@@ -19,6 +19,7 @@ from fairtally.operators.joins import join_summary
 from fairtally.operators.per_key import first_per_key
 from fairtally.sources.schemas import NO_CREATOR
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
+from fairtally.workspace import materialize
 
 FILING_ORDER = ("created_at", "filing_id")
 ADDRESS_KEY = ("c_user", "address")
@@ -45,6 +46,8 @@ def _campaign_filings(warehouse: Warehouse, config: CampaignConfig, needed: str)
         null_if_blank(F.col("real_address")).alias("address"),
         "real_address",
         F.col("name").alias("customer_name"),
+        "longitude",
+        "latitude",
     )
 
 
@@ -111,14 +114,15 @@ def filing_verdicts(warehouse: Warehouse, config: CampaignConfig, period: Period
     ``spacing_ok`` is null where that rule does not apply: to a repeated phone or without a creator.
     """
     filings = audited_filings(warehouse, config)
-    firsts = _firsts_around(filings, config, period).drop("phone")
+    firsts = materialize(_firsts_around(filings, config, period).drop("phone"))
+    clear = well_spaced(firsts, config).select("filing_id", F.lit(True).alias("spaced"))
+    spacing = clear.union(firsts.select("filing_id", F.lit(False))).groupBy("filing_id")
     overused = address_counts(filings).where(F.col("address_count") > config.max_address_uses)
-    marked = (
-        join_summary(filings.where(text_during(F.col("c_date"), period)), overused, ADDRESS_KEY)
-        .join(firsts.select("filing_id", F.lit(True).alias("first")), "filing_id", "left")
-        .join(well_spaced(firsts, config).select("filing_id", F.lit(True).alias("spaced")), "filing_id", "left")
-    )
-    is_first, spaced, has_creator = (F.col(name).isNotNull() for name in ("first", "spaced", "c_user"))
+    marked = join_summary(filings.where(text_during(F.col("c_date"), period)), overused, ADDRESS_KEY)
+    marked = marked.join(spacing.agg(F.bool_or("spaced").alias("spaced")), "filing_id", "left")
+
+    is_first, has_creator = F.col("spaced").isNotNull(), F.col("c_user").isNotNull()
+    spaced = is_first & F.col("spaced")
     address_ok = has_creator & F.col("address").isNotNull() & F.col("address_count").isNull()
     return marked.select(
         *filings.columns,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairtally.config import MONTHLY, WEEKLY, CampaignConfig, Mode
 from fairtally.functions.times import week_end
-from fairtally.operators.ranking import with_ranks
+from fairtally.operators.ranking import with_fine_rank, with_ranks
 from fairtally.plans.scores import score_days
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -42,7 +42,7 @@ def rank_banks(enrolled: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in TOTALS]
     banks = enrolled.groupBy(*per, "bank_name").agg(F.count("*").alias("managers"), *sums)
     banks = banks.withColumn("mean_points", F.col("points") / F.col("managers"))
-    ranked = with_ranks(banks, "mean_points", {"bank_rank": per})
+    ranked = with_fine_rank(banks, "mean_points", "bank_rank", per)
     return ranked.select(*per, "bank_name", "points", "mean_points", "bank_rank", "managers", *COUNTS)
 
 

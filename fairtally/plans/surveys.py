@@ -34,34 +34,56 @@ def complete_enough(config: CampaignConfig) -> Column:
     return F.col("finish_rate") > config.min_finish_rate
 
 
-def finished_surveys(warehouse: Warehouse, config: CampaignConfig, through: Period | None = None) -> DataFrame:
-    """The eligible tasks whose survey began in the campaign and ended by the end of ``through``."""
-    finish = F.col("research_over_time")
-    only = (F.col("research_apply_time") >= config.campaign_start) & finish.isNotNull()
-    tasks = eligible(warehouse, config, only if through is None else only & up_to_end(finish, through))
+def finished_surveys(
+    warehouse: Warehouse, config: CampaignConfig, through: Period | None = None, tasks: DataFrame | None = None
+) -> DataFrame:
+    """The eligible tasks whose survey began in the campaign and ended by the end of ``through``.
+
+    Here and below, ``tasks`` is the ``task_history`` if that is at hand.
+    """
+
+    def in_time(start: str, finish: str) -> Column:
+        ended = F.col(finish).isNotNull() & up_to_end(F.col(finish), through or config.since_start)
+        return (F.col(start) >= config.campaign_start) & ended
+
+    if tasks is None:
+        tasks = eligible(warehouse, config, in_time("research_apply_time", "research_over_time"))
+    else:
+        tasks = tasks.where(F.col("is_eligible") & in_time("started_at", "finished_at"))
     return tasks.withColumn("duration_seconds", seconds_between(F.col("started_at"), F.col("finished_at")))
 
 
-def surveys(warehouse: Warehouse, config: CampaignConfig, through: Period | None = None) -> DataFrame:
+def surveys(
+    warehouse: Warehouse, config: CampaignConfig, through: Period | None = None, tasks: DataFrame | None = None
+) -> DataFrame:
     """The finished surveys that enter the cooldown: those with a phone, with or without managers."""
-    return finished_surveys(warehouse, config, through).where(F.col("mobile").isNotNull()).select(*SURVEY_COLUMNS)
+    finished = finished_surveys(warehouse, config, through, tasks)
+    return finished.where(F.col("mobile").isNotNull()).select(*SURVEY_COLUMNS)
 
 
-def with_finish_rate(rows: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
-    rates = finish_rates(warehouse, config).select("research_apply_id", "finish_rate")
+def with_finish_rate(
+    rows: DataFrame, warehouse: Warehouse, config: CampaignConfig, finished: Period | None = None
+) -> DataFrame:
+    """Add ``finish_rate`` to surveys. If all were ``finished`` in one period, no others are rated."""
+    rates = finish_rates(warehouse, config, finished).select("research_apply_id", "finish_rate")
     return join_summary(rows, rates, ["research_apply_id"])
 
 
-def rewarded_surveys(warehouse: Warehouse, config: CampaignConfig, period: Period | None = None) -> DataFrame:
+def rewarded_surveys(
+    warehouse: Warehouse, config: CampaignConfig, period: Period | None = None, tasks: DataFrame | None = None
+) -> DataFrame:
     """The surveys finished in the period that earn points: ``SURVEY_COLUMNS`` and ``finish_rate``."""
-    history = surveys(warehouse, config, period)
-    survivors = survey_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period)
-    return with_finish_rate(survivors.where(long_enough(config)), warehouse, config).where(complete_enough(config))
+    history = surveys(warehouse, config, period, tasks)
+    survivors = survey_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period).where(long_enough(config))
+    return with_finish_rate(survivors, warehouse, config, period).where(complete_enough(config))
 
 
-def survey_verdicts(warehouse: Warehouse, config: CampaignConfig, period: Period | None = None) -> DataFrame:
+def survey_verdicts(
+    warehouse: Warehouse, config: CampaignConfig, period: Period | None = None, tasks: DataFrame | None = None
+) -> DataFrame:
     """The surveys finished in the period with the audit's verdict on each rule and on all (``is_valid``)."""
-    history = materialize(surveys(warehouse, config, period))
+    history = surveys(warehouse, config, period, tasks)
+    history = materialize(history) if tasks is None else history
     flagged = survey_cooldown(config).flag(history, CUSTOMER_KEYS, period)
     cooldown_kept = F.col("mobile_kept") & F.col("id_card_kept")
     verdicts = {
@@ -70,7 +92,7 @@ def survey_verdicts(warehouse: Warehouse, config: CampaignConfig, period: Period
         "completion_ok": complete_enough(config),
         "is_valid": F.coalesce(cooldown_kept & long_enough(config) & complete_enough(config), F.lit(False)),
     }
-    return with_finish_rate(flagged, warehouse, config).withColumns(verdicts)
+    return with_finish_rate(flagged, warehouse, config, period).withColumns(verdicts)
 
 
 def scored_surveys(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairtally.config import WEEKLY, CampaignConfig
+from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.labels import origin_name, qr_label_name, survey_status_name
-from fairtally.functions.times import whole_seconds
+from fairtally.functions.times import up_to_end, whole_seconds
+from fairtally.operators.joins import look_up_optional
 from fairtally.plans.directory import CONTACTS, village_banks, with_manager_name
 from fairtally.sources.schemas import NO_BANK
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
+from fairtally.workspace import materialize
 
 TASK_TABLES = ("loan_tasks", "applicants", "qr_codes", "banks")
 # The two ways in which a bank recognises a returning customer, in the order in which scoring applies them.
@@ -38,15 +40,20 @@ def admitted(warehouse: Warehouse, config: CampaignConfig, only: Column | None =
     return named.join(village_banks(warehouse, config), "bank_id")
 
 
-def with_contacts(tasks: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Keep the tasks of these applicants and add their stored ID card and phone."""
-    return tasks.join(applicants.select(F.col("id").alias("applicant_id"), *CONTACTS), "applicant_id")
+def customer_tasks(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
+    """The ``admitted`` tasks of known applicants, with their stored ID card and phone.
+
+    ``is_eligible`` marks those of real customers at real banks.
+    """
+    is_real = (~F.col("name").contains(config.test_marker)).alias("is_eligible")
+    applicants = warehouse["applicants"].select(F.col("id").alias("applicant_id"), *CONTACTS, is_real)
+    tasks = admitted(warehouse, config, only).join(applicants, "applicant_id")
+    return tasks.withColumn("is_eligible", F.col("is_eligible") & (F.col("bank_id") != NO_BANK))
 
 
 def eligible(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
     """The ``admitted`` tasks of real customers at real banks, with the customer's contacts."""
-    real_customers = warehouse["applicants"].where(~F.col("name").contains(config.test_marker))
-    return with_contacts(admitted(warehouse, config, only).where(F.col("bank_id") != NO_BANK), real_customers)
+    return customer_tasks(warehouse, config, only).where("is_eligible")
 
 
 def attributed(tasks: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -56,11 +63,23 @@ def attributed(tasks: DataFrame, warehouse: Warehouse) -> DataFrame:
     code credits nobody: there is no falling back.
     """
     names = {"id": "qr_id", "user_id": "owner_id", "name": "qr_name"}
-    coded = tasks.join(warehouse["qr_codes"].select(*names, "label").withColumnsRenamed(names), "qr_id", "left")
+    codes = warehouse["qr_codes"].select(*names, "label").withColumnsRenamed(names)
+    coded = look_up_optional(tasks, codes, "qr_id", spread="task_id")
     manager = F.when(F.col("qr_id").isNull(), F.col("task_manager_id")).otherwise(F.col("owner_id"))
     return coded.withColumn("manager_id", manager)
 
 
+def task_history(warehouse: Warehouse, config: CampaignConfig, through: Period) -> DataFrame:
+    """The attributed ``customer_tasks`` made or finished by the end of ``through``, narrow and materialized.
+
+    A run passes this as ``tasks`` to each of its rules, so that the joins are made once.
+    """
+    only = up_to_end(F.col("loan_apply_time"), through) | up_to_end(F.col("research_over_time"), through)
+    tasks = attributed(customer_tasks(warehouse, config, only), warehouse)
+    keys = ("task_id", "bank_id", "manager_id", "lead_id", "qr_id", "loan_apply_id", "research_apply_id")
+    return materialize(tasks.select(*keys, *CONTACTS, *_TIMES.values(), "bank_name", "is_eligible"))
+
+
 def described(
     warehouse: Warehouse, config: CampaignConfig, only: Column, marketing_key: str = "manager_id"
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import base64
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -58,6 +58,23 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(key, value)
 
 
+def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The rows ``read`` from files and ``shuffled`` by the stages that run during ``action``."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    # Spark soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(context.statusStore().lastStageAttempt, known))
+    return Counter(
+        read=sum(stage.inputRecords() for stage in stages),
+        shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+    )
+
+
 def encoded(text: str) -> str:
     return base64.b64encode(text.encode()).decode()
 

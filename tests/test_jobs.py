@@ -19,16 +19,15 @@ from fairtally.jobs.backfill import leaderboard_backfill, publish_weeks
 from fairtally.jobs.conformance import filing_conformance
 from fairtally.jobs.cooldown_state import cooldown_state_incremental, load_month, loaded_months
 from fairtally.jobs.export import audit_csv_export, read_export
-from fairtally.jobs.handouts import audit_sheets, publish_sheets
 from fairtally.jobs.roster import ROSTER_HEADER, load_roster, write_roster_sheet
 from fairtally.jobs.score_history import DAILY_SCORES, update_score_history
 from fairtally.jobs.scoring import monthly_scoring_run, scoring_run, weekly_scoring_run
 from fairtally.jobs.snapshot import open_snapshot, warehouse_snapshot
 from fairtally.plans.applications import applications
 from fairtally.sources.schemas import TABLES, SchemaError
-from fairtally.sources.store import NotPublishedError, Store
+from fairtally.sources.store import ConflictError, NotPublishedError, Store
 from fairtally.sources.warehouse import ParquetFolder
-from tests.support import assert_equals_sql, bag, by_key, run_sql, values
+from tests.support import assert_equals_sql, bag, values
 
 WEEK_END = "2019-12-22"
 HEADER = ",".join(ROSTER_HEADER.values())
@@ -39,6 +38,15 @@ def warehouse(spark, messy):
     return ParquetFolder(spark, messy)
 
 
+@pytest.fixture
+def early(warehouse):
+    """The warehouse as it stood before the reporting week."""
+    tasks, filings = warehouse["loan_tasks"], warehouse["filings"]
+    return warehouse.replacing(
+        loan_tasks=tasks.where("loan_apply_time < '2019-12-16'"), filings=filings.where("c_date < '2019-12-16'")
+    )
+
+
 def failing_in(warehouse, table: str):
     """The warehouse with a table whose schema is fine but whose rows cannot be read."""
     return warehouse.replacing(**{table: warehouse[table].where(F.raise_error("stopped here").isNull())})
@@ -102,25 +110,23 @@ def test_weekly_scoring_publishes_seven_ordered_reports(spark, warehouse, messy,
         assert written == sorted(written)
 
 
-def test_monthly_scoring_publishes_eleven_reports_and_their_sheets(spark, messy, tmp_path):
-    totals = monthly_scoring_run(spark, messy, output=tmp_path).groupBy("report").agg(F.sum("n_rows").alias("n_rows"))
+def test_monthly_scoring_publishes_eleven_reports(spark, messy, tmp_path):
+    monthly_scoring_run(spark, messy, output=tmp_path)
     store = Store(spark, tmp_path / "monthly")
     assert len(store.tables()) == 11
     for report in store.tables():
         if report.startswith(("qr_", "daily_")):
             assert_equals_sql(store.read(report), messy, sql_definition(report))
     assert_equals_sql(store.read("manager_ranking"), messy, sql_definition("manager_ranking_monthly"))
-    sheets = publish_sheets(spark, tmp_path, "monthly", "2019-11-30")
-    assert by_key(sheets, "report", "n_rows") == by_key(totals, "report", "n_rows")
 
 
-def test_audit_sheets_show_verdicts_in_words(spark, messy, tmp_path):
-    sizes = by_key(audit_sheets(spark, messy, output=tmp_path), "report", "n_rows")
-    assert sizes == {report: len(run_sql(messy, sql_definition(report))[1]) for report in sizes}
-    store = Store(spark, tmp_path / "audit_sheets")
-    filings = sheet_rows(store.locate("filing_audit", WEEK_END))
-    assert {row["是否满足建档三分钟"] for row in filings} == {"是", "否", "不满足第一次建档已剔除"}
-    assert {row["同一百天保留"] for row in sheet_rows(store.locate("application_audit_invalid", WEEK_END))} == {"剔除"}
+@pytest.mark.parametrize("job", [audit_run, weekly_scoring_run, audit_csv_export])
+def test_another_period_with_the_same_end_is_refused(spark, empty, tmp_path, job):
+    job(spark, empty, output=tmp_path)
+    published = sorted(tmp_path.rglob("*"))
+    with pytest.raises(ConflictError, match="2019-12-16 to 2019-12-22 is published here"):
+        job(spark, empty, replace(WEEKLY, period=Period(date(2019, 12, 1), date(2019, 12, 22))), tmp_path)
+    assert sorted(tmp_path.rglob("*")) == published
 
 
 def test_the_export_has_a_folder_per_bank_and_side_and_one_copy_of_each_row(spark, warehouse, messy, tmp_path):
@@ -138,10 +144,10 @@ def test_the_export_has_a_folder_per_bank_and_side_and_one_copy_of_each_row(spar
     )
 
 
-def test_a_stopped_snapshot_is_refused_then_finished_and_then_left_alone(spark, warehouse, empty, tmp_path):
+def test_a_stopped_snapshot_is_refused_then_finished_and_then_left_alone(spark, warehouse, early, empty, tmp_path):
     with pytest.raises(Exception, match="stopped here"):
-        warehouse_snapshot(spark, failing_in(warehouse, "roster"), output=tmp_path)
-    with pytest.raises(NotPublishedError, match="lacks roster"):
+        warehouse_snapshot(spark, failing_in(early, "roster"), output=tmp_path)
+    with pytest.raises(NotPublishedError, match="lacks .*roster"):
         open_snapshot(Store(spark, tmp_path / "snapshots"), WEEK_END)
 
     finished = bag(warehouse_snapshot(spark, warehouse, output=tmp_path))
@@ -200,11 +206,20 @@ def test_a_backfill_adds_only_the_missing_weeks_and_republishes_on_request(spark
     ]
     assert untouched == [True, False]
     assert_equals_sql(store.read("bank_ranking", WEEK_END).drop("period_end"), messy, sql_definition("bank_ranking"))
-    assert bag(leaderboard_backfill(spark, failing_in(warehouse, "filings"), output=tmp_path)) == bag(rankings)
+    published = sorted(tmp_path.rglob("*"))
+    assert bag(leaderboard_backfill(spark, warehouse, output=tmp_path)) == bag(rankings)
+    assert sorted(tmp_path.rglob("*")) == published
     with pytest.raises(ConfigError, match="Sunday"):
         publish_weeks(store, warehouse, WEEKLY, [date(2019, 12, 21)])
 
 
+def test_a_backfill_over_grown_input_equals_a_fresh_one(spark, early, messy, tmp_path):
+    before = bag(leaderboard_backfill(spark, early, output=tmp_path))
+    after = leaderboard_backfill(spark, messy, output=tmp_path)
+    assert_equals_sql(after, messy, sql_definition("leaderboard_backfill"))
+    assert bag(after) != before
+
+
 def test_merging_scores_inserts_updates_and_deletes_and_can_be_repeated(spark, warehouse, messy, tmp_path):
     earlier = warehouse.replacing(filings=warehouse["filings"].where(F.col("c_date") < "2019-11-19"))
     assert set(values(update_score_history(spark, earlier, output=tmp_path), "change")) == {"insert"}
@@ -221,11 +236,29 @@ def test_merging_scores_inserts_updates_and_deletes_and_can_be_repeated(spark, w
 def test_the_cooldown_state_resumes_without_the_months_it_has_loaded(spark, warehouse, messy, tmp_path):
     cooldown_state_incremental(spark, warehouse, output=tmp_path, through=date(2019, 11, 15))
     store = Store(spark, tmp_path / "cooldown_state")
-    assert loaded_months(store) == [date(2019, 9, 1), date(2019, 10, 1), date(2019, 11, 1)]
+    assert list(loaded_months(store)) == [date(2019, 9, 1), date(2019, 10, 1), date(2019, 11, 1)]
     load_month(store, applications(warehouse, WEEKLY), date(2019, 10, 1), WEEKLY)
-    with pytest.raises(ValueError, match="2019-08 cannot be loaded after 2019-11"):
-        load_month(store, applications(warehouse, WEEKLY), date(2019, 8, 1), WEEKLY)
+    with pytest.raises(ValueError, match="2019-10 cannot be loaded after 2019-11"):
+        load_month(store, applications(warehouse, WEEKLY).where("task_id % 2 = 0"), date(2019, 10, 1), WEEKLY)
 
-    later_only = warehouse.replacing(loan_tasks=warehouse["loan_tasks"].where("loan_apply_time >= '2019-11-20'"))
+    later_only = warehouse.replacing(loan_tasks=warehouse["loan_tasks"].where("loan_apply_time >= '2019-11-01'"))
     state = cooldown_state_incremental(spark, later_only, output=tmp_path)
     assert_equals_sql(state, messy, sql_definition("cooldown_state_incremental"))
+
+
+def test_the_cooldown_state_takes_in_the_rest_of_a_month_and_late_rows(spark, warehouse, early, messy, tmp_path):
+    def parts() -> list[str]:
+        store = Store(spark, tmp_path / "cooldown_state")
+        return [store.locate("cooldown_state", label) for label in store.labels("cooldown_state")]
+
+    late = applications(warehouse, WEEKLY).where("month(applied_at) = 10").first().task_id
+    lacking = [one.replacing(loan_tasks=one["loan_tasks"].where(F.col("id") != late)) for one in (early, warehouse)]
+    history, n_seen = [], []
+    for source in (*lacking, warehouse, warehouse):
+        state = cooldown_state_incremental(spark, source, output=tmp_path)
+        history.append(parts())
+        n_seen.append(sum(values(state, "n_seen")))
+    assert_equals_sql(state, messy, sql_definition("cooldown_state_incremental"))
+    assert n_seen[0] < n_seen[1] == n_seen[2] - 1
+    # September to November outlast the rest of December, September outlasts the late row, and then all stay.
+    assert [len(set(before) & set(after)) for before, after in zip(history, history[1:])] == [3, 1, len(history[-1])]

@@ -6,18 +6,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairtally.config import WEEKLY
 from fairtally.operators.as_of import with_next_event
 from fairtally.operators.bursts import drop_bursts, merge_runs, short_runs
 from fairtally.operators.cooldown import Cooldown, Grain, sweep_cooldowns
-from fairtally.operators.joins import drill_down, join_summary
+from fairtally.operators.joins import drill_down, join_summary, look_up_optional
 from fairtally.operators.per_key import first_per_key, frequency_cap, nth_per_key
-from fairtally.operators.ranking import with_running_total
+from fairtally.operators.ranking import with_fine_rank, with_running_total
 from fairtally.plans.audits import filing_audit
-from fairtally.plans.completion import survey_completion
+from fairtally.plans.completion import finish_rates, survey_completion
+from fairtally.plans.leaderboards import bank_ranking
 from fairtally.plans.scores import daily_scores, daily_scores_monthly
 from fairtally.plans.tasks import eligible_tasks
 from fairtally.sources.warehouse import ParquetFolder
-from tests.support import spark_settings
+from tests.support import spark_settings, task_totals
 
 N_ROWS, N_PARTITIONS = 90_000, 24
 KEY, ORDER = ["key"], ["at", "id"]
@@ -70,6 +72,8 @@ REDUCING_OPERATORS = {
     "elapsed cooldown": lambda rows: Cooldown(2, "at", "id", Grain.ELAPSED).filter(rows, KEY),
     "sweep": lambda rows: sweep_cooldowns(rows.withColumn("days", F.lit([1, 2])), KEY, "at", "id", "days"),
     "running total": lambda rows: with_running_total(rows, KEY, ORDER, "id", "total"),
+    "fine rank": lambda rows: with_fine_rank(rows, "id", "rank"),
+    "null lookup": lambda rows: look_up_optional(rows.replace(0, None, "key"), rows.selectExpr("id key"), "key", "id"),
     "next event": lambda rows: with_next_event(rows.where("id < 30"), "at", rows, ORDER, KEY, "next"),
 }
 JOINING_OPERATORS = {
@@ -123,7 +127,20 @@ def test_answers_collapse_before_they_are_shuffled(spark, sample):
     assert once == twenty_times
 
 
-@pytest.mark.parametrize("report", [daily_scores_monthly, filing_audit])
+def test_a_weeks_finish_rates_shuffle_a_fraction_of_the_campaigns(spark, sample):
+    warehouse = ParquetFolder(spark, sample)
+    week, campaign = (task_totals(spark, finish_rates(warehouse, WEEKLY, span).collect) for span in (WEEKLY.period, None))
+    assert week["shuffled"] < campaign["shuffled"] / 3
+
+
+def test_the_filing_audit_scans_once_per_rule_and_joins_the_first_filings_back_once(spark, sample):
+    with spark_settings(spark, NO_BROADCASTS):
+        plan = filing_audit(spark, sample)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*c_date", plan)) == 2
+    assert len(re.findall(r"Join \[filing_id", plan)) == 1
+
+
+@pytest.mark.parametrize("report", [daily_scores_monthly, filing_audit, bank_ranking])
 def test_the_rules_stay_in_the_jvm_and_force_no_broadcast_or_single_task(spark, sample, report):
     with spark_settings(spark, NO_BROADCASTS):
         plan = report(spark, sample)._jdf.queryExecution().executedPlan().toString()
