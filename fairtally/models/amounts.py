@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
-from fairtally.models.features import application_features, with_feature_vector
+from fairtally.models.features import application_features, feature_hasher
 from fairtally.sources.warehouse import Source, open_warehouse
 from fairtally.workspace import materialize
 
@@ -33,7 +33,7 @@ def credit_amount_model(spark: SparkSession, source: Source, config: CampaignCon
         learner = LinearRegression(
             labelCol="log_amount", regParam=_PRIOR_ROWS / size, standardization=False, maxIter=20
         )
-        model = learner.fit(with_feature_vector(training, _CATEGORIES))
-        judged = model.transform(with_feature_vector(judged, _CATEGORIES))
+        hasher = feature_hasher(training, _CATEGORIES)
+        judged = learner.fit(hasher.transform(training)).transform(hasher.transform(judged))
         log_expected = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return judged.select("task_id", "rec_amount", F.exp(log_expected).alias("expected_amount"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.labels import SURVEY_DECLINED, SURVEY_STATUSES
-from fairtally.models.features import application_features, with_feature_vector
+from fairtally.models.features import application_features, feature_hasher
 from fairtally.sources.warehouse import Source, open_warehouse
 from fairtally.workspace import materialize
 
@@ -34,10 +34,12 @@ def survey_decline_model(spark: SparkSession, source: Source, config: CampaignCo
     if declined_share in (None, 0.0, 1.0):
         return judged.select("task_id", "declined", F.lit(declined_share if size else 0.5).alias("p_declined"))
 
+    hasher = feature_hasher(training, _CATEGORIES, ["log_amount"])
+
     def vectorised(rows: DataFrame) -> DataFrame:
         # Centring lets a missing amount, which contributes nothing, stand for the usual one.
         centred = rows.withColumn("log_amount", F.col("log_amount") - (usual_log_amount or 0.0))
-        return with_feature_vector(centred, _CATEGORIES, ["log_amount"])
+        return hasher.transform(centred)
 
     learner = LogisticRegression(
         labelCol="outcome", regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=30

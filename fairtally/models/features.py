@@ -6,10 +6,10 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairtally.operators.joins import look_up_optional
 from fairtally.sources.warehouse import Warehouse
 
-# Hashing fixes the size of a model, needs no vocabulary, and ignores nulls.
-_HASHED_FEATURES = 2**15
+SLOTS_PER_VALUE = 64
 _HOURS_PER_DAYPART = 4
 
 
@@ -19,7 +19,7 @@ def application_features(warehouse: Warehouse) -> DataFrame:
     A single QR code has too few applications to learn from, so ``route`` is its label, or the app.
     """
     labels = warehouse["qr_codes"].select(F.col("id").alias("qrcode"), "label")
-    tasks = warehouse["loan_tasks"].where(F.col("loan_apply_time").isNotNull()).join(labels, "qrcode", "left")
+    tasks = look_up_optional(warehouse["loan_tasks"].dropna(subset="loan_apply_time"), labels, "qrcode", spread="id")
     amount = F.col("rec_amount")
     features = {
         "route": F.when(F.col("qrcode").isNull(), "app").otherwise(F.concat_ws("-", F.lit("code"), "label")),
@@ -29,11 +29,18 @@ def application_features(warehouse: Warehouse) -> DataFrame:
     return tasks.withColumnRenamed("id", "task_id").withColumns(features)
 
 
-def with_feature_vector(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
-    hasher = FeatureHasher(
+def feature_hasher(
+    rows: DataFrame, categories: Sequence[str], numbers: Sequence[str] = (), slots_per_value: int = SLOTS_PER_VALUE
+) -> FeatureHasher:
+    """A transformer, sized for ``rows``, that adds ``features``. Hashing needs no vocabulary and ignores nulls.
+
+    The hash space grows with the distinct values in ``categories``. However many banks and products there are,
+    at most about one value in ``slots_per_value`` shares its weight with another.
+    """
+    n_values = len(numbers) + sum(rows.agg(*map(F.approx_count_distinct, categories)).first())
+    return FeatureHasher(
         inputCols=[*categories, *numbers],
         categoricalCols=list(categories),
         outputCol="features",
-        numFeatures=_HASHED_FEATURES,
+        numFeatures=1 << (slots_per_value * n_values).bit_length(),
     )
-    return hasher.transform(rows)
