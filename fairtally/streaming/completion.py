@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.plans.completion import ANSWER_TABLES, all_answer_bits, combine_words, rates_from_words, required_words
 from fairtally.plans.surveys import complete_enough
+from fairtally.sources.clustered import ClusteredCopy
 from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import StoreView, Transaction
 from fairtally.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ class SurveyProgress(LiveJob):
 
     def __init__(self, warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> None:
         super().__init__(warehouse, config)
-        self._required = materialize(combine_words(required_words(warehouse, config)))
+        self._required = ClusteredCopy(combine_words(required_words(warehouse, config)), "research_apply_id")
 
     def rows(self) -> DataFrame:
         return all_answer_bits(self.warehouse)
@@ -39,7 +40,8 @@ class SurveyProgress(LiveJob):
         arrivals = materialize(combine_words(batch))
         surveys = arrivals.select("research_apply_id")
         stored = SURVEY_PROGRESS.read(transaction, matching=surveys).select("research_apply_id", F.inline("words"))
-        words = combine_words(stored, arrivals, self._required.join(surveys, "research_apply_id", "left_semi"))
+        required = self._required.around(surveys).join(surveys, "research_apply_id", "left_semi")
+        words = combine_words(stored, arrivals, required)
         rates = rates_from_words(words, F.collect_list(F.struct("word", "answered")).alias("words"))
         started = rates.where(F.col("n_answered") > 0)
         SURVEY_PROGRESS.upsert(transaction, started.withColumn("completion_ok", complete_enough(self.config)))

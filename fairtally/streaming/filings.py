@@ -11,6 +11,8 @@ from fairtally.sources.store import StoreView, Transaction
 from fairtally.streaming.live import LiveJob
 from fairtally.workspace import concurrently, materialize
 
+CREATOR_DAY = ("c_user", "day")
+
 REGISTER = KeyedTable(
     "register",
     "phone string, filing_id bigint, c_user string, created_at timestamp_ntz, n_repeats bigint",
@@ -18,11 +20,15 @@ REGISTER = KeyedTable(
 )
 RUNS = KeyedTable(
     "runs",
-    "c_user string, started_at timestamp_ntz, ended_at timestamp_ntz, n_rows bigint",
+    "c_user string, day date, started_at timestamp_ntz, ended_at timestamp_ntz, n_rows bigint",
     keys=("c_user", "started_at"),
+    found_by=(CREATOR_DAY,),
 )
 ADDRESS_DAYS = KeyedTable(
-    "address_days", "c_user string, address string, day date, uses bigint", keys=(*ADDRESS_KEY, "day")
+    "address_days",
+    "c_user string, address string, day date, uses bigint",
+    keys=(*ADDRESS_KEY, "day"),
+    found_by=(ADDRESS_KEY,),
 )
 DAILY_COUNTS = KeyedTable(
     "daily_counts",
@@ -52,7 +58,8 @@ class FirstFilingRegister(LiveJob):
 class BurstAlerts(LiveJob):
     """Runs of two or more filings that a creator entered in quick succession, including runs still open.
 
-    Lone filings are stored as runs too, since a late row can extend them or bridge two runs into one.
+    Lone filings are stored as runs too, since a late row can extend them or bridge two runs into one. Stored runs
+    end at midnight, so a batch redoes only its creators' own days; reading joins them up again.
     """
 
     follows = ("filings",)
@@ -62,13 +69,16 @@ class BurstAlerts(LiveJob):
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         seconds = self.config.burst_seconds
-        pieces = materialize(short_runs(batch, ["c_user"], ["created_at"], seconds))
-        stored = RUNS.read(transaction, matching=pieces.select("c_user"))
-        RUNS.replace(transaction, stored, merge_runs(stored.unionByName(pieces), ["c_user"], seconds))
+        pieces = short_runs(batch, ["c_user"], ["created_at"], seconds)
+        pieces = materialize(pieces.withColumn("day", F.col("started_at").cast("date")))
+        stored = RUNS.read(transaction, matching=pieces.select(*CREATOR_DAY))
+        RUNS.replace(transaction, stored, merge_runs(stored.unionByName(pieces), CREATOR_DAY, seconds))
+        transaction.progress["burst_seconds"] = seconds
 
     @staticmethod
     def result(store: StoreView) -> DataFrame:
-        return RUNS.read(store).where(F.col("n_rows") > 1).withColumnRenamed("n_rows", "n_filings")
+        runs = merge_runs(RUNS.read(store), ["c_user"], store.progress.get("burst_seconds", 0))
+        return runs.where(F.col("n_rows") > 1).withColumnRenamed("n_rows", "n_filings")
 
 
 class AddressCapCounts(LiveJob):

@@ -10,6 +10,9 @@ from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.sources.store import Store, StoreView, Transaction
 from fairtally.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class LiveJob(ABC):
     """Keeps a stored result current. In its warehouse, the tables that it ``follows`` have to be streams."""
@@ -57,6 +60,9 @@ class LiveJob(ABC):
                 # Spark saves the state of an aggregation only while its batch is being read.
                 batch.write.format("noop").mode("append").save()
 
+        if self.aggregates and self.warehouse.spark.conf.get(_STATE_STORE, None) is None:
+            # Nothing ever leaves the state, and Spark's default store would hold all of it on the heap.
+            self.warehouse.spark.conf.set(_STATE_STORE, _ROCKSDB)
         writer = self.rows().writeStream.outputMode("update" if self.aggregates else "append").foreachBatch(handle)
         writer = writer.option("checkpointLocation", f"{folder}/_stream")
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -9,6 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from fairtally.streaming import LIVE_JOBS
 from fairtally.streaming.live import LiveJob
 from tests.campaign import IN_ORDER, filing, question, surveyed, task
 from tests.messy import messy_tables
-from tests.support import bag, by_key, write_table
+from tests.support import bag, by_key, task_totals, write_table
 
 
 class Feed:
@@ -184,6 +185,34 @@ def test_a_batch_that_was_committed_but_not_acknowledged_counts_once(feed, monke
     assert [row[count] for row in live.deliver(filings=copies[2:]).run().collect()] == [expected]
 
 
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_a_batch_of_one_row_reads_a_small_fraction_of_what_came_before(spark, data_dir, tmp_path, name):
+    folder = data_dir / "sf0.1"
+    warehouse = ParquetFolder(spark, folder)
+    live, n_before, newcomers = Feed(warehouse, name, tmp_path), 0, {}
+    counted = {
+        "loan_tasks": lambda: attributed(eligible(warehouse, WEEKLY), warehouse).dropna().select("task_id"),
+        "filings": lambda: scorable_filings(warehouse, WEEKLY).dropna().select("filing_id"),
+    }
+    for table in live.tables:
+        rows = pq.read_table(folder / f"{table}.parquet")
+        pq.write_table(rows, tmp_path / table / "history.parquet")
+        n_before += len(rows)
+        model = rows["id"].index(counted[table]().tail(1)[0][0]).as_py() if table in counted else 0
+        newcomers[table] = [rows.slice(model, 1).to_pylist()[0] | {"id": 1}]
+    job = live.job()
+    job.catch_up(live.store)
+    live.deliver(**newcomers)
+    totals = task_totals(spark, lambda: job.start(live.store, availableNow=True).awaitTermination())
+    assert 0 < totals["read"] < min(n_before, 120_000) / 20
+
+
+def test_the_register_keeps_its_state_off_the_heap(feed):
+    live = feed("first_filing_register").deliver(filings=[filing(1)])
+    live.run()
+    assert "RocksDBStateStoreProvider" in Path(live.store, "_stream", "offsets", "0").read_text()
+
+
 def test_a_job_needs_streams(spark, empty):
     with pytest.raises(ValueError, match="needs a stream of loan_tasks and filings"):
         LIVE_JOBS["live_leaderboard"](ParquetFolder(spark, empty))
@@ -225,6 +254,11 @@ def test_a_late_filing_joins_two_runs(feed):
     assert [row.n_filings for row in live.deliver(filings=[filing(1, 280)]).run().collect()] == [5]
 
 
+def test_a_run_goes_on_past_midnight(feed):
+    live = feed("burst_alerts").deliver(filings=[filing(1, 43_150)]).deliver(filings=[filing(2, 43_330)])
+    assert [(row.started_at.day, row.ended_at.day, row.n_filings) for row in live.run().collect()] == [(16, 17, 2)]
+
+
 def test_a_ninth_use_corrects_earlier_days(feed):
     live = feed("address_cap_counts").deliver(filings=[filing(number, real_address="东村") for number in range(8)])
     live.deliver(filings=[filing(9, real_address="东村", c_date="2020-01-01 08:00:00")])
