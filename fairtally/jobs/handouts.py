@@ -4,16 +4,19 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from fairtally.config import WEEKLY, CampaignConfig
+from fairtally.config import MONTHLY, WEEKLY, CampaignConfig, Mode
 from fairtally.jobs.audit import audit_run
+from fairtally.jobs.scoring import BY_BANK, BY_DAY, scoring_run
 from fairtally.operators.joins import stacked
-from fairtally.sources.sheets import read_sheets, write_sheets
-from fairtally.sources.store import NotPublishedError, open_store
+from fairtally.sources.files import Folder
+from fairtally.sources.sheets import read_cells, write_sheets
+from fairtally.sources.store import NotPublishedError, StoreView, no_rows, open_store
 from fairtally.sources.warehouse import Source
 from fairtally.workspace import concurrently, fresh_folder
 
-# The heading of each column, by kind of sheet. A sheet shows those of its report's columns that have one.
+# The heading of each column, by kind of sheet. A sheet shows, in this order, those that its report has.
 _FILING_HEADINGS = {
     "bank_name": "银行名称",
     "manager_name": "客户经理",
@@ -111,10 +114,18 @@ _BANK_HEADINGS = {
     "applications": "客户申请准入数合计",
     "surveys": "客户调查完成数",
 }
+_UNQUALIFIED_COLUMNS = (
+    "bank_name", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin", "qr_label",
+    "qr_name", "product_name", "apply_date", "state", "rec_amount",
+)
+_UNQUALIFIED_HEADINGS = {column: _APPLICATION_HEADINGS[column] for column in _UNQUALIFIED_COLUMNS}
+_QUALIFIED_HEADINGS = {column: heading for column, heading in _UNQUALIFIED_HEADINGS.items() if column != "qr_name"}
 # The beginnings of report names, with the kind of sheet that each gets.
 _SHEET_KINDS = {
     ("filing_audit", "valid_filings"): _FILING_HEADINGS,
-    ("application_audit", "valid_applications", "qr_qualified", "qr_unqualified"): _APPLICATION_HEADINGS,
+    ("application_audit", "valid_applications"): _APPLICATION_HEADINGS,
+    ("qr_qualified",): _QUALIFIED_HEADINGS,
+    ("qr_unqualified",): _UNQUALIFIED_HEADINGS,
     ("survey_audit", "valid_surveys"): _SURVEY_HEADINGS,
     ("qr_month",): _QR_MONTH_HEADINGS,
     ("daily_scores",): _DAILY_HEADINGS,
@@ -122,6 +133,11 @@ _SHEET_KINDS = {
     ("bank_ranking",): _BANK_HEADINGS,
 }
 
+# The titles of the three leaderboards. Each lies in a file beside its sheet, as not every file system takes them
+# as names.
+TITLES = {"manager_summary": "汇总数据", "manager_ranking": "个人排名", "bank_ranking": "银行排名"}
+TITLE_FILE = "_title.txt"
+
 # The words for a true, a false and a null verdict: yes and no, kept and rejected, "already out as a repeat".
 _YES_NO = ("是", "否", None)
 _VERDICT_WORDS = {"cooldown_kept": ("保留", "剔除", None), "spacing_ok": ("是", "否", "不满足第一次建档已剔除")}
@@ -136,13 +152,23 @@ def as_sheet(name: str, report: DataFrame) -> DataFrame:
     """The report ``name`` of an audit or scoring run as it is handed out."""
     headings = next(headings for beginnings, headings in _SHEET_KINDS.items() if name.startswith(beginnings))
     shown = {column: _in_words(column) if kind == "boolean" else F.col(column) for column, kind in report.dtypes}
-    return report.select([value.alias(headings[column]) for column, value in shown.items() if column in headings])
+    return report.select([shown[column].alias(heading) for column, heading in headings.items() if column in shown])
+
+
+def _in_order(reports: StoreView, name: str, label: str) -> DataFrame:
+    """A published report in the order of its sheet. The summary is ordered by a bank that only the ranking names."""
+    if name in TITLES:
+        report = reports.read("bank_ranking" if name == "bank_ranking" else "manager_ranking", label)
+        ordered = report.orderBy([column for column in BY_BANK if column in report.columns])
+        return ordered.select(reports.schema(name).names)
+    report = reports.read(name, label)
+    return report.orderBy(*BY_DAY) if name.startswith("daily_scores") else report
 
 
 def publish_sheets(spark: SparkSession, output: str, run: str, label: str) -> DataFrame:
-    """Turn a period's reports in ``<output>/<run>`` into CSV sheets in ``<output>/<run>_sheets``.
+    """Turn a period's reports in ``<output>/<run>`` into one set of CSV sheets in ``<output>/<run>_sheets``.
 
-    Returns each sheet's header and its number of rows as read back from the files.
+    A rerun replaces the period's set and leaves other periods alone. Returns its ``sheet_contents``.
     """
     reports, store = open_store(spark, output, run), open_store(spark, output, f"{run}_sheets")
     names = [name for name in reports.tables() if label in reports.labels(name)]
@@ -151,23 +177,79 @@ def publish_sheets(spark: SparkSession, output: str, run: str, label: str) -> Da
     with store.transaction() as transaction:
 
         def publish(name: str) -> None:
-            sheet = as_sheet(name, reports.read(name, label))
-            write_sheets(sheet, transaction.new_part(name, sheet.schema, label))
+            sheet = as_sheet(name, _in_order(reports, name, label))
+            write_sheets(sheet, folder := transaction.new_part(name, sheet.schema, label))
+            if name in TITLES:
+                Folder(spark, folder).create_text(TITLE_FILE, TITLES[name])
 
         concurrently(spark, [partial(publish, name) for name in names])
+    return sheet_contents(store, label)
+
 
-    def summary(name: str) -> DataFrame:
-        sheet = read_sheets(spark, store.locate(name, label), store.schema(name))
-        header = F.lit(",".join(sheet.columns))
-        return sheet.agg(F.lit(name).alias("report"), header.alias("header"), F.count("*").alias("n_rows"))
+def sheet_contents(store: StoreView, label: str) -> DataFrame:
+    """What a period's sheets hold, as read back from the files, for checking them before they go out.
 
-    return stacked(map(summary, names))
+    Each ``report``, ``position`` (from 1) and ``heading`` has a row per distinct ``cell`` with its ``n_cells``; a
+    blank cell is empty text. A column of fractions has one row instead, with their ``total`` and no ``cell``, and
+    so has each column of an empty sheet.
+    """
+
+    def cells(name: str) -> DataFrame:
+        sheet = read_cells(store.spark, store.locate(name, label))
+        entries = [
+            F.struct(
+                F.lit(position).alias("position"),
+                F.lit(heading).alias("heading"),
+                (F.lit(None) if field.dataType == DoubleType() else F.coalesce(heading, F.lit(""))).alias("cell"),
+                (F.col(heading) if field.dataType == DoubleType() else F.lit(None)).cast("double").alias("number"),
+            )
+            for position, (heading, field) in enumerate(zip(sheet.columns, store.schema(name), strict=True), start=1)
+        ]
+        if not sheet.isEmpty():
+            return sheet.select(F.lit(name).alias("report"), F.inline(F.array(*entries)), F.lit(1).alias("n"))
+        header = store.spark.range(1).select(F.posexplode(F.lit(sheet.columns)).alias("index", "heading"))
+        position = (F.col("index") + 1).alias("position")
+        return header.select(F.lit(name).alias("report"), position, "heading", F.lit(0).alias("n"))
+
+    names = [name for name in store.tables() if label in store.labels(name)]
+    blank = no_rows(store.spark, StructType.fromDDL("cell string, number double"))
+    every_cell = stacked([*concurrently(store.spark, [partial(cells, name) for name in names]), blank])
+    return every_cell.groupBy("report", "position", "heading", "cell").agg(
+        F.sum("n").alias("n_cells"), F.sum("number").alias("total")
+    )
 
 
 def audit_sheets(
     spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY, output: str | None = None
 ) -> DataFrame:
-    """Run the audit and publish its nine reports as sheets too."""
+    """Run the audit, publish its nine reports as sheets too, and return their ``sheet_contents``."""
     output = output or fresh_folder(spark, "audit")
     audit_run(spark, source, config, output)
     return publish_sheets(spark, output, "audit", str(config.period.end))
+
+
+def scoring_sheets(
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig,
+    output: str | None = None,
+    roster: DataFrame | None = None,
+) -> DataFrame:
+    """Make a ``scoring_run``, publish its reports as sheets too, and return their ``sheet_contents``."""
+    output = output or fresh_folder(spark, "scoring")
+    scoring_run(spark, source, config, output, roster)
+    return publish_sheets(spark, output, config.mode.value, str(config.period.end))
+
+
+def weekly_scoring_sheets(
+    spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY, output: str | None = None
+) -> DataFrame:
+    """The seven ``scoring_sheets`` that the banks receive every week."""
+    return scoring_sheets(spark, source, config.in_mode(Mode.WEEKLY), output)
+
+
+def monthly_scoring_sheets(
+    spark: SparkSession, source: Source, config: CampaignConfig = MONTHLY, output: str | None = None
+) -> DataFrame:
+    """The eleven ``scoring_sheets`` of a month, with the QR code reports and their drill-downs."""
+    return scoring_sheets(spark, source, config.in_mode(Mode.MONTHLY), output)

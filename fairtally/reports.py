@@ -9,6 +9,7 @@ from fairtally.analysis import (
     estimates,
     filing_patterns,
     integrity,
+    locations,
     networks,
     outliers,
     reconciliation,
@@ -82,6 +83,7 @@ _REPORTS = (
     survey_quality.survey_quality_by_manager,
     survey_quality.question_miss_rates,
     survey_quality.blocked_good_surveys,
+    locations.filing_location_check,
     reconciliation.rejection_summary,
     reconciliation.audit_scoring_disagreement,
     reconciliation.score_detail_reconciliation,

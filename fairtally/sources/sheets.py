@@ -42,3 +42,9 @@ def read_sheets(spark: SparkSession, path: str, schema: StructType | str, **opti
     never_in_data = uuid.uuid4().hex
     reader = spark.read.schema(schema).options(**_DIALECT, header=True, nullValue=never_in_data, multiLine=True)
     return reader.options(mode="FAILFAST", recursiveFileLookup=True).options(**options).csv(path)
+
+
+def read_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of a folder as text, under the headings that they themselves have. Empty cells are null."""
+    cells = spark.read.options(**_DIALECT, header=True, multiLine=True, mode="FAILFAST").csv(folder)
+    return cells.toDF(*(heading.removeprefix(BYTE_ORDER_MARK) for heading in cells.columns))

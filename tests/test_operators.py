@@ -1,5 +1,6 @@
 """The other general operators against brute force."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -12,9 +13,10 @@ from fairtally.operators.as_of import with_next_event
 from fairtally.operators.bursts import drop_bursts, merge_runs, short_runs
 from fairtally.operators.components import connected_components
 from fairtally.operators.heavy_hitters import heavy_hitters
-from fairtally.operators.joins import drill_down, join_summary
+from fairtally.operators.joins import drill_down, join_summary, look_up_optional
+from fairtally.operators.nearby import EARTH_RADIUS_METRES, count_nearby
 from fairtally.operators.per_key import first_per_key, frequency_cap, nth_per_key
-from fairtally.operators.ranking import with_ranks, with_running_total
+from fairtally.operators.ranking import with_fine_rank, with_ranks, with_running_total
 from fairtally.sources.files import Folder
 from fairtally.workspace import shared_folder
 from tests.support import bag, by_key, frame, spark_settings, values
@@ -193,3 +195,37 @@ def test_drilling_down_is_a_left_join(spark):
     drilled = drill_down(summary, details, ["key"]).select("key", "total", "id")
     assert bag(drilled) == bag(summary.join(details, "key", "left"))
     assert values(drilled, "total") == [0, 1, 2, 2]
+
+
+def test_fine_ranks_count_the_higher_scores_across_ranges(spark):
+    scores = [random.Random(number).randrange(80) / 7 for number in range(200)]
+    with spark_settings(spark, MANY_TASKS):
+        ranked = with_fine_rank(frame(spark, "id bigint, score double", enumerate(scores)), "score", "rank")
+        ranks = by_key(ranked, "id", "rank")
+    assert ranks == {number: 1 + sum(other > score for other in scores) for number, score in enumerate(scores)}
+
+
+def test_a_null_key_never_finds_the_row_that_it_is_dealt_to(spark):
+    rows = frame(spark, "id bigint, key bigint", [(1, None), (2, 1), (3, 9)])
+    found = look_up_optional(rows, frame(spark, "key bigint, name string", [(1, "one"), (3, "three")]), "key", "id")
+    assert bag(found) == bag([(1, None, None), (2, 1, "one"), (3, 9, None)])
+
+
+@pytest.mark.parametrize("block_points", [3, 2_000])
+def test_nearby_counts_are_exact_at_crowded_spots_the_pole_and_the_date_line(spark, block_points):
+    def metres(one: tuple, other: tuple) -> float:
+        east, north, other_east, other_north = map(math.radians, (*one[1:3], *other[1:3]))
+        across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
+        return 2 * EARTH_RADIUS_METRES * math.asin(math.sqrt(math.sin((north - other_north) / 2) ** 2 + across))
+
+    dice = random.Random(1)
+    spots = [
+        *((110 + dice.gauss(0, 2e-4), 30 + dice.gauss(0, 2e-4)) for _ in range(150)),
+        *((dice.uniform(-180, 180), 90 - dice.random() * 3e-4) for _ in range(60)),
+        *((dice.choice([-1, 1]) * (180 - dice.random() * 2e-4), 0.0) for _ in range(60)),
+    ]
+    points = [(dice.choice("ab"), *spot, dice.choice([None, "", "same", "same", str(dice.randrange(40))])) for spot in spots * 2]
+    rows = frame(spark, "key string, longitude double, latitude double, label string", points)
+    near = {one[:3]: [other[3] for other in points if other[0] == one[0] and metres(one, other) <= 20] for one in points}
+    expected = [(*centre, len(labels), len(set(labels) - {None})) for centre, labels in near.items()]
+    assert bag(count_nearby(rows, rows, ["key"], "label", 20, block_points)) == bag(expected)
