@@ -17,6 +17,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -25,6 +27,12 @@ def sample(data_dir: Path) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(data_dir: Path) -> str | None:
+    """A sample with extra nulls, repeated rows and repeated keys, if the folder has one."""
+    return str(data_dir / "odd") if (data_dir / "odd").is_dir() else None
+
+
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
