@@ -3,11 +3,13 @@
 Every paragraph earns points for its length and its commas and passes them to its ancestors, less with each
 level. A container's score is discounted by the share of its text that is in links. The best container is the
 article, together with those of its siblings that read like more of it. Page furniture that says what it is, by
-tag, role, class or id, takes no part. Pages are handled where they lie, without a shuffle.
+tag, role, class or id, takes no part, and neither does a row of signed posts. Pages are handled where they lie,
+without a shuffle.
 """
 
 import itertools
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,13 +26,15 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-DISCUSSION_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
-FURNITURE_WORDS = DISCUSSION_WORDS | frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies"
-    " copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo recommended related share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
+FURNITURE_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment"
+    " commentlist comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login"
+    " masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popular popup promo rail"
+    " recommended related replies reply respond responses share sharing side sidebar signup social sponsor sponsored"
+    " subscribe tags toolbar topbar trending widget".split()
 )
+# Furniture tags and words that are also given to a box around the whole page, as in "sidebar-right".
+LAYOUT_WORDS = frozenset("ads form menu nav rail side sidebar widget".split())
 # Words of a class or id that speak for an article, and first words of classes that describe a state or a topic.
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 MODIFIER_WORDS = frozenset("category has is no tag with without".split())
@@ -38,8 +42,10 @@ MODIFIER_WORDS = frozenset("category has is no tag with without".split())
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _PROSE_TAGS = _PARAGRAPH_TAGS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 _LIST_TAGS = frozenset("div dl ol section table ul".split())
+_POST_TAGS = frozenset("article blockquote div li section".split())
+_MAX_LABEL_CHARS = 60
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _LONE_SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 0.5, 8
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -54,6 +60,11 @@ class _Block(NamedTuple):
         commas = sum(map(self.text.count, ",،、，"))
         return min(len(self.text) / 25, 1) * (1 + commas + len(self.text) / 100)
 
+    @property
+    def is_label(self) -> bool:
+        """Whether this is a name, a date or the like rather than a sentence."""
+        return len(self.text) <= _MAX_LABEL_CHARS and (self.text[-1].isalnum() or self.text[-1] in ":)")
+
 
 def article_text(source: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space collapsed."""
@@ -62,8 +73,8 @@ def article_text(source: str) -> str:
     blocks = _blocks(page, _furniture(page, names))
     if not blocks:
         return ""
-    tree = _ScoredTree(page.elements, names, blocks)
-    kept = tree.article()
+    blocks = _without_posts(page.elements, blocks)
+    kept = _ScoredTree(page.elements, names, blocks).article()
     return "\n".join(block.text for block in blocks if kept[block.holder.index])
 
 
@@ -97,30 +108,58 @@ def _inherited(elements: list[Element], marks: list[bool]) -> list[bool]:
     return marks
 
 
+def _subtree_sums(elements: list[Element], own: list[float]) -> list[float]:
+    sums = own.copy()
+    for element in reversed(elements[1:]):
+        sums[element.parent.index] += sums[element.index]
+    return sums
+
+
 def _furniture(page: Page, names: list[set[str]]) -> list[bool]:
-    """Whether each element is left out. A form or layout box around a page's only article is not, nor its headline."""
+    """Whether each element is left out. The boxes around an article are not, nor is its headline."""
     elements = page.elements
     marked = [_is_furniture(element, words) for element, words in zip(elements, names)]
+    box = _boxed_article(page, names, marked)
+    while box:
+        marked[box.index], box = False, box.parent
     dropped = _inherited(elements, marked)
-    if any(not dropped[piece.element.index] and not piece.linked and piece.text.strip() for piece in page.fragments):
-        wanted = [element for element in elements if element.tag == "main"]
-    else:
-        wanted = [element for element in elements if _is_landmark(element) or ARTICLE_WORDS & names[element.index]]
-    if wanted and all(dropped[element.index] for element in wanted):
-        discussed = _inherited(elements, [not DISCUSSION_WORDS.isdisjoint(words) for words in names])
-        element = next((one for one in wanted if not discussed[one.index] and not marked[one.index]), None)
-        while element:
-            marked[element.index], element = False, element.parent
-        dropped = _inherited(elements, marked)
-    headlines = _inherited(elements, [_is_headline(element, dropped) for element in elements])
+    headlines = _inherited(elements, [_is_headline(element, names, dropped) for element in elements])
     return [out and (own or not headline) for out, own, headline in zip(dropped, marked, headlines)]
 
 
-def _is_headline(element: Element, dropped: list[bool]) -> bool:
-    """Whether this is a heading in the ``header`` of an article that stays."""
-    if element.tag not in HEADINGS or element.parent.tag != "header":
+def _boxed_article(page: Page, names: list[set[str]], marked: list[bool]) -> Element | None:
+    """An article that would be lost with the form or layout box around it, if it has most of the page's text."""
+    elements, dropped, own = page.elements, _inherited(page.elements, marked), [0] * len(marked)
+    if any(_is_landmark(element) for element, out in zip(elements, dropped) if not out):
+        return None
+    for fragment in page.fragments:
+        own[fragment.element.index] += 0 if fragment.linked else len(fragment.text.strip())
+    chars, outside = _subtree_sums(elements, own), sum(size for size, out in zip(own, dropped) if not out)
+    titled = {element.parent for element in elements if element.tag == "h1"}
+
+    def is_true_furniture(element: Element) -> bool:
+        reasons = (names[element.index] | {element.tag}) & (FURNITURE_WORDS | FURNITURE_TAGS)
+        return not reasons or not reasons <= LAYOUT_WORDS
+
+    def is_article(element: Element) -> bool:
+        if element.tag == "main" or _is_landmark(element) and element in titled:
+            return True
+        named = not outside and not ARTICLE_WORDS.isdisjoint(names[element.index])
+        return not excluded[element.index] and (_is_landmark(element) or element in titled or named)
+
+    excluded = _inherited(elements, [mark and is_true_furniture(element) for element, mark in zip(elements, marked)])
+    large = (element for element in elements if dropped[element.index] and chars[element.index] > 2 * outside)
+    return max(filter(is_article, large), key=lambda element: chars[element.index], default=None)
+
+
+def _is_headline(element: Element, names: list[set[str]], dropped: list[bool]) -> bool:
+    """Whether this is a heading in the header of an article, as opposed to that of the site."""
+    header = element.parent
+    if element.tag not in HEADINGS or not header.parent or dropped[header.parent.index]:
         return False
-    return _is_landmark(article := element.parent.parent) and not dropped[article.index]
+    words = names[header.index] | {header.tag}
+    of_article = _is_landmark(header.parent) or not ARTICLE_WORDS.isdisjoint(words | names[header.parent.index])
+    return of_article and words & (FURNITURE_WORDS | {"main"}) == {"header"}
 
 
 def _blocks(page: Page, dropped: list[bool]) -> list[_Block]:
@@ -135,23 +174,57 @@ def _blocks(page: Page, dropped: list[bool]) -> list[_Block]:
     return blocks
 
 
+def _without_posts(elements: list[Element], blocks: list[_Block]) -> list[_Block]:
+    """Leave out reader comments that do not say what they are, unless the page has no other prose.
+
+    They are siblings of one make, each with a sentence and a label before or after it, but no heading of note.
+    """
+    firsts, lasts = [len(blocks)] * len(elements), [-1] * len(elements)
+    for number, block in enumerate(blocks):
+        firsts[block.holder.index], lasts[block.holder.index] = min(firsts[block.holder.index], number), number
+    makes = defaultdict(list)
+    for element in reversed(elements[1:]):
+        own, parent = element.index, element.parent.index
+        firsts[parent], lasts[parent] = min(firsts[parent], firsts[own]), max(lasts[parent], lasts[own])
+        if element.tag in _POST_TAGS and lasts[own] >= 0:
+            makes[parent, element.tag, element.attributes.get("class")].append(own)
+
+    n_sentences = [0, *itertools.accumulate(not block.is_label and block.link_share < 0.5 for block in blocks)]
+    n_headings = [0, *itertools.accumulate(block.holder.tag in ("h1", "h2", "h3") for block in blocks)]
+
+    def is_post(first: int, last: int) -> bool:
+        signed = blocks[first].is_label or blocks[last].is_label
+        return signed and n_sentences[first] < n_sentences[last + 1] and n_headings[first] == n_headings[last + 1]
+
+    marked = [False] * len(elements)
+    for (_, _, name), siblings in makes.items():
+        if len(siblings) >= (2 if name else 3) and all(is_post(firsts[one], lasts[one]) for one in siblings):
+            for one in siblings:
+                marked[one] = True
+    posted = _inherited(elements, marked)
+    rest = [block for block in blocks if not posted[block.holder.index]]
+    return rest if any(not block.is_label and block.link_share < 0.5 for block in rest) else blocks
+
+
 class _ScoredTree:
     def __init__(self, elements: list[Element], names: list[set[str]], blocks: list[_Block]) -> None:
         self._elements, self._names = elements, names
-        self._points, self._chars, self._linked, self._prose = ([0.0] * len(elements) for _ in range(4))
+        self._points, chars, linked, prose, n_paragraphs = ([0.0] * len(elements) for _ in range(5))
         for block in blocks:
             holder, points = block.holder, block.points
-            self._chars[holder.index] += len(block.text)
-            self._linked[holder.index] += len(block.text) * block.link_share
-            self._prose[holder.index] += points * (block.link_share < 0.5 and holder.tag not in HEADINGS)
+            chars[holder.index] += len(block.text)
+            linked[holder.index] += len(block.text) * block.link_share
+            if block.link_share < 0.5 and holder.tag not in HEADINGS:
+                prose[holder.index] += points
+                n_paragraphs[holder.index] += not block.is_label
             ancestor = holder.parent if holder.tag in _PARAGRAPH_TAGS else holder
             for share in _ANCESTOR_SHARES:
                 self._points[ancestor.index] += share * points
                 if not (ancestor := ancestor.parent):
                     break
-        for element in reversed(elements[1:]):
-            for totals in (self._chars, self._linked, self._prose):
-                totals[element.parent.index] += totals[element.index]
+        self._chars, self._linked, self._prose, self._n_paragraphs = (
+            _subtree_sums(elements, own) for own in (chars, linked, prose, n_paragraphs)
+        )
 
     def article(self) -> list[bool]:
         """Whether each element belongs to the article."""
@@ -170,10 +243,11 @@ class _ScoredTree:
     def _score(self, element: Element) -> float:
         if not (points := self._points[element.index]):
             return 0
-        if _is_landmark(element):
-            points = 2 * points + 25
-        elif ARTICLE_WORDS & self._names[element.index]:
-            points = 1.5 * points + 5
+        # The main or content box of a page often holds more than the article, so it is favoured only a little.
+        if _is_landmark(element) and "main" not in (element.tag, element.attributes.get("role")):
+            points = 2 * points + 10
+        elif _is_landmark(element) or ARTICLE_WORDS & self._names[element.index]:
+            points = 1.25 * points + 1
         return points * (1 - self._link_density(element))
 
     def _widened(self, best: Element) -> Element:
@@ -193,9 +267,14 @@ class _ScoredTree:
         alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
         if self._link_density(sibling) > 1 / 3 or _is_landmark(best) and not alike:
             return False
-        if sibling.tag in _PROSE_TAGS or alike and ("class" in best.attributes or best.tag == "section"):
+        # Of a header, nothing is left by now but the article's headline.
+        if sibling.tag in _PROSE_TAGS or "header" in (sibling.tag, *self._names[sibling.index]):
+            return True
+        if alike and ("class" in best.attributes or best.tag == "section"):
             return True
-        return self._prose[sibling.index] >= max(_SIBLING_SHARE * self._prose[best.index], 5)
+        # A lone paragraph in a box of another make is a notice or an advert, unless it is a good part of the whole.
+        share = _SIBLING_SHARE if self._n_paragraphs[sibling.index] > 1 else _LONE_SIBLING_SHARE
+        return self._prose[sibling.index] >= max(share * self._prose[best.index], _MIN_SIBLING_POINTS)
 
     def _is_link_list(self, element: Element) -> bool:
         """Whether this is a menu that does not say so: mostly links, with no real paragraph among them."""

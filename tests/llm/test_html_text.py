@@ -19,8 +19,13 @@ BODY = "".join(PARAGRAPHS)
 STORY = f"<h1>{LINES[0]}</h1>{BODY}"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 6)}, more</a></li>' for n in range(30))
 CHATTER = f"<p>{prose(20, 60)}, {prose(21, 60)}, really.</p>" * 6
+POSTS = "".join(f'<div class="c7"><b>Reader {n}</b><p>{prose(n + 30, 90)}, no, yes.</p></div>' for n in range(9))
 
 LAYOUTS = {
+    "nameless posts beside": f'<main><div class="a1">{STORY}</div><div class="b2"><h3>Replies</h3>{POSTS}</div></main>',
+    "nameless posts inside": f"<article>{STORY}{POSTS}</article>",
+    "nameless notice": f'<div class="x"><p>{prose(1, 30)}, {prose(2, 9)}.</p></div><div class="y">{STORY}</div>',
+    "headline in a box": f'<div><div class="entry-header"><h1>{LINES[0]}</h1>By me</div><div>{BODY}</div></div>',
     "semantic": f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{STORY}</article>"
     f"<aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>",
     "named boxes": f'<div id="siteHeader">Site</div><div class="wrap has-sidebar"><div class="post">{STORY}</div>'
@@ -33,15 +38,20 @@ LAYOUTS = {
     f'<form><p>Sign up</p><input></form><p hidden>Secret</p><section class="comments">{CHATTER}</section></article>',
     "split by an advert": f'<div><h1>{LINES[0]}</h1><div class="part">{"".join(PARAGRAPHS[:4])}</div>'
     f'<div class="advert">Buy</div><div class="part">{PARAGRAPHS[4]}</div></div><div>Imprint</div>',
-    "sections": f"<article><h1>{LINES[0]}</h1><section><div>{'</div></section><section><div>'.join(PARAGRAPHS)}</article>",
+    "sections": f"<article><h1>{LINES[0]}</h1><section><div>"
+    f"{'</div></section><section><div>'.join(PARAGRAPHS)}</article>",
     "paragraphs in boxes": f"<div><h1>{LINES[0]}</h1><div>{'</div><div>'.join(LINES[1:])}</div></div><ul>{LINKS}</ul>",
     "bare": STORY,
+    "box named for its layout": f'<div class="sidebar-right"><div>{STORY}</div><aside>{CHATTER}</aside></div><div>Us',
+    "article named for its comments": f'<article class="post comments-open">{STORY}</article><div>Imprint</div>',
     "unclosed": f"<BODY><DIV CLASS=content><H1>{LINES[0]}<P><B>{'<P>'.join(LINES[1:])}",
     "line breaks": f"<div>{'<br> <br/>'.join(LINES)}</div><div><ul>{LINKS}</ul></div>",
     "page in a form": f'<form><nav>{LINKS}</nav><div class="content">{STORY}</div></form>',
     "page in a named box": f'<div class="sidebar-layout"><main>{STORY}</main><aside>{CHATTER}</aside></div>Imprint',
-    "scripts": f'<title>T</title><script>a = "<p>x</p>"</script><STYLE>p {{}}</STYLE><!-- <p>y</p> --><div>{STORY}</div>',
-    "headline in a header": f"<article><header><h1>{LINES[0]}</h1><p>By me</p></header>{BODY}<footer>Tags</footer></article>",
+    "scripts": f'<title>T</title><script>a = "<p>x</p>"</script><STYLE>p {{}}</STYLE>'
+    f'<!-- <p>y</p> --><div>{STORY}</div>',
+    "headline in a header": f"<article><header><h1>{LINES[0]}</h1><p>By me</p></header>"
+    f"{BODY}<footer>Tags</footer></article>",
 }
 
 
@@ -61,12 +71,20 @@ def test_lists_quotes_and_tables_of_an_article_stay_in_order():
     assert lines[:7] == [*LINES[1:], "one", "two"] and lines[-3:] == ["a", "b", "end"] and len(lines) == 16
 
 
-@pytest.mark.parametrize("page", ["", "<html></html>", f"<nav>{LINKS}</nav><footer>Imprint</footer>", f"<ul>{LINKS}</ul>"])
+def test_a_forum_thread_is_its_own_article():
+    assert len(article_text(f"<h1>Topic</h1>{POSTS}").split("\n")) == 19
+
+
+@pytest.mark.parametrize(
+    "page", ["", "<html></html>", f"<nav>{LINKS}</nav><footer>Imprint</footer>", f"<ul>{LINKS}</ul>"]
+)
 def test_a_page_without_an_article_has_no_text(page):
     assert article_text(page) == ""
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x</i>", "<p>x", '<a b="', "<!--", "<", "<li><div>x", "&#9", "9", "<h1><b>x"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>x</i>", "<p>x", '<a b="', "<!--", "<", "<li><div>x", "&#9", "9", "<h1><b>x"]
+)
 def test_hostile_pages_take_linear_time(unit):
     began = time.process_time()
     article_text("&#" + unit * 50_000)
@@ -92,7 +110,9 @@ def test_null_long_and_repeated_pages_and_clashing_columns(spark):
 def test_the_sample_pages_give_their_article_elements(spark, sample):
     def article(page: str) -> str:
         blocks = re.split("<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in sample_rows(sample, "pages")]
     assert bag(page_texts(spark, sample)) == bag((*row, len(row[2])) for row in expected)
