@@ -142,15 +142,19 @@ def _steps(n_fields: int, radius: int) -> list[tuple[int, ...]]:
 
 
 def _tile_pairs(tiles: DataFrame, n_fields: int, radius: int) -> DataFrame:
-    """Each unordered pair of tiles whose counts allow a link, once, by an equi-join on the counts."""
+    """Each unordered pair of tiles whose counts allow a link, once.
+
+    The tiles' names are paired by an equi-join on the counts. Their contents follow by name, which spreads the
+    comparisons of a crowd over as many tasks as it has tiles.
+    """
+    tiles = tiles.withColumn("name", F.struct("counts", "part"))
     upward = [list(step) for step in _steps(n_fields, radius) if step >= (0,) * n_fields]
     seekers = tiles.withColumn("step", F.explode(F.lit(upward))).select(
-        F.zip_with("counts", "step", lambda count, step: count + step).alias("counts"),
-        F.struct("counts", "part").alias("seeker"),
-        F.col("tile").alias("other_tile"),
+        F.zip_with("counts", "step", lambda count, step: count + step).alias("counts"), F.col("name").alias("other")
     )
-    pairs = seekers.join(tiles, "counts").where(F.col("seeker") <= F.struct("counts", "part"))
-    return pairs.select("tile", "other_tile")
+    pairs = seekers.join(tiles.select("counts", "name"), "counts").where(F.col("other") <= F.col("name"))
+    contents = tiles.select("name", "tile")
+    return pairs.join(contents, "name").join(contents.toDF("other", "other_tile"), "other").select("tile", "other_tile")
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

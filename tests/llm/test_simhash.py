@@ -38,7 +38,9 @@ def test_odd_long_and_nearly_equal_texts(spark):
     texts = [*ODD_TEXTS, "TWO\twords", prose(5, 200_000), *map(edited, range(40)), *(prose(n, 50) for n in range(40))]
     found = by_key(near_duplicate_groups(documents(spark, texts)), "doc_id", "fingerprint", "component_id")
     prints = list(map(plain_fingerprint, texts))
-    assert [(found[place][0] % 2**64, found[place][1]) for place in range(len(texts))] == list(zip(prints, components(prints)))
+    assert [(found[place][0] % 2**64, found[place][1]) for place in range(len(texts))] == list(
+        zip(prints, components(prints))
+    )
     assert len(set(prints)) > len(set(components(prints)))
 
 
@@ -60,8 +62,12 @@ def test_no_link_is_lost_between_tiles(spark, radius, tile_size):
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     one, other, third = prose(1, 30), prose(2, 30), prose(3, 30)
     rows = [(5, one), (5, one), (7, one), (None, one), (5, other), (None, third), (None, third), (9, ""), (8, None)]
-    docs = rows_of(spark, [(*row, "kept", None) for row in rows], "doc_id long, text string, fingerprint string, doc int")
-    assert bag(drop_near_duplicates(docs)) == bag((*row, "kept", None) for row in [(5, one), (5, other), (None, third), (8, None)])
+    docs = rows_of(
+        spark, [(*row, "kept", None) for row in rows], "doc_id long, text string, fingerprint string, doc int"
+    )
+    assert bag(drop_near_duplicates(docs)) == bag(
+        (*row, "kept", None) for row in [(5, one), (5, other), (None, third), (8, None)]
+    )
     assert bag(near_duplicate_groups(docs).drop("fingerprint")) == bag(
         [(5, 5), (5, 5), (7, 5), (None, 5), (5, 5), (None, None), (None, None), (9, 8), (8, 8)]
     )
@@ -74,5 +80,8 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_sample_matches_brute_force(spark, sample):
     docs = sorted(sample_rows(sample, "documents"), key=lambda row: row["doc_id"])
     prints = [plain_fingerprint(row["text"]) for row in docs]
-    expected = [(row["doc_id"], f"{bits:016x}", docs[first]["doc_id"]) for row, bits, first in zip(docs, prints, components(prints))]
+    expected = [
+        (row["doc_id"], f"{bits:016x}", docs[first]["doc_id"])
+        for row, bits, first in zip(docs, prints, components(prints))
+    ]
     assert bag(near_duplicates(spark, sample)) == bag(expected)
