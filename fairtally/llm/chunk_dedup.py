@@ -32,9 +32,9 @@ _REST_OF_WORD, _WHITE_SPACE = re.compile(r"(\S{0,24}\s+)?"), re.compile(r"\s*")
 class Chunking:
     """Chunks have more than ``radius`` characters, about twice as many on average, and ``max_chars`` at most.
 
-    Duplicate chunks count only in runs of ``min_run`` characters, which spares stock phrases. Some 90 characters
-    of a repeated passage go to its two ends, whose cuts depend on the text around it. The defaults therefore find
-    passages from about 200 characters on, and practically all from 250.
+    Duplicate chunks count only in runs of ``min_run`` characters, which spares stock phrases and a chunk
+    whose 64-bit digest collides. Some 80 characters of a repeated passage go to its two ends, whose cuts depend on
+    the text around it. The defaults therefore find most passages of 200 characters, and practically all from 250.
     """
 
     radius: int = 16
@@ -102,10 +102,10 @@ def _chunks_of_block(block: pa.RecordBatch, texts: pa.Array, rule: Chunking) ->
     points = code_points(texts)
     edges = chunk_edges(points, rule)
     rows, data, cuts = owner_of(points.offsets, edges[:-1]), points.values.tobytes(), (4 * edges).tolist()
-    digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(cuts, cuts[1:])]
+    digests = np.array([xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(cuts, cuts[1:])], np.uint64)
     starts, ends = (np.stack([edges[:-1], edges[1:]]) - points.offsets[rows]).astype(np.int32)
     keys = {column: block[column].take(rows) for column in DOCUMENT_KEY}
-    return pa.record_batch({**keys, "start": starts, "end": ends, "digest": np.array(digests, np.uint64).view(np.int64)})
+    return pa.record_batch({**keys, "start": starts, "end": ends, "digest": digests.view(np.int64)})
 
 
 def _compared(chunks: pa.Table) -> pa.Table:
@@ -131,8 +131,10 @@ def _long_runs(text: str, starts: np.ndarray, ends: np.ndarray, min_run: int) ->
     for start, end in zip(starts.tolist(), ends.tolist()):
         if end - start >= min_run:
             run = text[start:end]
-            start, end = start + _overhang(text[start - 1 : start], run), end - _overhang(text[end : end + 1], run[::-1])
-            spans += [(start, end)] * (start < end)
+            start += _overhang(text[start - 1 : start], run)
+            end -= _overhang(text[end : end + 1], run[::-1])
+            if start < end:
+                spans.append((start, end))
     return spans
 
 

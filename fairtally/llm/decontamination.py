@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.llm.arrays import Ragged, merged_spans, offsets_of, owner_of, ranges
@@ -117,8 +117,10 @@ def _with_verdict(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     # Further shards keep only their matches, by the digest of the text, and are joined back all at once.
     digest, more = spare_name("digest"), spare_name("more")
     keyed = docs.withColumn(digest, F.sha2(plain_text(text), 256))
-    further = [materialize(with_fields(keyed.select(digest, text), search).drop(text).where(F.size("hits") > 0))
-               for search in searches]
+    further = [
+        materialize(keyed.select(digest, search.alias(more)).select(digest, f"{more}.*").where(F.size("hits") > 0))
+        for search in searches
+    ]
     if further:
         united = F.struct(*(F.flatten(F.collect_set(field)).alias(field) for field in ("hits", "item_ids")))
         docs = join_summary(keyed, stacked(further).groupBy(digest).agg(united.alias(more)), [digest])

@@ -38,8 +38,15 @@ LOOK_ALIKES = [
     "9 9 99 999", "1999 2099 2099", "N99 999", "W99", "W-99", "W-W", "W.W", "W.T", "https://W.W.T/W/9999", "@W", "#W",
     "W = \"X\"", "X", "X", "H", "H H H", "HH-H-H-H-HHH", "at", "at W", "at 99", "dot", "+99", "9 + 9 = 99",
 ]
-CUES = {"email": ["mail", "mail:"], "ip": ["ip", "IP:", "host"], "card": ["card", "Visa:"], "phone": ["Tel.", "call", "fax:", "Phone:"]}
+# Words that may announce each kind, top-level domains, and what follows a word, with its relative frequency.
+CUES = {
+    "email": ["mail", "mail:"],
+    "ip": ["ip", "IP:", "host"],
+    "card": ["card", "Visa:"],
+    "phone": ["Tel.", "call", "fax:", "Phone:"],
+}
 DOMAINS = ["com", "org", "net", "edu", "de", "io", "co.uk"]
+GAPS = {" ": 30, ", ": 4, ". ": 4, ": ": 1, "; ": 1, " (": 1, ") ": 1, ' "': 1, '" ': 1}
 
 _SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -91,7 +98,7 @@ class _Example:
     def _gap(self) -> str:
         if self._strewn:
             return " " * self._chance(0.2) + self._random.choice("!#$%&*|~?") * self._random.randint(1, 3) + " "
-        return self._random.choices([" ", ", ", ". ", ": ", "; ", " (", ") ", ' "', '" '], [30, 4, 4, 1, 1, 1, 1, 1, 1])[0]
+        return self._random.choices(list(GAPS), GAPS.values())[0]
 
     def _spelled(self, spelling: str) -> str:
         fillers = {

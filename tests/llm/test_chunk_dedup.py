@@ -29,7 +29,9 @@ def plain_chunks(text: str, rule: Chunking = Chunking()) -> list[tuple[int, int]
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.one_of(st.text(), st.builds(prose, st.integers(), st.integers(0, 60)), st.just("xy " * 40)), min_size=1))
+@given(
+    st.lists(st.one_of(st.text(), st.builds(prose, st.integers(), st.integers(0, 60)), st.just("xy " * 40)), min_size=1)
+)
 def test_a_batch_is_cut_like_each_text_alone(texts):
     rule, points = Chunking(radius=5, max_chars=24), code_points(pa.array(texts))
     expected = [offset + start for text, offset in zip(texts, points.offsets) for start, _ in plain_chunks(text, rule)]
@@ -61,8 +63,14 @@ def test_exactly_the_long_runs_of_known_chunks_go(spark):
 
 def test_planted_passages_are_found_and_other_texts_left_alone(spark):
     planted = [f"{prose(n, n % 40)} {prose(1000 + n % 150, 55)} {prose(n + 500, 30)}" for n in range(300)]
-    clean = [*ODD_TEXTS, prose(-5000, 200_000), *(f"{prose(n, 40)} All rights reserved. {prose(n + 50, 40)}" for n in range(2000, 2040))]
-    found = by_key(remove_repeated_chunks(documents(spark, planted + clean)), "doc_id", "n_repeated", "n_removed", "text")
+    clean = [
+        *ODD_TEXTS,
+        prose(-5000, 200_000),
+        *(f"{prose(n, 40)} All rights reserved. {prose(n + 50, 40)}" for n in range(2000, 2040)),
+    ]
+    found = by_key(
+        remove_repeated_chunks(documents(spark, planted + clean)), "doc_id", "n_repeated", "n_removed", "text"
+    )
     for place, text in enumerate(planted):
         n_repeated, n_removed, rest = found[place]
         assert n_repeated > 0 and (n_removed > 0) == (place >= 150) and set(rest.split()) <= set(text.split())
@@ -78,6 +86,8 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
 
 
 def test_on_the_sample_it_finds_the_documents_that_the_exact_method_finds(spark, sample):
-    exact, chunked = (by_key(query(spark, sample), "doc_id", "n_removed") for query in (repeated_passages, repeated_chunks))
+    exact, chunked = (
+        by_key(query(spark, sample), "doc_id", "n_removed") for query in (repeated_passages, repeated_chunks)
+    )
     copied = [id for id, n_removed in exact.items() if n_removed >= 250]
     assert len(copied) > 20 and all(chunked[id] for id in copied)

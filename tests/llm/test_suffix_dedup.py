@@ -51,7 +51,9 @@ def test_passages_are_cut_from_fifty_words_on(spark):
     assert [found[len(ODD_TEXTS) + place][3] for place in (0, 1, 2, 4)] == [*texts[-5:-3], "😀  six", "echo  "]
 
 
-@pytest.mark.parametrize(("rule", "batch_size"), [(RepeatRule(12, 3), 10_000), (RepeatRule(12, 5), 7), (RepeatRule(9, 9), 50)])
+@pytest.mark.parametrize(
+    ("rule", "batch_size"), [(RepeatRule(12, 3), 10_000), (RepeatRule(12, 5), 7), (RepeatRule(9, 9), 50)]
+)
 def test_tangled_repeats_are_exact_however_the_suffixes_are_batched(spark, rule, batch_size):
     chooser = random.Random(batch_size)
     texts = [" ".join(chooser.choices(["a", "ab", "a\x01"], [5, 5, 1], k=chooser.randrange(60))) for _ in range(120)]
@@ -63,7 +65,9 @@ def test_tangled_repeats_are_exact_however_the_suffixes_are_batched(spark, rule,
 
 def test_a_passage_in_every_document_stays_once(spark):
     texts = [f"{prose(n, n % 30)} x{n} {prose(-1, 60)} y{n} {prose(n + 999, n % 20)}" for n in range(2, 302)]
-    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"
+    }
     with spark_settings(spark, settings):
         assert by_key(remove_repeated_passages(documents(spark, texts)), *RESULT) == brute_force(texts, 50)
 
@@ -79,4 +83,6 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
 def test_the_sample_matches_brute_force(spark, sample):
     docs = sorted(sample_rows(sample, "documents"), key=lambda row: row["doc_id"])
     expected = brute_force([row["text"] for row in docs], 50)
-    assert by_key(repeated_passages(spark, sample), *RESULT) == {docs[at]["doc_id"]: row for at, row in expected.items()}
+    assert by_key(repeated_passages(spark, sample), *RESULT) == {
+        docs[at]["doc_id"]: row for at, row in expected.items()
+    }

@@ -26,7 +26,9 @@ def counted(spark, folder: Path, format: TokenFormat, **options) -> list[tuple]:
     return [(row.file.rpartition("/")[2], *row[1:]) for row in rows]
 
 
-@pytest.mark.parametrize(("format", "block_tokens"), [(TokenFormat(2), 1), (TokenFormat(2), 7), (TokenFormat(70_000, 4), 64)])
+@pytest.mark.parametrize(
+    ("format", "block_tokens"), [(TokenFormat(2), 1), (TokenFormat(2), 7), (TokenFormat(70_000, 4), 64)]
+)
 def test_documents_are_stitched_across_blocks(spark, tmp_path, format, block_tokens):
     end, folder = format.end_id, tmp_path / "odd name 100%"
     files = {

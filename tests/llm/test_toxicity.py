@@ -26,7 +26,9 @@ def post(seed: int) -> str:
 @pytest.fixture(scope="module")
 def posts(spark):
     odd = [(1, 0), (None, 1), (2, None), (3, 7), (9_999, 1)]
-    return documents(spark, map(post, range(600))), rows_of(spark, [(n, int(n % 5 == 0)) for n in range(400)] + odd, LABELS)
+    return documents(spark, map(post, range(600))), rows_of(
+        spark, [(n, int(n % 5 == 0)) for n in range(400)] + odd, LABELS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,9 @@ def test_the_solver_reaches_the_optimum():
     random = np.random.default_rng(0)
     dense = random.poisson(0.5, (300, 20)).astype(float)
     labels = random.random(300) < sigmoid(dense[:, 0] - dense[:, 1])
-    weights = fit_logistic(SparseRows(*dense.nonzero(), dense[dense.nonzero()], dense.shape), labels, np.full(20, 5.0), 0.5)
+    weights = fit_logistic(
+        SparseRows(*dense.nonzero(), dense[dense.nonzero()], dense.shape), labels, np.full(20, 5.0), 0.5
+    )
     slope = dense.T @ (sigmoid(dense @ weights) - labels) + 0.5 * weights
     assert slope[weights != 0] == pytest.approx(-5 * np.sign(weights[weights != 0]), abs=1e-2)
     assert (weights == 0).any() and (abs(slope[weights == 0]) <= 5).all()
@@ -79,12 +83,16 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     found = by_key(toxicity_scores(spark, folder), "doc_id", "held_out", "predicted")
     assert all(held_out == (zlib.crc32(str(id).encode()) % 3 == 1) for id, (held_out, _) in found.items())
-    outcomes = bag((row["toxic"], found[row["doc_id"]][1]) for row in sample_rows(folder, "labels") if found[row["doc_id"]][0])
+    outcomes = bag(
+        (row["toxic"], found[row["doc_id"]][1]) for row in sample_rows(folder, "labels") if found[row["doc_id"]][0]
+    )
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] < 0.005 * outcomes[0, 0]
 
 
 def test_held_out_labels_change_no_score(spark, sample, tmp_path):
     flipped = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    spark.read.parquet(f"{sample}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.read.parquet(f"{sample}/labels.parquet").withColumn("toxic", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     spark.read.parquet(f"{sample}/documents.parquet").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(toxicity_scores(spark, str(tmp_path))) == bag(toxicity_scores(spark, sample))

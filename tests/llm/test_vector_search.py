@@ -40,11 +40,23 @@ def test_the_best_rows_are_exact(spark, shape, blocks):
     values = {"noise": noise, "ties": noise[:, :3] // 20, "smooth": noise.cumsum(axis=1), "huge": noise + 2**28}[shape]
     values[::3] = values[0]
     vectors = dict(enumerate(values.tolist(), start=-100))
-    assert bag(search(rows_of(spark, list(vectors.items()), VECTORS), 20, blocks=blocks)) == bag(brute_force(vectors, 20))
+    assert bag(search(rows_of(spark, list(vectors.items()), VECTORS), 20, blocks=blocks)) == bag(
+        brute_force(vectors, 20)
+    )
 
 
 def test_null_short_and_repeated_rows_and_clashing_columns(spark):
-    rows = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (1, [4, 0]), (2, []), (3, None), (20, [1, None]), (None, [9, 9]), (5, [-1, 0, 7])]
+    rows = [
+        (0, [1, 2]),
+        (0, [1, 2]),
+        (1, [3]),
+        (1, [4, 0]),
+        (2, []),
+        (3, None),
+        (20, [1, None]),
+        (None, [9, 9]),
+        (5, [-1, 0, 7]),
+    ]
     table = rows_of(spark, rows, VECTORS).withColumns({"score": F.lit("x"), "id": F.lit(1)})
     assert bag(search(table, 20)) == bag([(0, 1, 1, 3), (0, 2, 2, 0), (0, 3, 5, -1)])
     assert search(table.limit(0), 20).collect() == search(table.where("vec_id = 0"), 20).collect() == []
@@ -58,9 +70,13 @@ def test_a_score_that_overflows_is_an_error(spark):
 def test_only_finite_vectors_are_quantized(spark):
     vectors = [[0.5, -0.01, 0.0], [1.0, math.nan], [math.inf], [-math.inf], [1.0, None], None]
     table = rows_of(spark, list(enumerate(vectors)), "id long, vector array<float>")
-    assert by_key(table.withColumn("q", quantized("vector", 64)), "id", "q") == {0: [32, -1, 0]} | dict.fromkeys(range(1, 6))
+    assert by_key(
+        table.withColumn("q", quantized("vector", 64)), "id", "q"
+    ) == {0: [32, -1, 0]} | dict.fromkeys(range(1, 6))
 
 
 def test_the_sample_matches_brute_force(spark, sample):
-    vectors = {row["vec_id"]: [math.floor(64 * x) for x in row["embedding"]] for row in sample_rows(sample, "embeddings")}
+    vectors = {
+        row["vec_id"]: [math.floor(64 * x) for x in row["embedding"]] for row in sample_rows(sample, "embeddings")
+    }
     assert bag(nearest_embeddings(spark, sample)) == bag(brute_force(vectors, 20))
