@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.text import spelled_id
 from fairtally.operators.joins import join_summary, stacked
-from fairtally.operators.ranking import with_ranks
+from fairtally.operators.ranking import with_fine_rank
 from fairtally.plans.directory import competing_managers
 from fairtally.plans.filings import rewarded_filings
 from fairtally.plans.surveys import rewarded_surveys
@@ -81,6 +81,6 @@ def manager_gaming_outliers(spark: SparkSession, source: Source, config: Campaig
         F.max(F.when(F.col("z") > 0, F.struct("z", "signal")))["signal"].alias("main_signal"),
         *[measure.alias(name) for name, measure in measures.items()],
     )
-    return with_ranks(managers, "suspicion", {"suspicion_rank": []}).join(competitors, "manager_id").select(
+    return with_fine_rank(managers, "suspicion", "suspicion_rank").join(competitors, "manager_id").select(
         "manager_id", "bank_name", "manager_name", "account", "suspicion_rank", "suspicion", "main_signal", *measures
     )

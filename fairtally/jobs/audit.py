@@ -38,7 +38,10 @@ def audit_run(
             ]
             concurrently(spark, steps)
 
-        concurrently(spark, [publish_task_audits, lambda: publish("filing_audit", filing_audit(spark, warehouse, config))])
+        def publish_filing_audit() -> None:
+            publish("filing_audit", filing_audit(spark, warehouse, config))
+
+        concurrently(spark, [publish_task_audits, publish_filing_audit])
 
     def records(name: str) -> DataFrame:
         report = store.read(name, label)

@@ -224,8 +224,13 @@ def test_nearby_counts_are_exact_at_crowded_spots_the_pole_and_the_date_line(spa
         *((dice.uniform(-180, 180), 90 - dice.random() * 3e-4) for _ in range(60)),
         *((dice.choice([-1, 1]) * (180 - dice.random() * 2e-4), 0.0) for _ in range(60)),
     ]
-    points = [(dice.choice("ab"), *spot, dice.choice([None, "", "same", "same", str(dice.randrange(40))])) for spot in spots * 2]
+    points = [
+        (dice.choice("ab"), *spot, dice.choice([None, "", "same", "same", str(dice.randrange(40))]))
+        for spot in spots * 2
+    ]
     rows = frame(spark, "key string, longitude double, latitude double, label string", points)
-    near = {one[:3]: [other[3] for other in points if other[0] == one[0] and metres(one, other) <= 20] for one in points}
+    near = {
+        one[:3]: [other[3] for other in points if other[0] == one[0] and metres(one, other) <= 20] for one in points
+    }
     expected = [(*centre, len(labels), len(set(labels) - {None})) for centre, labels in near.items()]
     assert bag(count_nearby(rows, rows, ["key"], "label", 20, block_points)) == bag(expected)

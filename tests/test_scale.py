@@ -129,7 +129,9 @@ def test_answers_collapse_before_they_are_shuffled(spark, sample):
 
 def test_a_weeks_finish_rates_shuffle_a_fraction_of_the_campaigns(spark, sample):
     warehouse = ParquetFolder(spark, sample)
-    week, campaign = (task_totals(spark, finish_rates(warehouse, WEEKLY, span).collect) for span in (WEEKLY.period, None))
+    week, campaign = (
+        task_totals(spark, finish_rates(warehouse, WEEKLY, span).collect) for span in (WEEKLY.period, None)
+    )
     assert week["shuffled"] < campaign["shuffled"] / 3
 
 

@@ -58,7 +58,10 @@ WAREHOUSES = {
             filing(2, WEEK_ENDS + 120),
             filing(3, 0, real_address="东村"),
             *(filing(10 + n, WEEK_ENDS + 1000 * n, real_address="东村", extentive45="0") for n in range(1, 10)),
-            *(filing(20 + n, second, c_user="2", real_address=None) for n, second in enumerate([0, 180, 361, 1000, 1100, 1200])),
+            *(
+                filing(20 + n, second, c_user="2", real_address=None)
+                for n, second in enumerate([0, 180, 361, 1000, 1100, 1200])
+            ),
             *(filing(30 + n, c_user="3", real_address="西村1号", extentive45="0") for n in range(9)),
             filing(40, c_user="3", real_address="西村 １号", mobile_phone="10000000005"),
             filing(41, c_user="3", real_address="西村　1号", mobile_phone=encoded("10000000005")),
@@ -176,7 +179,10 @@ EXPECTED = {
         *((1, encoded(f"ID{n}"), encoded(f"1000000000{n}"), "客户", 1, 1, n) for n in (2, 3, 4)),
     ],
     ("descriptions", "source_integrity_check"): [
-        *(("loan_tasks", name, 4, 0, 0, 0) for name in "bank_id user_id a_user_id customer_id bank_pro_id version_id".split()),
+        *(
+            ("loan_tasks", name, 4, 0, 0, 0)
+            for name in "bank_id user_id a_user_id customer_id bank_pro_id version_id".split()
+        ),
         ("loan_tasks", "qrcode", 4, 3, 0, 0),
         ("applicants", "bank_id", 5, 0, 0, 0),
         ("managers", "bank_id", 3, 0, 0, 0),
