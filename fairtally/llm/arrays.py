@@ -110,3 +110,11 @@ def raw_bytes(strings: pa.Array) -> Ragged:
 def code_points(texts: pa.Array) -> Ragged:
     points = np.frombuffer(str(raw_bytes(texts).values, "utf-8").encode("utf-32-le"), np.uint32)
     return Ragged(points, offsets_of(pc.utf8_length(texts).to_numpy()))
+
+
+def list_values(lists: pa.Array) -> Ragged:
+    """The numbers of a list array. A null list is empty, and null elements are skipped."""
+    values, offsets = lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    if values.null_count:
+        offsets = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
+    return Ragged(values.drop_null().to_numpy(), offsets)

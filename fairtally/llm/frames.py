@@ -30,9 +30,9 @@ def plain_text(text: Column | str) -> Column:
 
 
 def blockwise(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, values: Column, block_size: int = BLOCK_BYTES
+    kernel: Callable[[pa.Array], pa.Array], returns: str, values: Column | str, block_size: int = BLOCK_BYTES
 ) -> Column:
-    """Apply ``kernel`` to non-null strings or lists, about ``block_size`` bytes or elements at a time.
+    """Apply ``kernel`` to lists or non-null strings, about ``block_size`` bytes or elements at a time.
 
     A task's working memory therefore follows the longest value, not the batch size. No value is ever cut.
     """
@@ -41,7 +41,7 @@ def blockwise(
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             if pa.types.is_list(batch.type):
-                sizes = pc.list_value_length(batch)
+                sizes = pc.list_value_length(batch).fill_null(0)
             else:
                 batch = batch.cast(pa.string())
                 sizes = pc.binary_length(batch)

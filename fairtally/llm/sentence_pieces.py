@@ -18,9 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from fairtally.llm.arrays import Ragged, changes, code_points, offsets_of, owner_of, owners, raw_bytes
+from fairtally.llm.arrays import Ragged, changes, code_points, list_values, offsets_of, owner_of, owners, raw_bytes
 from fairtally.llm.frames import blockwise, plain_text, struct_array, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -225,11 +224,7 @@ def encoded(text: Column | str, model: PieceModel) -> Column:
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
     """The text of a list of ids. A null list is empty, null ids are skipped, and an id out of range is an error."""
-
-    def decode(lists: pa.Array) -> pa.Array:
-        return model.decode(Ragged(lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())))
-
-    return blockwise(decode, "string", F.coalesce(F.array_compact(ids), F.array().cast("array<int>")))
+    return blockwise(lambda lists: model.decode(list_values(lists)), "string", ids)
 
 
 def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:

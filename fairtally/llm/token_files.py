@@ -13,12 +13,11 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairtally.llm.arrays import Ragged, offsets_of
+from fairtally.llm.arrays import Ragged, list_values, offsets_of
 from fairtally.llm.frames import blockwise
 from fairtally.workspace import materialize
 
@@ -43,21 +42,21 @@ class TokenFormat:
         return np.dtype(f"<u{self.width}")
 
 
-def write_token_files(docs: DataFrame, folder: str, format: TokenFormat, ids: str = "ids") -> None:
+def write_token_files(docs: DataFrame, folder: str, format: TokenFormat, ids: Column | str = "ids") -> None:
     """Write each partition of ``docs`` as one file, in row order, into a ``folder`` that does not exist yet.
 
     A null list is an empty document and null ids are skipped. An id that does not fit the format, or is its
-    end id, is an error.
+    end id, is an error. If ``ids`` is the encoder's own expression, one Python worker encodes and packs.
     """
 
     def pack(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy()
+        values, offsets = list_values(lists)
         packed = values.astype(format.dtype)
         if (packed != values).any() or (packed == format.end_id).any():
             raise ValueError(f"a document holds an id that {format} cannot store")
-        return Ragged(packed, offsets_of(pc.list_value_length(lists).to_numpy())).to_binary().cast(pa.binary())
+        return Ragged(packed, offsets).to_binary().cast(pa.binary())
 
-    packed = blockwise(pack, "binary", F.coalesce(F.array_compact(ids), F.array()))
+    packed = blockwise(pack, "binary", ids)
     # Spark's text sink copies bytes as they are. With the end id as its line separator it writes exactly this
     # format, to any store, and commits it as safely as a table.
     separator = format.end_id.to_bytes(format.width, "little").decode("latin-1")
