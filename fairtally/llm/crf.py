@@ -1,7 +1,8 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) that tags spans.
 
 Label 0 is outside any span. Kind ``k`` has the labels ``2k + 1`` for a span's first token and ``2k + 2`` for the
-others. All chains of a batch advance together, one numpy step per position.
+others. All chains of a batch advance together, one numpy step per position. A long chain is first cut at tokens
+that are provably outside, which changes no label but lets its pieces advance side by side.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ import numpy as np
 from fairtally.llm.arrays import Ragged, offsets_of, ranges
 
 _FORBIDDEN = np.float32(-1e4)
+_CUT_EVERY, _PROOF_REACH = 128, 4
 
 
 class _Steps:
@@ -50,8 +52,12 @@ class ChainCrf:
 
     def decode(self, emissions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The likeliest labels of the chains that start at ``offsets``, by Viterbi's algorithm."""
-        steps = _Steps(offsets)
+        n_tries = np.maximum(np.diff(offsets) - _PROOF_REACH - 1, 0) // _CUT_EVERY
+        tries = np.repeat(offsets[:-1], n_tries) + _CUT_EVERY * ranges(np.ones_like(n_tries), n_tries)
+        cuts = tries[self._surely_outside(emissions, tries)]
+        steps = _Steps(np.union1d(offsets, cuts + 1))
         best = np.ascontiguousarray(emissions.take(steps.tokens, axis=0).T)
+        best[1:, np.isin(steps.tokens, cuts, kind="table")] = _FORBIDDEN
         best[:, steps.first] += self.transitions[0, :, None]
         moves = self.transitions[:, :, None]
         for now, before in steps.later:
@@ -65,7 +71,23 @@ class ChainCrf:
         labels[steps.tokens] = path
         return labels
 
-    def gradients(self, emissions: np.ndarray, labels: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _surely_outside(self, emissions: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether the best path has each token outside, whichever labels lie ``_PROOF_REACH`` tokens to either side."""
+
+        def bridges(firsts: np.ndarray) -> np.ndarray:
+            """The best score between each label of a token and each label ``_PROOF_REACH`` tokens on."""
+            scores = self.transitions
+            for step in range(1, _PROOF_REACH):
+                scores = ((scores + emissions[firsts + step, None])[..., None] + self.transitions).max(axis=2)
+            return scores
+
+        into, onward = bridges(tokens - _PROOF_REACH) + emissions[tokens, None], bridges(tokens)
+        greatest_lead = (into - into[:, :, :1]).max(axis=1) + (onward - onward[:, :1]).max(axis=2)
+        return (greatest_lead[:, 1:] < 0).all(axis=1)
+
+    def gradients(
+        self, emissions: np.ndarray, labels: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Of the negative log-likelihood of ``labels``, by the emissions and by the transitions (forward-backward)."""
         steps, moves = _Steps(offsets), np.exp(self.transitions.astype(float))
         factors, truth = emissions[steps.tokens].astype(float), labels[steps.tokens]

@@ -21,8 +21,6 @@ from fairtally.llm.word_shapes import FEATURE_BITS, tokenize
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 _ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_rule", pa.bool_())])
-# A block takes as many decoding steps as its longest line has tokens, so larger blocks take fewer in all.
-_BLOCK_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -82,14 +80,16 @@ def train_tagger(examples: DataFrame, max_rows: int = 10_000, max_chars: int = 2
     tokens = tokenize(sample["text"].combine_chunks().cast(pa.string()))
     labels = np.zeros(len(tokens.starts), np.int64)
     for row, kind, *ends in spans:
-        first, end = np.searchsorted(tokens.starts, np.clip(tokens.text_offsets[row] + ends, *tokens.text_offsets[row:][:2]))
+        text_start, text_end = tokens.text_offsets[row : row + 2]
+        first, end = np.searchsorted(tokens.starts, np.clip(text_start + ends, text_start, text_end))
         if first < end and not labels[first:end].any():
             labels[first:end] = 2 * kinds.index(kind) + 2
             labels[first] -= 1
     # A span that runs over a line break starts anew on the next line.
     line_starts = tokens.line_offsets[:-1]
     labels[line_starts] -= (labels[line_starts] > 0) & (labels[line_starts] % 2 == 0)
-    return Tagger(crf.train(tokens.features(), Ragged(labels, tokens.line_offsets), 1 << FEATURE_BITS, len(kinds)), kinds)
+    lines = Ragged(labels, tokens.line_offsets)
+    return Tagger(crf.train(tokens.features(), lines, 1 << FEATURE_BITS, len(kinds)), kinds)
 
 
 def personal_data(text: Column | str, tagger: Tagger) -> Column:
@@ -98,7 +98,11 @@ def personal_data(text: Column | str, tagger: Tagger) -> Column:
     They are ordered by start and then by kind, and may overlap. Every span of the rules is there; the model's
     are left out where the rules cover them. Null and empty texts have none.
     """
-    return blockwise(lambda texts: pa.array(tagger.find(texts), pa.list_(_ARROW_SPAN)), _SPANS, plain_text(text), _BLOCK_BYTES)
+
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array(tagger.find(texts), pa.list_(_ARROW_SPAN))
+
+    return blockwise(find, _SPANS, plain_text(text))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
@@ -115,7 +119,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") ->
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array(map(_redacted, texts.to_pylist(), tagger.find(texts)), pa.string())
 
-    return docs.withColumn(text, F.when(F.col(text).isNotNull(), blockwise(redact, "string", plain_text(text), _BLOCK_BYTES)))
+    return docs.withColumn(text, F.when(F.col(text).isNotNull(), blockwise(redact, "string", plain_text(text))))
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:

@@ -34,7 +34,9 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
         return list(map(int, re.findall("[0-9]", value)))
 
     def luhn(value: str) -> bool:
-        return sum(d if place % 2 == 0 else 2 * d - 9 * (d > 4) for place, d in enumerate(digits(value)[::-1])) % 10 == 0
+        return sum(
+            d if place % 2 == 0 else 2 * d - 9 * (d > 4) for place, d in enumerate(digits(value)[::-1])
+        ) % 10 == 0
 
     checks = {
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+": bool,
@@ -58,7 +60,9 @@ def path_scores(model: ChainCrf, emissions: np.ndarray) -> dict[tuple, float]:
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@._+- (é٣0", "a@b.c", "1.", "255.", "256", "0000", "4111111111111111", "+4930123456"])))
+@given(
+    st.lists(st.sampled_from([*"a@._+- (é٣0", "a@b.c", "1.", "255.", "256", "0000", "4111111111111111", "+4930123456"]))
+)
 def test_the_rules_equal_their_plain_patterns(parts):
     assert rule_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -78,6 +82,18 @@ def test_viterbi_finds_the_best_path_of_every_chain(seed):
     assert model.decode(emissions, CHAINS).tolist() == [label for each in paths for label in max(each, key=each.get)]
 
 
+@pytest.mark.parametrize("outside_bias", [0, 1, 4])
+def test_cutting_a_long_chain_changes_no_label(outside_bias):
+    scores = np.random.default_rng(outside_bias).normal(size=(20_003, 3))
+    transitions, emissions = 2 * scores[:3], scores[3:] + [outside_bias, 0, 0]
+    best, origins = transitions[0] + emissions[0], []
+    for emission in emissions[1:]:
+        origins.append((best[:, None] + transitions).argmax(axis=0))
+        best = (best[:, None] + transitions).max(axis=0) + emission
+    backwards = itertools.accumulate(reversed(origins), lambda label, origin: origin[label], initial=best.argmax())
+    assert ChainCrf(np.empty(0), transitions).decode(emissions, np.array([0, 20_000])).tolist() == list(backwards)[::-1]
+
+
 def test_gradients_are_those_of_the_likelihood():
     scores, labels = np.random.default_rng(0).normal(size=(13, 3)), np.array([0, 1, 2, 1, 0, 0, 1, 2, 2, 0])
 
@@ -101,18 +117,28 @@ def test_held_out_spans_are_found_exactly(spark, tagger):
 
 def test_the_tagger_adds_what_the_rules_miss_and_spares_look_alikes(spark, tagger):
     texts = {
-        "😀 Write to ann.lee@mail.example.com, or to bob [at] example [dot] org today.": "😀 Write to <EMAIL>, or to <EMAIL> today.",
+        "😀 Try ann.lee@mail.example.com, or bob [at] example [dot] org today.": "😀 Try <EMAIL>, or <EMAIL> today.",
         "Ring +1 (212) 555-0147 or (646) 555-0199 now": "Ring <PHONE> or <PHONE> now",
-        "Paid with 4111 1111 1111 1111\nand 4111111111111112 from 192.0.2.17.": "Paid with <CARD>\nand <CARD> from <IP>.",
+        "Paid 4111 1111 1111 1111\nand 4111111111111112 from 192.0.2.17.": "Paid <CARD>\nand <CARD> from <IP>.",
     }
-    texts |= {text: text for text in [*ODD_TEXTS, "On 2019-12-22 at 10:30, version 4.0 cost $1,299.00.", prose(1, 50_000)]}
-    assert by_key(redact_personal_data(documents(spark, texts), tagger), "doc_id", "text") == dict(enumerate(texts.values()))
+    texts |= {
+        text: text for text in [*ODD_TEXTS, "On 2019-12-22 at 10:30, version 4.0 cost $1,299.00.", prose(1, 50_000)]
+    }
+    assert by_key(redact_personal_data(documents(spark, texts), tagger), "doc_id", "text") == dict(
+        enumerate(texts.values())
+    )
 
 
 def test_a_table_can_teach_another_kind(spark):
     def example(seed: int) -> tuple:
-        before, name = f"{prose(seed, 4)} {words(seed, 1)[0].title()} said Dr. ", prose(seed + 1, 2).replace("水", "x").title()
-        return f"{before}{name} {prose(seed + 2, random.Random(seed).randrange(3))}", [("name", len(before), len(before + name))]
+        before, name = f"{prose(seed, 4)} {words(seed, 1)[0].title()} said Dr. ", prose(seed + 1, 2).replace(
+            "水", "x"
+        ).title(
+            
+        )
+        return f"{before}{name} {prose(seed + 2, random.Random(seed).randrange(3))}", [
+            ("name", len(before), len(before + name))
+        ]
 
     odd = [(None, None), ("x", [None, (None, 0, 1)]), ("y\nz", [("name", 0, 99)])]
     tagger = train_tagger(rows_of(spark, [*map(example, range(300)), *odd], EXAMPLES))
@@ -120,7 +146,9 @@ def test_a_table_can_teach_another_kind(spark):
 
 
 def test_without_examples_the_rules_remain(spark):
-    assert train_tagger(rows_of(spark, [], EXAMPLES)).find(pa.array(["a@b.c (646) 555-0199"])) == [[("email", 0, 5, True)]]
+    assert train_tagger(rows_of(spark, [], EXAMPLES)).find(pa.array(["a@b.c (646) 555-0199"])) == [
+        [("email", 0, 5, True)]
+    ]
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, tagger):
