@@ -34,15 +34,17 @@ def fit_logistic(features: SparseRows, labels: np.ndarray, l1: np.ndarray, l2: f
     sizes = features._replace(values=abs(features.values))
     curvature, scale = sizes.transposed_times(sizes.times(np.ones(features.shape[1]))) / 4 + 1e-9, 1e-3
     weights = ahead = np.zeros(features.shape[1])
+    margins = margins_ahead = np.zeros(features.shape[0])
     for step in range(n_steps):
-        margins = features.times(ahead)
-        gradient, scale = features.transposed_times(sigmoid(margins) - labels), max(0.8 * scale, 1e-9)
+        gradient, scale = features.transposed_times(sigmoid(margins_ahead) - labels), max(0.9 * scale, 1e-9)
         while True:
             pull = scale * curvature * ahead - gradient
             proposal = np.sign(pull) * np.maximum(abs(pull) - l1, 0) / (scale * curvature + l2)
-            move = proposal - ahead
-            if loss(features.times(proposal)) <= loss(margins) + (move * (gradient + scale * curvature * move / 2)).sum() + 1e-9:
+            move, proposed_margins = proposal - ahead, features.times(proposal)
+            if loss(proposed_margins) <= loss(margins_ahead) + move @ (gradient + scale * curvature * move / 2) + 1e-9:
                 break
             scale *= 2
-        weights, ahead = proposal, proposal + step / (step + 3) * (proposal - weights)
+        momentum = step / (step + 3)
+        weights, ahead = proposal, proposal + momentum * (proposal - weights)
+        margins, margins_ahead = proposed_margins, proposed_margins + momentum * (proposed_margins - margins)
     return weights

@@ -34,6 +34,7 @@ class Training:
     It uses the ``max_rows`` labelled ids with the least hash, each with its whole text. Of the n-grams whose
     log-count ratio is at least ``min_ratio`` and ``min_z`` standard errors from zero, the ``max_ngrams`` surest
     become features. The solver takes rows, again by hash, until they hold ``max_entries`` features in all.
+    A feature's ratio is taken as if ``prior_uses`` more texts, of both classes in proportion, had the n-gram.
     """
 
     max_rows: int = 50_000
@@ -41,6 +42,7 @@ class Training:
     max_entries: int = 2_000_000
     min_ratio: float = 1.5
     min_z: float = 2.5
+    prior_uses: float = 8.0
     l1: float = 0.1
     l2: float = 0.05
 
@@ -117,8 +119,8 @@ def train_toxicity(
     once. An id or text with both labels is toxic. Without a labelled row, every score is one half.
     """
     labels = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("toxic"))
-    labels = labels.where(F.col("id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("id").agg(F.max("toxic").alias("toxic"))
-    chosen = labels.orderBy(F.xxhash64("id")).limit(training.max_rows)
+    labels = labels.where(F.col("id").isNotNull() & F.col("toxic").isin(0, 1))
+    chosen = labels.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id")).limit(training.max_rows)
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     sample = materialize(texts.groupBy(plain_text("text").alias("text")).agg(F.max("toxic").alias("toxic")))
 
@@ -133,14 +135,19 @@ def train_toxicity(
 
 
 def _telling_ngrams(sample: DataFrame, training: Training) -> _Vocabulary:
-    partial_counts = sample.mapInArrow(_count_ngrams, "ngram long, clean long, toxic long")
-    counts = materialize(partial_counts.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    clean, toxic = F.col("clean") + 1, F.col("toxic") + 1
+    by_ngram = sample.mapInArrow(_count_ngrams, "ngram long, clean long, toxic long").groupBy("ngram")
+    counts = materialize(by_ngram.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = (total or 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
-    ratio = F.log(toxic / all_toxic) - F.log(clean / all_clean)
-    z = F.abs(ratio) / F.sqrt(1 / clean + 1 / toxic)
-    telling = counts.where((F.abs(ratio) >= training.min_ratio) & (z >= training.min_z))
-    surest = telling.orderBy(z.desc(), "ngram").limit(training.max_ngrams).select("ngram", ratio.alias("ratio")).toArrow()
+
+    def log_count_ratio(more_toxic: float, more_clean: float) -> Column:
+        return F.log((F.col("toxic") + more_toxic) / all_toxic) - F.log((F.col("clean") + more_clean) / all_clean)
+
+    strength = F.abs(log_count_ratio(1, 1))
+    z = strength / F.sqrt(1 / (F.col("clean") + 1) + 1 / (F.col("toxic") + 1))
+    telling = counts.where((strength >= training.min_ratio) & (z >= training.min_z)).orderBy(z.desc(), "ngram")
+    prior = training.prior_uses / (all_toxic + all_clean)
+    ratio = log_count_ratio(prior * all_toxic, prior * all_clean)
+    surest = telling.limit(training.max_ngrams).select("ngram", ratio.alias("ratio")).toArrow()
     ngrams = surest["ngram"].to_numpy().view(np.uint64)
     return _Vocabulary(np.sort(ngrams), surest["ratio"].to_numpy()[np.argsort(ngrams)])
 
@@ -149,12 +156,14 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """In how many clean and toxic texts each n-gram occurs, summed within the task as far as memory allows."""
 
     def summed(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("ngram", use_threads=False).aggregate([("clean", "sum"), ("toxic", "sum")])
+        by_ngram = pa.concat_tables(parts).group_by("ngram", use_threads=False)
+        sums = by_ngram.aggregate([("clean", "sum"), ("toxic", "sum")])
         return sums.rename_columns({"clean_sum": "clean", "toxic_sum": "toxic"})
 
     held = []
     for block, texts in text_blocks(batches):
-        uses = np.sort(np.concatenate([(ngrams | rows.view(np.uint64))[valid] for rows, ngrams, valid in _ngrams(texts)]))
+        uses = np.concatenate([(ngrams | rows.view(np.uint64))[valid] for rows, ngrams, valid in _ngrams(texts)])
+        uses.sort()
         uses = uses[changes(uses)]
         ngrams = uses >> _ROW_BITS << _ROW_BITS
         starts = np.flatnonzero(changes(ngrams))
@@ -198,7 +207,9 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     return blockwise(model.scores, "double", plain_text(text), block_size=1 << 17)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Add ``score`` and ``predicted``, which is 1 from ``threshold`` on and else 0, replacing columns so named.
 
     Every row stays, repeated ones too.
