@@ -37,7 +37,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity score and verdict, and whether its label was held out of the training."""
+    """Every document's toxicity score and verdict, and whether its label was held out (null without an id)."""
     scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 

@@ -34,9 +34,8 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
         return list(map(int, re.findall("[0-9]", value)))
 
     def luhn(value: str) -> bool:
-        return sum(
-            d if place % 2 == 0 else 2 * d - 9 * (d > 4) for place, d in enumerate(digits(value)[::-1])
-        ) % 10 == 0
+        weighted = (2 * d - 9 * (d > 4) if place % 2 else d for place, d in enumerate(digits(value)[::-1]))
+        return sum(weighted) % 10 == 0
 
     checks = {
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+": bool,
@@ -121,24 +120,17 @@ def test_the_tagger_adds_what_the_rules_miss_and_spares_look_alikes(spark, tagge
         "Ring +1 (212) 555-0147 or (646) 555-0199 now": "Ring <PHONE> or <PHONE> now",
         "Paid 4111 1111 1111 1111\nand 4111111111111112 from 192.0.2.17.": "Paid <CARD>\nand <CARD> from <IP>.",
     }
-    texts |= {
-        text: text for text in [*ODD_TEXTS, "On 2019-12-22 at 10:30, version 4.0 cost $1,299.00.", prose(1, 50_000)]
-    }
-    assert by_key(redact_personal_data(documents(spark, texts), tagger), "doc_id", "text") == dict(
-        enumerate(texts.values())
-    )
+    harmless = [*ODD_TEXTS, "On 2019-12-22 at 10:30, version 4.0 cost $1,299.00.", prose(1, 300_000)]
+    texts |= {text: text for text in harmless}
+    redacted = redact_personal_data(documents(spark, texts), tagger)
+    assert by_key(redacted, "doc_id", "text") == dict(enumerate(texts.values()))
 
 
 def test_a_table_can_teach_another_kind(spark):
     def example(seed: int) -> tuple:
-        before, name = f"{prose(seed, 4)} {words(seed, 1)[0].title()} said Dr. ", prose(seed + 1, 2).replace(
-            "水", "x"
-        ).title(
-            
-        )
-        return f"{before}{name} {prose(seed + 2, random.Random(seed).randrange(3))}", [
-            ("name", len(before), len(before + name))
-        ]
+        before = f"{prose(seed, 4)} {words(seed, 1)[0].title()} said Dr. "
+        name, after = prose(seed + 1, 2).replace("水", "x").title(), prose(seed + 2, random.Random(seed).randrange(3))
+        return f"{before}{name} {after}", [("name", len(before), len(before + name))]
 
     odd = [(None, None), ("x", [None, (None, 0, 1)]), ("y\nz", [("name", 0, 99)])]
     tagger = train_tagger(rows_of(spark, [*map(example, range(300)), *odd], EXAMPLES))
@@ -146,9 +138,8 @@ def test_a_table_can_teach_another_kind(spark):
 
 
 def test_without_examples_the_rules_remain(spark):
-    assert train_tagger(rows_of(spark, [], EXAMPLES)).find(pa.array(["a@b.c (646) 555-0199"])) == [
-        [("email", 0, 5, True)]
-    ]
+    tagger = train_tagger(rows_of(spark, [], EXAMPLES))
+    assert tagger.find(pa.array(["a@b.c (646) 555-0199"])) == [[("email", 0, 5, True)]]
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, tagger):

@@ -60,9 +60,7 @@ def test_odd_and_long_texts_survive_the_round_trip(spark, model, library):
 
 def test_repeated_rows_stay_and_clashing_columns_are_replaced(spark, model, library):
     docs = rows_of(spark, [(None, "hi", "old", 7)] * 2, "doc_id long, text string, ids string, `a.b` int")
-    assert [tuple(row) for row in tokenize(docs, model).collect()] == [
-        (None, "hi", library.encode("hi"), 7, 1, "hi")
-    ] * 2
+    assert tokenize(docs, model).collect() == [(None, "hi", library.encode("hi"), 7, 1, "hi")] * 2
     assert tokenize(docs.limit(0), model).collect() == []
 
 
@@ -89,9 +87,8 @@ def test_a_model_that_normalises_is_refused(tmp_path):
 def test_the_sample_gets_the_digests_of_the_library(spark, sample, library):
     def summary(text: str) -> tuple:
         ids = library.encode(text)
-        return len(ids), *(
-            hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), library.decode(ids))
-        )
+        spelled = ",".join(map(str, ids)), library.decode(ids)
+        return len(ids), *(hashlib.sha256(one.encode()).hexdigest() for one in spelled)
 
     expected = {row["doc_id"]: summary(row["text"]) for row in sample_rows(sample, "documents")}
     assert by_key(document_tokens(spark, sample), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected

@@ -38,9 +38,8 @@ def test_odd_long_and_nearly_equal_texts(spark):
     texts = [*ODD_TEXTS, "TWO\twords", prose(5, 200_000), *map(edited, range(40)), *(prose(n, 50) for n in range(40))]
     found = by_key(near_duplicate_groups(documents(spark, texts)), "doc_id", "fingerprint", "component_id")
     prints = list(map(plain_fingerprint, texts))
-    assert [(found[place][0] % 2**64, found[place][1]) for place in range(len(texts))] == list(
-        zip(prints, components(prints))
-    )
+    assert [found[place][0] % 2**64 for place in range(len(texts))] == prints
+    assert [found[place][1] for place in range(len(texts))] == components(prints)
     assert len(set(prints)) > len(set(components(prints)))
 
 

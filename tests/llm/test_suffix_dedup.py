@@ -83,6 +83,5 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
 def test_the_sample_matches_brute_force(spark, sample):
     docs = sorted(sample_rows(sample, "documents"), key=lambda row: row["doc_id"])
     expected = brute_force([row["text"] for row in docs], 50)
-    assert by_key(repeated_passages(spark, sample), *RESULT) == {
-        docs[at]["doc_id"]: row for at, row in expected.items()
-    }
+    found = by_key(repeated_passages(spark, sample), *RESULT)
+    assert found == {docs[place]["doc_id"]: row for place, row in expected.items()}

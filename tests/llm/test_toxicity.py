@@ -26,9 +26,8 @@ def post(seed: int) -> str:
 @pytest.fixture(scope="module")
 def posts(spark):
     odd = [(1, 0), (None, 1), (2, None), (3, 7), (9_999, 1)]
-    return documents(spark, map(post, range(600))), rows_of(
-        spark, [(n, int(n % 5 == 0)) for n in range(400)] + odd, LABELS
-    )
+    labels = rows_of(spark, [(n, int(n % 5 == 0)) for n in range(400)] + odd, LABELS)
+    return documents(spark, map(post, range(600))), labels
 
 
 @pytest.fixture(scope="module")
@@ -91,8 +90,7 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, data_dir):
 
 def test_held_out_labels_change_no_score(spark, sample, tmp_path):
     flipped = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    spark.read.parquet(f"{sample}/labels.parquet").withColumn("toxic", flipped).write.parquet(
-        f"{tmp_path}/labels.parquet"
-    )
+    labels = spark.read.parquet(f"{sample}/labels.parquet")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     spark.read.parquet(f"{sample}/documents.parquet").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(toxicity_scores(spark, str(tmp_path))) == bag(toxicity_scores(spark, sample))

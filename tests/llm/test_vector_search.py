@@ -40,9 +40,8 @@ def test_the_best_rows_are_exact(spark, shape, blocks):
     values = {"noise": noise, "ties": noise[:, :3] // 20, "smooth": noise.cumsum(axis=1), "huge": noise + 2**28}[shape]
     values[::3] = values[0]
     vectors = dict(enumerate(values.tolist(), start=-100))
-    assert bag(search(rows_of(spark, list(vectors.items()), VECTORS), 20, blocks=blocks)) == bag(
-        brute_force(vectors, 20)
-    )
+    found = search(rows_of(spark, list(vectors.items()), VECTORS), 20, blocks=blocks)
+    assert bag(found) == bag(brute_force(vectors, 20))
 
 
 def test_null_short_and_repeated_rows_and_clashing_columns(spark):
@@ -70,9 +69,8 @@ def test_a_score_that_overflows_is_an_error(spark):
 def test_only_finite_vectors_are_quantized(spark):
     vectors = [[0.5, -0.01, 0.0], [1.0, math.nan], [math.inf], [-math.inf], [1.0, None], None]
     table = rows_of(spark, list(enumerate(vectors)), "id long, vector array<float>")
-    assert by_key(
-        table.withColumn("q", quantized("vector", 64)), "id", "q"
-    ) == {0: [32, -1, 0]} | dict.fromkeys(range(1, 6))
+    found = by_key(table.withColumn("vector", quantized("vector", 64)), "id", "vector")
+    assert found == {0: [32, -1, 0]} | dict.fromkeys(range(1, 6))
 
 
 def test_the_sample_matches_brute_force(spark, sample):
