@@ -97,9 +97,9 @@ class CatalogTables(Warehouse):
         if table == "survey_questions" and "group_enable" not in columns:
             group = ["version_id", "g_id"]
             require_columns(table, rows, group)
-            switches = self._half("question_groups", "version_id", "group_id", "enable").toDF(*group, "enable")
-            switches = convert_types(table, switches.withColumnRenamed("enable", "switch"))
-            enabled = switches.groupBy(*group).agg(F.bool_or(F.col("switch").cast("boolean")).alias("group_enable"))
+            switches = self._half("question_groups", "version_id", "group_id", "enable").toDF(*group, "switch")
+            any_on = F.bool_or(F.col("switch").cast("boolean")).alias("group_enable")
+            enabled = convert_types(table, switches).groupBy(*group).agg(any_on)
             rows = convert_types(table, rows).join(enabled, group, "left")
         if table == "exemptions" and "group_id" not in columns:
             questions = require_columns(table, rows, ["id", "task_id", "xy_id"])
