@@ -3,9 +3,9 @@
 1. In every window of ``min_words`` words, the seed of ``seed_words`` words with the least hash is the minimiser
    (Roberts et al., 2004). Only the suffixes that start at a minimiser are retained, about one in twenty. The
    choice depends on content alone, so two equal windows retain a suffix at the same offset.
-2. A suffix whose seed occurs only once can match nothing and is set aside.
-3. Spark sorts the others by their text into even ranges. Each is cut where its last window ends, and carries the
-   words back to where its first window starts.
+2. A suffix is cut where its last window ends, and carries the words back to where its first window starts. It
+   drops out if its seed occurs only once, and travels without its text if its task has the same one earlier.
+3. Spark deals the suffixes into even ranges by their seeds and sorts each seed's by their text.
 4. Comparing neighbours extends each match to the right: suffixes that agree for n words are adjacent. Within
    these runs, matches are extended to the left a word at a time. One that reaches ``min_words`` is a repeat.
 5. A passage with very many copies spans several batches. Each batch settles all but its own earliest copy, and
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairtally.llm.arrays import GOLDEN, changes, owner_of, portions, ranges, scrambled, sliding_minimum
+from fairtally.llm.arrays import GOLDEN, changes, list_values, owner_of, portions, ranges, scrambled, sliding_minimum
 from fairtally.llm.frames import DOCUMENT_KEY, document_key, plain_text, text_blocks
 from fairtally.llm.passages import Span, cut_copies, keyed_texts
 from fairtally.llm.words import WHITE_SPACE, Words, alphabet, split_words
@@ -34,8 +34,9 @@ _ALPHABET = alphabet(WHITE_SPACE, lower_case=False)
 _WORD = re.compile(r"\S+", re.ASCII)
 _SUFFIX_BYTES_AT_ONCE = 1 << 22
 _SEEDS = "doc long, version long, place int, seed long"
-_SUFFIXES = "doc long, version long, place int, suffix binary, lead_in binary"
-_MATCHES = "doc long, version long, start int, end int, is_copy boolean, is_repeated boolean, digest binary"
+_MARK = "doc long, version long, start int, end int, is_copy boolean, is_repeated boolean"
+_SUFFIXES = f"{_MARK}, place int, seed long, suffix binary, lead_in binary"
+_MATCHES = f"{_MARK}, digest binary"
 
 
 @dataclass(frozen=True)
@@ -79,17 +80,17 @@ def remove_repeated_passages(
     turn = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(*DOCUMENT_KEY))
     once = texts.join(lone, DOCUMENT_KEY, "left").withColumn("turn", turn).where(F.col("turn") == 1)
     suffixes = once.mapInArrow(partial(_suffixes, rule=rule), _SUFFIXES)
-    suffix_array = suffixes.repartitionByRange("suffix", *DOCUMENT_KEY, "place").sortWithinPartitions("suffix")
+    suffix_array = suffixes.repartitionByRange("seed", *DOCUMENT_KEY, "place").sortWithinPartitions("seed", "suffix")
     matches = suffix_array.mapInArrow(partial(_matches, rule=rule), _MATCHES)
     return cut_copies(texts, _settled(matches), _locate_words, id)
 
 
 class _Minimisers(NamedTuple):
-    """Word numbers within a block: of each minimiser, and of the first and last window that chose it."""
+    """Word numbers within a block: of each minimiser, and where the windows that chose it start and end."""
 
     places: np.ndarray
-    first_windows: np.ndarray
-    last_windows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     seeds: np.ndarray
 
 
@@ -107,35 +108,53 @@ def _minimisers(words: Words, rule: RepeatRule) -> _Minimisers:
     windows = ranges(words.offsets[:-1], np.maximum(words.counts - rule.min_words + 1, 0))
     choices = sliding_minimum(ranked, rule.seeds_per_window)[windows].astype(np.uint32).astype(np.int64)
     fresh = changes(choices)
-    return _Minimisers(choices[fresh], windows[fresh], windows[np.roll(fresh, -1)], seeds[choices[fresh]])
+    places, ends = choices[fresh], windows[np.roll(fresh, -1)] + rule.min_words
+    # The least seeds are all small numbers. Hashed once more, they spread over the whole range.
+    return _Minimisers(places, windows[fresh], ends, scrambled(seeds[places]))
 
 
-def _placed(block: pa.RecordBatch, words: Words, places: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
-    rows = owner_of(words.offsets, places)
-    keys = {column: block[column].take(rows) for column in DOCUMENT_KEY}
-    return pa.record_batch({**keys, "place": (places - words.offsets[rows]).astype(np.int32), **more})
+def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
+    return {column: batch[column].take(rows) for column in DOCUMENT_KEY}
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
     for block, texts in text_blocks(batches):
         words = split_words(texts, _ALPHABET)
         found = _minimisers(words, rule)
-        yield _placed(block, words, found.places, seed=pa.array(found.seeds.view(np.int64)))
+        rows = owner_of(words.offsets, found.places)
+        places = (found.places - words.offsets[rows]).astype(np.int32)
+        yield pa.record_batch({**_keys(block, rows), "place": places, "seed": found.seeds.view(np.int64)})
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
     for block, texts in text_blocks(batches):
         words = split_words(texts, _ALPHABET)
         found = _minimisers(words, rule)
-        n_lone = pc.list_value_length(block["lone"]).fill_null(0).to_numpy()
-        lone = np.repeat(words.offsets[:-1], n_lone) + block["lone"].flatten().to_numpy()
-        shared = ~np.isin(found.places, lone)
-        places, starts = found.places[shared], found.first_windows[shared]
-        ends = found.last_windows[shared] + rule.min_words
-        for some in portions(words.gaps[ends] - words.gaps[starts], _SUFFIX_BYTES_AT_ONCE):
-            suffix = pa.array(words.phrases(places[some], ends[some], closed=True), pa.binary())
-            lead_in = pa.array(words.phrases(starts[some], places[some], closed=True), pa.binary())
-            yield _placed(block, words, places[some], suffix=suffix, lead_in=lead_in)
+        lone = list_values(block["lone"])
+        shared = np.flatnonzero(~np.isin(found.places, np.repeat(words.offsets[:-1], lone.lengths) + lone.values))
+        for some in portions(words.gaps[found.ends[shared]] - words.gaps[found.starts[shared]], _SUFFIX_BYTES_AT_ONCE):
+            yield _spelled_out(block, words, _Minimisers(*(column[shared[some]] for column in found)))
+
+
+def _spelled_out(block: pa.RecordBatch, words: Words, found: _Minimisers) -> pa.RecordBatch:
+    """Rows of ``_SUFFIXES``. Of those equal from start to end, all but the earliest are settled as copies here."""
+    rows = owner_of(words.offsets, found.places)
+    keys = _keys(block, rows)
+    spellings = pa.array(words.phrases(found.starts, found.ends), pa.binary()).dictionary_encode().indices.to_numpy()
+    order = np.lexsort((found.places, keys["version"].to_numpy(), keys["doc"].to_numpy(), spellings))
+    is_copy = ~changes(spellings[order])[np.argsort(order)]
+
+    start, end, place = (np.stack([found.starts, found.ends, found.places]) - words.offsets[rows]).astype(np.int32)
+    # A settled copy needs to meet no other, so it is given a seed that sends it anywhere.
+    anywhere = scrambled((keys["version"].to_numpy() ^ keys["doc"].to_numpy() << 32 ^ place).view(np.uint64))
+    mark = {"start": start, "end": end, "is_copy": is_copy, "is_repeated": np.bincount(spellings)[spellings] > 1}
+    suffix = {
+        "place": place,
+        "seed": np.where(is_copy, anywhere, found.seeds).view(np.int64),
+        "suffix": pa.array(words.phrases(found.places, found.ends, closed=True), pa.binary(), mask=is_copy),
+        "lead_in": pa.array(words.phrases(found.starts, found.places, closed=True), pa.binary(), mask=is_copy),
+    }
+    return pa.record_batch(keys | mark | suffix)
 
 
 def _word_matrix(phrases: pa.Array, width: int, *, backwards: bool = False) -> np.ndarray:
@@ -149,8 +168,10 @@ def _word_matrix(phrases: pa.Array, width: int, *, backwards: bool = False) -> n
 
 def _matches(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if len(batch):
-            yield from _matches_in_batch(batch, rule)
+        settled = batch.drop_columns(["place", "seed", "suffix", "lead_in"]).filter(batch["is_repeated"])
+        yield settled.append_column("digest", pa.nulls(len(settled), pa.binary()))
+        if len(unsettled := batch.filter(pc.invert(batch["is_copy"]))):
+            yield from _matches_in_batch(unsettled, rule)
 
 
 def _matches_in_batch(batch: pa.RecordBatch, rule: RepeatRule) -> Iterator[pa.RecordBatch]:
@@ -160,14 +181,13 @@ def _matches_in_batch(batch: pa.RecordBatch, rule: RepeatRule) -> Iterator[pa.Re
     places = batch["place"].to_numpy()
     seniority = np.argsort(np.lexsort((places, batch["version"].to_numpy(), batch["doc"].to_numpy())))
     common = np.append(0, ((right[1:] == right[:-1]) & (right[1:] >= 0)).argmin(axis=1))
-    seed_runs = np.cumsum(common < rule.seed_words)
-    at_edge = (seed_runs == seed_runs[0]) | (seed_runs == seed_runs[-1])
+    seeds = batch["seed"].to_numpy()
+    at_edge = (seeds == seeds[0]) | (seeds == seeds[-1])
 
     def report(rows: np.ndarray, first: np.ndarray, last: np.ndarray, is_copy: bool, is_repeated, digests: pa.Array):
         starts, ends = (places[rows] - first).astype(np.int32), (places[rows] - last + rule.min_words).astype(np.int32)
         flags = {"is_copy": np.full(len(rows), is_copy), "is_repeated": np.full(len(rows), is_repeated)}
-        keys = {column: batch[column].take(rows) for column in DOCUMENT_KEY}
-        return pa.record_batch({**keys, "start": starts, "end": ends, **flags, "digest": digests})
+        return pa.record_batch({**_keys(batch, rows), "start": starts, "end": ends, **flags, "digest": digests})
 
     # Column ``back`` of these tells of the window that starts so many words before the suffix.
     copies, originals = np.zeros((2, len(batch), rule.seeds_per_window), bool)
