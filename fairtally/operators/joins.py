@@ -1,6 +1,6 @@
 """Combining tables, with joins shaped so that adaptive execution can split a hot key.
 
-Only a ``sieve``, whose size is fixed, is broadcast by force. Otherwise Spark chooses a broadcast where a side
+Only a ``sieve``, whose size is fixed, asks for a broadcast. Otherwise Spark chooses a broadcast where a side
 measures small enough.
 """
 
@@ -46,8 +46,11 @@ def sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter that passes all rows whose ``key`` occurs in ``wanted``, and shuffles none of them.
 
     The keys are hashed into a bitmap of ``SIEVE_BITS`` bits. The more keys there are, the more others slip
-    through: one in a hundred at a million. It is the same others for every table that is sieved.
+    through: one in a hundred at a million. It is the same others for every table that is sieved. In a session
+    that has broadcasts turned off, every row passes.
     """
+    if wanted.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return lambda rows: rows
     place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
     words = F.broadcast(wanted.groupBy(word_of(place).alias("_word")).agg(F.bit_or(bit_of(place)).alias("_bits")))
     is_set = (word_of(place) == F.col("_word")) & holds(F.col("_bits"), place)
