@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairtally.operators.joins import join_summary
+from fairtally.operators.joins import join_summary, stacked
 from fairtally.workspace import materialize
 
 
@@ -47,6 +47,9 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_subtotal"))
     openings = subtotals.select(*keys, "_slice", F.coalesce(F.sum("_subtotal").over(earlier), F.lit(0)).alias("_open"))
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_open") + F.sum(value).over(so_far)
-    return sliced.join(openings, [*keys, "_slice"]).select(*rows.columns, total.alias(name))
+    # A range goes to the task of its own number, as hashing would send several to one. Its opening leads it.
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    led = stacked([sliced, openings]).repartitionById(n_ranges, "_slice")
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(F.col("_open").isNull(), *order)
+    total = F.sum(F.coalesce("_open", value)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    return led.withColumn(name, total).where(F.col("_open").isNull()).select(*rows.columns, name)
