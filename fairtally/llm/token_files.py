@@ -70,7 +70,8 @@ def count_tokens(spark: SparkSession, path: str, format: TokenFormat, block_toke
     two end ids in a row enclose a document of 0. Tokens after a file's last end id are a document that is not
     ended. An empty file has no documents, and one that stops in the middle of an id is an error.
 
-    Blocks are read by byte range through Arrow, which reaches mounted folders, HDFS, S3, GCS and Azure.
+    Blocks are read by byte range through Arrow, which reaches mounted folders, HDFS, S3, GCS and Azure. From a
+    store that only Spark can open, a task loads one file at a time and cuts it up; Spark refuses those over 2 GB.
     """
     blocks = _blocks(spark, path, format, block_tokens)
     scanned = materialize(blocks.mapInArrow(partial(_scan, format=format, block_tokens=block_tokens), _SCANNED))
@@ -97,26 +98,39 @@ def count_tokens(spark: SparkSession, path: str, format: TokenFormat, block_toke
 
 
 def _blocks(spark: SparkSession, path: str, format: TokenFormat, block_tokens: int) -> DataFrame:
-    """The ``file`` and ``first`` token of every block, from the listing alone."""
+    """The ``file`` and ``first`` token of every block, and its ``content`` if a task cannot fetch that itself."""
     torn = F.raise_error(F.concat("path", F.lit(" ends in the middle of an id")))
     n_tokens = F.when(F.col("length") % format.width == 0, F.expr(f"length div {format.width}")).otherwise(torn)
     files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
     firsts = F.explode(F.sequence(F.lit(0), n_tokens - 1, F.lit(block_tokens)))
-    blocks = files.select(F.col("path").alias("file"), firsts.alias("first"), n_tokens.alias("n_file_tokens"))
+    places = F.col("path").alias("file"), firsts.alias("first"), n_tokens.alias("n_file_tokens")
+    if not all(_arrow_can_open(file.path) for file in files.select("path").take(1)):
+        own_bytes = F.substring("content", (F.col("first") * format.width + 1).cast("int"), block_tokens * format.width)
+        return files.select(*places, "content").withColumn("content", own_bytes)
+    blocks = files.select(*places, F.lit(None).cast("binary").alias("content"))
     return blocks.repartition(max(spark.sparkContext.defaultParallelism, blocks.count() // _BLOCKS_PER_TASK))
 
 
 def _scan(batches: Iterator[pa.RecordBatch], format: TokenFormat, block_tokens: int) -> Iterator[pa.RecordBatch]:
     """Add to each block the offsets in its file at which documents end."""
     for batch in batches:
+        places = batch.drop_columns("content")
         for row, block in enumerate(batch.to_pylist()):
             first, end = block["first"], min(block["first"] + block_tokens, block["n_file_tokens"])
-            data = _read_range(block["file"], first * format.width, (end - first) * format.width)
+            data = block["content"] or _read_range(block["file"], first * format.width, (end - first) * format.width)
             tokens = np.frombuffer(data, format.dtype, end - first)
             ends = first + np.flatnonzero(tokens == format.end_id)
             if end == block["n_file_tokens"] and tokens[-1] != format.end_id:
                 ends = np.append(ends, end)
-            yield batch[row : row + 1].append_column("ends", Ragged(ends, offsets_of([len(ends)])).to_lists())
+            yield places[row : row + 1].append_column("ends", Ragged(ends, offsets_of([len(ends)])).to_lists())
+
+
+def _arrow_can_open(path: str) -> bool:
+    try:
+        _read_range(path, 0, 1)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
 
 
 def _read_range(path: str, offset: int, size: int) -> bytes:

@@ -21,7 +21,7 @@ def brute_force(name: str, tokens: list[int], end_id: int) -> list[tuple]:
     return found + [(name, len(found), start, len(tokens) - start, False)] * (start < len(tokens))
 
 
-def counted(spark, folder: Path, format: TokenFormat, **options) -> list[tuple]:
+def counted(spark, folder: Path | str, format: TokenFormat, **options) -> list[tuple]:
     rows = count_tokens(spark, str(folder), format, **options).collect()
     return [(row.file.rpartition("/")[2], *row[1:]) for row in rows]
 
@@ -45,6 +45,16 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, format, block_tok
     assert bag(counted(spark, folder, format, block_tokens=block_tokens)) == bag(expected)
 
 
+@pytest.mark.parametrize("format", [TokenFormat(2), TokenFormat(70_000, 4)])
+def test_files_in_a_store_that_only_spark_can_open(spark, tmp_path, format):
+    tokens = [*random.Random(2).choices([format.end_id, 0, 512, 65_535], [1, 5, 5, 5], k=500), 9]
+    np.array(tokens, format.dtype).tofile(tmp_path / "mixed")
+    store = f"tokens{format.width}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./mounted", tmp_path.as_uri())
+    found = counted(spark, f"viewfs://{store}/mounted", format, block_tokens=7)
+    assert bag(found) == bag(brute_force("mixed", tokens, format.end_id))
+
+
 @pytest.mark.parametrize("format", [TokenFormat(2), TokenFormat(50_256), TokenFormat(2**31 + 255, 4)])
 def test_written_files_hold_exactly_the_ids(spark, tmp_path, format):
     every_id = [id for id in range(2**16) if id != format.end_id]
