@@ -26,6 +26,7 @@ from fairtally.llm.arrays import ranges
 from fairtally.workspace import materialize_all
 
 _NO_SCORE = np.iinfo(np.int64).min
+_MAX_TASKS = 1 << 16
 _QUERIES_AT_ONCE, _ROWS_AT_ONCE, _COMPONENTS_AT_ONCE = 256, 1024, 1 << 16
 # While more than this share of the pairs is left, one matrix product bounds them faster than picking them out.
 _DENSE_SHARE = 1 / 32
@@ -33,10 +34,23 @@ _DENSE_SHARE = 1 / 32
 
 @dataclass(frozen=True)
 class Blocks:
-    """About how many queries and rows one task holds. They change no result."""
+    """About the most queries and rows that one task holds, and the most ``components`` of either.
 
-    queries: int = 2048
-    rows: int = 16384
+    Each row is shuffled once per block of queries, so blocks are as large as these bounds allow. They change
+    no result.
+    """
+
+    queries: int = 1 << 15
+    rows: int = 1 << 16
+    components: int = 1 << 22
+
+    def grid(self, n_queries: int, n_rows: int, dimension: int, cores: int) -> tuple[int, int]:
+        """The numbers of query and row blocks. Rows are cut finer than need be if cores would be idle."""
+        n_fitting = max(1, self.components // max(1, dimension))
+        n_query_blocks = max(1, math.ceil(n_queries / min(self.queries, n_fitting)))
+        # Every block of rows finds its scores to beat anew, so a small one would prune little.
+        for_all_cores = min(cores // n_query_blocks, n_rows // (4 * _ROWS_AT_ONCE))
+        return n_query_blocks, max(1, math.ceil(n_rows / min(self.rows, n_fitting)), for_all_cores)
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -57,8 +71,11 @@ def top_inner_products(
     vector. Shorter vectors are padded with zeros. A score beyond the range of a long is an error.
     """
     queries, rows = materialize_all(_usable(queries, id, vector), _usable(rows, id, vector))
-    n_query_blocks = max(1, math.ceil(queries.count() / blocks.queries))
-    n_row_blocks = max(1, math.ceil(rows.count() / blocks.rows))
+    (n_queries, n_rows), dimensions = zip(_extent(queries), _extent(rows))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_query_blocks, n_row_blocks = blocks.grid(n_queries, n_rows, max(dimensions), cores)
+    # A pair of blocks is little data for much work, so their number sets the tasks, not their size.
+    n_tasks = min(n_query_blocks * n_row_blocks, _MAX_TASKS)
 
     def own(n_blocks: int) -> Column:
         return F.pmod(F.hash("id"), F.lit(n_blocks))
@@ -68,9 +85,10 @@ def top_inner_products(
 
     def dealt(side: DataFrame, query_block: Column, row_block: Column):
         side = side.select("*", query_block.alias("query_block"), row_block.alias("row_block"))
-        # A pair of blocks is little data for much work, so their number sets the tasks, not their size.
-        n_tasks = min(n_query_blocks * n_row_blocks, 16 * side.sparkSession.sparkContext.defaultParallelism)
-        return side.repartition(n_tasks, "query_block", "row_block").groupBy("query_block", "row_block")
+        # Pairs go to the tasks in turn, as hashing would give some tasks several and others none.
+        task = (F.col("query_block").cast("long") * n_row_blocks + F.col("row_block")) % n_tasks
+        side = side.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+        return side.groupBy("task", "query_block", "row_block")
 
     def search(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
         return _search_block(query_block, row_block, k)
@@ -89,6 +107,12 @@ def _usable(rows: DataFrame, id: str, vector: str) -> DataFrame:
     return rows.where(whole).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _extent(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors and the length of the longest."""
+    count, dimension = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return count, dimension or 0
+
+
 class _Vectors:
     """Vectors in the order of their ids, with their segment statistics from coarse to fine."""
 

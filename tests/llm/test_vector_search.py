@@ -44,6 +44,18 @@ def test_the_best_rows_are_exact(spark, shape, blocks):
     assert bag(found) == bag(brute_force(vectors, 20))
 
 
+@pytest.mark.parametrize("dimension", [3, 64, 4_096])
+def test_a_block_holds_a_bounded_number_of_components(dimension):
+    sizes = 5 * 10**6, 10**8
+    for size, n_blocks in zip(sizes, Blocks().grid(*sizes, dimension, cores=8)):
+        assert size / n_blocks * dimension <= Blocks.components
+
+
+def test_rows_are_cut_finer_for_idle_cores_but_not_into_scraps():
+    assert Blocks().grid(3_000, 60_000, 64, cores=8) == (1, 8)
+    assert Blocks().grid(25, 500, 64, cores=8) == Blocks().grid(0, 0, 0, cores=8) == (1, 1)
+
+
 def test_null_short_and_repeated_rows_and_clashing_columns(spark):
     rows = [
         (0, [1, 2]),
