@@ -33,7 +33,8 @@ class Training:
 
     It uses the ``max_rows`` labelled ids with the least hash, each with its whole text. Of the n-grams whose
     log-count ratio is at least ``min_ratio`` and ``min_z`` standard errors from zero, the ``max_ngrams`` surest
-    become features. The solver takes rows, again by hash, until they hold ``max_entries`` features in all.
+    become features. The solver takes texts, again by hash, until they hold ``max_entries`` features in all, and
+    never more than ``max_rows``, however many share an id.
     A feature's ratio is taken as if ``prior_uses`` more texts, of both classes in proportion, had the n-gram.
     """
 
@@ -125,7 +126,7 @@ def train_toxicity(
     sample = materialize(texts.groupBy(plain_text("text").alias("text")).agg(F.max("toxic").alias("toxic")))
 
     vocabulary = _telling_ngrams(sample, training)
-    features, toxic = _design(sample, vocabulary, training.max_entries)
+    features, toxic = _design(sample, vocabulary, training)
     l1 = np.append(np.full(len(vocabulary.ngrams), training.l1), [0, 0])
     *weights, length_weight, bias = fit_logistic(features, toxic, l1, training.l2)
     used = np.flatnonzero(weights)
@@ -178,7 +179,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from summed(held).to_batches(1 << 16)
 
 
-def _design(sample: DataFrame, vocabulary: _Vocabulary, max_entries: int) -> tuple[SparseRows, np.ndarray]:
+def _design(sample: DataFrame, vocabulary: _Vocabulary, training: Training) -> tuple[SparseRows, np.ndarray]:
     """The sample's features, followed by a column for the length and one for the bias, and its labels."""
 
     def describe(texts: pa.Array) -> pa.Array:
@@ -189,8 +190,10 @@ def _design(sample: DataFrame, vocabulary: _Vocabulary, max_entries: int) -> tup
 
     description = blockwise(describe, "columns array<int>, values array<double>, length double", F.col("text"))
     described = materialize(with_fields(sample, description).withColumn("turn", F.xxhash64("text")).drop("text"))
-    sizes = described.select("turn", F.size("columns").alias("size")).toArrow().sort_by("turn")
-    n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64), max_entries, "right")
+    in_turn = described.select("turn", F.size("columns").alias("size")).orderBy("turn")
+    sizes = in_turn.limit(training.max_rows + 1).toArrow()
+    n_entries = np.cumsum(sizes["size"].to_numpy()[: training.max_rows], dtype=np.int64)
+    n_fitting = np.searchsorted(n_entries, training.max_entries, "right")
     if n_fitting < len(sizes):
         described = described.where(F.col("turn") < sizes["turn"][n_fitting].as_py())
 

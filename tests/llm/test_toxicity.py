@@ -58,6 +58,19 @@ def test_a_bounded_sample_still_learns(posts):
     assert len(model.weights) <= 60 and sum(verdict == (id % 5 == 0) for id, verdict in predicted.items()) > 570
 
 
+def test_the_solver_gets_a_bounded_sample_however_many_texts_share_an_id(posts, monkeypatch):
+    docs, labels = posts
+    heights = []
+
+    def recording_solver(features, *arguments):
+        heights.append(features.shape[0])
+        return fit_logistic(features, *arguments)
+
+    monkeypatch.setattr("fairtally.llm.toxicity.fit_logistic", recording_solver)
+    train_toxicity(docs.withColumn("doc_id", F.col("doc_id") % 5), labels.where("doc_id < 5"), Training(max_rows=50))
+    assert heights == [50]
+
+
 def test_the_end_of_a_very_long_text_counts_and_length_alone_does_not(spark, model):
     texts = [*ODD_TEXTS, prose(1, 200_000), f"{prose(1, 200_000)} {' '.join(INSULTS * 2).upper()}"]
     scores = by_key(score_toxicity(documents(spark, texts), model), "doc_id", "score")
