@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.llm.arrays import GOLDEN, SPACE, Ragged, changes, code_points, owners
+from fairtally.llm.arrays import GOLDEN, SPACE, Ragged, changes, code_points, list_values, owners
 from fairtally.llm.frames import blockwise, plain_text, struct_array, text_blocks, with_fields
 from fairtally.llm.logistic import SparseRows, fit_logistic, sigmoid
 from fairtally.workspace import materialize
@@ -55,8 +55,8 @@ class _Vocabulary:
     ngrams: np.ndarray
     ratios: np.ndarray
 
-    def features(self, texts: pa.Array) -> SparseRows:
-        """A row per text and a column per n-gram, holding its ratio times ``log(1 + count)``."""
+    def counts(self, texts: pa.Array) -> SparseRows:
+        """A row per text and a column per n-gram, holding how often it occurs."""
         possible, found = np.zeros(1 << _FILTER_BITS, bool), []
         possible[_filter_slots(self.ngrams)] = True
         for rows, ngrams, valid in _ngrams(texts):
@@ -65,8 +65,11 @@ class _Vocabulary:
             known = self.ngrams.take(columns, mode="clip") == ngrams[likely]
             found.append(rows[likely[known]] << 32 | columns[known])
         cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        rows, columns = np.divmod(cells, 1 << 32)
-        return SparseRows(rows, columns, self.ratios[columns] * np.log1p(counts), (len(texts), len(self.ngrams)))
+        return SparseRows(*np.divmod(cells, 1 << 32), counts, (len(texts), len(self.ngrams)))
+
+    def features(self, counts: SparseRows) -> SparseRows:
+        """Each n-gram's ratio times ``log(1 + count)``."""
+        return counts._replace(values=self.ratios[counts.columns] * np.log1p(counts.values))
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,8 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        margins = self.vocabulary.features(texts).times(self.weights) + self.length_weight * _log_lengths(texts)
-        return pa.array(sigmoid(margins + self.bias))
+        features = self.vocabulary.features(self.vocabulary.counts(texts))
+        return pa.array(sigmoid(features.times(self.weights) + self.length_weight * _log_lengths(texts) + self.bias))
 
 
 def _filter_slots(ngrams: np.ndarray) -> np.ndarray:
@@ -183,12 +186,12 @@ def _design(sample: DataFrame, vocabulary: _Vocabulary, training: Training) -> t
     """The sample's features, followed by a column for the length and one for the bias, and its labels."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        rows, columns, values, _ = vocabulary.features(texts)
+        rows, columns, counts, _ = vocabulary.counts(texts)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        columns, values = Ragged(columns.astype(np.int32), offsets), Ragged(values, offsets)
-        return struct_array(columns=columns.to_lists(), values=values.to_lists(), length=_log_lengths(texts))
+        columns, counts = (Ragged(numbers.astype(np.int32), offsets).to_lists() for numbers in (columns, counts))
+        return struct_array(columns=columns, counts=counts, length=_log_lengths(texts))
 
-    description = blockwise(describe, "columns array<int>, values array<double>, length double", F.col("text"))
+    description = blockwise(describe, "columns array<int>, counts array<int>, length double", F.col("text"))
     described = materialize(with_fields(sample, description).withColumn("turn", F.xxhash64("text")).drop("text"))
     in_turn = described.select("turn", F.size("columns").alias("size")).orderBy("turn")
     sizes = in_turn.limit(training.max_rows + 1).toArrow()
@@ -199,9 +202,11 @@ def _design(sample: DataFrame, vocabulary: _Vocabulary, training: Training) -> t
 
     table = described.toArrow().sort_by("turn")
     each, width = np.arange(len(table)), len(vocabulary.ngrams)
-    rows = [np.repeat(each, pc.list_value_length(table["columns"]).to_numpy()), each, each]
-    columns = [pc.list_flatten(table["columns"]).to_numpy(), np.repeat([width, width + 1], len(table))]
-    values = [pc.list_flatten(table["values"]).to_numpy(), table["length"].to_numpy(), np.ones(len(table))]
+    used, counts = (list_values(table[column].combine_chunks()) for column in ("columns", "counts"))
+    ngrams = vocabulary.features(SparseRows(owners(used.offsets), used.values, counts.values, (len(table), width)))
+    rows = [ngrams.rows, each, each]
+    columns = [ngrams.columns, np.repeat([width, width + 1], len(table))]
+    values = [ngrams.values, table["length"].to_numpy(), np.ones(len(table))]
     return SparseRows(*map(np.concatenate, (rows, columns, values)), (len(table), width + 2)), table["toxic"].to_numpy()
 
 
