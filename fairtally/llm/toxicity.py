@@ -36,6 +36,9 @@ class Training:
     become features. The solver takes texts, again by hash, until they hold ``max_entries`` features in all, and
     never more than ``max_rows``, however many share an id.
     A feature's ratio is taken as if ``prior_uses`` more texts, of both classes in proportion, had the n-gram.
+
+    Toxic texts are rare, which makes a plain fit slow to name one. ``balance`` moves the scores from the
+    sample's odds, at 0, to those of two equally common classes, at 1. More finds more, and flags more clean texts.
     """
 
     max_rows: int = 50_000
@@ -46,6 +49,7 @@ class Training:
     prior_uses: float = 8.0
     l1: float = 0.1
     l2: float = 0.05
+    balance: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -132,6 +136,8 @@ def train_toxicity(
     features, toxic = _design(sample, vocabulary, training)
     l1 = np.append(np.full(len(vocabulary.ngrams), training.l1), [0, 0])
     *weights, length_weight, bias = fit_logistic(features, toxic, l1, training.l2)
+    if 0 < (n_toxic := toxic.sum()) < len(toxic):
+        bias += training.balance * np.log((len(toxic) - n_toxic) / n_toxic)
     used = np.flatnonzero(weights)
     vocabulary = _Vocabulary(vocabulary.ngrams[used], vocabulary.ratios[used])
     # Length may excuse a few hits, but it must never convict a text that is longer than any in the sample.

@@ -52,6 +52,12 @@ def test_unseen_posts_are_told_apart(posts, model):
     assert predicted == {id: int(id % 5 == 0) for id in range(400, 600)}
 
 
+def test_balancing_moves_only_the_bias(posts, model):
+    plain, clean_per_toxic = train_toxicity(*posts, Training(balance=0)), 4
+    assert model.weights == pytest.approx(plain.weights)
+    assert model.bias - plain.bias == pytest.approx(np.log(clean_per_toxic) / 2)
+
+
 def test_a_bounded_sample_still_learns(posts):
     model = train_toxicity(*posts, Training(max_rows=300, max_ngrams=60, max_entries=1_500))
     predicted = by_key(score_toxicity(posts[0], model), "doc_id", "predicted")
