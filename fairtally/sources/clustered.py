@@ -2,7 +2,8 @@
 
 Every row has a *slot*: the number of its lookup, then its ``day`` if the lookup has one, then a hash of the
 lookup's columns. Files are sorted by slot and cut into small pages, which Parquet's page index can skip. A
-lookup of few rows filters on their very slots. One of many still skips the days before its earliest.
+lookup of few keys filters on their very slots, however often it repeats them. One of many still skips the days
+before its earliest.
 """
 
 from collections.abc import Sequence
@@ -31,7 +32,10 @@ def slots_of(wanted: DataFrame | None, lookup: int = 0) -> Column:
     first, end = lookup << _LOOKUP_SHIFT, lookup + 1 << _LOOKUP_SHIFT
     if wanted is not None:
         slots = wanted.dropna().select(slot(wanted.columns, lookup).alias(SLOT))
-        lowest = [row[0] for row in slots.orderBy(SLOT).take(MAX_LISTED_SLOTS + 1)]
+        lowest = _lowest(slots)
+        # Removing repeats takes a shuffle, so it waits until a hot key has crowded the others out of the list.
+        if len(lowest) > MAX_LISTED_SLOTS >= 2 * len(set(lowest)):
+            lowest = _lowest(slots.distinct())
         if len(lowest) <= MAX_LISTED_SLOTS:
             lists = batched(map(str, sorted(set(lowest))), _LIST_LENGTH)
             return F.expr(" OR ".join(f"{SLOT} IN ({', '.join(some)})" for some in lists) or "false")
@@ -39,6 +43,10 @@ def slots_of(wanted: DataFrame | None, lookup: int = 0) -> Column:
     return F.col(SLOT).between(first, end - 1)
 
 
+def _lowest(slots: DataFrame) -> list[int]:
+    return [row[0] for row in slots.orderBy(SLOT).take(MAX_LISTED_SLOTS + 1)]
+
+
 class ClusteredCopy:
     """A copy, in the shared folder, of rows that do not change and are looked up by ``column`` again and again."""
 
