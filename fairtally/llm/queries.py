@@ -7,6 +7,7 @@ from fairtally.llm.chunk_dedup import remove_repeated_chunks
 from fairtally.llm.decontamination import mark_contamination
 from fairtally.llm.frames import read_table
 from fairtally.llm.html_text import extract_main_text
+from fairtally.llm.mixing import Recipe, cycled_weights, plan_copies, word_count
 from fairtally.llm.pii import find_personal_data, train_tagger
 from fairtally.llm.pii_examples import labelled_examples
 from fairtally.llm.pii_rules import KINDS
@@ -15,6 +16,7 @@ from fairtally.llm.simhash import near_duplicate_groups
 from fairtally.llm.suffix_dedup import remove_repeated_passages
 from fairtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from fairtally.llm.vector_search import quantized, top_inner_products
+from fairtally.workspace import materialize
 
 
 def _list_digest(values: Column | str) -> Column:
@@ -108,3 +110,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hexadecimal, and the least id of its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of 150% of the corpus that takes no source more than twice.
+
+    The sources, in order, weigh 5, 2, 1, 5 and so on.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    planned = plan_copies(sized, cycled_weights(sized, (5, 2, 1)), Recipe(scale=1.5, max_epochs=2))
+    taken = F.col("copies") * F.col("size")
+    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")

@@ -8,7 +8,9 @@ from fairtally.llm import queries
 from tests.llm.corpus import prose, rows_of
 
 # Names that the operators use for columns of their own.
-CLASHING = "id doc version score spans ids decoded n_tokens hits fingerprint root salt vector rank toxic size".split()
+CLASHING = (
+    "id doc version score spans ids decoded n_tokens hits fingerprint root salt vector rank toxic size source copies"
+).split()
 TEXT = prose(1, 80)
 TABLES = {
     "documents": (
@@ -33,6 +35,7 @@ N_ROWS = {
     queries.document_tokens: 6,
     queries.benchmark_overlap: 6,
     queries.near_duplicates: 6,
+    queries.source_mix: 6,
     corpus_pipeline.run: 3,
 }
 
