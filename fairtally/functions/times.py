@@ -33,9 +33,14 @@ def day_number(time: Column) -> Column:
     return F.unix_date(time.cast("date"))
 
 
+def time_at(second: Column) -> Column:
+    """The time with this ``second_number``."""
+    return F.expr(_ORIGIN) + second.cast("interval second")
+
+
 def whole_seconds(time: Column) -> Column:
     """Cut off the fraction of a second."""
-    return F.expr(_ORIGIN) + second_number(time).cast("interval second")
+    return time_at(second_number(time))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -1,107 +1,115 @@
 """The phone cooldown carried forward month by month, telling when each customer can next earn points.
 
-All that the rule needs from a customer's past is the last kept application. So a load reads only its own
-month and the stored state, and puts that application at the head of the month's timeline.
+Only a day's earliest application can ever be kept. So the state holds, for each customer, that one application
+and the count of every day, and a late row in any month is merged in by walking those days again. The store also
+keeps the loaded applications by month, which tells a new row from one that was counted already.
 
-Each loaded month is noted with a checksum. If its rows have changed since, because it was still running or a
-row came late, the state goes back to what it was before that month.
+A task that the input does not have is archived, not deleted, and stays as it was loaded.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig, Period
-from fairtally.functions.checksums import checksum, fingerprint
 from fairtally.functions.times import during, month_start
+from fairtally.operators.cooldown import TICK
+from fairtally.operators.joins import difference, join_summary, sieve
 from fairtally.plans.applications import application_cooldown, applications
 from fairtally.plans.tasks import CUSTOMER_KEYS, TASK_TABLES
 from fairtally.sources.files import scratch_folder
 from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import Store, StoreView, open_store
 from fairtally.sources.warehouse import Source, open_warehouse
+from fairtally.workspace import materialize
 
 STATE = KeyedTable(
     "cooldown_state",
     "bank_id bigint, mobile string, n_seen bigint, n_kept bigint, last_kept_task_id bigint, last_kept_date date, "
-    "next_eligible_date date",
+    "next_eligible_date date, days array<struct<applied_at: timestamp_ntz, task_id: bigint, n_seen: bigint>>",
     keys=CUSTOMER_KEYS["mobile"],
-    fan_in=None,
 )
+LOADED = "loaded_applications"
 _LOADED_COLUMNS = (*STATE.keys, "applied_at", "task_id")
+_MAX_STATE_PARTS = 16
 
 
-def loaded_months(store: StoreView) -> dict[date, str]:
-    """The first day of each loaded month, oldest first, with the fingerprint of what was loaded."""
-    return {date.fromisoformat(month): loaded for month, loaded in store.progress.get("months", [])}
+def loaded_months(store: StoreView) -> list[date]:
+    """The first day of each loaded month, oldest first."""
+    return list(map(date.fromisoformat, store.labels(LOADED)))
 
 
-def _fingerprints(tasks: DataFrame, config: CampaignConfig) -> dict[date, str]:
-    sums = tasks.groupBy(month_start(F.col("applied_at"))).agg(checksum(_LOADED_COLUMNS)).collect()
-    return {month: fingerprint(total, config.cooldown_days) for month, total in sorted(sums)}
-
-
-def load_month(store: Store, tasks: DataFrame, month: date, config: CampaignConfig) -> None:
-    """Advance the state by the applications that ``tasks`` has in ``month``. Loading the same ones again does nothing.
-
-    Other rows than were loaded, or a month before the last loaded one, are refused.
-    """
-    period, loaded = Period.month_of(month), loaded_months(store)
-    tasks = tasks.where(during(F.col("applied_at"), period)).select(*_LOADED_COLUMNS)
-    current = _fingerprints(tasks, config).get(period.start)
-    if loaded.get(period.start) == current:
-        return
-    if loaded and period.start <= max(loaded):
-        raise ValueError(f"{month:%Y-%m} cannot be loaded after {max(loaded):%Y-%m}")
-    _load(store, tasks, period.start, current, config)
-
-
-def _load(store: Store, tasks: DataFrame, month: date, made_from: str, config: CampaignConfig) -> None:
-    with store.transaction() as transaction:
-        earlier = STATE.read(transaction, matching=tasks.select(*STATE.keys))
-        STATE.upsert(transaction, _advance(earlier, tasks, config))
-        transaction.progress.setdefault("months", []).append([str(month), made_from])
-
-
-def _take_back_changed_months(store: Store, current: dict[date, str]) -> None:
-    """Months before the first that the input has are archived, not emptied, and stay as they were loaded."""
-    loaded, first = loaded_months(store), min(current, default=date.max)
-    changed = [month for month in loaded | current if month >= first and loaded.get(month) != current.get(month)]
-    n_sound = sum(month < min(changed, default=date.max) for month in loaded)
-    if n_sound < len(loaded):
-        with store.transaction() as transaction:
-            STATE.rewind(transaction, n_sound)
-            del transaction.progress["months"][n_sound:]
-
-
-def _advance(earlier: DataFrame, tasks: DataFrame, config: CampaignConfig) -> DataFrame:
-    heads = earlier.select(
-        *STATE.keys,
-        F.col("last_kept_date").cast("timestamp_ntz").alias("applied_at"),
-        F.col("last_kept_task_id").alias("task_id"),
-        "n_seen",
-        (F.col("n_kept") - 1).alias("n_kept_earlier"),
-    )
-    rows = heads.unionByName(tasks.withColumns({"n_seen": F.lit(1), "n_kept_earlier": F.lit(0)}))
+def _walked(rows: DataFrame, config: CampaignConfig) -> DataFrame:
+    """The state of the customers in ``rows``, each of which stands for ``n_seen`` applications of one day."""
     cooldown = application_cooldown(config)
-    timelines = cooldown.timelines(cooldown.candidates(rows, STATE.keys, n_that_day=F.sum("n_seen")), STATE.keys)
-
-    def total(field: str) -> Column:
-        return F.aggregate(F.col("entries")[field], F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-
+    days = cooldown.candidates(rows, STATE.keys, n_that_day=F.sum("n_seen"))
+    days = days.drop("n_seen").withColumnRenamed("n_that_day", "n_seen")
     last_kept = F.element_at("kept", -1)
     last_kept_date = last_kept["applied_at"].cast("date")
-    return timelines.select(
+    return cooldown.timelines(days, STATE.keys).select(
         *STATE.keys,
-        total("n_that_day").alias("n_seen"),
-        (total("n_kept_earlier") + F.size("kept")).alias("n_kept"),
+        F.aggregate("entries.n_seen", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_seen"),
+        F.size("kept").cast("long").alias("n_kept"),
         last_kept["task_id"].alias("last_kept_task_id"),
         last_kept_date.alias("last_kept_date"),
         F.date_add(last_kept_date, config.cooldown_days).alias("next_eligible_date"),
+        F.transform("entries", lambda entry: entry.dropFields(TICK)).alias("days"),
     )
 
 
+def _days_of(state: DataFrame) -> DataFrame:
+    return state.select(*STATE.keys, F.inline("days"))
+
+
+def _load(store: Store, changes: DataFrame, month: date, config: CampaignConfig) -> None:
+    """Commit one month's ``difference``. Only the customers that it names are walked again."""
+    label, removed = str(month), F.col("removed")
+    customers = changes.select(*STATE.keys).distinct()
+    with store.transaction() as transaction:
+        rows = changes.where(~removed).select(*_LOADED_COLUMNS)
+        if label in store.labels(LOADED):
+            rows = store.read(LOADED, label).join(changes.where(removed), "task_id", "left_anti").unionByName(rows)
+        rows = transaction.put(LOADED, rows.select(*_LOADED_COLUMNS), label)
+        earlier = materialize(STATE.read(store, matching=customers))
+        other_months = _days_of(earlier).where(~during(F.col("applied_at"), Period.month_of(month)))
+        this_month = join_summary(rows, customers, STATE.keys, "left_semi").withColumn("n_seen", F.lit(1))
+        STATE.replace(transaction, earlier, _walked(other_months.unionByName(this_month), config))
+        transaction.progress["cooldown_days"] = config.cooldown_days
+
+
+def load_applications(
+    store: Store, tasks: DataFrame, config: CampaignConfig, seen: DataFrame | None = None, through: date | None = None
+) -> None:
+    """Merge the applications ``tasks`` into the store, a month and a commit at a time, up to that of ``through``.
+
+    They may be of any months, whole or in part. Those loaded before change nothing unless their values differ.
+    ``seen`` has the ``task_id`` of all tasks that were considered; a loaded one among them that ``tasks`` lacks no
+    longer qualifies and is taken back. Under another length of cooldown, all customers are first walked again.
+    """
+    if store.progress.get("cooldown_days", config.cooldown_days) != config.cooldown_days:
+        with store.transaction() as transaction:
+            STATE.upsert(transaction, _walked(_days_of(STATE.read(store)), config))
+            transaction.progress["cooldown_days"] = config.cooldown_days
+
+    tasks = tasks.select(*_LOADED_COLUMNS)
+    changes = tasks.withColumn("removed", F.lit(False))
+    if loaded_months(store):
+        ids = (tasks if seen is None else seen).select("task_id")
+        known = sieve(ids, "task_id")(store.read(LOADED)).join(ids, "task_id", "left_semi")
+        changes = difference(known.select(*_LOADED_COLUMNS), tasks)
+    changes = changes.withColumn("month", month_start(F.col("applied_at")))
+
+    # The joins run once for all months, and each load then reads its own folder.
+    with scratch_folder(store.spark, "months") as scratch:
+        changes.write.partitionBy("month").parquet(scratch.locate("changes"))
+        changes = store.spark.read.schema(changes.schema).parquet(scratch.locate("changes"))
+        for (month,) in sorted(changes.select("month").distinct().collect()):
+            if month <= (through or month):
+                _load(store, changes.where(F.col("month") == month), month, config)
+    STATE.compact(store, _MAX_STATE_PARTS)
+
+
 def cooldown_state_incremental(
     spark: SparkSession,
     source: Source,
@@ -109,23 +117,14 @@ def cooldown_state_incremental(
     output: str | None = None,
     through: date | None = None,
 ) -> DataFrame:
-    """Bring ``<output>/cooldown_state`` up to date, month by month up to that of ``through``, and return it.
+    """Merge the source's tasks into ``<output>/cooldown_state``, up to the month of ``through``, and return it.
 
-    Loading starts at the first month that is new or has changed. Every month is committed on its own, so a
-    restart resumes at the first unfinished one.
+    The result is that of one walk over all tasks that were ever given, each with its latest values. Every month
+    is committed on its own, so a restart resumes at the first unfinished one.
     """
     warehouse = open_warehouse(spark, source)
     warehouse.verify(TASK_TABLES)
     store = open_store(spark, output, "cooldown_state")
-    tasks = applications(warehouse, config).select(*_LOADED_COLUMNS, month_start(F.col("applied_at")).alias("month"))
-
-    # The joins run once for all months, and each load then reads its own folder.
-    with scratch_folder(spark, "months") as scratch:
-        tasks.write.partitionBy("month").parquet(scratch.locate("tasks"))
-        tasks = spark.read.schema(tasks.schema).parquet(scratch.locate("tasks"))
-        current = _fingerprints(tasks, config)
-        _take_back_changed_months(store, current)
-        for month, made_from in current.items():
-            if month not in loaded_months(store) and month <= (through or month):
-                _load(store, tasks.where(F.col("month") == month).drop("month"), month, made_from, config)
-    return STATE.read(store)
+    seen = warehouse["loan_tasks"].withColumnRenamed("id", "task_id")
+    load_applications(store, applications(warehouse, config), config, seen, through)
+    return STATE.read(store).drop("days")

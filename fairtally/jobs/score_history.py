@@ -16,6 +16,7 @@ DAILY_SCORES = KeyedTable(
     "points double, filings bigint, applications bigint, surveys bigint",
     keys=("day", "manager_id"),
 )
+_MAX_PARTS = 8
 
 
 def all_daily_scores(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
@@ -32,6 +33,7 @@ def merge_daily_scores(store: Store, scores: DataFrame) -> DataFrame:
     before = DAILY_SCORES.read(store)
     with store.transaction() as transaction:
         DAILY_SCORES.replace(transaction, before, scores)
+    DAILY_SCORES.compact(store, _MAX_PARTS)
 
     keys, old, new = list(DAILY_SCORES.keys), F.col("old"), F.col("new")
     after = DAILY_SCORES.read(store).select(*keys, F.struct(*TOTALS).alias("new"))

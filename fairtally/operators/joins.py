@@ -21,6 +21,13 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that only ``old`` has, with ``removed`` true, and those that only ``new`` has."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    balance = signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_sign")).where(F.col("_sign") != 0)
+    return balance.withColumn("removed", F.col("_sign") < 0).drop("_sign")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregate with one row per key. A null key matches a null key.
 

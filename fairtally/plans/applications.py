@@ -4,7 +4,7 @@ The two jobs apply the rule differently, and neither result contains the other.
 ID card pass sees only the survivors of the phone pass. The audit judges both over all rows *independently*.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig, Period
@@ -21,6 +21,11 @@ def application_cooldown(config: CampaignConfig) -> Cooldown:
     return Cooldown(config.cooldown_days, "applied_at", "task_id", Grain.CALENDAR)
 
 
+def enters_cooldown() -> Column:
+    """Whether an attributed task is eligible and has a manager and a phone."""
+    return F.col("is_eligible") & F.col("mobile").isNotNull() & F.col("manager_id").isNotNull()
+
+
 def applications(
     warehouse: Warehouse, config: CampaignConfig, through: Period | None = None, tasks: DataFrame | None = None
 ) -> DataFrame:
@@ -31,8 +36,7 @@ def applications(
     through = through or config.since_start
     if tasks is None:
         tasks = attributed(customer_tasks(warehouse, config, up_to_end(F.col("loan_apply_time"), through)), warehouse)
-    made = tasks.where(F.col("is_eligible") & up_to_end(F.col("applied_at"), through))
-    return made.where(F.col("mobile").isNotNull() & F.col("manager_id").isNotNull())
+    return tasks.where(enters_cooldown() & up_to_end(F.col("applied_at"), through))
 
 
 def rewarded_applications(

@@ -26,18 +26,27 @@ def required_listings(warehouse: Warehouse) -> DataFrame:
     return listings.select("version_id", "xy_id", F.col("g_id").alias("group_id")).dropna()
 
 
+def begun_surveys(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
+    """The ``task_id``, survey number and questionnaire version of the tasks whose survey began in the campaign."""
+    begun = F.col("research_apply_id").isNotNull() & (F.col("research_apply_time") >= config.campaign_start)
+    return warehouse["loan_tasks"].where(begun).select(F.col("id").alias("task_id"), "research_apply_id", "version_id")
+
+
 def required_words(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
-    """For each task whose survey began in the campaign, the words of the questions it still has to answer.
+    """For each of the ``begun_surveys``, the words of the questions it still has to answer."""
+    tasks = begun_surveys(warehouse, config).join(exemptions_by_task(warehouse), "task_id", "left")
+    return words_after_exemptions(tasks, warehouse)
+
+
+def words_after_exemptions(tasks: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``required_words`` for tasks that have their exemptions attached.
 
     A question listed in two groups stays ``required`` until both listings are exempted.
     """
-    listings = required_listings(warehouse)
-    questionnaires = listings.groupBy("version_id", word_of(F.col("xy_id")).alias("word")).agg(
+    questionnaires = required_listings(warehouse).groupBy("version_id", word_of(F.col("xy_id")).alias("word")).agg(
         F.bit_or(bit_of(F.col("xy_id"))).alias("listed"),
         F.collect_set(F.struct("xy_id", "group_id")).alias("listings"),
     )
-    begun = F.col("research_apply_id").isNotNull() & (F.col("research_apply_time") >= config.campaign_start)
-    tasks = warehouse["loan_tasks"].where(begun).select(F.col("id").alias("task_id"), "research_apply_id", "version_id")
 
     def add_unless_exempt(word: Column, listing: Column) -> Column:
         question, group = listing["xy_id"], listing["group_id"]
@@ -46,17 +55,13 @@ def required_words(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
 
     remaining = F.aggregate("listings", F.lit(0).cast("long"), add_unless_exempt)
     required = F.when(F.col("exempt_questions").isNull(), F.col("listed")).otherwise(remaining)
-    return (
-        tasks.join(_exemptions_by_task(warehouse, listings), "task_id", "left")
-        .join(questionnaires, "version_id")
-        .select(*SURVEY_WORD, "version_id", required.alias("required"))
-    )
+    return tasks.join(questionnaires, "version_id").select(*SURVEY_WORD, "version_id", required.alias("required"))
 
 
-def _exemptions_by_task(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
+def exemptions_by_task(warehouse: Warehouse) -> DataFrame:
     """Each task's exempt questions and groups. Only listed ones are kept, so the questionnaires bound both sets."""
     targets = ["xy_id", "group_id"]
-    listed = listings.unpivot([], targets, "kind", "target")
+    listed = required_listings(warehouse).unpivot([], targets, "kind", "target")
     exemptions = warehouse["exemptions"].unpivot("task_id", targets, "kind", "target")
     relevant = exemptions.join(listed, ["kind", "target"], "left_semi")
     return relevant.groupBy("task_id").agg(
@@ -84,6 +89,12 @@ def combine_words(*pieces: DataFrame) -> DataFrame:
     return words.groupBy(*SURVEY_WORD).agg(*bitmaps)
 
 
+def bitmap_per_survey(words: DataFrame, name: str) -> DataFrame:
+    """One row per survey, with its combined words of ``required`` or ``answered`` bits listed under that ``name``."""
+    listed = F.sort_array(F.collect_list(F.struct("word", name)))
+    return combine_words(words).groupBy("research_apply_id").agg(listed.alias(name))
+
+
 def rates_from_words(words: DataFrame, *aggregates: Column) -> DataFrame:
     """Count the bits of each survey's combined words. A survey that requires nothing has no rate and no row."""
     counts = words.where(F.col("required") != 0).groupBy("research_apply_id").agg(

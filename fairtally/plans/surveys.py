@@ -25,6 +25,15 @@ def survey_cooldown(config: CampaignConfig) -> Cooldown:
     return Cooldown(config.cooldown_days, "finished_at", "task_id", Grain.ELAPSED)
 
 
+def finished_in_campaign(config: CampaignConfig, start: Column, finish: Column) -> Column:
+    """Whether a survey began in the campaign and has ended."""
+    return (start >= config.campaign_start) & finish.isNotNull()
+
+
+def duration_seconds() -> Column:
+    return seconds_between(F.col("started_at"), F.col("finished_at"))
+
+
 def long_enough(config: CampaignConfig) -> Column:
     return F.col("duration_seconds") > config.min_survey_seconds
 
@@ -43,14 +52,14 @@ def finished_surveys(
     """
 
     def in_time(start: str, finish: str) -> Column:
-        ended = F.col(finish).isNotNull() & up_to_end(F.col(finish), through or config.since_start)
-        return (F.col(start) >= config.campaign_start) & ended
+        ended = up_to_end(F.col(finish), through or config.since_start)
+        return finished_in_campaign(config, F.col(start), F.col(finish)) & ended
 
     if tasks is None:
         tasks = eligible(warehouse, config, in_time("research_apply_time", "research_over_time"))
     else:
         tasks = tasks.where(F.col("is_eligible") & in_time("started_at", "finished_at"))
-    return tasks.withColumn("duration_seconds", seconds_between(F.col("started_at"), F.col("finished_at")))
+    return tasks.withColumn("duration_seconds", duration_seconds())
 
 
 def surveys(

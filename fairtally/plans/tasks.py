@@ -28,27 +28,41 @@ _KEYS = {
 _TIMES = {"loan_apply_time": "applied_at", "research_apply_time": "started_at", "research_over_time": "finished_at"}
 
 
-def admitted(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
-    """Admitted tasks at village banks since the lookback start, with times in whole seconds.
+def applied(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
+    """Tasks in any state at village banks since the lookback start, with times in whole seconds.
 
     ``only`` is a further condition on the stored columns, where it reaches the scan.
     """
-    wanted = (F.col("m_state") == config.admitted_state) & (F.col("loan_apply_time") >= config.lookback_start)
+    wanted = F.col("loan_apply_time") >= config.lookback_start
     tasks = warehouse["loan_tasks"].where(wanted if only is None else wanted & only)
     times = {name: whole_seconds(F.col(stored)) for stored, name in _TIMES.items()}
     named = tasks.withColumns(times).drop(*_TIMES).withColumnsRenamed(_KEYS)
     return named.join(village_banks(warehouse, config), "bank_id")
 
 
+def admitted(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
+    """The ``applied`` tasks that were admitted."""
+    wanted = F.col("m_state") == config.admitted_state
+    return applied(warehouse, config, wanted if only is None else wanted & only)
+
+
+def applicant_details(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
+    """Each ``applicant_id`` with its stored ID card and phone. All but test customers have ``is_eligible`` true."""
+    is_real = (~F.col("name").contains(config.test_marker)).alias("is_eligible")
+    return warehouse["applicants"].select(F.col("id").alias("applicant_id"), *CONTACTS, is_real)
+
+
+def at_real_bank() -> Column:
+    return F.col("bank_id") != NO_BANK
+
+
 def customer_tasks(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
     """The ``admitted`` tasks of known applicants, with their stored ID card and phone.
 
     ``is_eligible`` marks those of real customers at real banks.
     """
-    is_real = (~F.col("name").contains(config.test_marker)).alias("is_eligible")
-    applicants = warehouse["applicants"].select(F.col("id").alias("applicant_id"), *CONTACTS, is_real)
-    tasks = admitted(warehouse, config, only).join(applicants, "applicant_id")
-    return tasks.withColumn("is_eligible", F.col("is_eligible") & (F.col("bank_id") != NO_BANK))
+    tasks = admitted(warehouse, config, only).join(applicant_details(warehouse, config), "applicant_id")
+    return tasks.withColumn("is_eligible", F.col("is_eligible") & at_real_bank())
 
 
 def eligible(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
@@ -56,17 +70,19 @@ def eligible(warehouse: Warehouse, config: CampaignConfig, only: Column | None =
     return customer_tasks(warehouse, config, only).where("is_eligible")
 
 
-def attributed(tasks: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add ``manager_id``, who brought the application in, and the scanned code's name and label.
+def marketing_manager() -> Column:
+    """Who brought an application in: the code's owner (``owner_id``) if one was scanned, or else the task's manager.
 
-    That is the code's owner if one was scanned, or else the task's own manager. An unknown or ownerless
-    code credits nobody: there is no falling back.
+    An unknown or ownerless code credits nobody: there is no falling back.
     """
+    return F.when(F.col("qr_id").isNull(), F.col("task_manager_id")).otherwise(F.col("owner_id"))
+
+
+def attributed(tasks: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ``marketing_manager`` as ``manager_id``, and the scanned code's name and label."""
     names = {"id": "qr_id", "user_id": "owner_id", "name": "qr_name"}
     codes = warehouse["qr_codes"].select(*names, "label").withColumnsRenamed(names)
-    coded = look_up_optional(tasks, codes, "qr_id", spread="task_id")
-    manager = F.when(F.col("qr_id").isNull(), F.col("task_manager_id")).otherwise(F.col("owner_id"))
-    return coded.withColumn("manager_id", manager)
+    return look_up_optional(tasks, codes, "qr_id", spread="task_id").withColumn("manager_id", marketing_manager())
 
 
 def task_history(warehouse: Warehouse, config: CampaignConfig, through: Period) -> DataFrame:

@@ -4,12 +4,19 @@ Rows may arrive in any order and none is dropped for being late, so there are no
 corrects the stored result instead.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from fairtally.streaming.completion import SurveyProgress
 from fairtally.streaming.filings import AddressCapCounts, BurstAlerts, FirstFilingRegister
 from fairtally.streaming.leaderboard import LiveLeaderboard
 from fairtally.streaming.live import LiveJob
 from fairtally.streaming.tasks import CooldownVerdicts, QrProgress, TaskIntake
 
+# The rules travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LIVE_JOBS: dict[str, type[LiveJob]] = {
     "task_intake": TaskIntake,
     "cooldown_verdicts": CooldownVerdicts,

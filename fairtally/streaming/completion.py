@@ -3,49 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.config import WEEKLY, CampaignConfig
-from fairtally.plans.completion import ANSWER_TABLES, all_answer_bits, combine_words, rates_from_words, required_words
+from fairtally.functions.bitmaps import holds, word_of
+from fairtally.operators.joins import stacked
+from fairtally.plans.completion import ANSWER_TABLES, bitmap_per_survey, required_words
 from fairtally.plans.surveys import complete_enough
-from fairtally.sources.clustered import ClusteredCopy
 from fairtally.sources.keyed import KeyedTable
-from fairtally.sources.store import StoreView, Transaction
-from fairtally.sources.warehouse import Warehouse
 from fairtally.streaming.live import LiveJob
-from fairtally.workspace import materialize
-
-SURVEY_PROGRESS = KeyedTable(
-    "survey_progress",
-    "research_apply_id bigint, n_required bigint, n_answered bigint, finish_rate double, completion_ok boolean, "
-    "words array<struct<word: bigint, answered: bigint>>",
-    keys=("research_apply_id",),
-)
+from fairtally.streaming.lookups import Lookup, Lookups
+from fairtally.streaming.state import pre_aggregate
 
 
 class SurveyProgress(LiveJob):
     """The finish rate of every survey that has an answer to a required question.
 
-    A survey's answers are kept as bitmap words, so a question counts once however often it is sent.
+    The state is each survey's set of such questions, so it is no larger than the questionnaire, and a question
+    counts once however often it is sent.
     """
 
     follows = tuple(ANSWER_TABLES)
-
-    def __init__(self, warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> None:
-        super().__init__(warehouse, config)
-        self._required = ClusteredCopy(combine_words(required_words(warehouse, config)), "research_apply_id")
-
-    def rows(self) -> DataFrame:
-        return all_answer_bits(self.warehouse)
-
-    def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        arrivals = materialize(combine_words(batch))
-        surveys = arrivals.select("research_apply_id")
-        stored = SURVEY_PROGRESS.read(transaction, matching=surveys).select("research_apply_id", F.inline("words"))
-        required = self._required.around(surveys).join(surveys, "research_apply_id", "left_semi")
-        words = combine_words(stored, arrivals, required)
-        rates = rates_from_words(words, F.collect_list(F.struct("word", "answered")).alias("words"))
-        started = rates.where(F.col("n_answered") > 0)
-        SURVEY_PROGRESS.upsert(transaction, started.withColumn("completion_ok", complete_enough(self.config)))
-
-    @staticmethod
-    def result(store: StoreView) -> DataFrame:
-        return SURVEY_PROGRESS.read(store).drop("words")
+    table = KeyedTable(
+        "survey_progress",
+        "research_apply_id bigint, n_required bigint, n_answered bigint, finish_rate double, completion_ok boolean",
+        keys=("research_apply_id",),
+    )
+
+    def updates(self, lookups: Lookups) -> DataFrame:
+        (survey,) = self.table.keys
+        answers = stacked(
+            self.warehouse[table].select(F.col("research_id").alias(survey), F.col(question).alias("question"))
+            for table, question in ANSWER_TABLES.items()
+        )
+        required = bitmap_per_survey(required_words(self.warehouse, self.config), "required")
+        sent = pre_aggregate(answers.dropna(), [survey], questions=("distinct", "question"))
+        words = F.map_from_entries("required")
+        counted = F.filter("questions", lambda question: holds(words[word_of(question)], question))
+        n_required = F.aggregate(F.map_values(words), F.lit(0), lambda total, word: total + F.bit_count(word))
+        answered = lookups.join(sent, Lookup("required_questions", required, survey)).select(
+            survey, n_required.alias("n_required"), counted.alias("questions")
+        )
+        progress = answered.select(survey, "n_required", F.explode("questions").alias("question")).groupBy(survey).agg(
+            F.max("n_required").alias("n_required"), F.size(F.collect_set("question")).alias("n_answered")
+        )
+        rated = progress.withColumn("finish_rate", F.col("n_answered") / F.col("n_required"))
+        return rated.withColumn("completion_ok", complete_enough(self.config))

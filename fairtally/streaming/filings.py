@@ -1,125 +1,94 @@
 """Live jobs that follow ``filings``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.operators.bursts import merge_runs, short_runs
+from fairtally.functions.times import day_number, second_number, time_at
+from fairtally.operators.bursts import merge_runs
+from fairtally.operators.joins import stacked
 from fairtally.operators.per_key import first_per_key
 from fairtally.plans.filings import ADDRESS_KEY, FILING_ORDER, scorable_filings
 from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import StoreView, Transaction
+from fairtally.streaming.bursts import daily_runs
 from fairtally.streaming.live import LiveJob
-from fairtally.workspace import concurrently, materialize
-
-CREATOR_DAY = ("c_user", "day")
-
-REGISTER = KeyedTable(
-    "register",
-    "phone string, filing_id bigint, c_user string, created_at timestamp_ntz, n_repeats bigint",
-    keys=("phone",),
-)
-RUNS = KeyedTable(
-    "runs",
-    "c_user string, day date, started_at timestamp_ntz, ended_at timestamp_ntz, n_rows bigint",
-    keys=("c_user", "started_at"),
-    found_by=(CREATOR_DAY,),
-)
-ADDRESS_DAYS = KeyedTable(
-    "address_days",
-    "c_user string, address string, day date, uses bigint",
-    keys=(*ADDRESS_KEY, "day"),
-    found_by=(ADDRESS_KEY,),
-)
-DAILY_COUNTS = KeyedTable(
-    "daily_counts",
-    "c_user string, day date, n_passing bigint, n_over_cap bigint, n_no_address bigint",
-    keys=("c_user", "day"),
-)
+from fairtally.streaming.lookups import Lookups
+from fairtally.streaming.per_key import FrequencyCap
+from fairtally.streaming.state import pre_aggregate
 
 
 class FirstFilingRegister(LiveJob):
     """Who filed each phone first. An earlier filing that arrives late takes the phone over."""
 
     follows = ("filings",)
-    aggregates = True
+    table = KeyedTable(
+        "register",
+        "phone string, filing_id bigint, c_user string, created_at timestamp_ntz, n_repeats bigint",
+        keys=("phone",),
+    )
 
-    def rows(self) -> DataFrame:
+    def updates(self, lookups: Lookups) -> DataFrame:
         filings = scorable_filings(self.warehouse, self.config).select("phone", *FILING_ORDER, "c_user")
         return first_per_key(filings, ["phone"], FILING_ORDER, n_repeats=F.count("*") - 1)
 
-    def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        REGISTER.upsert(transaction, batch)
-
-    @staticmethod
-    def result(store: StoreView) -> DataFrame:
-        return REGISTER.read(store)
-
 
 class BurstAlerts(LiveJob):
     """Runs of two or more filings that a creator entered in quick succession, including runs still open.
 
-    Lone filings are stored as runs too, since a late row can extend them or bridge two runs into one. Stored runs
-    end at midnight, so a batch redoes only its creators' own days; reading joins them up again.
+    The table lists each creator's runs by day. Reading joins those that go on past midnight.
     """
 
     follows = ("filings",)
-
-    def rows(self) -> DataFrame:
-        return scorable_filings(self.warehouse, self.config).select("c_user", "created_at")
+    table = KeyedTable(
+        "runs",
+        "c_user string, day date, runs array<struct<started_at timestamp_ntz, ended_at timestamp_ntz, n_rows bigint>>",
+        keys=("c_user", "day"),
+    )
+
+    def updates(self, lookups: Lookups) -> DataFrame:
+        filings = scorable_filings(self.warehouse, self.config).withColumn("second", second_number(F.col("created_at")))
+        timed = F.transform(
+            "runs",
+            lambda run: F.struct(
+                time_at(run["first"]).alias("started_at"),
+                time_at(run["last"]).alias("ended_at"),
+                run["n_rows"].alias("n_rows"),
+            ),
+        )
+        days = daily_runs(filings, ["c_user"], self.config.burst_seconds)
+        return days.withColumns({"day": time_at(F.col("day")).cast("date"), "runs": timed})
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        seconds = self.config.burst_seconds
-        pieces = short_runs(batch, ["c_user"], ["created_at"], seconds)
-        pieces = materialize(pieces.withColumn("day", F.col("started_at").cast("date")))
-        stored = RUNS.read(transaction, matching=pieces.select(*CREATOR_DAY))
-        RUNS.replace(transaction, stored, merge_runs(stored.unionByName(pieces), CREATOR_DAY, seconds))
-        transaction.progress["burst_seconds"] = seconds
-
-    @staticmethod
-    def result(store: StoreView) -> DataFrame:
-        runs = merge_runs(RUNS.read(store), ["c_user"], store.progress.get("burst_seconds", 0))
+        super().apply(transaction, batch)
+        transaction.progress["burst_seconds"] = self.config.burst_seconds
+
+    @classmethod
+    def result(cls, store: StoreView) -> DataFrame:
+        pieces = cls.table.read(store).select("c_user", F.inline("runs"))
+        runs = merge_runs(pieces, ["c_user"], store.progress.get("burst_seconds", 0))
         return runs.where(F.col("n_rows") > 1).withColumnRenamed("n_rows", "n_filings")
 
 
 class AddressCapCounts(LiveJob):
     """Each creator's daily filings that pass the address cap, exceed it, or have no address.
 
-    Uses are stored per address and day, so the use that breaks the cap can move the earlier ones over on
-    their own days.
+    The use that breaks the cap moves the earlier ones over on their own days.
     """
 
     follows = ("filings",)
-
-    def rows(self) -> DataFrame:
-        filings = scorable_filings(self.warehouse, self.config).where(F.col("c_user").isNotNull())
-        return filings.select(*ADDRESS_KEY, F.col("created_at").cast("date").alias("day"))
-
-    def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        arrivals = materialize(batch.groupBy(*ADDRESS_DAYS.keys).agg(F.count("*").alias("uses")))
-        stored = ADDRESS_DAYS.read(transaction, matching=arrivals.select(*ADDRESS_KEY))
-        pooled = stored.withColumn("before", F.col("uses")).union(arrivals.withColumn("before", F.lit(0)))
-        days = pooled.groupBy(*ADDRESS_DAYS.keys).agg(F.sum("before").alias("before"), F.sum("uses").alias("uses"))
-        shifts = {"added": F.col("uses") - F.col("before"), "passed": self._passing("uses") - self._passing("before")}
-        changed = materialize(days.withColumns(shifts).where((F.col("added") != 0) | (F.col("passed") != 0)))
-
-        has_address = F.col("address").isNotNull()
-        corrections = changed.select(
-            *DAILY_COUNTS.keys,
-            F.when(has_address, F.col("passed")).otherwise(0).alias("n_passing"),
-            F.when(has_address, F.col("added") - F.col("passed")).otherwise(0).alias("n_over_cap"),
-            F.when(has_address, 0).otherwise(F.col("added")).alias("n_no_address"),
-        )
-        updates = [
-            lambda: ADDRESS_DAYS.upsert(transaction, changed.where(has_address)),
-            lambda: DAILY_COUNTS.add(transaction, corrections),
-        ]
-        concurrently(transaction.spark, updates)
-
-    @staticmethod
-    def result(store: StoreView) -> DataFrame:
-        return DAILY_COUNTS.read(store)
-
-    def _passing(self, uses: str) -> Column:
-        """A day's ``uses`` of an address if those of all its days stay within the cap, or else 0."""
-        within_cap = F.sum(uses).over(Window.partitionBy(*ADDRESS_KEY)) <= self.config.max_address_uses
-        return F.when(within_cap, F.col(uses)).otherwise(0)
+    table = KeyedTable(
+        "daily_counts",
+        "c_user string, day date, n_passing bigint, n_over_cap bigint, n_no_address bigint",
+        keys=("c_user", "day"),
+    )
+
+    def updates(self, lookups: Lookups) -> DataFrame:
+        filings = scorable_filings(self.warehouse, self.config).dropna(subset="c_user")
+        filings = filings.withColumn("holder", day_number(F.col("created_at")).cast("long"))
+        uses = pre_aggregate(filings.dropna(subset="address"), [*ADDRESS_KEY, "holder"], n=("count", "filing_id"))
+        cap = FrequencyCap(self.config.max_address_uses)
+        moves = cap.over(uses, ADDRESS_KEY, "n", "holder", F.col("n").alias("amount"))
+        blank = filings.where(F.col("address").isNull()).select("c_user", "holder", F.lit(1).alias("blank"))
+        counts = {"n_passing": "within", "n_over_cap": "over", "n_no_address": "blank"}
+        days = stacked([moves, blank]).groupBy("c_user", F.date_from_unix_date("holder").alias("day"))
+        return days.agg(*(F.sum(F.coalesce(moved, F.lit(0))).alias(name) for name, moved in counts.items()))

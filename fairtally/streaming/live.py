@@ -1,44 +1,54 @@
-"""Running a stream so that every batch changes a store exactly once."""
+"""Running a stream so that every batch changes its stored result exactly once."""
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fairtally.config import WEEKLY, CampaignConfig
+from fairtally.config import WEEKLY, CampaignConfig, ConfigError, Mode
+from fairtally.functions.checksums import fingerprint
+from fairtally.sources.files import Folder
+from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import Store, StoreView, Transaction
 from fairtally.sources.warehouse import Warehouse
+from fairtally.streaming.lookups import MAX_BROADCAST_BYTES, Lookups
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class LiveJob(ABC):
-    """Keeps a stored result current. In its warehouse, the tables that it ``follows`` have to be streams."""
+    """Keeps its ``table`` current. In its warehouse, the tables that it ``follows`` have to be streams.
+
+    All that a job remembers lies in Spark's state store. The table is an output, which no batch reads.
+    """
 
     follows: ClassVar[tuple[str, ...]]
-    # Whether ``rows`` is a streaming aggregation, whose batches are the groups that changed.
-    aggregates: ClassVar[bool] = False
+    table: ClassVar[KeyedTable]
 
-    def __init__(self, warehouse: Warehouse, config: CampaignConfig = WEEKLY) -> None:
+    def __init__(
+        self, warehouse: Warehouse, config: CampaignConfig = WEEKLY, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> None:
         if static := [table for table in self.follows if not warehouse[table].isStreaming]:
             raise ValueError(f"{type(self).__name__} needs a stream of {' and '.join(static)}")
         self.warehouse = warehouse
-        self.config = config
+        self.config = replace(config, period=config.contest, mode=Mode.WEEKLY)
+        self._max_broadcast_bytes = max_broadcast_bytes
 
     @abstractmethod
-    def rows(self) -> DataFrame:
-        """The stream, cut down to the rows and columns that ``apply`` needs."""
+    def updates(self, lookups: Lookups) -> DataFrame:
+        """A stream whose batches are the rows of ``table`` that are new or have changed."""
 
-    @abstractmethod
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        """Work one batch of ``rows`` into the stored tables."""
+        """Store one batch of ``updates``. Reading it advances the state, so it is read once and to its end."""
+        self.table.upsert(transaction, batch)
 
-    @staticmethod
-    @abstractmethod
-    def result(store: StoreView) -> DataFrame:
+    @classmethod
+    def result(cls, store: StoreView) -> DataFrame:
         """The result as of the last batch. Any session can read it, also while the job is running."""
+        return cls.table.read(store)
 
     def start(self, folder: str, **trigger: Any) -> StreamingQuery:
         """Keep the store in ``folder`` current. Starting again on the same folder resumes where it stopped.
@@ -46,7 +56,10 @@ class LiveJob(ABC):
         A batch's number is committed together with its changes. If Spark offers the batch again, because
         it stopped before noting that the batch was done, the store already knows it.
         """
-        store = Store(self.warehouse.spark, folder)
+        spark, rules = self.warehouse.spark, fingerprint(self.config)
+        store = Store(spark, folder)
+        if store.progress.get("rules", rules) != rules:
+            raise ConfigError(f"{folder} was made under other rules; start in a new output folder")
 
         def handle(batch: DataFrame, number: int) -> None:
             done = store.progress.get("batch", -1)
@@ -55,17 +68,17 @@ class LiveJob(ABC):
             if number > done:
                 with store.transaction() as transaction:
                     self.apply(transaction, batch)
-                    transaction.progress["batch"] = number
-            elif self.aggregates:
-                # Spark saves the state of an aggregation only while its batch is being read.
+                    transaction.progress.update(batch=number, rules=rules)
+            else:
+                # Spark saves a batch's state only while the batch is being read.
                 batch.write.format("noop").mode("append").save()
 
-        if self.aggregates and self.warehouse.spark.conf.get(_STATE_STORE, None) is None:
-            # Nothing ever leaves the state, and Spark's default store would hold all of it on the heap.
-            self.warehouse.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        writer = self.rows().writeStream.outputMode("update" if self.aggregates else "append").foreachBatch(handle)
-        writer = writer.option("checkpointLocation", f"{folder}/_stream")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        if spark.conf.get(_STATE_STORE, None) is None:
+            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        resumed = bool(Folder(spark, folder).children("_stream/offsets"))
+        updates = self.updates(Lookups(spark, f"{folder}/_lookups", resumed, self._max_broadcast_bytes))
+        writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_stream")
+        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(handle).start()
 
     def catch_up(self, folder: str) -> DataFrame:
         """Work through everything that has arrived so far, stop, and return the result."""

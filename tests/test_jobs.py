@@ -5,7 +5,7 @@ The roster sheets, with their mangled ids, are made up for the tests.
 
 import csv
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from fairtally.definitions import sql_definition
 from fairtally.jobs.audit import audit_run
 from fairtally.jobs.backfill import leaderboard_backfill, publish_weeks
 from fairtally.jobs.conformance import filing_conformance
-from fairtally.jobs.cooldown_state import cooldown_state_incremental, load_month, loaded_months
+from fairtally.jobs.cooldown_state import LOADED, cooldown_state_incremental, loaded_months
 from fairtally.jobs.export import audit_csv_export, read_export
 from fairtally.jobs.roster import ROSTER_HEADER, load_roster, write_roster_sheet
 from fairtally.jobs.score_history import DAILY_SCORES, update_score_history
@@ -27,6 +27,7 @@ from fairtally.plans.applications import applications
 from fairtally.sources.schemas import TABLES, SchemaError
 from fairtally.sources.store import ConflictError, NotPublishedError, Store
 from fairtally.sources.warehouse import ParquetFolder
+from tests.campaign import IN_ORDER, task
 from tests.support import assert_equals_sql, bag, values
 
 WEEK_END = "2019-12-22"
@@ -233,32 +234,40 @@ def test_merging_scores_inserts_updates_and_deletes_and_can_be_repeated(spark, w
     assert_equals_sql(stored, messy, sql_definition("all_daily_scores"))
 
 
-def test_the_cooldown_state_resumes_without_the_months_it_has_loaded(spark, warehouse, messy, tmp_path):
-    cooldown_state_incremental(spark, warehouse, output=tmp_path, through=date(2019, 11, 15))
-    store = Store(spark, tmp_path / "cooldown_state")
-    assert list(loaded_months(store)) == [date(2019, 9, 1), date(2019, 10, 1), date(2019, 11, 1)]
-    load_month(store, applications(warehouse, WEEKLY), date(2019, 10, 1), WEEKLY)
-    with pytest.raises(ValueError, match="2019-10 cannot be loaded after 2019-11"):
-        load_month(store, applications(warehouse, WEEKLY).where("task_id % 2 = 0"), date(2019, 10, 1), WEEKLY)
-
-    later_only = warehouse.replacing(loan_tasks=warehouse["loan_tasks"].where("loan_apply_time >= '2019-11-01'"))
-    state = cooldown_state_incremental(spark, later_only, output=tmp_path)
-    assert_equals_sql(state, messy, sql_definition("cooldown_state_incremental"))
+def with_tasks(warehouse, condition):
+    return warehouse.replacing(loan_tasks=warehouse["loan_tasks"].where(condition))
 
 
-def test_the_cooldown_state_takes_in_the_rest_of_a_month_and_late_rows(spark, warehouse, early, messy, tmp_path):
-    def parts() -> list[str]:
+def test_the_cooldown_state_resumes_and_takes_late_rows_into_archived_months(spark, warehouse, messy, tmp_path):
+    def month_folders() -> dict[date, str]:
         store = Store(spark, tmp_path / "cooldown_state")
-        return [store.locate("cooldown_state", label) for label in store.labels("cooldown_state")]
-
-    late = applications(warehouse, WEEKLY).where("month(applied_at) = 10").first().task_id
-    lacking = [one.replacing(loan_tasks=one["loan_tasks"].where(F.col("id") != late)) for one in (early, warehouse)]
-    history, n_seen = [], []
-    for source in (*lacking, warehouse, warehouse):
-        state = cooldown_state_incremental(spark, source, output=tmp_path)
-        history.append(parts())
-        n_seen.append(sum(values(state, "n_seen")))
+        return {month: store.locate(LOADED, str(month)) for month in loaded_months(store)}
+
+    late = applications(warehouse, WEEKLY).agg(F.min_by("task_id", "applied_at")).first()[0]
+    punctual = with_tasks(warehouse, f"id <> {late} AND loan_apply_time < '2019-11-20'")
+    cooldown_state_incremental(spark, punctual, output=tmp_path, through=date(2019, 10, 15))
+    assert list(month_folders()) == [date(2019, 9, 1), date(2019, 10, 1)]
+    cooldown_state_incremental(spark, punctual, output=tmp_path)
+    before = month_folders()
+
+    rest = with_tasks(warehouse, f"id = {late} OR loan_apply_time >= '2019-11-10'")
+    state = cooldown_state_incremental(spark, rest, output=tmp_path)
     assert_equals_sql(state, messy, sql_definition("cooldown_state_incremental"))
-    assert n_seen[0] < n_seen[1] == n_seen[2] - 1
-    # September to November outlast the rest of December, September outlasts the late row, and then all stay.
-    assert [len(set(before) & set(after)) for before, after in zip(history, history[1:])] == [3, 1, len(history[-1])]
+    assert [month.month for month, _ in before.items() & month_folders().items()] == [10]
+
+    published = sorted(tmp_path.rglob("*"))
+    for again in ("month(loan_apply_time) = 10", "id % 2 = 0", "false", "true"):
+        assert bag(cooldown_state_incremental(spark, with_tasks(warehouse, again), output=tmp_path)) == bag(state)
+    assert sorted(tmp_path.rglob("*")) == published
+
+
+def test_the_cooldown_state_follows_corrected_tasks_and_another_length(spark, folder_of, tmp_path):
+    def state(*tasks, config=WEEKLY) -> list[tuple]:
+        stored = cooldown_state_incremental(spark, folder_of(**IN_ORDER, loan_tasks=tasks), config, tmp_path)
+        return sorted(map(tuple, stored.select("n_seen", "n_kept", "last_kept_task_id").collect()))
+
+    september, november = task(1, datetime(2019, 9, 5)), task(2, datetime(2019, 11, 5), customer_id=1)
+    assert state(september, november, task(3, datetime(2019, 9, 9))) == [(1, 1, 3), (2, 1, 1)]
+    moved, withdrawn = november | {"loan_apply_time": datetime(2019, 12, 14)}, task(3, m_state=6)
+    assert state(moved, withdrawn) == [(2, 2, 2)]
+    assert state(config=replace(WEEKLY, cooldown_days=101)) == [(2, 1, 1)]

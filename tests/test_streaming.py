@@ -4,9 +4,11 @@ All people and phone numbers are made up for the tests.
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,27 +17,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairtally.analysis.filing_patterns import first_filing_per_phone
-from fairtally.config import WEEKLY
+from fairtally.config import WEEKLY, ConfigError
 from fairtally.plans.applications import application_cooldown, applications
 from fairtally.plans.completion import finish_rates
 from fairtally.plans.filings import scorable_filings
 from fairtally.plans.milestones import milestone_codes
 from fairtally.plans.scores import score_days
 from fairtally.plans.tasks import attributed, eligible
+from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import Store
 from fairtally.sources.warehouse import ParquetFolder, Warehouse, read_stream
 from fairtally.streaming import LIVE_JOBS
 from fairtally.streaming.live import LiveJob
+from fairtally.streaming.lookups import Lookup, Lookups
 from tests.campaign import IN_ORDER, filing, question, surveyed, task
 from tests.messy import messy_tables
 from tests.support import bag, by_key, task_totals, write_table
 
+BATCH_ROWS = 10_000
+
 
 class Feed:
     """Delivers rows to a live job's inboxes. Every run starts the job afresh, as after a restart."""
 
-    def __init__(self, warehouse: Warehouse, name: str, folder: Path) -> None:
-        self.make_job, self.tables = LIVE_JOBS[name], LIVE_JOBS[name].follows
+    def __init__(self, warehouse: Warehouse, name: str, folder: Path, **options) -> None:
+        self.make_job, self.tables = partial(LIVE_JOBS[name], **options), LIVE_JOBS[name].follows
         self.warehouse, self.folder, self.store = warehouse, folder, str(folder / "store")
         for table in self.tables:
             (folder / table).mkdir()
@@ -129,9 +135,17 @@ def crashing_before_its_commit(job: LiveJob) -> LiveJob:
     return job
 
 
+def side_by_side(request, tmp_path_factory, run: Callable[[str, Path], object]) -> Iterator[dict[str, Future]]:
+    """Runs the jobs for which the selected tests ask this fixture, several at a time."""
+    asking = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = [item.callspec.params["name"] for item in reversed(asking)]
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
+
+
 @pytest.fixture(scope="module")
 def replays(request, spark, messy, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    """Replays the messy tables through the selected jobs, several at a time."""
+    """Replays the messy tables through the selected jobs."""
     tables, warehouse = messy_tables(seed=1), ParquetFolder(spark, messy)
 
     def replay(name: str, folder: Path):
@@ -146,9 +160,7 @@ def replays(request, spark, messy, tmp_path_factory) -> Iterator[dict[str, Futur
         result = feed.deliver(**{table: rows[:12] for table, rows in third.items()}).run()
         return bag(result), bag(BATCH_VERSIONS[name](warehouse))
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "replays" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {name: pool.submit(replay, name, tmp_path_factory.mktemp(name)) for name in reversed(selected)}
+    yield from side_by_side(request, tmp_path_factory, replay)
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
@@ -185,26 +197,94 @@ def test_a_batch_that_was_committed_but_not_acknowledged_counts_once(feed, monke
     assert [row[count] for row in live.deliver(filings=copies[2:]).run().collect()] == [expected]
 
 
-@pytest.mark.parametrize("name", LIVE_JOBS)
-def test_a_batch_of_one_row_reads_a_small_fraction_of_what_came_before(spark, data_dir, tmp_path, name):
+@pytest.fixture(scope="module")
+def late_batches(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Gives each job two batches from all over the campaign, the first one's output being unreadable for the second."""
     folder = data_dir / "sf0.1"
     warehouse = ParquetFolder(spark, folder)
-    live, n_before, newcomers = Feed(warehouse, name, tmp_path), 0, {}
-    counted = {
-        "loan_tasks": lambda: attributed(eligible(warehouse, WEEKLY), warehouse).dropna().select("task_id"),
-        "filings": lambda: scorable_filings(warehouse, WEEKLY).dropna().select("filing_id"),
-    }
-    for table in live.tables:
-        rows = pq.read_table(folder / f"{table}.parquet")
-        pq.write_table(rows, tmp_path / table / "history.parquet")
-        n_before += len(rows)
-        model = rows["id"].index(counted[table]().tail(1)[0][0]).as_py() if table in counted else 0
-        newcomers[table] = [rows.slice(model, 1).to_pylist()[0] | {"id": 1}]
-    job = live.job()
-    job.catch_up(live.store)
-    live.deliver(**newcomers)
-    totals = task_totals(spark, lambda: job.start(live.store, availableNow=True).awaitTermination())
-    assert 0 < totals["read"] < min(n_before, 120_000) / 20
+
+    def run(name: str, inboxes: Path):
+        live, store = Feed(warehouse, name, inboxes), inboxes / "store"
+        for table in live.tables:
+            rows = pq.read_table(folder / f"{table}.parquet")
+            rows = rows.take(random.Random(1).sample(range(len(rows)), 2 * BATCH_ROWS))
+            for number in range(2):
+                pq.write_table(rows.slice(number * BATCH_ROWS, BATCH_ROWS), inboxes / table / f"{number}.parquet")
+        job = live.job()
+
+        def apply_blindly(transaction, batch):
+            stored = {path: path.read_bytes() for path in store.rglob("*.parquet")}
+            for path in stored:
+                path.write_bytes(b"spoilt for the test")
+            type(job).apply(job, transaction, batch)
+            for path, content in stored.items():
+                path.write_bytes(content)
+
+        job.apply = apply_blindly
+        (query := job.start(live.store, availableNow=True)).awaitTermination()
+        delivered = warehouse.replacing(**{table: spark.read.parquet(str(inboxes / table)) for table in live.tables})
+        return query.recentProgress[1], bag(job.result(Store(spark, store))), bag(BATCH_VERSIONS[name](delivered))
+
+    yield from side_by_side(request, tmp_path_factory, run)
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_a_batch_of_thousands_of_late_keys_reads_no_stored_table(late_batches, name):
+    progress, live, batch = late_batches[name].result()
+    assert live == batch
+    # Few tasks come by a channel or referral code.
+    n_keys = 500 if name == "qr_progress" else 5_000
+    assert max(operator.numRowsUpdated for operator in progress.stateOperators) > n_keys
+
+
+class PricedTasks(LiveJob):
+    """Looks up a price for each task's applicant."""
+
+    follows = ("loan_tasks",)
+    table = KeyedTable("priced", "id bigint, price bigint", keys=("id",))
+
+    def updates(self, lookups: Lookups) -> DataFrame:
+        tasks = self.warehouse["loan_tasks"].select("id", "customer_id")
+        return lookups.join(tasks, Lookup("prices", self.prices, "customer_id"), spread="id")
+
+
+def test_a_table_too_large_to_broadcast_is_read_once_and_then_only_its_changes(spark, feed):
+    live, prices = feed("task_intake"), spark.range(3_000).selectExpr("id AS customer_id", "10 * id AS price")
+    job = PricedTasks(live.job().warehouse, max_broadcast_bytes=1_000)
+    job.prices = prices
+    query = job.start(live.store)
+    try:
+        query.processAllAvailable()
+        arrivals = [task(number, customer_id=[7, None, number][number % 3]) for number in range(2_900, 3_200)]
+        totals = task_totals(spark, lambda: live.deliver(loan_tasks=arrivals) and query.processAllAvailable())
+    finally:
+        query.stop()
+    assert totals["read"] == 2 * len(arrivals)
+    expected = {row["id"]: 10 * row["customer_id"] if row["customer_id"] in range(3_000) else None for row in arrivals}
+
+    job.prices = prices.where("customer_id > 2").union(spark.sql("VALUES (2, 5), (3000, 6)"))
+    live.deliver(loan_tasks=[task(1), task(2), task(3), task(4, customer_id=3_000)])
+    assert by_key(job.catch_up(live.store), "id", "price") == expected | {1: None, 2: 5, 3: 30, 4: 6}
+    assert sum(pq.read_metadata(path).num_rows for path in Path(live.store, "_lookups").rglob("*.parquet")) == 3_004
+
+
+@pytest.fixture(scope="module")
+def unbroadcast(request, spark, messy, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    tables, warehouse = messy_tables(seed=1), ParquetFolder(spark, messy)
+
+    def run(name: str, folder: Path):
+        live = Feed(warehouse, name, folder, max_broadcast_bytes=0)
+        for start in range(2):
+            live.deliver(**{table: tables[table][start::2] for table in live.tables})
+        return bag(live.run()), bag(BATCH_VERSIONS[name](warehouse))
+
+    yield from side_by_side(request, tmp_path_factory, run)
+
+
+@pytest.mark.parametrize("name", ["cooldown_verdicts", "survey_progress", "live_leaderboard"])
+def test_lookups_in_the_state_give_the_same_result(unbroadcast, name):
+    live, batch = unbroadcast[name].result()
+    assert live == batch
 
 
 def test_the_register_keeps_its_state_off_the_heap(feed):
@@ -239,6 +319,14 @@ def test_a_store_that_is_ahead_of_its_stream_is_refused(spark, feed):
         live.run()
 
 
+def test_a_restart_under_other_rules_is_refused(feed):
+    live = feed("first_filing_register").deliver(filings=[filing(1)])
+    live.run()
+    live.make_job = partial(live.make_job, config=replace(WEEKLY, filing_source="1"))
+    with pytest.raises(ConfigError, match="other rules"):
+        live.run()
+
+
 def test_a_late_application_flips_verdicts_both_ways(feed):
     live = feed("cooldown_verdicts")
     early, middle, late = (
