@@ -1,24 +1,39 @@
 """Counting what lies within a distance on the globe.
 
-Positions become points in space, where a cubic grid has no trouble with poles or the date line. The points in and
-around a cell are packed into blocks of bounded size, and each centre meets only the blocks of its own cell.
-However crowded one spot is, no task holds it whole and no pair of rows is ever emitted.
+Positions become points in space, where a cubic grid has no trouble with poles or the date line. Each cell has its
+*centres*, for which counts are wanted, and the *spots* that can reach it. A spot is held against the bounding box
+of the centres, not against each of them. If it reaches the whole box, it goes into a subtotal that they all share.
+If it reaches none of it, it is dropped. Only a spot whose rim cuts the box is handed down to smaller boxes.
+
+Spark nests crowded cells in that way until their centres fit one task, and packs the spots into blocks. Tasks go on
+halving the boxes in numpy. No pair of rows is ever emitted: a crowd within one reach takes linear work, and n spots
+whose rims all cut a crowd of m centres take about n√m.
 """
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.operators.joins import join_summary
+from fairtally.operators.joins import join_summary, stacked
 from fairtally.workspace import materialize, materialize_all
 
+# The kernel travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EARTH_RADIUS_METRES = 6_371_000
-BLOCK_POINTS = 2_000
+BLOCK_POINTS = 4_000
 POSITION = ("longitude", "latitude")
 _AXES = ("x", "y", "z")
-_CELL = tuple(f"cell_{axis}" for axis in _AXES)
+_CUTS_PER_AXIS = 4
+# Centres closer together than this are dealt out by hash, so that nesting ends after a few levels.
+_FINEST_METRES = 0.001
+_SPOTS_AT_ONCE = 8_000
 
 
 def count_nearby(
@@ -33,30 +48,35 @@ def count_nearby(
 
     Adds their number, ``n_nearby``, and that of their distinct non-null values of the text ``label``,
     ``n_labels``. Positions are valid degrees. A centre with a null key, or with no point in reach, has no row.
+    One unit of work has at most ``block_points`` centres and about as many points.
     """
     chord = 2 * EARTH_RADIUS_METRES * math.sin(metres / EARTH_RADIUS_METRES / 2)
-    width, centre = 4 * max(chord, 1), [*keys, *POSITION]
-    spots = points.groupBy(*centre, F.sha2(label, 256).alias("label")).agg(F.count("*").alias("n"))
+    width, centre, cell = 4 * max(chord, 1), [*keys, *POSITION], [*keys, "cell"]
+    digest = F.unhex(F.sha2(label, 256)).alias("label")
+    spots = _in_space(points.dropna(subset=keys).groupBy(*centre, digest).agg(F.count("*").alias("n"))).drop(*POSITION)
     # A spot goes to every cell that it reaches into, so a centre's own cell has all that it needs.
-    spots, probes = _in_space(spots), _in_space(centres.select(*centre).distinct())
-    for cell, axis in zip(_CELL, _AXES):
-        first, own, last = (F.floor((F.col(axis) + step) / width) for step in (-chord, 0, chord))
-        spots, probes = spots.withColumn(cell, F.explode(F.sequence(first, last))), probes.withColumn(cell, own)
-    probes, blocks = materialize_all(probes, _blocks(materialize(spots), [*keys, *_CELL], block_points))
-
-    def in_reach(spot: Column) -> Column:
-        return sum((spot[axis] - F.col(axis)) * (spot[axis] - F.col(axis)) for axis in _AXES) <= chord**2
-
-    met = probes.join(blocks, [*keys, *_CELL]).withColumn("near", F.filter("spots", in_reach))
-    shared = F.col("shared_label")
-    counts = met.select(
-        *centre,
-        F.aggregate("near.n", F.lit(0).cast("long"), lambda total, n: total + n).alias("n"),
-        F.when(shared.isNull(), F.size(F.array_distinct(F.array_compact("near.label")))).otherwise(0).alias("n_own"),
-        F.when(F.size("near") > 0, shared).alias("shared_label"),
+    for axis in _AXES:
+        first, last = (F.floor((F.col(axis) + step) / width) for step in (-chord, chord))
+        spots = spots.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    spots = spots.select(*keys, F.array(*(f"cell_{axis}" for axis in _AXES)).alias("cell"), *_AXES, "label", "n")
+    probes = _in_space(centres.select(*centre).dropna(subset=keys).distinct()).withColumns(
+        {"cell": F.array(*(F.floor(F.col(axis) / width) for axis in _AXES)), "n": F.lit(0), "n_own": F.lit(0)}
     )
-    n_labels = F.sum("n_own") + F.count_distinct(shared)
-    return counts.groupBy(*centre).agg(F.sum("n").alias("n_nearby"), n_labels.alias("n_labels")).where("n_nearby > 0")
+
+    leaves = []
+    while True:
+        probes, spots = materialize_all(probes, spots)
+        crowded = materialize(_boxes(probes, cell).where(F.col("n_centres") > block_points))
+        if crowded.isEmpty():
+            break
+        leaves.append([join_summary(rows, crowded, cell, "left_anti") for rows in (probes, spots)])
+        probes, spots = _nested(probes, spots, crowded, keys, chord)
+    probes, spots = map(stacked, zip(*leaves, (probes, spots)))
+
+    counts = _counts_by_block(probes, _blocks(spots, cell, block_points), keys, chord)
+    totals = stacked([counts, probes.where(F.col("n") > 0).select(*centre, "n", "n_own")]).groupBy(*centre)
+    n_labels = F.sum("n_own") + F.count_distinct("shared_label")
+    return totals.agg(F.sum("n").alias("n_nearby"), n_labels.alias("n_labels"))
 
 
 def _in_space(rows: DataFrame) -> DataFrame:
@@ -65,6 +85,45 @@ def _in_space(rows: DataFrame) -> DataFrame:
     return rows.withColumns({axis: EARTH_RADIUS_METRES * unit for axis, unit in zip(_AXES, units)})
 
 
+def _boxes(probes: DataFrame, cell: Sequence[str]) -> DataFrame:
+    low, high = (F.struct(*(edge(axis).alias(axis) for axis in _AXES)) for edge in (F.min, F.max))
+    return probes.groupBy(*cell).agg(low.alias("low"), high.alias("high"), F.count("*").alias("n_centres"))
+
+
+def _nested(
+    probes: DataFrame, spots: DataFrame, crowded: DataFrame, keys: Sequence[str], chord: float
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the ``crowded`` cells into smaller ones: their centres with new subtotals, and the spots left undecided.
+
+    A label that one spot has brought into a subtotal is taken off the cell's other spots, so that it counts once.
+    """
+    cell, low, high = [*keys, "cell"], F.col("low"), F.col("high")
+    extent = F.greatest(*(high[axis] - low[axis] for axis in _AXES))
+    places = (F.floor((F.col(axis) - low[axis]) / extent * _CUTS_PER_AXIS) for axis in _AXES)
+    by_place = sum(F.least(place, F.lit(_CUTS_PER_AXIS - 1)) * _CUTS_PER_AXIS**n for n, place in enumerate(places))
+    by_hash = F.pmod(F.xxhash64(*POSITION, "cell"), F.lit(_CUTS_PER_AXIS**2))
+    inner = F.array_append("cell", F.when(extent > _FINEST_METRES, by_place).otherwise(by_hash))
+    probes = materialize(join_summary(probes, crowded, cell, "inner").withColumn("cell", inner).select(probes.columns))
+
+    outer = F.slice("cell", 1, F.size("cell") - 1).alias("cell")
+    boxes = _boxes(probes, cell).select(*keys, outer, F.struct(F.col("cell").alias("inner"), low, high).alias("box"))
+    boxes = boxes.groupBy(*cell).agg(F.collect_list("box").alias("boxes"))
+    overhangs = [(low[axis] - F.col(axis), F.col(axis) - high[axis]) for axis in _AXES]
+    nearest = sum(gap * gap for gap in (F.greatest(*sides, F.lit(0.0)) for sides in overhangs))
+    farthest = sum(gap * gap for gap in (F.least(*sides) for sides in overhangs))
+    held = join_summary(spots, boxes, cell, "inner").select(*spots.columns, F.inline("boxes"))
+    held = held.where(nearest <= chord**2).withColumns({"cell": F.col("inner"), "covers": farthest <= chord**2})
+    held = materialize(held.select(*spots.columns, "covers"))
+
+    covering = materialize(held.where("covers").groupBy(*cell, "label").agg(F.sum("n").alias("n_covering")))
+    subtotals = covering.groupBy(*cell).agg(F.sum("n_covering").alias("n_more"), F.count("label").alias("n_own_more"))
+    added = {name: F.col(name) + F.coalesce(f"{name}_more", F.lit(0)) for name in ("n", "n_own")}
+    undecided = join_summary(held.where(~F.col("covers")), covering, [*cell, "label"])
+    undecided = undecided.withColumn("label", F.when(F.col("n_covering").isNull(), F.col("label")))
+    credited = join_summary(probes, subtotals, cell).withColumns(added)
+    return credited.select(probes.columns), undecided.select(spots.columns)
+
+
 def _blocks(spots: DataFrame, cell: Sequence[str], size: int) -> DataFrame:
     """Pack each cell's spots by label, so that distinct labels can be counted block by block.
 
@@ -78,3 +137,71 @@ def _blocks(spots: DataFrame, cell: Sequence[str], size: int) -> DataFrame:
     block = F.pmod(F.when(is_large, F.xxhash64(*_AXES)).otherwise(F.xxhash64("label")), n_blocks)
     packed = sized.groupBy(*cell, F.when(is_large, F.col("label")).alias("shared_label"), block.alias("block"))
     return packed.agg(F.collect_list(F.struct(*_AXES, "label", "n")).alias("spots"))
+
+
+def _counts_by_block(probes: DataFrame, blocks: DataFrame, keys: Sequence[str], chord: float) -> DataFrame:
+    """What each block adds to each centre of its cell. Blocks are dealt over all tasks, however few bytes they have."""
+
+    @F.arrow_udf("array<struct<n: long, n_own: long>>")
+    def counts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for centres, spots in batches:
+            _, firsts = np.unique(spots.offsets.to_numpy()[:-1] // _SPOTS_AT_ONCE, return_index=True)
+            for first, end in zip(firsts, [*firsts[1:], len(spots)]):
+                yield _count_by_halving(centres[first:end], spots[first:end], chord**2)
+
+    cell, shared = [*keys, "cell"], F.col("shared_label")
+    n_tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = probes.groupBy(*cell).agg(F.collect_list(F.struct(*POSITION, *_AXES)).alias("centres"))
+    met = join_summary(blocks, tiles, cell, "inner").repartition(n_tasks, *cell, shared, "block")
+    counted = met.select(*keys, shared, F.inline(F.arrays_zip("centres", counts("centres", "spots").alias("counts"))))
+    return counted.where(F.col("counts.n") > 0).select(
+        *keys,
+        *(f"centres.{name}" for name in POSITION),
+        "counts.n",
+        F.when(shared.isNull(), F.col("counts.n_own")).otherwise(0).alias("n_own"),
+        shared,
+    )
+
+
+def _count_by_halving(centre_lists: pa.Array, spot_lists: pa.Array, reach_squared: float) -> pa.Array:
+    """For every centre, the points and labels in reach among the spots of the same row.
+
+    All boxes of one depth are handled at once. ``members`` lists their centres box by box, and ``box`` and ``spot``
+    the undecided pairs, with those of one box and label next to each other.
+    """
+    centres, spots = centre_lists.flatten(), spot_lists.flatten()
+    places, positions = (np.array([rows.field(axis).to_numpy() for axis in _AXES]) for rows in (centres, spots))
+    weights = spots.field("n").to_numpy()
+    labels = spots.field("label").dictionary_encode().indices.fill_null(-1).to_numpy()
+    sizes = centre_lists.value_lengths().to_numpy()
+    box = np.repeat(np.arange(len(sizes)), spot_lists.value_lengths().to_numpy())
+    spot, members = np.lexsort((labels, box)), np.arange(len(centres))
+    uncounted, totals = labels[spot] >= 0, np.zeros((2, len(centres)))
+    while len(spot):
+        starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        low, high = (edge.reduceat(places[:, members], starts, axis=1) for edge in (np.minimum, np.maximum))
+        nearest = farthest = 0
+        for lows, highs, coordinates in zip(low, high, positions):
+            below, above = lows[box] - coordinates[spot], coordinates[spot] - highs[box]
+            nearest += np.maximum(np.maximum(below, above), 0) ** 2
+            farthest += np.minimum(below, above) ** 2
+        covers = farthest <= reach_squared
+
+        leads = (np.diff(box, prepend=-1) | np.diff(labels[spot], prepend=0)) != 0
+        group = np.cumsum(leads) - 1
+        settled = (np.bincount(group, covers) > 0)[group]
+        totals[0, members] += np.bincount(box[covers], weights[spot[covers]], len(sizes))[owner]
+        totals[1, members] += np.bincount(box[leads & settled & uncounted], minlength=len(sizes))[owner]
+        undecided = ~covers & (nearest <= reach_squared)
+        box, spot, uncounted = box[undecided], spot[undecided], (uncounted & ~settled)[undecided]
+
+        is_open = np.bincount(box, minlength=len(sizes)) > 0
+        members, owner = members[is_open[owner]], owner[is_open[owner]]
+        members = members[np.lexsort((places[(high - low).argmax(axis=0)[owner], members], owner))]
+        sizes = np.column_stack([sizes[is_open] // 2, (sizes[is_open] + 1) // 2]).ravel()
+        box = 2 * (np.cumsum(is_open) - 1)[box]
+        box, spot, uncounted = np.concatenate([box, box + 1]), np.tile(spot, 2), np.tile(uncounted, 2)
+
+    counts = pa.StructArray.from_arrays(list(totals.astype(np.int64)), ["n", "n_own"])
+    offsets = centre_lists.offsets.to_numpy()
+    return pa.ListArray.from_arrays(offsets - offsets[0], counts)

@@ -211,7 +211,7 @@ def test_a_null_key_never_finds_the_row_that_it_is_dealt_to(spark):
     assert bag(found) == bag([(1, None, None), (2, 1, "one"), (3, 9, None)])
 
 
-@pytest.mark.parametrize("block_points", [3, 2_000])
+@pytest.mark.parametrize("block_points", [3, 40, 2_000])
 def test_nearby_counts_are_exact_at_crowded_spots_the_pole_and_the_date_line(spark, block_points):
     def metres(one: tuple, other: tuple) -> float:
         east, north, other_east, other_north = map(math.radians, (*one[1:3], *other[1:3]))
@@ -221,6 +221,7 @@ def test_nearby_counts_are_exact_at_crowded_spots_the_pole_and_the_date_line(spa
     dice = random.Random(1)
     spots = [
         *((110 + dice.gauss(0, 2e-4), 30 + dice.gauss(0, 2e-4)) for _ in range(150)),
+        *((dice.uniform(-180, 180), 90.0) for _ in range(20)),
         *((dice.uniform(-180, 180), 90 - dice.random() * 3e-4) for _ in range(60)),
         *((dice.choice([-1, 1]) * (180 - dice.random() * 2e-4), 0.0) for _ in range(60)),
     ]

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from fairtally.operators.as_of import with_next_event
 from fairtally.operators.bursts import drop_bursts, merge_runs, short_runs
 from fairtally.operators.cooldown import Cooldown, Grain, sweep_cooldowns
 from fairtally.operators.joins import drill_down, join_summary, look_up_optional
+from fairtally.operators.nearby import EARTH_RADIUS_METRES, count_nearby
 from fairtally.operators.per_key import first_per_key, frequency_cap, nth_per_key
 from fairtally.operators.ranking import with_fine_rank, with_running_total
 from fairtally.plans.audits import filing_audit
@@ -19,6 +21,7 @@ from fairtally.plans.leaderboards import bank_ranking
 from fairtally.plans.scores import daily_scores, daily_scores_monthly
 from fairtally.plans.tasks import eligible_tasks
 from fairtally.sources.warehouse import ParquetFolder
+from fairtally.workspace import materialize
 from tests.support import spark_settings, task_totals
 
 N_ROWS, N_PARTITIONS = 90_000, 24
@@ -43,15 +46,17 @@ def final_plan(rows: DataFrame):
     return execution.executedPlan().executedPlan()
 
 
-def rows_per_task(plan) -> list[int]:
-    """The number of rows that each task received, over all shuffles of an executed plan."""
-    if plan.nodeName() == "ShuffleQueryStage":
-        shuffled = plan.execute().toJavaRDD().glom().collect()
-        return [partition.size() for partition in shuffled] + rows_per_task(plan.plan())
+def shuffles(plan) -> list:
+    """The shuffle stages of an executed plan."""
     if plan.nodeName().endswith("QueryStage"):
-        return rows_per_task(plan.plan())
+        return [plan] * (plan.nodeName() == "ShuffleQueryStage") + shuffles(plan.plan())
     children = plan.children()
-    return [count for index in range(children.size()) for count in rows_per_task(children.apply(index))]
+    return [stage for index in range(children.size()) for stage in shuffles(children.apply(index))]
+
+
+def rows_per_task(plan) -> list[int]:
+    """The number of rows that each task received, over all shuffles of an executed plan."""
+    return [partition.size() for stage in shuffles(plan) for partition in stage.execute().toJavaRDD().glom().collect()]
 
 
 @pytest.fixture(params=[0, 7], ids=["in one second", "over a week"])
@@ -117,6 +122,40 @@ def test_all_three_lookups_of_a_hot_bank_applicant_and_code_are_split(spark, dat
     assert plan.toString().count("skew=true") == 3
 
 
+def crowd(spark, n_points: int, metres: float) -> DataFrame:
+    """One key's points, scattered over a square on the equator. Every label is used three times."""
+    across = (F.degrees(F.rand(seed) * metres / EARTH_RADIUS_METRES) for seed in (1, 2))
+    points = spark.range(n_points, numPartitions=6).select(F.lit(0), *across, F.expr("string(id DIV 3)"))
+    return materialize(points.toDF("key", "longitude", "latitude", "label"))
+
+
+def test_a_crowd_within_one_reach_is_counted_from_subtotals_alone(spark):
+    points, counts = crowd(spark, 99_999, 14), []
+
+    def count() -> None:
+        counts.extend(count_nearby(points, points, KEY, "label", 20).groupBy("n_nearby", "n_labels").count().collect())
+
+    assert task_totals(spark, count)["shuffled"] < 100 * 99_999
+    assert counts == [(99_999, 33_333, 99_999)]
+
+
+def test_a_crowd_that_straddles_the_reach_is_counted_exactly_by_many_tasks(spark):
+    points = crowd(spark, 100_000, 30)
+    with spark_settings(spark, NO_BROADCASTS):
+        counted = count_nearby(points, points, KEY, "label", 20)
+        stages = shuffles(final_plan(counted))
+    (dealt,) = (stage for stage in stages if "REPARTITION_BY_NUM" in stage.plan().simpleString(99))
+    work_per_task = list(dealt.mapStats().get().bytesByPartitionId())
+    assert max(work_per_task) < 2 * sum(work_per_task) / N_PARTITIONS
+
+    table, found = points.toArrow(), counted.toArrow().to_pylist()
+    places = np.radians([table["longitude"], table["latitude"]]).T * EARTH_RADIUS_METRES
+    for row in found[::500]:
+        near = np.hypot(*(places - np.radians([row["longitude"], row["latitude"]]) * EARTH_RADIUS_METRES).T) <= 20
+        assert (row["n_nearby"], row["n_labels"]) == (near.sum(), len(table["label"].filter(near).unique()))
+    assert len(found) == len(places)
+
+
 def test_answers_collapse_before_they_are_shuffled(spark, sample):
     warehouse = ParquetFolder(spark, sample)
     resent = warehouse["survey_answers"].withColumn("copy", F.explode(F.lit(list(range(20))))).drop("copy")
