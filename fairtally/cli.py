@@ -15,12 +15,16 @@ from fairtally.jobs.conformance import filing_conformance
 from fairtally.jobs.cooldown_state import cooldown_state_incremental
 from fairtally.jobs.export import audit_csv_export
 from fairtally.jobs.handouts import publish_sheets
+from fairtally.jobs.ingest import day_totals, load_delivery
+from fairtally.jobs.publication import publish_period
 from fairtally.jobs.roster import load_roster, read_roster_sheet
 from fairtally.jobs.score_history import update_score_history
 from fairtally.jobs.scoring import scoring_run
 from fairtally.jobs.snapshot import open_snapshot, warehouse_snapshot
 from fairtally.reports import REPORTS, build_report, default_config
 from fairtally.session import build_session
+from fairtally.sources.bucketed import BucketedTables, bucket_tables
+from fairtally.sources.daily import DATED_TABLES, DailyTables
 from fairtally.sources.schemas import SchemaError
 from fairtally.sources.store import ConflictError, NotPublishedError, Store, open_store
 from fairtally.sources.warehouse import CatalogTables, ParquetFolder, Warehouse, read_stream
@@ -34,10 +38,14 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if args.snapshot:
         store, label = args.snapshot
-        return open_snapshot(Store(spark, store), label)
-    if args.input:
-        return ParquetFolder(spark, args.input)
-    return CatalogTables(spark, args.catalog, dict(args.table or ()))
+        warehouse = open_snapshot(Store(spark, store), label)
+    elif args.input:
+        warehouse = ParquetFolder(spark, args.input)
+    else:
+        warehouse = CatalogTables(spark, args.catalog, dict(args.table or ()))
+    if args.daily:
+        warehouse = DailyTables.open(Store(spark, args.daily), warehouse)
+    return BucketedTables(Store(spark, args.bucketed), warehouse) if args.bucketed else warehouse
 
 
 def _config(args: argparse.Namespace, defaults: CampaignConfig = WEEKLY) -> CampaignConfig:
@@ -70,6 +78,24 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return totals.groupBy("report").sum("n_rows", "points").toDF("report", "n_rows", "points").orderBy("report")
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit and score a period and show its reports as the tables of a catalog database."""
+    totals = publish_period(spark, _warehouse(spark, args), _config(args), args.output, args.database)
+    return totals.groupBy("report").sum("n_rows", "points").toDF("report", "n_rows", "points").orderBy("report")
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a delivery of tasks, filings or both to the tables that are kept by day."""
+    delivery = {table: spark.read.parquet(*paths) for table in DATED_TABLES if (paths := getattr(args, table))}
+    totals = day_totals(load_delivery(spark, delivery, args.output))
+    return totals.groupBy("table_name").sum("n_rows").toDF("table_name", "n_rows")
+
+
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the tasks, applicants and answers in buckets, which spares later runs their largest shuffles."""
+    bucket_tables(spark, _warehouse(spark, args), args.output, args.buckets)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish any single report or analysis."""
     config = _config(args, default_config(args.name) or WEEKLY)
@@ -101,7 +127,7 @@ def _update_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _cooldown_state(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Carry the stored phone cooldown forward by the months that are new or have changed."""
+    """Merge new, late and corrected tasks into the stored phone cooldown."""
     state = cooldown_state_incremental(spark, _warehouse(spark, args), _config(args), args.output, args.through)
     return state.groupBy().sum("n_seen", "n_kept").toDF("n_seen", "n_kept")
 
@@ -128,6 +154,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return None
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a live result's batches as one part. Its stream may keep running."""
+    LIVE_JOBS[args.name].table.compact(open_store(spark, args.output, args.name))
+
+
 def _published(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that hold a store's current tables."""
     store = Store(spark, args.store)
@@ -153,6 +184,8 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     reads.add_argument(
         "--table", nargs=2, action="append", metavar=("TABLE", "NAME"), help="a table's own name in the catalog"
     )
+    reads.add_argument("--daily", metavar="STORE", help="take tasks and filings from what ingest has stored")
+    reads.add_argument("--bucketed", metavar="STORE", help="take the largest tables from what bucket has stored")
     period = rules.add_mutually_exclusive_group()
     period.add_argument("--week", type=date.fromisoformat, metavar="DAY", help="the week of DAY, in weekly mode")
     period.add_argument("--month", type=_month, metavar="YYYY-MM", help="a calendar month, in monthly mode")
@@ -177,6 +210,13 @@ def _parser() -> argparse.ArgumentParser:
     for command in (audit, score):
         command.add_argument("--sheets", action="store_true", help="also publish CSV sheets with Chinese headings")
     score.add_argument("--roster", metavar="SHEET", help="a CSV roster to use in place of the input's")
+    add("publish", _publish).add_argument("--database", required=True, help="the database that gets the tables")
+    ingest = add("ingest", _ingest, [writes])
+    for table in DATED_TABLES:
+        ingest.add_argument(f"--{table.replace('_', '-')}", nargs="+", metavar="PATH", help="Parquet files or folders")
+    add("bucket", _bucket, [reads, writes]).add_argument(
+        "--buckets", type=int, required=True, metavar="N", help="also the number of tasks that will read a table"
+    )
     add("report", _report).add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     add("export", _export)
     add("snapshot", _snapshot)
@@ -196,6 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, metavar="N", help="take at most N new files at a time")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
 
+    add("compact", _compact, [writes]).add_argument("name", choices=LIVE_JOBS, metavar="NAME", help="a stream's name")
+
     published = add("published", _published, [])
     published.add_argument("store", help="a store's folder, such as <output>/weekly")
     published.add_argument("--obsolete", action="store_true", help="list the replaced folders instead")

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
+from fairtally.jobs.losses import PARSE_LOSSES, LossMeter, report_names
 from fairtally.operators.joins import stacked
-from fairtally.plans.audits import TaskAudits, filing_audit, invalid_side, valid_side
+from fairtally.plans.audits import TaskAudits, invalid_side, named_filing_verdicts, valid_side
+from fairtally.plans.filings import filing_verdicts
+from fairtally.plans.tasks import task_history
 from fairtally.sources.schemas import TABLES
 from fairtally.sources.store import open_store
 from fairtally.sources.warehouse import Source, open_warehouse
@@ -18,10 +21,11 @@ def audit_run(
     """Publish the period's nine audit reports together under ``<output>/audit`` and list the records in each.
 
     The reports are labelled with the period's last day. A rerun replaces them and leaves other periods alone.
+    ``parse_losses`` beside them counts the unreadable values of the filings and applicants.
     """
     warehouse = open_warehouse(spark, source)
     warehouse.verify(table for table in TABLES if table != "roster")
-    store = open_store(spark, output, "audit")
+    store, meter = open_store(spark, output, "audit"), LossMeter(warehouse)
 
     with store.transaction() as transaction:
         label = transaction.label_for(config.period)
@@ -31,7 +35,8 @@ def audit_run(
             transaction.put_all({f"{name}_valid": valid_side(audit), f"{name}_invalid": invalid_side(audit)}, label)
 
         def publish_task_audits() -> None:
-            audits = TaskAudits(warehouse, config).for_both()
+            tasks = task_history(meter.watching("applicants"), config, config.period)
+            audits = TaskAudits(warehouse, config, tasks).for_both()
             steps = [
                 lambda: publish("application_audit", audits.applications()),
                 lambda: publish("survey_audit", audits.surveys()),
@@ -39,12 +44,14 @@ def audit_run(
             concurrently(spark, steps)
 
         def publish_filing_audit() -> None:
-            publish("filing_audit", filing_audit(spark, warehouse, config))
+            verdicts = filing_verdicts(warehouse, config, config.period, whole=meter.watching("filings"))
+            publish("filing_audit", named_filing_verdicts(verdicts, warehouse, config))
 
         concurrently(spark, [publish_task_audits, publish_filing_audit])
+        transaction.put(PARSE_LOSSES, meter.report(), label)
 
     def records(name: str) -> DataFrame:
         report = store.read(name, label)
         return report.select(F.lit(name).alias("report"), F.col(report.columns[0]).alias("record_id"), "bank_name")
 
-    return stacked(map(records, store.tables())).withColumn("period_end", F.lit(config.period.end))
+    return stacked(map(records, report_names(store))).withColumn("period_end", F.lit(config.period.end))

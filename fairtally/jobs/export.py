@@ -38,7 +38,7 @@ def audit_csv_export(
     The folders are ``bank=<id>/side=valid`` and ``side=invalid``. They go by id because not every file
     system takes Chinese names; banks with one name share the lowest id's folder, and rows without a bank
     name go to ``bank=unnamed``. A rerun publishes a new export only if a row has changed. It does so in a new
-    folder and deletes nothing, so hand out the folder that ``Store.locate`` names, not its parent.
+    folder and deletes nothing, so hand out the folder named in ``_current/filing_audit/<period end>.txt``.
     """
     warehouse = open_warehouse(spark, source)
     warehouse.verify(["filings", "managers", "banks"])

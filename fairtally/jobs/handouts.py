@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from fairtally.config import MONTHLY, WEEKLY, CampaignConfig, Mode
 from fairtally.jobs.audit import audit_run
+from fairtally.jobs.losses import report_names
 from fairtally.jobs.scoring import BY_BANK, BY_DAY, scoring_run
 from fairtally.operators.joins import stacked
 from fairtally.sources.files import Folder
@@ -168,15 +169,21 @@ def _in_order(reports: StoreView, name: str, label: str) -> DataFrame:
 def publish_sheets(spark: SparkSession, output: str, run: str, label: str) -> DataFrame:
     """Turn a period's reports in ``<output>/<run>`` into one set of CSV sheets in ``<output>/<run>_sheets``.
 
-    A rerun replaces the period's set and leaves other periods alone. Returns its ``sheet_contents``.
+    A rerun replaces the sheets whose report has changed and leaves all others alone. A sheet's current folder is
+    named in ``_current/<report>/<label>.txt``. Returns the set's ``sheet_contents``.
     """
     reports, store = open_store(spark, output, run), open_store(spark, output, f"{run}_sheets")
-    names = [name for name in reports.tables() if label in reports.labels(name)]
+    names = [name for name in report_names(reports) if label in reports.labels(name)]
     if not names:
         raise NotPublishedError(f"no {run} reports are published for {label}")
     with store.transaction() as transaction:
+        transaction.periods.add(label)
 
         def publish(name: str) -> None:
+            version = reports.locate(name, label).removeprefix(reports.root)
+            if transaction.progress.get(f"source of {name}/{label}") == version:
+                return
+            transaction.progress[f"source of {name}/{label}"] = version
             sheet = as_sheet(name, _in_order(reports, name, label))
             write_sheets(sheet, folder := transaction.new_part(name, sheet.schema, label))
             if name in TITLES:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairtally.config import MONTHLY, WEEKLY, CampaignConfig, Mode
 from fairtally.functions.times import during
+from fairtally.jobs.losses import PARSE_LOSSES, LossMeter, report_names
 from fairtally.jobs.roster import read_roster_sheet
 from fairtally.operators.joins import stacked
 from fairtally.plans.applications import rewarded_applications
@@ -17,10 +18,11 @@ from fairtally.plans.milestones import MILESTONE_COLUMNS, code_month_application
 from fairtally.plans.scores import Rewarded, score_days
 from fairtally.plans.surveys import rewarded_surveys
 from fairtally.plans.tasks import task_history
+from fairtally.sources.bucketed import BucketedTables, bucket_tables
 from fairtally.sources.schemas import TABLES
 from fairtally.sources.store import StoreView, Transaction, open_store
 from fairtally.sources.warehouse import CatalogTables, Source, Warehouse, open_warehouse
-from fairtally.workspace import concurrently, materialize
+from fairtally.workspace import concurrently, fresh_folder, materialize
 
 BY_DAY = ("day", "manager_id")
 BY_BANK = ("bank_name", "account", "manager_name")
@@ -34,6 +36,7 @@ class _Publisher:
         self._warehouse = warehouse
         self._config = config
         self._label = transaction.label_for(config.period)
+        self._meter = LossMeter(warehouse)
 
     def publish(self) -> None:
         warehouse, config, period = self._warehouse, self._config, self._config.period
@@ -42,7 +45,7 @@ class _Publisher:
         span, extra = (config.since_start, MILESTONE_COLUMNS) if monthly else (period, ())
 
         def judge_tasks() -> list[DataFrame]:
-            tasks = task_history(warehouse, config, span)
+            tasks = task_history(self._meter.watching("applicants"), config, span)
             rules = [
                 lambda: rewarded_applications(warehouse, config, span, *extra, tasks=tasks).drop("mobile", "id_card"),
                 lambda: rewarded_surveys(warehouse, config, period, tasks),
@@ -50,9 +53,10 @@ class _Publisher:
             ]
             return concurrently(warehouse.spark, [lambda rule=rule: materialize(rule()) for rule in rules])
 
-        (applications, surveys, listed), filings = concurrently(
-            warehouse.spark, [judge_tasks, lambda: materialize(rewarded_filings(warehouse, config, period))]
-        )
+        def judge_filings() -> DataFrame:
+            return materialize(rewarded_filings(warehouse, config, period, whole=self._meter.watching("filings")))
+
+        (applications, surveys, listed), filings = concurrently(warehouse.spark, [judge_tasks, judge_filings])
         steps = [
             lambda: self._scores(Rewarded(filings, applications, surveys)),
             lambda: self._put("valid_filings", filing_details(filings, warehouse, config)),
@@ -66,13 +70,15 @@ class _Publisher:
     def _scores(self, rewarded: Rewarded) -> None:
         name = "daily_scores_monthly" if self._config.mode is Mode.MONTHLY else "daily_scores"
         scores = score_days(self._warehouse, self._config, self._config.period, rewarded)
-        enrolled = materialize(enrolled_totals(self._put(name, scores.orderBy(*BY_DAY)), self._warehouse["roster"]))
+        roster = self._meter.watching("roster")["roster"]
+        enrolled = materialize(enrolled_totals(self._put(name, scores.orderBy(*BY_DAY)), roster))
         concurrently(
             self._warehouse.spark,
             [
                 lambda: self._put("manager_ranking", rank_managers(enrolled).orderBy(*BY_BANK)),
                 lambda: self._put("manager_summary", summarise_managers(enrolled.orderBy(*BY_BANK))),
                 lambda: self._put("bank_ranking", rank_banks(enrolled).orderBy("bank_name")),
+                lambda: self._put(PARSE_LOSSES, self._meter.report()),
             ],
         )
 
@@ -92,20 +98,24 @@ class _Publisher:
         return self._transaction.put(name, report, self._label)
 
 
-def control_totals(store: StoreView, config: CampaignConfig) -> DataFrame:
-    """The rows and points per bank in each report that is published for the period."""
-    label = str(config.period.end)
+def totals_by_bank(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and points per bank and ``period_end`` in each of the named ``reports``."""
 
-    def lines(name: str) -> DataFrame:
-        report = store.read(name, label)
+    def lines(name: str, report: DataFrame) -> DataFrame:
         bank_name = F.col("bank_name") if "bank_name" in report.columns else F.lit(None).cast("string")
         points = F.col("points") if "points" in report.columns else F.lit(None).cast("double")
-        return report.select(F.lit(name).alias("report"), bank_name.alias("bank_name"), points.alias("points"))
+        return report.select(F.lit(name), "period_end", bank_name, points).toDF(*keys, "points")
 
-    stamped = stacked(map(lines, store.tables())).withColumn("period_end", F.lit(config.period.end))
-    return stamped.groupBy("report", "bank_name", "period_end").agg(
-        F.count("*").alias("n_rows"), F.sum("points").alias("points")
-    )
+    keys = ("report", "period_end", "bank_name")
+    banks = stacked(lines(name, report) for name, report in reports.items()).groupBy(*keys)
+    return banks.agg(F.count("*").alias("n_rows"), F.sum("points").alias("points"))
+
+
+def control_totals(store: StoreView, config: CampaignConfig) -> DataFrame:
+    """The ``totals_by_bank`` of the reports that are published for the period."""
+    end = config.period.end
+    reports = {name: store.read(name, str(end)).withColumn("period_end", F.lit(end)) for name in report_names(store)}
+    return totals_by_bank(reports).select("report", "bank_name", "period_end", "n_rows", "points")
 
 
 def scoring_run(
@@ -119,6 +129,7 @@ def scoring_run(
 
     They go under ``<output>/weekly`` or ``<output>/monthly``, labelled with the period's last day. A rerun
     replaces them and leaves other periods alone. ``roster`` takes the place of the source's own roster.
+    ``parse_losses`` beside them counts the unreadable values of the filings, the applicants and the roster.
     """
     warehouse = open_warehouse(spark, source)
     if roster is not None:
@@ -144,6 +155,18 @@ def monthly_scoring_run(
     return scoring_run(spark, source, config.in_mode(Mode.MONTHLY), output)
 
 
+def bucketed_scoring_run(
+    spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY, output: str | None = None
+) -> DataFrame:
+    """Store the largest tables in one bucket per shuffle partition, then make a ``scoring_run`` from those.
+
+    Further runs on the same rows can open ``<output>/bucketed`` as ``BucketedTables``.
+    """
+    warehouse, output = open_warehouse(spark, source), output or fresh_folder(spark, "scoring")
+    store = bucket_tables(spark, warehouse, output, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return scoring_run(spark, BucketedTables(store, warehouse), config, output)
+
+
 def score_catalog(
     spark: SparkSession,
     database: str,

@@ -45,9 +45,9 @@ def _verdict_column(audit: DataFrame) -> str:
 class TaskAudits:
     """The application and survey audits of a period, which share the task history and the customers' names."""
 
-    def __init__(self, warehouse: Warehouse, config: CampaignConfig) -> None:
+    def __init__(self, warehouse: Warehouse, config: CampaignConfig, tasks: DataFrame | None = None) -> None:
         self._warehouse, self._config = warehouse, config
-        self._tasks = task_history(warehouse, config, config.period)
+        self._tasks = task_history(warehouse, config, config.period) if tasks is None else tasks
         audited = during(F.col("applied_at"), config.period) | during(F.col("finished_at"), config.period)
         self._names = registered_names(warehouse, self._tasks.where(audited))
 
@@ -58,40 +58,39 @@ class TaskAudits:
 
     def applications(self) -> DataFrame:
         verdicts = application_verdicts(self._warehouse, self._config, self._config.period, self._tasks)
-        return self._described(verdicts.select("task_id", *IDENTITY, "cooldown_kept"), "loan_apply_time").select(
+        verdicts = verdicts.select("task_id", *IDENTITY, "cooldown_kept")
+        return self._described(verdicts, self._warehouse.around(self._config.period), "loan_apply_time").select(
             "task_id", "bank_name", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin",
             "qr_name", "qr_label", "product_name", "apply_date", "state", "rec_amount", "qr_id", "cooldown_kept",
         )
 
     def surveys(self) -> DataFrame:
         verdicts = survey_verdicts(self._warehouse, self._config, self._config.period, self._tasks)
-        return self._described(verdicts, "research_over_time").select(
+        return self._described(verdicts, self._warehouse, "research_over_time").select(
             "task_id", "bank_name", "customer_name", "id_card", "mobile", "loan_apply_id", "product_name",
             "marketing_manager", "lead_manager", "finish_rate",
             (F.col("duration_seconds") / 60).alias("duration_minutes"),
             "finished_at", "status", "cooldown_kept", "duration_ok", "completion_ok", "is_valid",
         )
 
-    def _described(self, verdicts: DataFrame, time: str) -> DataFrame:
+    def _described(self, verdicts: DataFrame, warehouse: Warehouse, time: str) -> DataFrame:
         """Describe audited tasks, naming the customer as registered rather than as typed on the task.
 
         Product and amount show only for applications made at an active bank during the campaign.
         """
         config = self._config
-        details = described(self._warehouse, config, during(F.col(time), config.period)).drop("customer_name")
+        details = described(warehouse, config, during(F.col(time), config.period)).drop("customer_name")
         on_offer = bank_is_active(config) & (F.col("apply_date") >= config.campaign_start)
         masked = {name: F.when(on_offer, F.col(name)) for name in ("product_name", "rec_amount")}
         named = join_summary(verdicts, self._names, IDENTITY)
         return with_readable_contacts(named.join(details, "task_id").withColumns(masked))
 
 
-def filing_audit(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
-    """The period's filings with their four verdicts. Filings of other than active banks stay, unnamed."""
-    warehouse = open_warehouse(spark, source)
+def named_filing_verdicts(verdicts: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
+    """``filing_audit`` from the period's ``filing_verdicts``."""
     keys = {"bank_id": spelled_id(F.col("bank_id")), "manager_id": spelled_id(F.col("c_user"))}
     named = (
-        filing_verdicts(warehouse, config, config.period)
-        .withColumns(keys)
+        verdicts.withColumns(keys)
         .join(active_banks(warehouse, config), "bank_id", "left")
         .join(managers(warehouse).drop("bank_id"), "manager_id", "left")
     )
@@ -106,6 +105,12 @@ def filing_audit(spark: SparkSession, source: Source, config: CampaignConfig = W
     )
 
 
+def filing_audit(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
+    """The period's filings with their four verdicts. Filings of other than active banks stay, unnamed."""
+    warehouse = open_warehouse(spark, source)
+    return named_filing_verdicts(filing_verdicts(warehouse, config, config.period), warehouse, config)
+
+
 def application_audit(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
     """The period's applications with their cooldown verdict, customer, managers, QR code and product."""
     return TaskAudits(open_warehouse(spark, source), config).applications()

@@ -110,12 +110,15 @@ def finish_rates(warehouse: Warehouse, config: CampaignConfig, finished: Period
 
     All tasks with such a survey's number still pool their questions.
     """
-    answers = all_answer_bits(warehouse)
+    answers = [all_answer_bits(shard) for shard in warehouse.shards(*ANSWER_TABLES)]
     if finished is not None:
         tasks = warehouse["loan_tasks"]
         of_period = sieve(tasks.where(during(F.col("research_over_time"), finished)), "research_apply_id")
-        warehouse, answers = warehouse.replacing(loan_tasks=of_period(tasks)), of_period(answers)
-    return rates_from_words(combine_words(required_words(warehouse, config), answers))
+        warehouse, answers = warehouse.replacing(loan_tasks=of_period(tasks)), list(map(of_period, answers))
+    if len(answers) > 1:
+        # Answers that are bucketed by survey are folded completely where they lie.
+        answers = list(map(combine_words, answers))
+    return rates_from_words(combine_words(required_words(warehouse, config), *answers))
 
 
 def survey_completion(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:

@@ -20,7 +20,7 @@ from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
 
 def filing_details(rewarded: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
     """``valid_filings`` from the period's rewarded filings."""
-    in_period = warehouse["filings"].where(text_during(F.col("c_date"), config.period))
+    in_period = warehouse.around(config.period)["filings"].where(text_during(F.col("c_date"), config.period))
     as_entered = in_period.select(
         F.col("id").alias("filing_id"),
         spelled_id(F.col("bank_id")).alias("bank_id"),
@@ -50,7 +50,8 @@ def application_details(
     credited = tasks.where(bank_is_active(config) & F.col("manager_id").isNotNull())
     history = credited.select("task_id", "applied_at", *IDENTITY)
     survivors = application_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period)
-    details = described(warehouse, config, during(stored_time, period) & (stored_time >= config.campaign_start))
+    listed = during(stored_time, period) & (stored_time >= config.campaign_start)
+    details = described(warehouse.around(period), config, listed)
     return with_readable_contacts(survivors.join(details, "task_id")).select(
         "task_id", "bank_name", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin",
         "qr_name", "qr_label", "product_name", "apply_date", "state", "rec_amount", "qr_id",

@@ -34,7 +34,7 @@ def _campaign_filings(warehouse: Warehouse, config: CampaignConfig, needed: str)
     created_at = parse_time(F.col("c_date"))
     in_campaign = text_during(F.col("c_date"), config.since_start) & created_at.isNotNull()
     by_hand = (F.col("data_source") == config.filing_source) & ~F.col("c_user").eqNullSafe(str(NO_CREATOR))
-    filings = warehouse["filings"].where(by_hand & F.col(needed).isNotNull() & in_campaign)
+    filings = warehouse.around(config.since_start)["filings"].where(by_hand & F.col(needed).isNotNull() & in_campaign)
     return filings.select(
         F.col("id").alias("filing_id"),
         "bank_id",
@@ -93,22 +93,27 @@ def _firsts_around(filings: DataFrame, config: CampaignConfig, period: Period, *
     return first_for_phone(contenders, *carry).where(during(F.col("created_at"), around))
 
 
-def rewarded_filings(warehouse: Warehouse, config: CampaignConfig, period: Period, *extra: str) -> DataFrame:
+def rewarded_filings(
+    warehouse: Warehouse, config: CampaignConfig, period: Period, *extra: str, whole: Warehouse | None = None
+) -> DataFrame:
     """The period's filings that earn a point, judged against all earlier and later ones.
 
     They have their id, creator, time, phone and address, ``nearest_gap_seconds``, ``address_count`` and
-    the ``extra`` columns.
+    the ``extra`` columns. Here and below, ``whole`` takes the warehouse's place in the one scan that needs all days.
     """
     filings = scorable_filings(warehouse, config)
     # Only a filing that could earn takes its address, the widest column, through the shuffles.
     # The others play their part in the first two rules and then find no match in the join.
     could_earn = text_during(F.col("c_date"), period) & ~season_rejected(config)
     firsts = _firsts_around(filings, config, period, F.when(could_earn, F.col("address")).alias("address"), *extra)
-    within_cap = address_counts(filings).where(F.col("address_count") <= config.max_address_uses)
+    uses = address_counts(scorable_filings(whole, config) if whole else filings)
+    within_cap = uses.where(F.col("address_count") <= config.max_address_uses)
     return well_spaced(firsts, config).join(within_cap, list(ADDRESS_KEY))
 
 
-def filing_verdicts(warehouse: Warehouse, config: CampaignConfig, period: Period) -> DataFrame:
+def filing_verdicts(
+    warehouse: Warehouse, config: CampaignConfig, period: Period, whole: Warehouse | None = None
+) -> DataFrame:
     """The period's filings with the audit's verdict on each rule and on all (``is_valid``).
 
     ``spacing_ok`` is null where that rule does not apply: to a repeated phone or without a creator.
@@ -117,8 +122,9 @@ def filing_verdicts(warehouse: Warehouse, config: CampaignConfig, period: Period
     firsts = materialize(_firsts_around(filings, config, period).drop("phone"))
     clear = well_spaced(firsts, config).select("filing_id", F.lit(True).alias("spaced"))
     spacing = clear.union(firsts.select("filing_id", F.lit(False))).groupBy("filing_id")
-    overused = address_counts(filings).where(F.col("address_count") > config.max_address_uses)
-    marked = join_summary(filings.where(text_during(F.col("c_date"), period)), overused, ADDRESS_KEY)
+    uses = address_counts(audited_filings(whole, config) if whole else filings)
+    audited = audited_filings(warehouse.around(period), config).where(text_during(F.col("c_date"), period))
+    marked = join_summary(audited, uses.where(F.col("address_count") > config.max_address_uses), ADDRESS_KEY)
     marked = marked.join(spacing.agg(F.bool_or("spaced").alias("spaced")), "filing_id", "left")
 
     is_first, has_creator = F.col("spaced").isNotNull(), F.col("c_user").isNotNull()

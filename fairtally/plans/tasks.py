@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.labels import origin_name, qr_label_name, survey_status_name
 from fairtally.functions.times import up_to_end, whole_seconds
-from fairtally.operators.joins import look_up_optional
+from fairtally.operators.joins import look_up_optional, stacked
 from fairtally.plans.directory import CONTACTS, village_banks, with_manager_name
 from fairtally.sources.schemas import NO_BANK
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
@@ -28,13 +28,17 @@ _KEYS = {
 _TIMES = {"loan_apply_time": "applied_at", "research_apply_time": "started_at", "research_over_time": "finished_at"}
 
 
+def _both(condition: Column, further: Column | None) -> Column:
+    return condition if further is None else condition & further
+
+
 def applied(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
     """Tasks in any state at village banks since the lookback start, with times in whole seconds.
 
     ``only`` is a further condition on the stored columns, where it reaches the scan.
     """
     wanted = F.col("loan_apply_time") >= config.lookback_start
-    tasks = warehouse["loan_tasks"].where(wanted if only is None else wanted & only)
+    tasks = warehouse.around(Period(config.lookback_start))["loan_tasks"].where(_both(wanted, only))
     times = {name: whole_seconds(F.col(stored)) for stored, name in _TIMES.items()}
     named = tasks.withColumns(times).drop(*_TIMES).withColumnsRenamed(_KEYS)
     return named.join(village_banks(warehouse, config), "bank_id")
@@ -42,8 +46,7 @@ def applied(warehouse: Warehouse, config: CampaignConfig, only: Column | None =
 
 def admitted(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
     """The ``applied`` tasks that were admitted."""
-    wanted = F.col("m_state") == config.admitted_state
-    return applied(warehouse, config, wanted if only is None else wanted & only)
+    return applied(warehouse, config, _both(F.col("m_state") == config.admitted_state, only))
 
 
 def applicant_details(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
@@ -56,15 +59,23 @@ def at_real_bank() -> Column:
     return F.col("bank_id") != NO_BANK
 
 
-def customer_tasks(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
-    """The ``admitted`` tasks of known applicants, with their stored ID card and phone.
+def with_customers(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
+    """The ``applied`` tasks of known applicants, with their stored ID card and phone.
 
     ``is_eligible`` marks those of real customers at real banks.
     """
-    tasks = admitted(warehouse, config, only).join(applicant_details(warehouse, config), "applicant_id")
+    tasks = stacked(
+        applied(shard, config, only).join(applicant_details(shard, config), "applicant_id")
+        for shard in warehouse.shards("loan_tasks", "applicants")
+    )
     return tasks.withColumn("is_eligible", F.col("is_eligible") & at_real_bank())
 
 
+def customer_tasks(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
+    """The admitted tasks ``with_customers``."""
+    return with_customers(warehouse, config, _both(F.col("m_state") == config.admitted_state, only))
+
+
 def eligible(warehouse: Warehouse, config: CampaignConfig, only: Column | None = None) -> DataFrame:
     """The ``admitted`` tasks of real customers at real banks, with the customer's contacts."""
     return customer_tasks(warehouse, config, only).where("is_eligible")

@@ -9,9 +9,11 @@ from fairtally.analysis import (
     estimates,
     filing_patterns,
     integrity,
+    lift,
     locations,
     networks,
     outliers,
+    parse_losses,
     reconciliation,
     sensitivity,
     survey_quality,
@@ -73,6 +75,8 @@ _REPORTS = (
     milestones.qr_qualified_applications,
     milestones.qr_unqualified_applications,
     integrity.source_integrity_check,
+    parse_losses.parse_loss_report,
+    lift.campaign_lift,
     filing_patterns.first_filing_per_phone,
     filing_patterns.address_usage,
     filing_patterns.burst_episodes,

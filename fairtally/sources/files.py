@@ -3,7 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +14,14 @@ class Folder:
     """A folder on any file system that Spark can reach. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = root.rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._to_path(root)
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # A catalog or a reader elsewhere would resolve a relative path differently.
+        self.root = root.rstrip("/") if path.isAbsolute() else self._files.makeQualified(path).toString()
 
     def locate(self, name: str) -> str:
-        return f"{self._root}/{name}"
+        return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
@@ -31,11 +33,8 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path(name))
-        try:
+        with closing(self._files.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all of its text at once. Of two writers, one gets ``FileExistsError``.
@@ -43,25 +42,47 @@ class Folder:
         That holds on mounted folders, and wherever a rename refuses an existing target in one step, as on HDFS.
         Where renaming copies, as on S3, two writers at the same moment can both succeed.
         """
-        target, draft = self._path(name), self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        try:
-            if self._files.getUri().getScheme() == "file":
+        with self._draft(name, text) as (draft, target):
+            if self._is_mounted:
                 # A POSIX rename would replace the target, whereas a link refuses to.
-                os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, target)))
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
             elif self._files.exists(target) or not self._files.rename(draft, target):
                 raise FileExistsError(self.locate(name))
-        finally:
-            self._files.delete(draft, False)
+
+    def update_text(self, name: str, text: str) -> None:
+        """Give a small file, new or not, this text. On mounted folders and object stores that happens at once.
+
+        On HDFS, a reader may find the file empty for a moment.
+        """
+        if self.exists(name) and self.read_text(name) == text:
+            return
+        if self._is_mounted:
+            with self._draft(name, text) as (draft, target):
+                os.replace(draft.toUri().getPath(), target.toUri().getPath())
+        else:
+            self._write(self._path(name), text)
 
     def remove(self, name: str) -> None:
         """Delete a subfolder that the caller itself made, under a unique name, in this run."""
         self._files.delete(self._path(name), True)
 
+    @property
+    def _is_mounted(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
+    @contextmanager
+    def _draft(self, name: str, text: str) -> Iterator[tuple]:
+        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
+        try:
+            self._write(draft, text)
+            yield draft, self._path(name)
+        finally:
+            self._files.delete(draft, False)
+
+    def _write(self, path, text: str) -> None:
+        with closing(self._files.create(path)) as stream:
+            stream.write(text.encode())
+
     def _path(self, name: str):
         return self._to_path(self.locate(name))
 

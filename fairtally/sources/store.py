@@ -4,12 +4,14 @@ Overwriting a folder in place destroys the published report before its successor
 writes each result to a new folder instead, and a small numbered file then says which folders are current::
 
     <root>/_commits/0000000002.json
+    <root>/_current/manager_ranking/2019-12-22.txt
     <root>/manager_ranking/2019-12-22.v2.1f3a9c0e55d2/part-....parquet
 
 A table consists of labelled parts, usually one per reporting period, and a transaction replaces only the
 parts that it writes. So jobs for different periods may run side by side; of two that write the same part,
 the later one fails. Folders of earlier runs are never deleted: ``obsolete_folders`` lists them for the
-site's retention policy.
+site's retention policy. For people and scripts, each period of each table has a text file at a fixed path under
+``_current`` whose one line is the current folder.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairtally.config import Period
+from fairtally.functions.checksums import checksum
 from fairtally.sources.files import Folder
 from fairtally.workspace import concurrently, fresh_folder
 
@@ -60,6 +63,14 @@ def _commit_file(number: int) -> str:
     return f"{_COMMITS}/{number:010d}.json"
 
 
+def _pointer_file(table: str, label: str) -> str:
+    return f"_current/{table}/{label}.txt"
+
+
+def _contents(rows: DataFrame) -> tuple:
+    return rows.schema, rows.agg(checksum(rows.columns)).first()
+
+
 def _carried_over(before: dict, after: dict, latest: dict) -> dict:
     """``latest`` with the changes that lead from ``before`` to ``after``."""
     changes = {key: after.get(key) for key in before.keys() | after.keys() if before.get(key) != after.get(key)}
@@ -81,6 +92,10 @@ class StoreView:
         self._folder = folder
         self._state = state
 
+    @property
+    def root(self) -> str:
+        return self._folder.root
+
     @property
     def progress(self) -> dict[str, Any]:
         """Notes on how far a job has come. They are committed together with the tables."""
@@ -100,6 +115,10 @@ class StoreView:
             raise NotPublishedError(f"{self._folder.locate(table)} has not been published for {label}")
         return self._folder.locate(name) if name else None
 
+    def pointer(self, table: str, label: str) -> str:
+        """The fixed path of the text file that names a period's current folder."""
+        return self._folder.locate(_pointer_file(table, label))
+
     def schema(self, table: str) -> StructType:
         if table not in self._state.schemas:
             raise NotPublishedError(f"nothing has been published as {self._folder.locate(table)}")
@@ -112,6 +131,12 @@ class StoreView:
             return no_rows(self.spark, self.schema(table))
         return self.spark.read.schema(self.schema(table)).option("recursiveFileLookup", True).parquet(*folders)
 
+    def read_partitioned(self, table: str, *labels: str) -> DataFrame:
+        """``read`` for parts written by ``put_partitioned``. A filter on their column opens only matching folders."""
+        folders, schema = [self.locate(table, label) for label in labels or self.labels(table)], self.schema(table)
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.locate(table))
+        return reader.parquet(*folders).select(schema.names)
+
 
 class Transaction(StoreView):
     """Changes that become visible together. It reads its own writes; threads may write different tables."""
@@ -119,6 +144,8 @@ class Transaction(StoreView):
     def __init__(self, spark: SparkSession, folder: Folder, state: _Commit) -> None:
         super().__init__(spark, folder, state)
         self.made: list[str] = []
+        # The labels of the periods whose pointer files are to follow the commit.
+        self.periods: set[str] = set()
 
     def new_part(self, table: str, schema: StructType, label: str = WHOLE_TABLE) -> str:
         """Reserve an unused folder as the part ``label``, for the caller to fill in any format."""
@@ -130,13 +157,18 @@ class Transaction(StoreView):
         start = self.progress.setdefault(f"start of {period.end}", str(period.start))
         if start != str(period.start):
             raise ConflictError(f"{start} to {period.end} is published here; give {period.start} another output")
+        self.periods.add(str(period.end))
         return str(period.end)
 
-    def put(
-        self, table: str, rows: DataFrame, label: str = WHOLE_TABLE, options: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """Write ``rows`` as the part ``label``, replacing any earlier one, and return them read back."""
-        rows.write.options(**options or {}).parquet(self.new_part(table, rows.schema, label))
+    def put(self, table: str, rows: DataFrame, label: str = WHOLE_TABLE) -> DataFrame:
+        """Write ``rows`` as the part ``label`` and return them read back. An earlier part stays if it is the same."""
+        part = f"{table}/{label}"
+        earlier_name = self._state.parts.get(part)
+        earlier = self.read(table, label) if earlier_name else None
+        rows.write.parquet(self.new_part(table, rows.schema, label))
+        if earlier_name and _contents(earlier) == _contents(self.read(table, label)):
+            self._folder.remove(self._state.parts[part])
+            self._state.parts[part] = earlier_name
         return self.read(table, label)
 
     def put_all(self, tables: Mapping[str, DataFrame], label: str = WHOLE_TABLE) -> None:
@@ -151,16 +183,22 @@ class Transaction(StoreView):
         for label in labels:
             self._state.parts[f"{table}/{label}"] = f"{name}/label={label}" if f"label={label}" in filled else ""
 
+    def put_partitioned(self, table: str, rows: DataFrame, column: str, label: str) -> None:
+        """Write ``rows`` as one part with a subfolder per value of ``column``. A large value is shared among tasks."""
+        # Spark finds partitions across several folders only if those are named like partitions too.
+        name = self._state.parts[f"{table}/{label}"] = self._reserve(table, label, rows.schema, prefix="part=")
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(self._folder.locate(name))
+
     def withdraw(self, table: str, labels: Sequence[str]) -> None:
         """Take parts out of a table. Their files stay."""
         for label in labels:
             del self._state.parts[f"{table}/{label}"]
 
-    def _reserve(self, table: str, label: str, schema: StructType) -> str:
+    def _reserve(self, table: str, label: str, schema: StructType, prefix: str = "") -> str:
         if not (_FOLDER_NAME.fullmatch(table) and _FOLDER_NAME.fullmatch(label)):
             raise ValueError(f"the table {table!r} and the label {label!r} have to be plain folder names")
         self._state.schemas[table] = schema.toNullable().json()
-        name = f"{table}/{label}.v{self._state.number + 1}.{uuid.uuid4().hex[:12]}"
+        name = f"{table}/{prefix}{label}.v{self._state.number + 1}.{uuid.uuid4().hex[:12]}"
         self.made.append(name)
         return name
 
@@ -185,7 +223,11 @@ class Store(StoreView):
             for name in transaction.made:
                 self._folder.remove(name)
             raise
-        self._commit(before, after)
+        if after != before:
+            self._commit(before, after)
+        for table in self.tables():
+            for label in transaction.periods.intersection(self.labels(table)):
+                self._folder.update_text(_pointer_file(table, label), f"{self.locate(table, label)}\n")
 
     def obsolete_folders(self) -> list[str]:
         """Folders that were replaced or never finished. They can go once no job is writing or still reading them."""

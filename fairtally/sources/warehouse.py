@@ -1,5 +1,6 @@
 """Where the input tables come from: a folder of Parquet tables, a catalog, or DataFrames at hand."""
 
+import copy
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairtally.config import Period
 from fairtally.sources.schemas import SCHEMAS, SchemaError, conform, convert_types, require_columns, schema_problems
 from fairtally.workspace import concurrently
 
@@ -51,6 +53,20 @@ class Warehouse(ABC):
         """This warehouse with some tables swapped for others, such as a stream or a separately kept roster."""
         return Frames(self.spark, tables, fallback=self)
 
+    def around(self, period: Period) -> "Warehouse":
+        """A warehouse with at least the tasks applied for and the filings created in ``period``.
+
+        One that keeps those by day leaves the other days unopened. Callers still apply their own filter.
+        """
+        return self
+
+    def shards(self, *tables: str) -> list["Warehouse"]:
+        """Warehouses that share out the rows of ``tables``, so that rows with one join key are in the same one.
+
+        Joining or folding shard by shard lets Spark use the layout of each.
+        """
+        return [self]
+
     @abstractmethod
     def as_stored(self, table: str) -> DataFrame:
         """The table with whatever columns the source has."""
@@ -129,6 +145,18 @@ class Frames(Warehouse):
     def as_stored(self, table: str) -> DataFrame:
         return self._tables[table] if table in self._tables else self._other_source(table).as_stored(table)
 
+    def around(self, period: Period) -> Warehouse:
+        if self._fallback is None or (others := self._fallback.around(period)) is self._fallback:
+            return self
+        narrowed = copy.copy(self)
+        narrowed._fallback, narrowed._opened = others, {}
+        return narrowed
+
+    def shards(self, *tables: str) -> list[Warehouse]:
+        if self._fallback is None or not self._tables.keys().isdisjoint(tables):
+            return [self]
+        return [Frames(self.spark, self._tables, shard) for shard in self._fallback.shards(*tables)]
+
     def _open(self, table: str) -> DataFrame:
         return super()._open(table) if table in self._tables else self._other_source(table)[table]
 

@@ -19,6 +19,7 @@ from fairtally.jobs.backfill import leaderboard_backfill, publish_weeks
 from fairtally.jobs.conformance import filing_conformance
 from fairtally.jobs.cooldown_state import LOADED, cooldown_state_incremental, loaded_months
 from fairtally.jobs.export import audit_csv_export, read_export
+from fairtally.jobs.losses import report_names
 from fairtally.jobs.roster import ROSTER_HEADER, load_roster, write_roster_sheet
 from fairtally.jobs.score_history import DAILY_SCORES, update_score_history
 from fairtally.jobs.scoring import monthly_scoring_run, scoring_run, weekly_scoring_run
@@ -92,8 +93,8 @@ def test_an_audit_rerun_replaces_its_period_and_a_stopped_one_changes_nothing(sp
 
     assert_equals_sql(audit_run(spark, warehouse, output=tmp_path), messy, sql_definition("audit_run"))
     after = Store(spark, tmp_path / "audit")
-    assert len(after.tables()) == 9
-    for report in after.tables():
+    assert len(report_names(after)) == 9
+    for report in report_names(after):
         assert_equals_sql(after.read(report, WEEK_END), messy, sql_definition(report))
         assert after.locate(report, "2019-12-01") == before.locate(report, "2019-12-01")
 
@@ -103,8 +104,8 @@ def test_weekly_scoring_publishes_seven_ordered_reports(spark, warehouse, messy,
     assert "manager_ranking" not in values(short_roster, "report")
     weekly_scoring_run(spark, warehouse, output=tmp_path)
     store = Store(spark, tmp_path / "weekly")
-    assert len(store.tables()) == 7
-    for report in store.tables():
+    assert len(report_names(store)) == 7
+    for report in report_names(store):
         assert_equals_sql(store.read(report), messy, sql_definition(report))
     for report, column in (("daily_scores", "day"), ("manager_ranking", "bank_name"), ("bank_ranking", "bank_name")):
         written = [value for value in rows_in_file_order(store.locate(report, WEEK_END), column) if value is not None]
@@ -114,8 +115,8 @@ def test_weekly_scoring_publishes_seven_ordered_reports(spark, warehouse, messy,
 def test_monthly_scoring_publishes_eleven_reports(spark, messy, tmp_path):
     monthly_scoring_run(spark, messy, output=tmp_path)
     store = Store(spark, tmp_path / "monthly")
-    assert len(store.tables()) == 11
-    for report in store.tables():
+    assert len(report_names(store)) == 11
+    for report in report_names(store):
         if report.startswith(("qr_", "daily_")):
             assert_equals_sql(store.read(report), messy, sql_definition(report))
     assert_equals_sql(store.read("manager_ranking"), messy, sql_definition("manager_ranking_monthly"))
@@ -143,6 +144,7 @@ def test_the_export_has_a_folder_per_bank_and_side_and_one_copy_of_each_row(spar
         audit_csv_export(spark, warehouse.replacing(filings=warehouse["filings"].limit(0)), output=tmp_path)
         .isEmpty()
     )
+    assert sheet_rows(Path(store.pointer("filing_audit", WEEK_END)).read_text().strip()) == []
 
 
 def test_a_stopped_snapshot_is_refused_then_finished_and_then_left_alone(spark, warehouse, early, empty, tmp_path):
