@@ -1,15 +1,16 @@
 """The main text of web pages, by scoring the element tree.
 
 Every paragraph earns points for its length and its commas and passes them to its ancestors, less with each
-level. A container's score is discounted by the share of its text that is in links. The best container is the
-article, together with those of its siblings that read like more of it. Page furniture that says what it is, by
-tag, role, class or id, takes no part, and neither does a row of signed posts. Pages are handled where they lie,
-without a shuffle.
+level. A container's score is discounted by the share of its text that is in links, and penalised by the signs of
+page furniture on it and around it. The best container is the article, together with those of its siblings that
+read like more of it. Within them, a part is left out on one strong sign or two weak ones, and never if it holds
+the best container. Pages are handled where they lie, without a shuffle.
 """
 
 import itertools
-import re
+import math
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,40 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.llm.frames import blockwise, plain_text
+from fairtally.llm.html_signs import COMMENT_WORDS, SITE_WORDS, Doubt, is_unread, name_words, signs_of
 from fairtally.llm.html_tree import HEADINGS, Element, Page
 
-# What marks an element as furniture: its tag, its ARIA role, or a word of its class or id.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form header menu nav object select svg template video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment"
-    " commentlist comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login"
-    " masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popular popup promo rail"
-    " recommended related replies reply respond responses share sharing side sidebar signup social sponsor sponsored"
-    " subscribe tags toolbar topbar trending widget".split()
-)
-# Furniture tags and words that are also given to a box around the whole page, as in "sidebar-right".
-LAYOUT_WORDS = frozenset("ads form menu nav rail side sidebar widget".split())
-# Words of a class or id that speak for an article, and first words of classes that describe a state or a topic.
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-MODIFIER_WORDS = frozenset("category has is no tag with without".split())
-
-_PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
-_PROSE_TAGS = _PARAGRAPH_TAGS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
+PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
+_PROSE_TAGS = PARAGRAPH_TAGS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 _LIST_TAGS = frozenset("div dl ol section table ul".split())
-_POST_TAGS = frozenset("article blockquote div li section".split())
+_POST_TAGS = frozenset("article div li section".split())
 _MAX_LABEL_CHARS = 60
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# A weak sign leaves this share of a score. A strong one leaves its orders of magnitude above so many points, so
+# that no length of comments outweighs a short article, and a notice is not taken for the article of an empty page.
+_WEAK_SHARE, _STRONG_POINTS = 0.25, 30
 _SIBLING_SHARE, _LONE_SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 0.5, 8
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-class _Block(NamedTuple):
+class Block(NamedTuple):
     text: str
     holder: Element
     link_share: float
@@ -60,204 +43,195 @@ class _Block(NamedTuple):
         commas = sum(map(self.text.count, ",،、，"))
         return min(len(self.text) / 25, 1) * (1 + commas + len(self.text) / 100)
 
+    @property
+    def is_heading(self) -> bool:
+        return self.holder.tag in HEADINGS
+
     @property
     def is_label(self) -> bool:
         """Whether this is a name, a date or the like rather than a sentence."""
         return len(self.text) <= _MAX_LABEL_CHARS and (self.text[-1].isalnum() or self.text[-1] in ":)")
 
+    @property
+    def is_paragraph(self) -> bool:
+        return self.link_share < 0.5 and not self.is_label and not self.is_heading
+
 
 def article_text(source: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space collapsed."""
-    page = Page(source)
-    names = [_name_words(element) for element in page.elements]
-    blocks = _blocks(page, _furniture(page, names))
-    if not blocks:
-        return ""
-    blocks = _without_posts(page.elements, blocks)
-    kept = _ScoredTree(page.elements, names, blocks).article()
-    return "\n".join(block.text for block in blocks if kept[block.holder.index])
-
-
-def _name_words(element: Element) -> set[str]:
-    found = set()
-    for name in f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split():
-        words = map(str.lower, _NAME_WORD.findall(name))
-        found.update(itertools.takewhile(lambda word: word not in MODIFIER_WORDS, words))
-    return found
-
-
-def _is_landmark(element: Element) -> bool:
-    stated = element.attributes.get("role") or element.attributes.get("itemprop")
-    return element.tag in ("article", "main") or stated in ("article", "main", "articleBody")
-
-
-def _is_furniture(element: Element, words: set[str]) -> bool:
-    attributes = element.attributes
-    # The id of a heading repeats its text, whatever that is about.
-    named = not FURNITURE_WORDS.isdisjoint(words) and (element.tag not in HEADINGS or "class" in attributes)
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    styled_away = "style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"]))
-    return element.tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or named or hidden or styled_away
-
-
-def _inherited(elements: list[Element], marks: list[bool]) -> list[bool]:
-    """Whether each element is marked or lies inside a marked one."""
-    marks = marks.copy()
-    for element in elements[1:]:
-        marks[element.index] |= marks[element.parent.index]
-    return marks
-
-
-def _subtree_sums(elements: list[Element], own: list[float]) -> list[float]:
-    sums = own.copy()
-    for element in reversed(elements[1:]):
-        sums[element.parent.index] += sums[element.index]
-    return sums
-
-
-def _furniture(page: Page, names: list[set[str]]) -> list[bool]:
-    """Whether each element is left out. The boxes around an article are not, nor is its headline."""
-    elements = page.elements
-    marked = [_is_furniture(element, words) for element, words in zip(elements, names)]
-    box = _boxed_article(page, names, marked)
-    while box:
-        marked[box.index], box = False, box.parent
-    dropped = _inherited(elements, marked)
-    headlines = _inherited(elements, [_is_headline(element, names, dropped) for element in elements])
-    return [out and (own or not headline) for out, own, headline in zip(dropped, marked, headlines)]
-
-
-def _boxed_article(page: Page, names: list[set[str]], marked: list[bool]) -> Element | None:
-    """An article that would be lost with the form or layout box around it, if it has most of the page's text."""
-    elements, dropped, own = page.elements, _inherited(page.elements, marked), [0] * len(marked)
-    if any(_is_landmark(element) for element, out in zip(elements, dropped) if not out):
-        return None
-    for fragment in page.fragments:
-        own[fragment.element.index] += 0 if fragment.linked else len(fragment.text.strip())
-    chars, outside = _subtree_sums(elements, own), sum(size for size, out in zip(own, dropped) if not out)
-    titled = {element.parent for element in elements if element.tag == "h1"}
-
-    def is_true_furniture(element: Element) -> bool:
-        reasons = (names[element.index] | {element.tag}) & (FURNITURE_WORDS | FURNITURE_TAGS)
-        return not reasons or not reasons <= LAYOUT_WORDS
-
-    def is_article(element: Element) -> bool:
-        if element.tag == "main" or _is_landmark(element) and element in titled:
-            return True
-        named = not outside and not ARTICLE_WORDS.isdisjoint(names[element.index])
-        return not excluded[element.index] and (_is_landmark(element) or element in titled or named)
-
-    excluded = _inherited(elements, [mark and is_true_furniture(element) for element, mark in zip(elements, marked)])
-    large = (element for element in elements if dropped[element.index] and chars[element.index] > 2 * outside)
-    return max(filter(is_article, large), key=lambda element: chars[element.index], default=None)
+    return "\n".join(block.text for block in ScoredTree(Page(source)).article())
 
 
-def _is_headline(element: Element, names: list[set[str]], dropped: list[bool]) -> bool:
-    """Whether this is a heading in the header of an article, as opposed to that of the site."""
-    header = element.parent
-    if element.tag not in HEADINGS or not header.parent or dropped[header.parent.index]:
-        return False
-    words = names[header.index] | {header.tag}
-    of_article = _is_landmark(header.parent) or not ARTICLE_WORDS.isdisjoint(words | names[header.parent.index])
-    return of_article and words & (FURNITURE_WORDS | {"main"}) == {"header"}
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
-def _blocks(page: Page, dropped: list[bool]) -> list[_Block]:
-    blocks = []
-    shown = (fragment for fragment in page.fragments if not dropped[fragment.element.index])
-    for _, group in itertools.groupby(shown, lambda fragment: fragment.block):
-        fragments = list(group)
-        spaced = "".join(fragment.text for fragment in fragments)
-        if text := " ".join(spaced.split()):
-            linked = sum(len(fragment.text.strip()) for fragment in fragments if fragment.linked)
-            blocks.append(_Block(text, fragments[0].holder, min(linked / len(text), 1)))
-    return blocks
+class ScoredTree:
+    """A page's visible ``blocks`` and the ``doubts`` about its elements. Other lists also have an entry per element."""
 
+    def __init__(self, page: Page) -> None:
+        self._page, self._elements = page, page.elements
+        self._signs = [signs_of(element) for element in page.elements]
+        self._unread = self._downward(map(is_unread, page.elements))
+        self.blocks = self._blocks([not unread for unread in self._unread])
+        self.doubts = [signs.doubt for signs in self._signs]
+        self._own_headers = self._find_own_headers()
+        for element in (*self._own_headers, *self._frames()):
+            self.doubts[element.index] = Doubt.NONE
+        for element in self._posts():
+            self.doubts[element.index] = Doubt.STRONG
 
-def _without_posts(elements: list[Element], blocks: list[_Block]) -> list[_Block]:
-    """Leave out reader comments that do not say what they are, unless the page has no other prose.
-
-    They are siblings of one make, each with a sentence and a label before or after it, but no heading of note.
-    """
-    firsts, lasts = [len(blocks)] * len(elements), [-1] * len(elements)
-    for number, block in enumerate(blocks):
-        firsts[block.holder.index], lasts[block.holder.index] = min(firsts[block.holder.index], number), number
-    makes = defaultdict(list)
-    for element in reversed(elements[1:]):
-        own, parent = element.index, element.parent.index
-        firsts[parent], lasts[parent] = min(firsts[parent], firsts[own]), max(lasts[parent], lasts[own])
-        if element.tag in _POST_TAGS and lasts[own] >= 0:
-            makes[parent, element.tag, element.attributes.get("class")].append(own)
-
-    n_sentences = [0, *itertools.accumulate(not block.is_label and block.link_share < 0.5 for block in blocks)]
-    n_headings = [0, *itertools.accumulate(block.holder.tag in ("h1", "h2", "h3") for block in blocks)]
-
-    def is_post(first: int, last: int) -> bool:
-        signed = blocks[first].is_label or blocks[last].is_label
-        return signed and n_sentences[first] < n_sentences[last + 1] and n_headings[first] == n_headings[last + 1]
-
-    marked = [False] * len(elements)
-    for (_, _, name), siblings in makes.items():
-        if len(siblings) >= (2 if name else 3) and all(is_post(firsts[one], lasts[one]) for one in siblings):
-            for one in siblings:
-                marked[one] = True
-    posted = _inherited(elements, marked)
-    rest = [block for block in blocks if not posted[block.holder.index]]
-    return rest if any(not block.is_label and block.link_share < 0.5 for block in rest) else blocks
-
-
-class _ScoredTree:
-    def __init__(self, elements: list[Element], names: list[set[str]], blocks: list[_Block]) -> None:
-        self._elements, self._names = elements, names
-        self._points, chars, linked, prose, n_paragraphs = ([0.0] * len(elements) for _ in range(5))
-        for block in blocks:
+        self._points, *own = ([0.0] * len(page.elements) for _ in range(6))
+        chars, linked, prose, n_paragraphs, n_headings = own
+        for block in self.blocks:
             holder, points = block.holder, block.points
             chars[holder.index] += len(block.text)
             linked[holder.index] += len(block.text) * block.link_share
-            if block.link_share < 0.5 and holder.tag not in HEADINGS:
-                prose[holder.index] += points
-                n_paragraphs[holder.index] += not block.is_label
-            ancestor = holder.parent if holder.tag in _PARAGRAPH_TAGS else holder
-            for share in _ANCESTOR_SHARES:
+            prose[holder.index] += points * (block.link_share < 0.5 and not block.is_heading)
+            n_paragraphs[holder.index] += block.is_paragraph
+            n_headings[holder.index] += block.is_heading
+            nearest = holder.parent if holder.tag in PARAGRAPH_TAGS and not self._is_apart(holder) else holder
+            for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(nearest)):
                 self._points[ancestor.index] += share * points
-                if not (ancestor := ancestor.parent):
+                if self._is_apart(ancestor):
                     break
-        self._chars, self._linked, self._prose, self._n_paragraphs = (
-            _subtree_sums(elements, own) for own in (chars, linked, prose, n_paragraphs)
-        )
+        sums = (self._upward(values, within_furniture=False) for values in own)
+        self._chars, self._linked, self._prose, self._n_paragraphs, self._n_headings = sums
+        self._n_weak = self._downward(doubt is Doubt.WEAK for doubt in self.doubts)
+        self._n_strong = self._downward(doubt is Doubt.STRONG for doubt in self.doubts)
 
-    def article(self) -> list[bool]:
-        """Whether each element belongs to the article."""
-        best = self._widened(max(self._elements, key=self._score))
+    def score(self, element: Element) -> float:
+        if not (points := self._points[element.index]):
+            return 0
+        signs = self._signs[element.index]
+        # The main or content box of a page often holds more than the article, so it is favoured only a little.
+        if signs.is_landmark and not signs.is_main:
+            points = 2 * points + 10
+        elif signs.speak_for_article:
+            points = 1.25 * points + 1
+        score = points * (1 - self._link_density(element)) * _WEAK_SHARE ** self._n_weak[element.index]
+        if n_strong := self._n_strong[element.index]:
+            return math.log10(1 + score) - n_strong * math.log10(1 + _STRONG_POINTS)
+        return score
+
+    def article(self) -> list[Block]:
+        top = max(self._elements, key=self.score)
+        best, spared = self._widened(top), set(_lineage(top))
         siblings = (element for element in self._elements if element.parent is best.parent)
         chosen = {best, *(sibling for sibling in siblings if self._continues(best, sibling))}
         kept = []
-        for element in self._elements:
+        for element, unread in zip(self._elements, self._unread):
             inside = element in chosen or element.parent is not None and kept[element.parent.index]
-            kept.append(inside and not self._is_link_list(element))
-        return kept
+            belongs = inside and not unread and not self._is_link_list(element)
+            kept.append(belongs and (element in spared or not self._is_furniture(element)))
+        # Of the article's header, the headline and the lead stay, and bylines and dates go.
+        headed, blocks = self._downward(element in self._own_headers for element in self._elements), self._blocks(kept)
+        return [block for block in blocks if not headed[block.holder.index] or block.is_heading or block.is_paragraph]
+
+    def _blocks(self, shown: list[bool]) -> list[Block]:
+        blocks = []
+        fragments = (fragment for fragment in self._page.fragments if shown[fragment.element.index])
+        for _, group in itertools.groupby(fragments, lambda fragment: fragment.block):
+            parts = list(group)
+            if text := " ".join("".join(part.text for part in parts).split()):
+                linked = sum(len(part.text.strip()) for part in parts if part.linked)
+                blocks.append(Block(text, parts[0].holder, min(linked / len(text), 1)))
+        return blocks
+
+    def _is_apart(self, element: Element) -> bool:
+        """Whether this is so surely furniture that its text counts for nothing around it."""
+        return self.doubts[element.index] is Doubt.STRONG
+
+    def _downward(self, values: Iterable[int]) -> list[int]:
+        """Each element's value plus those of its ancestors."""
+        sums = list(values)
+        for element in self._elements[1:]:
+            sums[element.index] += sums[element.parent.index]
+        return sums
+
+    def _upward(self, values: Iterable[float], within_furniture: bool = True) -> list[float]:
+        """Each element's value plus those of the elements inside it."""
+        sums = list(values)
+        for element in reversed(self._elements[1:]):
+            if sums[element.index] and (within_furniture or not self._is_apart(element)):
+                sums[element.parent.index] += sums[element.index]
+        return sums
+
+    def _count(self, blocks: Iterable[Block]) -> list[float]:
+        counts = [0] * len(self._elements)
+        for block in blocks:
+            counts[block.holder.index] += 1
+        return self._upward(counts)
+
+    def _find_own_headers(self) -> set[Element]:
+        """The headers of articles and of their sections, as opposed to that of the site."""
+        sectioned = self._downward(element.tag in ("article", "section") for element in self._elements)
+
+        def is_own(header: Element) -> bool:
+            own, around = self._signs[header.index], self._signs[header.parent.index]
+            in_article = sectioned[header.index] or own.speak_for_article or around.speak_for_article
+            return in_article and SITE_WORDS.isdisjoint(own.words)
+
+        return {element for element in self._elements if self._signs[element.index].is_header and is_own(element)}
+
+    def _frames(self) -> list[Element]:
+        """Doubted boxes, such as a form, that hold the main landmark, or prose and all headlines or all the text."""
+        n_mains, n_blocks = self._upward(signs.is_main for signs in self._signs), self._count(self.blocks)
+        n_paragraphs = self._count(block for block in self.blocks if block.is_paragraph)
+        n_headlines = self._count(block for block in self.blocks if block.holder.tag == "h1")
+
+        def is_frame(index: int) -> bool:
+            has_all = 0 < n_headlines[index] == n_headlines[0] or n_blocks[index] == n_blocks[0]
+            return n_mains[index] > 0 or has_all and n_paragraphs[index] > self._signs[index].is_header
+
+        return [element for element in self._elements if self.doubts[element.index] and is_frame(element.index)]
+
+    def _posts(self) -> list[Element]:
+        """Reader comments that do not say what they are.
+
+        They are siblings of one make, each with a paragraph and a signature, that follow some prose and are not set
+        among their parent's paragraphs. A heading starts a section, unless the parent's own heading announces replies.
+        """
+        blocks, makes, prose = self.blocks, defaultdict(list), defaultdict(list)
+        firsts, lasts = [len(blocks)] * len(self._elements), [-1] * len(self._elements)
+        for number, (_, holder, _) in enumerate(blocks):
+            firsts[holder.index], lasts[holder.index] = min(firsts[holder.index], number), number
+            if holder.tag == "p" and blocks[number].is_paragraph and not self.doubts[holder.index]:
+                prose[holder.parent.index].append(holder.index)
+        for element in reversed(self._elements[1:]):
+            own, parent = element.index, element.parent.index
+            firsts[parent], lasts[parent] = min(firsts[parent], firsts[own]), max(lasts[parent], lasts[own])
+            if element.tag in _POST_TAGS and lasts[own] >= 0:
+                makes[parent, element.tag, element.attributes.get("class")].append(own)
+        n_paragraphs = [0, *itertools.accumulate(block.is_paragraph for block in blocks)]
+
+        def is_post(own: int, announced: bool) -> bool:
+            ends = blocks[firsts[own]], blocks[lasts[own]]
+            signed = any(end.is_label for end in ends) and (announced or not ends[0].is_heading)
+            is_captioned = any(end.holder.tag in ("figcaption", "pre") for end in ends)
+            return signed and not is_captioned and n_paragraphs[firsts[own]] < n_paragraphs[lasts[own] + 1]
+
+        def is_thread(parent: int, name: str | None, row: list[int]) -> bool:
+            if len(row) < (2 if name else 3) or not n_paragraphs[firsts[min(row)]]:
+                return False
+            title, around = blocks[firsts[parent]], prose[parent]
+            announced = title.is_label and not COMMENT_WORDS.isdisjoint(name_words(title.text))
+            embedded = around and around[0] < min(row) < around[-1]
+            return not embedded and all(is_post(own, announced and title.holder.tag != "h1") for own in row)
+
+        threads = (row for (parent, _, name), row in makes.items() if is_thread(parent, name, row))
+        return [self._elements[own] for row in threads for own in row]
 
     def _link_density(self, element: Element) -> float:
         return self._linked[element.index] / max(self._chars[element.index], 1)
 
-    def _score(self, element: Element) -> float:
-        if not (points := self._points[element.index]):
-            return 0
-        # The main or content box of a page often holds more than the article, so it is favoured only a little.
-        if _is_landmark(element) and "main" not in (element.tag, element.attributes.get("role")):
-            points = 2 * points + 10
-        elif _is_landmark(element) or ARTICLE_WORDS & self._names[element.index]:
-            points = 1.25 * points + 1
-        return points * (1 - self._link_density(element))
-
     def _widened(self, best: Element) -> Element:
         """Climb from a part to the whole: to the enclosing ``article``, or out of lists, quotes and bare wrappers."""
-        ancestor = best
-        while ancestor and ancestor.tag != "article":
-            ancestor = ancestor.parent
-        if ancestor:
-            return ancestor
-        while best.parent and not _is_landmark(best):
+        if article := next((ancestor for ancestor in _lineage(best) if ancestor.tag == "article"), None):
+            return article
+        while best.parent and not self._signs[best.index].is_landmark and not self._is_apart(best):
             if best.tag not in _PROSE_TAGS and self._chars[best.parent.index] > self._chars[best.index]:
                 break
             best = best.parent
@@ -265,22 +239,31 @@ class _ScoredTree:
 
     def _continues(self, best: Element, sibling: Element) -> bool:
         alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
-        if self._link_density(sibling) > 1 / 3 or _is_landmark(best) and not alike:
+        if self._link_density(sibling) > 1 / 3 or self._signs[best.index].is_landmark and not alike:
             return False
-        # Of a header, nothing is left by now but the article's headline.
-        if sibling.tag in _PROSE_TAGS or "header" in (sibling.tag, *self._names[sibling.index]):
+        if sibling.tag in _PROSE_TAGS or sibling in self._own_headers:
             return True
         if alike and ("class" in best.attributes or best.tag == "section"):
             return True
         # A lone paragraph in a box of another make is a notice or an advert, unless it is a good part of the whole.
         share = _SIBLING_SHARE if self._n_paragraphs[sibling.index] > 1 else _LONE_SIBLING_SHARE
-        return self._prose[sibling.index] >= max(share * self._prose[best.index], _MIN_SIBLING_POINTS)
+        needed = max(share * self._prose[best.index], _MIN_SIBLING_POINTS)
+        return not self.doubts[sibling.index] and self._prose[sibling.index] >= needed
 
     def _is_link_list(self, element: Element) -> bool:
         """Whether this is a menu that does not say so: mostly links, with no real paragraph among them."""
         listing = element.tag in _LIST_TAGS or element.parent is None
         return listing and self._link_density(element) > 0.5 and self._prose[element.index] < 2
 
+    def _is_furniture(self, element: Element) -> bool:
+        """A name that only mentions furniture needs a second sign: many links, or too little text for a section."""
+        index = element.index
+        if self.doubts[index] is not Doubt.WEAK or not self._chars[index]:
+            return self._is_apart(element)
+        is_titled = element.tag == "section" or self._n_headings[index] > 0
+        is_slight = element.tag not in _PROSE_TAGS and self._n_paragraphs[index] < 2 - is_titled
+        return is_slight or self._link_density(element) > 1 / 3
+
 
 def main_text(html: Column | str) -> Column:
     """The article of a whole page. It is empty if the page is null, empty or all furniture."""

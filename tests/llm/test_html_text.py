@@ -1,6 +1,8 @@
 """Main-text extraction from pages in many layouts. The pages are made up for these tests."""
 
 import html
+import math
+import random
 import re
 import time
 
@@ -8,7 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairtally.llm.html_text import article_text, extract_main_text
+from fairtally.llm.html_signs import Doubt
+from fairtally.llm.html_text import PARAGRAPH_TAGS, ScoredTree, article_text, extract_main_text
+from fairtally.llm.html_tree import Element, Page
 from fairtally.llm.queries import page_texts
 from tests.llm.corpus import prose, rows_of, sample_rows
 from tests.support import bag
@@ -52,6 +56,28 @@ LAYOUTS = {
     f'<!-- <p>y</p> --><div>{STORY}</div>',
     "headline in a header": f"<article><header><h1>{LINES[0]}</h1><p>By me</p></header>"
     f"{BODY}<footer>Tags</footer></article>",
+    "article named for its topic": f'<article class="post topic-social-policy"><h2>{LINES[0]}</h2>{BODY}</article>',
+    "page named for its header": f'<div class="site header-fixed"><nav>{LINKS}</nav><div><h2>{LINES[0]}</h2>{BODY}</div>'
+    f'<div id="comments">{CHATTER}</div></div><div>Imprint</div>',
+    "box named for its comments": f'<div class="post comments-open"><h2>{LINES[0]}</h2>{BODY}</div><div>Imprint</div>',
+    "sections named for their subjects": f'<article><h1>{LINES[0]}</h1>{PARAGRAPHS[0]}<section id="discussion">'
+    f'{PARAGRAPHS[1]}</section><section id="side-effects">{PARAGRAPHS[2]}</section>'
+    f'<div id="related-work">{"".join(PARAGRAPHS[3:])}</div></article>',
+    "lead and wrapped headline in a header": f"<article><header><div><h1>{LINES[0]}</h1></div><time>1 May</time>"
+    f'{PARAGRAPHS[0]}</header>{"".join(PARAGRAPHS[1:])}</article>',
+    "two weak signs": f'<article>{STORY}<div class="promo-spring"><p>{prose(1, 30)}.</p></div>'
+    f'<section id="discussion">{POSTS}</section><div class="social-follow"><b>Follow us</b></div></article>',
+    "replies under headings": f"<div>{STORY}</div><div><h3>9 replies</h3>{POSTS.replace('b>', 'h4>')}</div>",
+    "endless comments": f'<div>{STORY}</div><div class="comment-list">{CHATTER * 200}</div>',
+}
+# Parts of an article that look a little like reader comments or furniture.
+PARTS = {
+    "sections": "<section><h4>{0}</h4><p>{1}</p></section>",
+    "steps": '<div class="step"><h4>{0}</h4><p>{1}</p></div>',
+    "sections with headers": '<section><header><h2 class="section-header">{0}</h2></header><p>{1}</p></section>',
+    "quotations": '<blockquote class="q"><p>{1}</p><cite>{0}</cite></blockquote>',
+    "quotations with footers": "<blockquote><p>{1}</p><footer>{0}</footer></blockquote>",
+    "code": '<div class="listing"><p>{1}</p><pre><span class="comment">{0}</span></pre></div>',
 }
 
 
@@ -60,6 +86,65 @@ def test_exactly_the_article_is_kept(layout):
     assert article_text(LAYOUTS[layout]).split("\n") == LINES
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize("part", PARTS)
+def test_repeated_parts_of_an_article_stay(part, container):
+    page = STORY + "".join(PARTS[part].format(f"Part {n}", f"{prose(n, 40)}.") for n in range(3))
+    assert article_text(f"<{container}>{page}</{container}>").split("\n") == re.findall(r">([^<]+)<", page)
+
+
+def test_signed_boxes_among_the_paragraphs_stay():
+    page = STORY + POSTS + BODY
+    assert article_text(f"<article>{page}</article>").split("\n") == re.findall(r">([^<]+)<", page)
+
+
+def test_a_name_alone_does_not_cost_a_page_its_only_prose():
+    assert len(article_text(f'<div class="sidebar">{CHATTER * 2}</div><div>Imprint</div>').split("\n")) == 12
+
+
+def random_markup(chooser: random.Random, depth: int) -> str:
+    if not depth or chooser.random() < 0.3:
+        text = ", ".join(prose(chooser.randrange(99), chooser.randint(1, 12)) for _ in range(chooser.randint(1, 4)))
+        return chooser.choice(["<p>{}.</p>", "<h2>{}</h2>", '<p><a href="/">{}</a> more</p>', "{}"]).format(text)
+    tag = chooser.choice(["div", "div", "div", "section", "article", "main", "aside", "blockquote"])
+    name = chooser.choice(["", "", "", "content", "sidebar", "side-effects"])
+    inside = "".join(random_markup(chooser, depth - 1) for _ in range(chooser.randint(1, 3)))
+    return f'<{tag} class="{name}">{inside}</{tag}>'
+
+
+def plain_score(page: Page, tree: ScoredTree, element: Element) -> float:
+    def blocks_below(box: Element, level: int) -> list[tuple]:
+        found = [(block, level) for block in tree.blocks if block.holder is box]
+        for child in page.elements:
+            if child.parent is box and tree.doubts[child.index] != Doubt.STRONG:
+                found += blocks_below(child, level + 1)
+        return found
+
+    def doubts_around(box: Element | None) -> list[Doubt]:
+        return [tree.doubts[box.index], *doubts_around(box.parent)] if box else []
+
+    blocks, doubts, points = blocks_below(element, 0), doubts_around(element), 0
+    for (text, holder, _), level in blocks:
+        if 0 <= (distance := level - (holder.tag in PARAGRAPH_TAGS)) < 5:
+            points += min(len(text), 25) / 25 * (1 + text.count(",") + len(text) / 100) / (1, 2, 6, 9, 12)[distance]
+    if not points:
+        return 0
+    if element.tag == "article":
+        points = 2 * points + 10
+    elif element.tag == "main" or element.attributes.get("class") == "content":
+        points = 1.25 * points + 1
+    linked = sum(len(block.text) * block.link_share for block, _ in blocks)
+    score = points * (1 - linked / sum(len(block.text) for block, _ in blocks)) / 4 ** doubts.count(Doubt.WEAK)
+    return math.log10((1 + score) / 31 ** doubts.count(Doubt.STRONG)) if Doubt.STRONG in doubts else score
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_scores_equal_those_of_a_plain_recursion(seed):
+    page = Page("".join(random_markup(random.Random(3 * seed + part), depth=7) for part in range(3)))
+    tree = ScoredTree(page)
+    assert list(map(tree.score, page.elements)) == pytest.approx([plain_score(page, tree, e) for e in page.elements])
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = '<p title="a > b">  Caf&eacute;&nbsp;&#x1F600; &amp;lt;\n\t<i>un</i>bro<a href=x>ken</a><br>1 < 2 </p>'
     assert article_text(page) == "Café 😀 &lt; unbroken 1 < 2"
