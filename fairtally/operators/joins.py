@@ -7,7 +7,7 @@ measures small enough.
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.functions.bitmaps import bit_of, holds, word_of
@@ -49,6 +49,15 @@ def look_up_optional(rows: DataFrame, table: DataFrame, key: str, spread: str) -
     return rows.join(table.withColumnRenamed(key, "_looked_up"), matches, "left").drop("_looked_up")
 
 
+def _bitmap(wanted: DataFrame, key: str) -> tuple[DataFrame, Column] | None:
+    """The keys of ``wanted`` as a bitmap, and the condition that joins a row to it; none without broadcasts."""
+    if wanted.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return None
+    place, (word, bits) = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS)), (f"_{part}_of_{key}" for part in ("word", "bits"))
+    words = wanted.groupBy(word_of(place).alias(word)).agg(F.bit_or(bit_of(place)).alias(bits))
+    return F.broadcast(words), (word_of(place) == F.col(word)) & holds(F.col(bits), place)
+
+
 def sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter that passes all rows whose ``key`` occurs in ``wanted``, and shuffles none of them.
 
@@ -56,12 +65,14 @@ def sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     through: one in a hundred at a million. It is the same others for every table that is sieved. In a session
     that has broadcasts turned off, every row passes.
     """
-    if wanted.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return lambda rows: rows
-    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
-    words = F.broadcast(wanted.groupBy(word_of(place).alias("_word")).agg(F.bit_or(bit_of(place)).alias("_bits")))
-    is_set = (word_of(place) == F.col("_word")) & holds(F.col("_bits"), place)
-    return lambda rows: rows.join(words, is_set, "left_semi")
+    bitmap = _bitmap(wanted, key)
+    return lambda rows: rows.join(*bitmap, "left_semi") if bitmap else rows
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that pass a ``sieve``, and the others, whose ``key`` is surely not in ``wanted``."""
+    bitmap = _bitmap(wanted, key)
+    return (rows.join(*bitmap, "left_semi"), rows.join(*bitmap, "left_anti")) if bitmap else (rows, rows.limit(0))
 
 
 def drill_down(summary: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
