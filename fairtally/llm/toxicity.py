@@ -31,10 +31,10 @@ _COUNTS_AT_ONCE = 1 << 21
 class Training:
     """Bounds and penalties of the fit.
 
-    It uses the ``max_rows`` labelled ids with the least hash, each with its whole text. Of the n-grams whose
-    log-count ratio is at least ``min_ratio`` and ``min_z`` standard errors from zero, the ``max_ngrams`` surest
-    become features. The solver takes texts, again by hash, until they hold ``max_entries`` features in all, and
-    never more than ``max_rows``, however many share an id.
+    It uses the ``max_rows`` labelled ids with the least hash, each with its whole text. Every n-gram of these
+    whose log-count ratio is at least ``min_ratio`` and ``min_z`` standard errors from zero becomes a feature.
+    The solver takes texts, again by hash, until they hold ``max_entries`` features in all, and never more than
+    ``max_rows``, however many share an id.
     A feature's ratio is taken as if ``prior_uses`` more texts, of both classes in proportion, had the n-gram.
 
     Toxic texts are rare, which makes a plain fit slow to name one. ``balance`` moves the scores from the
@@ -42,7 +42,6 @@ class Training:
     """
 
     max_rows: int = 50_000
-    max_ngrams: int = 1 << 17
     max_entries: int = 2_000_000
     min_ratio: float = 1.5
     min_z: float = 2.5
@@ -154,12 +153,12 @@ def _telling_ngrams(sample: DataFrame, training: Training) -> _Vocabulary:
 
     strength = F.abs(log_count_ratio(1, 1))
     z = strength / F.sqrt(1 / (F.col("clean") + 1) + 1 / (F.col("toxic") + 1))
-    telling = counts.where((strength >= training.min_ratio) & (z >= training.min_z)).orderBy(z.desc(), "ngram")
+    telling = counts.where((strength >= training.min_ratio) & (z >= training.min_z))
     prior = training.prior_uses / (all_toxic + all_clean)
     ratio = log_count_ratio(prior * all_toxic, prior * all_clean)
-    surest = telling.limit(training.max_ngrams).select("ngram", ratio.alias("ratio")).toArrow()
-    ngrams = surest["ngram"].to_numpy().view(np.uint64)
-    return _Vocabulary(np.sort(ngrams), surest["ratio"].to_numpy()[np.argsort(ngrams)])
+    features = telling.select("ngram", ratio.alias("ratio")).toArrow()
+    ngrams = features["ngram"].to_numpy().view(np.uint64)
+    return _Vocabulary(np.sort(ngrams), features["ratio"].to_numpy()[np.argsort(ngrams)])
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,17 @@
 """The toxicity model, judged on rows that it has not seen. The insults are made up for these tests."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fairtally.llm.arrays import GOLDEN
 from fairtally.llm.logistic import SparseRows, fit_logistic, sigmoid
 from fairtally.llm.queries import toxicity_scores
 from fairtally.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
@@ -47,6 +52,57 @@ def test_the_solver_reaches_the_optimum():
     assert (weights == 0).any() and (abs(slope[weights == 0]) <= 5).all()
 
 
+def plain_ngrams(text: str | None) -> Counter:
+    padded = re.sub(r"[\x00-\x20]", " ", f" {''.join(letter.lower()[0] for letter in text or '')} ")
+    ngrams = (padded[start : start + size] for size in range(3, 7) for start in range(len(padded) - size + 1))
+    return Counter(ngram for ngram in ngrams if " " not in ngram[1:-1])
+
+
+def plain_hash(ngram: str) -> int:
+    return reduce(lambda value, letter: (value + ord(letter)) * int(GOLDEN) % 2**64, ngram, 0) >> 20 << 20
+
+
+def plain_ratios(labelled: dict[str, int], training: Training) -> dict[str, float]:
+    clean, toxic = (Counter(g for t in labelled if labelled[t] == label for g in plain_ngrams(t)) for label in (0, 1))
+    n_clean, n_toxic, ratios = clean.total(), toxic.total(), {}
+    prior = training.prior_uses / (n_clean + n_toxic)
+    for ngram in clean | toxic:
+        strength = abs(math.log((toxic[ngram] + 1) / n_toxic * n_clean / (clean[ngram] + 1)))
+        error = math.sqrt(1 / (toxic[ngram] + 1) + 1 / (clean[ngram] + 1))
+        if strength >= max(training.min_ratio, training.min_z * error):
+            ratios[ngram] = math.log((toxic[ngram] / n_toxic + prior) / (clean[ngram] / n_clean + prior))
+    return ratios
+
+
+def test_counts_ratios_and_scores_equal_plain_ones(spark, monkeypatch):
+    labelled = {post(n): int(n % 5 == 0) for n in range(60)} | {text: n % 2 for n, text in enumerate(ODD_TEXTS[1:])}
+    training, solved = Training(min_ratio=1, min_z=1), []
+
+    def recording_solver(features, *arguments):
+        solved.append(features)
+        return fit_logistic(features, *arguments)
+
+    monkeypatch.setattr("fairtally.llm.toxicity.fit_logistic", recording_solver)
+    labels = rows_of(spark, list(enumerate(labelled.values())), LABELS)
+    model, ratios = train_toxicity(documents(spark, labelled), labels, training), plain_ratios(labelled, training)
+
+    def features(text: str | None) -> dict[int, float]:
+        return {plain_hash(g): ratios[g] * math.log1p(n) for g, n in plain_ngrams(text).items() if g in ratios}
+
+    rows = list(map(features, labelled))
+    column_sums = [sum(row.get(ngram, 0) for row in rows) for ngram in sorted(map(plain_hash, ratios))]
+    assert len(ratios) > 1_000 and solved[0].transposed_times(np.ones(len(rows)))[:-2] == pytest.approx(column_sums)
+
+    def score(text: str | None) -> float:
+        margin = model.bias + model.length_weight * math.log1p(len(text or "") / 1000)
+        margin += sum(weights.get(ngram, 0) * value for ngram, value in features(text).items())
+        return 1 / (1 + math.exp(-margin))
+
+    weights, texts = dict(zip(model.vocabulary.ngrams.tolist(), model.weights)), [*ODD_TEXTS, *map(post, range(50, 80))]
+    found = by_key(score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    assert found == pytest.approx(dict(enumerate(map(score, texts))))
+
+
 def test_unseen_posts_are_told_apart(posts, model):
     predicted = by_key(score_toxicity(posts[0].where("doc_id >= 400"), model), "doc_id", "predicted")
     assert predicted == {id: int(id % 5 == 0) for id in range(400, 600)}
@@ -59,9 +115,9 @@ def test_balancing_moves_only_the_bias(posts, model):
 
 
 def test_a_bounded_sample_still_learns(posts):
-    model = train_toxicity(*posts, Training(max_rows=300, max_ngrams=60, max_entries=1_500))
+    model = train_toxicity(*posts, Training(max_rows=300, max_entries=1_500))
     predicted = by_key(score_toxicity(posts[0], model), "doc_id", "predicted")
-    assert len(model.weights) <= 60 and sum(verdict == (id % 5 == 0) for id, verdict in predicted.items()) > 570
+    assert sum(verdict == (id % 5 == 0) for id, verdict in predicted.items()) > 570
 
 
 def test_the_solver_gets_a_bounded_sample_however_many_texts_share_an_id(posts, monkeypatch):
