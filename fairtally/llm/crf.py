@@ -114,7 +114,7 @@ def _normalized(rows: np.ndarray) -> np.ndarray:
 
 
 def train(
-    features: np.ndarray, labels: Ragged, n_features: int, n_kinds: int, n_steps: int = 120, batch_size: int = 256
+    features: np.ndarray, labels: Ragged, n_features: int, n_kinds: int, n_steps: int = 200, batch_size: int = 256
 ) -> ChainCrf:
     """Maximise the likelihood of chains of ``labels`` by AdaGrad. The same input gives the same model."""
     label = np.arange(2 * n_kinds + 1)

@@ -62,13 +62,13 @@ def _uncovered(spans: list[tuple[int, int, int]], cover: list[tuple[int, int, in
     return [span for span, place in zip(spans, nearest) if place < 0 or ends[place] < span[2]]
 
 
-def train_tagger(examples: DataFrame, max_rows: int = 10_000, max_chars: int = 2_000) -> Tagger:
+def train_tagger(examples: DataFrame, max_rows: int = 10_000) -> Tagger:
     """Fit a tagger to ``examples``: a ``text`` and its ``spans``, each with ``kind``, ``start`` and ``end``.
 
-    The fit takes the ``max_rows`` examples with the least hash among those of at most ``max_chars`` characters.
+    The fit takes the ``max_rows`` examples with the least hash, each with all its lines, however long.
     Null texts, lists and incomplete spans count as empty. Without any span to learn from, the tagger adds none.
     """
-    rows = examples.select(plain_text("text").alias("text"), "spans").where(F.length("text").between(1, max_chars))
+    rows = examples.select(plain_text("text").alias("text"), "spans").where(F.col("text") != "")
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
     spans = [
         (row, span["kind"], span["start"], span["end"])

@@ -1,7 +1,8 @@
 """A labelled table to train the personal-data tagger on, for a corpus that nobody has annotated.
 
 Each example is a few words of ordinary prose with invented personal data set among them, in standard and loose
-spellings, and with look-alikes such as dates, prices and hashes that must be left alone.
+spellings, and with look-alikes such as dates, versions, order numbers and sentences with "at" and "dot" that
+must be left alone.
 """
 
 import random
@@ -12,12 +13,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# Spellings of each kind. 9 is a digit, N a digit from 2, B a number up to 255, H up to four hexadecimal digits,
-# W a word and T a top-level domain.
+from fairtally.llm.word_shapes import CUE_WORDS
+
+# Spellings of each kind. 9 is a digit, N a digit from 2, Y a year, B a number up to 255, H up to four hexadecimal
+# digits, W a word and T a top-level domain.
 SPELLINGS = {
     "email": [
-        "W@W.T", "W.W@W.T", "W.99@W9.W.T", "W_W9999@W-W.T", "W@W", "W (at) W.T", "W(at)W(dot)T", "W [at] W [dot] T",
-        "W.W[at]W.T", "W at W dot T", "W dot W at W dot T",
+        "W@W.T", "W.W@W.T", "W.99@W9.W.T", "W_W9999@W-W.T", "W (at) W.T", "W(at)W(dot)T", "W [at] W [dot] T",
+        "W.W[at]W.T", "W at W dot T", "W dot W at W dot T", "W @ W.T",
     ],
     "ip": ["B.B.B.B", "B.B.B.B", "B[.]B[.]B[.]B", "H:H:H:H:H:H:H:H", "2001:H::H:H"],
     "card": [
@@ -26,33 +29,34 @@ SPELLINGS = {
     ],
     "phone": [
         "+1 (999) 999-9999", "+N9 99 9999 9999", "+N9 9 99 99 99 99", "+N9999999999", "+1-N99-999-9999",
-        "(N99) 999-9999", "N99-999-9999", "N99.999.9999", "1-800-999-9999", "0N9 9999 9999", "0N 99 99 99 99",
-        "0N99/9999999", "00N9 999 9999999",
+        "(N99) 999-9999", "N99-999-9999", "N99.999.9999", "N99 999 9999", "1-800-999-9999", "0N9 9999 9999",
+        "0N 99 99 99 99", "0N99/9999999", "00N9 999 9999999", "0N999 999999",
     ],
 }
-# Spellings of harmless things. X is a long hexadecimal string.
+# Spellings that are phone numbers only after a word that announces one.
+BARE_PHONES = ["1N999999999", "N999999999", "0N99999999", "N99-9999"]
+# Spellings of harmless things. X is a long hexadecimal string and D a determiner.
 LOOK_ALIKES = [
-    "9", "99", "B", "N99", "1999", "N9999", "N9999999", "9.9", "9.99", "N9.99", "99%", "$N,999.99", "N.999.999",
-    "N,999,999", "N 999 999", "2099-09-99", "99.99.2099", "9/99/2099", "99:99", "99:99:99", "1999-2099", "N9-N99",
-    "(1999)", "[99]", "v9.9.9", "9.99.9", "version 9.9", "order N999999999", "ref N99999-99", "ISBN 978-9-99-999999-9",
-    "9 9 99 999", "1999 2099 2099", "N99 999", "W99", "W-99", "W-W", "W.W", "W.T", "https://W.W.T/W/9999", "@W", "#W",
-    "W = \"X\"", "X", "X", "H", "H H H", "HH-H-H-H-HHH", "at", "at W", "at 99", "dot", "+99", "9 + 9 = 99",
+    "9", "99", "B", "N99", "Y", "N999", "N9999", "N9999999", "9.9", "9.99", "N9.99", "99%", "$N,999.99", "N.999.999",
+    "N,999,999", "N 999 999", "Y-09-99", "99.99.Y", "9/99/Y", "99:99", "99:99:99", "Y-Y", "N9-N99", "(Y)", "[99]",
+    "v9.9.9", "9.99.9", "version 9.9", "ISBN 978-9-99-999999-9", "9 9 99 999", "Y Y Y", "Y Y Y Y", "Y Y Y Y Y",
+    "N99 999", "N99 N99 N99", "W99", "W-99", "W-W", "W.W", "W.T", "https://W.W.T/W/9999", "@W", "#W", "W@W", "W@W",
+    "W@9.9.9", "W@v9", "W @ W", "B.9.N999.B", "B.0.9999.99", "99.9.N9999.999", "W = \"X\"", "X", "X", "H", "H H H",
+    "HH-H-H-H-HHH", "at", "at W", "at 99", "at W.T", "dot", "D", "D W", "D dot W", "W at D dot W", "W at D W dot",
+    "W at W dot W", "W at D dot T", "T", "+99", "9 + 9 = 99", "9 19 N9 N9 N9", "N9 N9 N9 N9", *BARE_PHONES,
 ]
-# Words that may announce each kind, top-level domains, and what follows a word, with its relative frequency.
-CUES = {
-    "email": ["mail", "mail:"],
-    "ip": ["ip", "IP:", "host"],
-    "card": ["card", "Visa:"],
-    "phone": ["Tel.", "call", "fax:", "Phone:"],
-}
-DOMAINS = ["com", "org", "net", "edu", "de", "io", "co.uk"]
+# Spellings that are harmless after a word that announces a reference number.
+REFERENCES = ["N999999999", "N99999-99", "9999999999999999", "999999999999999", "N999-9999-9999-9999", "N99-999-9999"]
+# Top-level domains; what follows a word, with its relative frequency; and what lies between a cue and its value.
+DOMAINS = [*CUE_WORDS["domain"].split(), "co.uk"]
 GAPS = {" ": 30, ", ": 4, ". ": 4, ": ": 1, "; ": 1, " (": 1, ") ": 1, ' "': 1, '" ': 1}
+CUE_GAPS = [" ", " ", " ", ": ", ". ", " #", " W ", " W W "]
 
 _SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def labelled_examples(spark: SparkSession, n_rows: int = 8_000, first_seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, n_rows: int = 10_000, first_seed: int = 0) -> DataFrame:
     """``n_rows`` examples for ``train_tagger``. Each depends on its seed alone, so other seeds give a test set."""
 
     def invent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,13 +77,18 @@ class _Example:
     def written(self) -> tuple[str, list[tuple[str, int, int]]]:
         text, spans = "", []
         for _ in range(self._random.randint(1, 8)):
-            if self._chance(0.15):
-                kind = self._random.choice(list(SPELLINGS))
-                text += f"{self._random.choice(CUES[kind])} " * self._chance(0.15)
-                value = self._spelled(self._random.choice(SPELLINGS[kind]))
+            if self._chance(0.17):
+                is_bare = self._chance(0.12)
+                kind = "phone" if is_bare else self._random.choice(list(SPELLINGS))
+                text += self._cue(kind) * (is_bare or self._chance(0.2))
+                value = self._spelled(self._random.choice(BARE_PHONES if is_bare else SPELLINGS[kind]))
                 spans.append((kind, len(text), len(text) + len(value)))
                 text += value
-            elif self._chance(0.2):
+            elif self._chance(0.04):
+                text += self._cue("reference") + self._spelled(self._random.choice(REFERENCES))
+            elif self._chance(0.03):
+                text += self._cue(self._random.choice(list(CUE_WORDS))) + self._spelled(self._random.choice("WW9BY"))
+            elif self._chance(0.3):
                 text += self._spelled(self._random.choice(LOOK_ALIKES))
             else:
                 text += self._word().capitalize() if self._chance(0.25) else self._word()
@@ -95,6 +104,12 @@ class _Example:
     def _word(self) -> str:
         return self._letters(string.ascii_lowercase, 1, 9)
 
+    def _cue_word(self, group: str) -> str:
+        return self._random.choice(CUE_WORDS[group].split())
+
+    def _cue(self, group: str) -> str:
+        return self._cue_word(group) + self._spelled(self._random.choice(CUE_GAPS))
+
     def _gap(self) -> str:
         if self._strewn:
             return " " * self._chance(0.2) + self._random.choice("!#$%&*|~?") * self._random.randint(1, 3) + " "
@@ -104,10 +119,12 @@ class _Example:
         fillers = {
             "9": lambda: self._letters(string.digits, 1, 1),
             "N": lambda: self._letters(string.digits[2:], 1, 1),
+            "Y": lambda: str(self._random.randrange(1900, 2100)),
+            "D": lambda: self._cue_word("determiner"),
             "B": lambda: str(self._random.randrange(256)),
             "H": lambda: self._letters(string.hexdigits[:16], 3, 4),
             "X": lambda: self._letters(string.hexdigits[:16], 16, 40),
             "W": self._word,
             "T": lambda: self._random.choice(DOMAINS),
         }
-        return re.sub(r"ISBN|[9NBHXWT]", lambda code: fillers[code[0]]() if code[0] in fillers else code[0], spelling)
+        return re.sub(r"ISBN|[9NYDBHXWT]", lambda code: fillers[code[0]]() if code[0] in fillers else code[0], spelling)

@@ -1,7 +1,8 @@
 """Tokens and their word-shape features, for a batch of texts at once.
 
 A token is a run of letters, a run of digits, or any other single character that is not white space. Its shape
-tells the case of the letters, the number of digits or the character, and whether a space comes before it.
+tells the case of the letters, the number of digits or the character, and whether a space comes before it. Years,
+numbers that fit a byte and a few groups of words have shapes of their own.
 """
 
 import re
@@ -13,17 +14,31 @@ import pyarrow.compute as pc
 
 from fairtally.llm.arrays import code_points
 
-FEATURE_BITS = 16
-# Words that stand in for punctuation or announce a number. Each is a shape of its own.
-CUE_WORDS = "at dot com org net edu mail tel fax call phone ip host card visa order ref isbn v".split()
+FEATURE_BITS = 18
+# Words that stand in for punctuation, end a domain, only occur in prose, or announce a kind of value. Each group
+# is a shape of its own.
+CUE_WORDS = {
+    "at": "at",
+    "dot": "dot",
+    "domain": "com org net edu gov info io co uk de fr",
+    "determiner": "the an this that each every one my your his her its our their",
+    "email": "mail email write contact",
+    "ip": "ip host server address",
+    "card": "card visa amex",
+    "phone": "tel fax call phone ring dial mobile cell",
+    "reference": "id order ref isbn task ticket serial invoice batch build item sku parcel job",
+    "version": "v version release",
+}
 
 _SPACE, _LINE_BREAK, _LETTER, _DIGIT, _MARK = range(5)
-_EDGE, _LOWER, _CAPITALISED, _UPPER, _LONE_LETTER, _OTHER_MARK, _OCTET = range(7)
+_EDGE, _LOWER, _CAPITALISED, _UPPER, _LONE_LETTER, _OTHER_MARK, _OCTET, _YEAR = range(8)
 _DIGITS, _ZERO_LED, _ASCII_MARKS, _CUES = 8, 32, 64, 192
-_MAX_DIGITS, _MAX_CUE_LETTERS = 20, 5
+_MAX_DIGITS, _MAX_CUE_LETTERS = 20, 7
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# The neighbours, by offset, whose shapes make up each feature.
-_TEMPLATES = ((0,), (-1, 0), (0, 1), (-1, 0, 1), (-2, -1, 0), (0, 1, 2), (-4, -3, -2, -1, 0), (0, 1, 2, 3, 4))
+# The neighbours, by offset, whose shapes make up each feature. Those with a gap see a cue across other words.
+_TEMPLATES = (
+    (0,), (-1, 0), (-2, 0), (-3, 0), (0, 1), (-1, 0, 1), (-2, -1, 0), (0, 1, 2), (-4, -3, -2, -1, 0), (0, 1, 2, 3, 4),
+)
 _REACH = 4
 
 
@@ -35,7 +50,13 @@ def _character_class(character: str) -> int:
 
 _CLASSES = np.array([_character_class(chr(point)) for point in range(1 << 16)], np.uint8)
 _IS_UPPER = np.array([chr(point).isupper() for point in range(1 << 16)])
-_CUE_KEYS = np.sort([int.from_bytes(word.encode(), "little") for word in CUE_WORDS])
+_CUE_KEYS, _CUE_GROUPS = np.array(
+    sorted(
+        (int.from_bytes(word.encode(), "little"), group)
+        for group, words in enumerate(CUE_WORDS.values())
+        for word in words.split()
+    )
+).T
 
 
 class Tokens(NamedTuple):
@@ -92,11 +113,12 @@ def _word_shapes(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> n
         keys |= np.minimum(points.take(starts + offset, mode="clip") | 0x20, 0xFF).astype(np.int64) << 8 * offset
     keys &= (1 << 8 * sizes) - 1
     cues = np.flatnonzero(np.isin(keys, _CUE_KEYS))
-    shapes[short[cues]] = _CUES + np.searchsorted(_CUE_KEYS, keys[cues])
+    shapes[short[cues]] = _CUES + _CUE_GROUPS[np.searchsorted(_CUE_KEYS, keys[cues])]
     return shapes
 
 
 def _number_shapes(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     digits = points.take(starts[:, None] + np.arange(3), mode="clip").astype(np.int64) - ord("0")
     shapes = np.where(digits[:, 0] == 0, _ZERO_LED, _DIGITS) + np.minimum(sizes, _MAX_DIGITS)
+    shapes[(sizes == 4) & np.isin(digits[:, :2] @ [10, 1], (19, 20))] = _YEAR
     return np.where((sizes == 3) & (digits[:, 0] > 0) & (digits @ [100, 10, 1] <= 255), _OCTET, shapes)

@@ -18,6 +18,7 @@ from fairtally.llm.pii_examples import labelled_examples
 from fairtally.llm.pii_rules import KINDS, rule_spans
 from fairtally.llm.queries import personal_data_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, sample_rows, words
+from tests.llm.sentences import HAND_WRITTEN
 from tests.support import bag, by_key
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -119,13 +120,36 @@ def test_the_tagger_adds_what_the_rules_miss_and_spares_look_alikes(spark, tagge
         "😀 Try ann.lee@mail.example.com, or bob [at] example [dot] org today.": "😀 Try <EMAIL>, or <EMAIL> today.",
         "Ring +1 (212) 555-0147 or (646) 555-0199 now": "Ring <PHONE> or <PHONE> now",
         "Paid 4111 1111 1111 1111\nand 4111111111111112 from 192.0.2.17.": "Paid <CARD>\nand <CARD> from <IP>.",
+        "Call 555 123 4567": "Call <PHONE>",
+        "Ring 13812345678": "Ring <PHONE>",
     }
     harmless = [*ODD_TEXTS, "On 2019-12-22 at 10:30, version 4.0 cost $1,299.00.", prose(1, 300_000)]
+    harmless += ["We looked at the dot plot.", "A@B", "react@latest", "Years 2016 2017 2018 2019"]
+    harmless += ["The task id is 1800000000004217.", "Task 1800000000004217 failed", "Chrome 120.0.6099.109"]
     texts |= {text: text for text in harmless}
     redacted = redact_personal_data(documents(spark, texts), tagger)
     assert by_key(redacted, "doc_id", "text") == dict(enumerate(texts.values()))
 
 
+def test_precision_and_recall_on_hand_written_sentences(tagger):
+    marked = re.compile(r"\{(\w+)\|(.*?)\}")
+    texts = [marked.sub(r"\2", sentence) for sentence in HAND_WRITTEN]
+    truth = {(row, *span) for row, sentence in enumerate(HAND_WRITTEN) for span in marked.findall(sentence)}
+    spans = enumerate(tagger.find(pa.array(texts)))
+    found = {(row, kind, texts[row][start:end]) for row, each in spans for kind, start, end, _ in each}
+    assert len(found & truth) >= 0.9 * max(len(found), len(truth)), (found - truth, truth - found)
+
+
+def test_the_end_of_one_long_labelled_text_is_learnt_from(spark):
+    text, spans = "\n".join(prose(line, 20) for line in range(100)), []
+    for line in range(30):
+        text += f"\n{prose(line, 3)} "
+        spans.append(("plate", len(text), len(text) + 8))
+        text += f"AB-{70_000 + line} {prose(-line, 2)}"
+    tagger = train_tagger(rows_of(spark, [(text, spans)], EXAMPLES))
+    assert spans[0][1] > 10_000 and tagger.find(pa.array(["the van XY-12345 left"])) == [[("plate", 8, 16, False)]]
+
+
 def test_a_table_can_teach_another_kind(spark):
     def example(seed: int) -> tuple:
         before = f"{prose(seed, 4)} {words(seed, 1)[0].title()} said Dr. "
