@@ -3,6 +3,8 @@
 To count each document's tokens, the files are cut into blocks that tasks scan independently for the end id. A
 block can measure every document but its first, which began in some earlier block. A prefix scan over one summary
 row per block finds where, so a document may span any number of blocks and a file may be of any size.
+
+The files do not say which document is which. ``export_tokens`` therefore writes a register beside each of them.
 """
 
 import re
@@ -16,14 +18,19 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fairtally.llm.arrays import Ragged, list_values, offsets_of
 from fairtally.llm.frames import blockwise
+from fairtally.sources.files import Folder
+from fairtally.sources.store import no_rows
 from fairtally.workspace import materialize
 
 BLOCK_TOKENS = 1 << 22
 _BLOCKS_PER_TASK = 16
 _SCANNED = "file string, first long, n_file_tokens long, ends array<long>"
+_COUNTED = "id long, file string, doc_index long, start long, n_tokens long"
+_ENTRY_SYMBOLS = "0123456789-,"
 
 
 @dataclass(frozen=True)
@@ -41,14 +48,20 @@ class TokenFormat:
     def dtype(self) -> np.dtype:
         return np.dtype(f"<u{self.width}")
 
+    @property
+    def text_options(self) -> dict[str, str]:
+        """Spark's text format copies bytes as they are. With the end id as its line separator, it is this format."""
+        return {"encoding": "ISO-8859-1", "lineSep": self.end_id.to_bytes(self.width, "little").decode("latin-1")}
 
-def write_token_files(docs: DataFrame, folder: str, format: TokenFormat, ids: Column | str = "ids") -> None:
-    """Write each partition of ``docs`` as one file, in row order, into a ``folder`` that does not exist yet.
+    @property
+    def entry_symbols(self) -> str:
+        """How a register spells its numbers: a symbol that is a byte of the end id gives way to a letter."""
+        separator = self.text_options["lineSep"]
+        spares = (letter for letter in "abcd" if letter not in separator)
+        return "".join(next(spares) if symbol in separator else symbol for symbol in _ENTRY_SYMBOLS)
 
-    A null list is an empty document and null ids are skipped. An id that does not fit the format, or is its
-    end id, is an error. If ``ids`` is the encoder's own expression, one Python worker encodes and packs.
-    """
 
+def _packed(ids: Column | str, format: TokenFormat) -> Column:
     def pack(lists: pa.Array) -> pa.Array:
         values, offsets = list_values(lists)
         packed = values.astype(format.dtype)
@@ -56,11 +69,50 @@ def write_token_files(docs: DataFrame, folder: str, format: TokenFormat, ids: Co
             raise ValueError(f"a document holds an id that {format} cannot store")
         return Ragged(packed, offsets).to_binary().cast(pa.binary())
 
-    packed = blockwise(pack, "binary", ids)
-    # Spark's text sink copies bytes as they are. With the end id as its line separator it writes exactly this
-    # format, to any store, and commits it as safely as a table.
-    separator = format.end_id.to_bytes(format.width, "little").decode("latin-1")
-    docs.select(packed.cast("string")).write.options(encoding="ISO-8859-1", lineSep=separator).text(folder, "none")
+    return blockwise(pack, "binary", ids).cast("string")
+
+
+def write_token_files(docs: DataFrame, folder: str, format: TokenFormat, ids: Column | str = "ids") -> None:
+    """Write each partition of ``docs`` in row order into a ``folder`` that does not exist yet, on any store.
+
+    A null list is an empty document and null ids are skipped. An id that does not fit the format, or is its
+    end id, is an error. If ``ids`` is the encoder's own expression, one Python worker encodes and packs.
+    """
+    docs.select(_packed(ids, format)).write.options(**format.text_options).text(folder, "none")
+
+
+def export_tokens(
+    docs: DataFrame, folder: str, format: TokenFormat, ids: Column | str = "ids", id: str = "doc_id"
+) -> None:
+    """``write_token_files`` into ``<folder>/content=tokens``, with a register of each file in ``content=registers``.
+
+    A register has its token file's name and an entry ``index,id`` per document. One task writes both from the same
+    rows and commits them together, so they agree in whatever order the rows come and however often a task is
+    retried. Every row is a document, also if its integer ``id`` is null or repeats. Other columns are ignored.
+    """
+    # The low 33 bits number the rows of a partition.
+    index = F.monotonically_increasing_id() % 2**33
+    rows = docs.select(F.col(id).cast("long").alias("id"), _packed(ids, format).alias("tokens"), index.alias("index"))
+    entry = F.translate(F.concat_ws(",", "index", "id"), _ENTRY_SYMBOLS, format.entry_symbols)
+    both = F.create_map(F.lit("tokens"), F.col("tokens"), F.lit("registers"), entry)
+    lines = rows.select("index", F.explode(both).alias("content", "line")).sortWithinPartitions("content", "index")
+    writer = lines.drop("index").write.partitionBy("content")
+    writer.options(maxRecordsPerFile=0, **format.text_options).text(folder, "none")
+
+
+def count_exported_tokens(spark: SparkSession, folder: str, format: TokenFormat, id: str = "doc_id") -> DataFrame:
+    """One row per row that ``export_tokens`` was given: ``id``, ``file`` name, ``doc_index``, ``start``, ``n_tokens``.
+
+    The counts come from scanning the token files alone; the registers only give the ids.
+    """
+    if (export := Folder(spark, folder)).exists("") and not export.exists("content=tokens"):
+        return no_rows(spark, StructType.fromDDL(_COUNTED)).withColumnRenamed("id", id)
+    entry = F.split(F.translate("value", format.entry_symbols, _ENTRY_SYMBOLS), ",").cast("array<long>")
+    registers = spark.read.options(**format.text_options).text(f"{folder}/content=registers")
+    owners = registers.select("_metadata.file_name", entry[0], F.get(entry, 1)).toDF("file", "doc_index", "id")
+    counts = count_tokens(spark, f"{folder}/content=tokens", format)
+    named = counts.withColumn("file", F.substring_index("file", "/", -1)).join(owners, ["file", "doc_index"], "left")
+    return named.select(F.col("id").alias(id), "file", "doc_index", "start", "n_tokens")
 
 
 def count_tokens(spark: SparkSession, path: str, format: TokenFormat, block_tokens: int = BLOCK_TOKENS) -> DataFrame:

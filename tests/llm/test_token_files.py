@@ -1,15 +1,19 @@
 """Flat token files: written byte for byte, and counted across any block boundary."""
 
+import os
 import random
 from pathlib import Path
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from fairtally.llm.token_files import TokenFormat, count_tokens, write_token_files
-from tests.llm.corpus import rows_of
-from tests.support import bag
+from fairtally.llm.sentence_pieces import encoded, load_model
+from fairtally.llm.token_files import TokenFormat, count_exported_tokens, count_tokens, export_tokens, write_token_files
+from tests.llm.corpus import rows_of, sample_rows
+from tests.support import bag, spark_settings
 
 
 def brute_force(name: str, tokens: list[int], end_id: int) -> list[tuple]:
@@ -68,6 +72,30 @@ def test_written_files_hold_exactly_the_ids(spark, tmp_path, format):
     assert sizes == [3, 0, 0, 1, 1, 10 * len(every_id)]
 
 
+def test_each_count_finds_its_document_in_any_order_and_under_any_file_size_setting(spark, sample, tmp_path):
+    library = sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    model, folder = load_model(), str(tmp_path / "tokens")
+    # This order is another one each time that the rows are read.
+    anyhow = F.reflect(F.lit("java.lang.Math"), F.lit("random"))
+    docs = spark.read.parquet(f"{sample}/documents.parquet").repartition(3).sortWithinPartitions(anyhow)
+    with spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        export_tokens(docs, folder, TokenFormat(model.end_id), encoded("text", model))
+    found = count_exported_tokens(spark, folder, TokenFormat(model.end_id)).select("doc_id", "n_tokens")
+    expected = ((doc["doc_id"], len(library.encode(doc["text"]))) for doc in sample_rows(sample, "documents"))
+    assert bag(found) == bag(expected)
+
+
+@pytest.mark.parametrize("format", [TokenFormat(50_256), TokenFormat(int.from_bytes(b"1,", "little"))])
+def test_an_export_of_nulls_repeats_clashing_columns_or_no_rows(spark, tmp_path, format):
+    rows = [(11, [5, 6]), (11, [5, 6]), (None, [7]), (-(2**63), None), (3, []), (4, [9] * 200_000)]
+    extra = {name: F.lit("extra") for name in ("id", "index", "tokens", "content", "line", "file", "n_tokens")}
+    docs = rows_of(spark, rows, "doc_id long, ids array<int>").withColumns(extra)
+    for name, size in (("all", 6), ("none", 0)):
+        export_tokens(docs.limit(size), str(tmp_path / name), format)
+        found = count_exported_tokens(spark, str(tmp_path / name), format).select("doc_id", "n_tokens")
+        assert bag(found) == bag((id, len(ids or [])) for id, ids in rows[:size])
+
+
 def test_no_documents_make_no_rows(spark, tmp_path):
     write_token_files(rows_of(spark, [], "ids array<int>"), str(tmp_path / "tokens"), TokenFormat(2))
     assert counted(spark, tmp_path / "tokens", TokenFormat(2)) == []
