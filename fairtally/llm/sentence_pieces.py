@@ -227,16 +227,20 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     return blockwise(lambda lists: model.decode(list_values(lists)), "string", ids)
 
 
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """A struct of the ``encoded`` text's ``ids``, their number ``n_tokens``, and the text ``decoded`` from them."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        return struct_array(ids=ids.to_lists(), n_tokens=pa.array(ids.lengths), decoded=model.decode(ids))
+
+    return blockwise(there_and_back, "ids array<int>, n_tokens long, decoded string", plain_text(text), _BLOCK_BYTES)
+
+
 def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add ``ids``, their number ``n_tokens``, and ``decoded``, the text that they stand for.
 
     ``decoded`` differs from the text only where that is null (it is empty) or holds U+2581 (it has a space).
     Every row stays, repeated ones too, and columns that have one of the three names are replaced.
     """
-
-    def round_trip(texts: pa.Array) -> pa.Array:
-        ids = model.encode(texts)
-        return struct_array(ids=ids.to_lists(), n_tokens=pa.array(ids.lengths), decoded=model.decode(ids))
-
-    returns = "ids array<int>, n_tokens long, decoded string"
-    return with_fields(docs, blockwise(round_trip, returns, plain_text(text), _BLOCK_BYTES))
+    return with_fields(docs, round_trip(text, model))
