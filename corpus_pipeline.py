@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before kept, and the fol
 their names. A null text counts as empty, nulls elsewhere pass through, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py /data/corpus /data/corpus-tokens
+
+The same command resumes a run that was stopped.
 """
 
 import argparse
@@ -12,15 +14,17 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairtally.functions.checksums import checksum, fingerprint
 from fairtally.llm.decontamination import drop_contaminated
-from fairtally.llm.frames import read_table
+from fairtally.llm.frames import read_table, spare_name
 from fairtally.llm.pii import redact_personal_data, train_tagger
 from fairtally.llm.pii_examples import labelled_examples
 from fairtally.llm.queries import toxicity_model
-from fairtally.llm.sentence_pieces import load_model, tokenize
+from fairtally.llm.sentence_pieces import load_model, round_trip
 from fairtally.llm.simhash import drop_near_duplicates
 from fairtally.llm.toxicity import drop_toxic
 from fairtally.session import build_session
+from fairtally.sources.store import Store
 from fairtally.workspace import fresh_folder
 
 
@@ -43,15 +47,24 @@ def without_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and set ``n_chars`` to the new length."""
+    """Replace personal data by placeholders. If there is an ``n_chars``, it is set to the new length."""
     docs = redact_personal_data(docs, train_tagger(labelled_examples(spark)))
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    return docs.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ``ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text."""
-    docs = tokenize(docs, load_model())
-    return docs.withColumn("round_trips", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    """Append the SentencePiece ``ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text.
+
+    The given columns all stay as they are. A new one whose name is taken gets ``piece_`` in front until it is free.
+    """
+    taken, pieces = {name.lower() for name in docs.columns}, spare_name("pieces")
+
+    def free(name: str) -> str:
+        return free(f"piece_{name}") if name in taken else name
+
+    added = {free(name): F.col(pieces)[name] for name in ("ids", "n_tokens")}
+    added[free("round_trips")] = F.col(pieces)["decoded"] == F.coalesce("text", F.lit(""))
+    return docs.withColumn(pieces, round_trip("text", load_model())).withColumns(added).drop(pieces)
 
 
 STAGES = [
@@ -63,26 +76,41 @@ STAGES = [
 ]
 
 
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """Changes with the name, size or time of any input file. No file is opened."""
+    tables = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    return files.agg(checksum(["path", "length", "modificationTime"])).first()[0]
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's result.
 
-    Each result is written to a new subfolder of ``output``, by default in the cluster's shared folder, and read
-    back for the next stage.
+    Each result is published as a Parquet table, named after its stage, in the ``Store`` at ``output``, by default a
+    new one in the cluster's shared folder, and read back for the next stage. A stage that has already finished there
+    on the same input is skipped. After changing a stage's code or the tokenizer, use another ``output``.
     """
-    output, docs = output or fresh_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES, start=1):
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{number}_{name}")
-        docs = spark.read.parquet(f"{output}/{number}_{name}")
+    store = Store(spark, output or fresh_folder(spark, "corpus"))
+    docs, version = read_table(spark, sf_dir, "documents"), _input_version(spark, sf_dir)
+    for name, stage in STAGES:
+        version = fingerprint(version, name)
+        if store.progress.get(name) != version:
+            with store.transaction() as transaction:
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(transaction.new_part(name, result.schema))
+                transaction.progress[name] = version
+        docs = store.read(name)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("input", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="the folder that gets one new table per stage")
+    parser.add_argument("output", help="the folder that gets one table per stage; give it again to resume")
     arguments = parser.parse_args()
-    totals = run(build_session("corpus-pipeline"), arguments.input, arguments.output)
-    totals.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+    docs = run(build_session("corpus-pipeline"), arguments.input, arguments.output)
+    *_, n_tokens, _ = docs.columns
+    docs.agg(F.count("*").alias("documents"), F.sum(n_tokens).alias("tokens")).show()
 
 
 if __name__ == "__main__":
