@@ -1,9 +1,11 @@
 """The stages on a corpus with one planted case for each. Insults and addresses are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fairtally.llm.sentence_pieces import decoded, load_model
+from fairtally.sources.store import Store
 from tests.llm.corpus import prose, rows_of
 from tests.support import by_key, values
 
@@ -35,8 +37,7 @@ def outputs(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     texts = [*(CLEAN | TOXIC | COPIES | QUOTING | PERSONAL).items(), (2, CLEAN[2])]
     corpus_pipeline.run(spark, corpus(spark, folder, texts), f"{folder}/out")
-    stages = enumerate(corpus_pipeline.STAGES, start=1)
-    return [spark.read.parquet(f"{folder}/out/{number}_{name}") for number, (name, _) in stages]
+    return [spark.read.parquet(Store(spark, f"{folder}/out").locate(name)) for name, _ in corpus_pipeline.STAGES]
 
 
 def test_each_filter_drops_its_own_cases_only(outputs):
@@ -59,5 +60,35 @@ def test_the_tokens_are_those_of_the_redacted_texts(outputs):
     assert found == {id: (text, text and len(text), text or "", True) for id, text in texts.items()}
 
 
+def test_the_last_stages_keep_a_callers_columns_whatever_their_names(spark):
+    own = {name: F.lit(name) for name in ("decoded", "IDS", "piece_ids", "n_tokens", "round_trips", "spans")}
+    docs = rows_of(spark, [(1, "to ann@example.org")]).withColumns(own)
+    redacted = corpus_pipeline.redacted(spark, docs, "unused")
+    (row,) = corpus_pipeline.tokenized(spark, redacted, "unused").collect()
+    assert redacted.columns == docs.columns and row[:-3] == (1, "to <EMAIL>", *own)
+    assert len(row.piece_piece_ids) == row.piece_n_tokens > 0 and row.piece_round_trips
+
+
+def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
+    folder, output, called = corpus(spark, str(tmp_path), [(1, "one"), (2, "two")]), str(tmp_path / "out"), []
+
+    def stage(name: str, condition: str) -> tuple:
+        def apply(spark, docs, sf_dir):
+            called.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a", "doc_id > 1"), stage("b", "raise_error('stop') IS NULL")])
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.run(spark, folder, output)
+    corpus_pipeline.STAGES[1] = stage("b", "true")
+    for _ in range(2):
+        assert values(corpus_pipeline.run(spark, folder, output), "doc_id") == [2] and called == ["a", "b", "b"]
+
+    rows_of(spark, [(3, "three", *[None] * 5)], DOCUMENTS).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert values(corpus_pipeline.run(spark, folder, output), "doc_id") == [2, 3] and called[3:] == ["a", "b"]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(spark, str(tmp_path), [])).collect() == []
