@@ -8,13 +8,16 @@ vectors into the same segments. With n the length of a segment, m its mean and s
 The statistics keep a vector's norm, so this lower bound on the distance is an upper bound on the inner product,
 the sum of n * (m_x * m_y + s_x * s_y). It tightens as the segments shrink. A pair goes from coarse to fine
 until its bound falls short of the query's k-th best score so far, and only the survivors are scored exactly.
+On vectors like noise a resolution rules out nothing; it then rests, and is tried again at growing intervals.
 
 Queries and rows are dealt into blocks and each pair of blocks is searched by one task, so neither side is
 broadcast or held whole.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,8 @@ from fairtally.workspace import materialize_all
 
 _NO_SCORE = np.iinfo(np.int64).min
 _MAX_TASKS = 1 << 16
-_QUERIES_AT_ONCE, _ROWS_AT_ONCE, _COMPONENTS_AT_ONCE = 256, 1024, 1 << 16
-# While more than this share of the pairs is left, one matrix product bounds them faster than picking them out.
+_QUERIES_AT_ONCE, _FIRST_ROWS, _ROWS_AT_ONCE, _COMPONENTS_AT_ONCE = 256, 256, 4096, 1 << 16
+# While more than this share of the pairs is left, one matrix product is faster than picking them out.
 _DENSE_SHARE = 1 / 32
 
 
@@ -49,7 +52,7 @@ class Blocks:
         n_fitting = max(1, self.components // max(1, dimension))
         n_query_blocks = max(1, math.ceil(n_queries / min(self.queries, n_fitting)))
         # Every block of rows finds its scores to beat anew, so a small one would prune little.
-        for_all_cores = min(cores // n_query_blocks, n_rows // (4 * _ROWS_AT_ONCE))
+        for_all_cores = min(cores // n_query_blocks, n_rows // _ROWS_AT_ONCE)
         return n_query_blocks, max(1, math.ceil(n_rows / min(self.rows, n_fitting)), for_all_cores)
 
 
@@ -91,7 +94,7 @@ def top_inner_products(
         return side.groupBy("task", "query_block", "row_block")
 
     def search(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
-        return _search_block(query_block, row_block, k)
+        return search_block(query_block, row_block, k)[0]
 
     paired = dealt(queries, own(n_query_blocks), every(n_row_blocks)).cogroup(
         dealt(rows, every(n_query_blocks), own(n_row_blocks))
@@ -114,16 +117,41 @@ def _extent(vectors: DataFrame) -> tuple[int, int]:
 
 
 class _Vectors:
-    """Vectors in the order of their ids, with their segment statistics from coarse to fine."""
+    """Vectors in the order of their ids. Their segment ``statistics`` are worked out when first asked for."""
 
     def __init__(self, ids: np.ndarray, values: np.ndarray) -> None:
         self.ids, self.values = ids, values
         self.norms = np.linalg.norm(values.astype(float), axis=1)
-        self.levels = [segment_statistics(values, length) for length in _segment_lengths(values.shape[1])]
+        self.statistics = cache(partial(segment_statistics, values))
 
+    @cached_property
+    def floats(self) -> np.ndarray:
+        return self.values.astype(float)
 
-def _segment_lengths(dimension: int) -> list[int]:
-    return [length for length in (512, 128, 32, 8) if length < dimension] + [2]
+
+@dataclass
+class Resolution:
+    """Segments of one ``length``, with how many pairs they were tried on and how many of those they ruled out."""
+
+    length: int
+    n_tried: int = 0
+    n_pruned: int = 0
+    _rest: int = 0
+    _turns_to_wait: int = 0
+
+    def takes_turn(self) -> bool:
+        self._turns_to_wait -= 1
+        return self._turns_to_wait < 0
+
+    def record(self, n_tried: int, n_left: int) -> None:
+        """A bound costs 2 / ``length`` of an exact score, so it has to rule out more than that share to pay."""
+        self.n_tried, self.n_pruned = self.n_tried + n_tried, self.n_pruned + n_tried - n_left
+        paid = (n_tried - n_left) * self.length >= 2 * n_tried
+        self._turns_to_wait = self._rest = 0 if paid else 2 * self._rest + 1
+
+
+def _resolutions(dimension: int) -> list[Resolution]:
+    return [Resolution(length) for length in (512, 128, 32, 8) if length < dimension] + [Resolution(4)]
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -133,36 +161,40 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
 
 
-def _chunks(block: pa.Table, dimension: int, size: int) -> list[_Vectors]:
+def _chunks(block: pa.Table, dimension: int, first: int, most: int) -> Iterator[_Vectors]:
+    """A block's vectors in chunks that grow from ``first`` to ``most``, so that a score to beat is known early."""
     block = block.sort_by("id")
     ids, lengths = block["id"].to_numpy(), pc.list_value_length(block["vector"]).to_numpy()
     values = np.zeros((len(ids), dimension), np.int64)
     values[np.arange(dimension) < lengths[:, None]] = pc.list_flatten(block["vector"]).to_numpy()
-    return [_Vectors(ids[top : top + size], values[top : top + size]) for top in range(0, len(ids), size)]
+    top = 0
+    while top < len(ids):
+        end = top + min(max(3 * top, first), most)
+        yield _Vectors(ids[top:end], values[top:end])
+        top = end
 
 
-def _search_block(query_block: pa.Table, row_block: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+def search_block(query_block: pa.Table, row_block: pa.Table, k: int) -> tuple[pa.Table, list[Resolution]]:
+    """One task's work: the ``k`` best rows of each query, and what each resolution has pruned on the way."""
+    found, resolutions = [np.empty((3, 0), np.int64)], []
     if len(query_block) and len(row_block):
         sizes = (pc.max(pc.list_value_length(block["vector"])).as_py() for block in (query_block, row_block))
         dimension = max(1, *sizes)
-        chunks = _chunks(row_block, dimension, _ROWS_AT_ONCE)
-        found += [_best_rows(queries, chunks, k) for queries in _chunks(query_block, dimension, _QUERIES_AT_ONCE)]
-    return pa.table(list(np.hstack(found)), ["query_id", "id", "score"])
+        chunks, resolutions = list(_chunks(row_block, dimension, _FIRST_ROWS, _ROWS_AT_ONCE)), _resolutions(dimension)
+        for queries in _chunks(query_block, dimension, _QUERIES_AT_ONCE, _QUERIES_AT_ONCE):
+            found.append(_best_rows(queries, chunks, resolutions, k))
+    return pa.table(list(np.hstack(found)), ["query_id", "id", "score"]), resolutions
 
 
-def _best_rows(queries: _Vectors, chunks: list[_Vectors], k: int) -> np.ndarray:
+def _best_rows(queries: _Vectors, chunks: list[_Vectors], resolutions: list[Resolution], k: int) -> np.ndarray:
     """Query ids, row ids and scores. Rows come in the order of their ids, so a later one has to win outright."""
     best, to_beat = np.empty((3, 0), np.int64), np.full(len(queries.ids), _NO_SCORE)
     for rows in chunks:
-        query, row = _survivors(queries, rows, to_beat)
-        if queries.norms.max() * rows.norms.max() >= 2**63:
-            if (abs(_products(queries.values.astype(float), rows.values.astype(float), query, row)) >= 2**63).any():
-                raise OverflowError("an inner product does not fit a long; quantize with a smaller scale")
-        scores = _products(queries.values, rows.values, query, row)
-        better = scores > to_beat[query]
-        best = np.hstack([best, [query[better], rows.ids[row[better]], scores[better]]])
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        # As long as no query has a score to beat, no bound can rule anything out.
+        alive = _survivors(queries, rows, to_beat, resolutions if (to_beat > _NO_SCORE).any() else [])
+        query, row, scores = _contenders(queries, rows, alive, to_beat, k)
+        best = np.hstack([best, [query, rows.ids[row], scores]])
+        best = best[:, np.lexsort((-best[2], best[0]))]
         starts = np.searchsorted(best[0], np.arange(len(to_beat) + 1))
         full = np.diff(starts) >= k
         to_beat[full] = best[2, starts[:-1][full] + k - 1]
@@ -170,20 +202,46 @@ def _best_rows(queries: _Vectors, chunks: list[_Vectors], k: int) -> np.ndarray:
     return np.stack([queries.ids[best[0]], best[1], best[2]])
 
 
-def _survivors(queries: _Vectors, rows: _Vectors, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose bound exceeds the query's score to beat at every resolution."""
+def _pairs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(marked), marked.shape[1])
+
+
+def _survivors(queries: _Vectors, rows: _Vectors, to_beat: np.ndarray, resolutions: list[Resolution]) -> np.ndarray:
+    """Marks the pairs whose bound exceeds the query's score to beat at every resolution that is not resting."""
     # Scores are integers, and the allowance is far above the rounding error of a bound.
     needed = to_beat + 0.5 - 1e-9 * queries.norms * rows.norms.max()
-    alive, levels = queries.ids[:, None] != rows.ids, zip(queries.levels, rows.levels)
-    for of_queries, of_rows in levels:
-        alive &= of_queries @ of_rows.T >= needed[:, None]
-        if np.count_nonzero(alive) < _DENSE_SHARE * alive.size:
-            break
-    query, row = np.nonzero(alive)
-    for of_queries, of_rows in levels:
-        passing = _products(of_queries, of_rows, query, row) >= needed[query]
-        query, row = query[passing], row[passing]
-    return query, row
+    alive = np.ones((len(queries.ids), len(rows.ids)), bool)
+    alive[np.intersect1d(queries.ids, rows.ids, assume_unique=True, return_indices=True)[1:]] = False
+    for resolution in filter(Resolution.takes_turn, resolutions):
+        of_queries, of_rows = queries.statistics(resolution.length), rows.statistics(resolution.length)
+        if (n_alive := np.count_nonzero(alive)) >= _DENSE_SHARE * alive.size:
+            alive &= of_queries @ of_rows.T >= needed[:, None]
+        else:
+            query, row = _pairs(alive)
+            alive[query, row] = _products(of_queries, of_rows, query, row) >= needed[query]
+        resolution.record(n_alive, np.count_nonzero(alive))
+    return alive
+
+
+def _contenders(
+    queries: _Vectors, rows: _Vectors, alive: np.ndarray, to_beat: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, row and exact score of the surviving pairs that beat their query's score."""
+    greatest = queries.norms.max() * rows.norms.max()
+    # Doubles add integers of this size without any rounding.
+    if greatest < 2**52 and np.count_nonzero(alive) >= _DENSE_SHARE * alive.size:
+        scores = queries.floats @ rows.floats.T
+        alive &= scores > to_beat[:, None].astype(float)
+        if np.count_nonzero(alive) > 8 * k * len(alive):
+            alive &= scores >= np.partition(np.where(alive, scores, -np.inf), -k)[:, -k, None]
+        query, row = _pairs(alive)
+        return query, row, scores[query, row].astype(np.int64)
+    query, row = _pairs(alive)
+    if greatest >= 2**63 and (abs(_products(queries.floats, rows.floats, query, row)) >= 2**63).any():
+        raise OverflowError("an inner product does not fit a long; quantize with a smaller scale")
+    scores = _products(queries.values, rows.values, query, row)
+    better = scores > to_beat[query]
+    return query[better], row[better], scores[better]
 
 
 def _products(left: np.ndarray, right: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from fairtally.llm.queries import nearest_embeddings
-from fairtally.llm.vector_search import Blocks, quantized, segment_statistics, top_inner_products
+from fairtally.llm.vector_search import Blocks, quantized, search_block, segment_statistics, top_inner_products
 from tests.llm.corpus import rows_of, sample_rows
 from tests.support import bag, by_key
 
@@ -44,6 +45,22 @@ def test_the_best_rows_are_exact(spark, shape, blocks):
     assert bag(found) == bag(brute_force(vectors, 20))
 
 
+def pruning(values: np.ndarray) -> tuple[float, float]:
+    """The bounds that a search works out, and the pairs that those rule out, as shares of all pairs."""
+    block = pa.table({"id": np.arange(len(values)), "vector": list(values)})
+    found, resolutions = search_block(block[::20], block, 20)
+    scores = values[::20].astype(float) @ values.T.astype(float)
+    scores[np.arange(len(scores)), 20 * np.arange(len(scores))] = -np.inf
+    assert found["score"].to_pylist() == np.sort(scores)[:, :-21:-1].ravel().tolist()
+    return tuple(np.sum([(each.n_tried, each.n_pruned) for each in resolutions], axis=0) / scores.size)
+
+
+def test_bounds_prune_smooth_vectors_and_rest_on_noise():
+    noise = np.random.default_rng(2).integers(-30, 31, (20_000, 64))
+    assert pruning(noise.cumsum(axis=1))[1] > 0.95
+    assert pruning(noise)[0] < 0.6
+
+
 @pytest.mark.parametrize("dimension", [3, 64, 4_096])
 def test_a_block_holds_a_bounded_number_of_components(dimension):
     sizes = 5 * 10**6, 10**8
