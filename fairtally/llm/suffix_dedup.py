@@ -5,11 +5,11 @@
    choice depends on content alone, so two equal windows retain a suffix at the same offset.
 2. A suffix is cut where its last window ends, and carries the words back to where its first window starts. It
    drops out if its seed occurs only once, and travels without its text if its task has the same one earlier.
-3. Spark deals the suffixes into even ranges by their seeds and sorts each seed's by their text.
+3. Spark deals the suffixes out by their seeds, a crowded seed's in several parts, and sorts them by their text.
 4. Comparing neighbours extends each match to the right: suffixes that agree for n words are adjacent. Within
    these runs, matches are extended to the left a word at a time. One that reaches ``min_words`` is a repeat.
-5. A passage with very many copies spans several batches. Each batch settles all but its own earliest copy, and
-   only those are compared across batches.
+5. A passage with very many copies spans several parts or batches. Each settles all but its own earliest copy,
+   and only those are compared across them.
 """
 
 import hashlib
@@ -29,10 +29,13 @@ from fairtally.llm.arrays import GOLDEN, changes, list_values, owner_of, portion
 from fairtally.llm.frames import DOCUMENT_KEY, document_key, plain_text, text_blocks
 from fairtally.llm.passages import Span, cut_copies, keyed_texts
 from fairtally.llm.words import WHITE_SPACE, Words, alphabet, split_words
+from fairtally.workspace import materialize
 
 _ALPHABET = alphabet(WHITE_SPACE, lower_case=False)
 _WORD = re.compile(r"\S+", re.ASCII)
 _SUFFIX_BYTES_AT_ONCE = 1 << 22
+# The most crowded seeds are broadcast. Any other has at most 1/65,536 of all suffixes and is sorted in one piece.
+_MAX_CROWDED_SEEDS = 1 << 16
 _SEEDS = "doc long, version long, place int, seed long"
 _MARK = "doc long, version long, start int, end int, is_copy boolean, is_repeated boolean"
 _SUFFIXES = f"{_MARK}, place int, seed long, suffix binary, lead_in binary"
@@ -43,15 +46,17 @@ _MATCHES = f"{_MARK}, digest binary"
 class RepeatRule:
     """A passage is a repeat from ``min_words`` words on.
 
-    ``seed_words`` changes no result. Shorter seeds retain fewer suffixes, but more of them occur twice by chance.
+    The other settings change no result. Shorter seeds retain fewer suffixes, but more of them occur twice by chance.
+    The suffixes of a crowded seed are sorted in parts of about ``part_suffixes``.
     """
 
     min_words: int = 50
     seed_words: int = 12
+    part_suffixes: int = 10_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.min_words:
-            raise ValueError("seed_words must be from 1 to min_words")
+        if not 1 <= self.seed_words <= self.min_words or self.part_suffixes < 1:
+            raise ValueError("seed_words must be from 1 to min_words, and part_suffixes positive")
 
     @property
     def seeds_per_window(self) -> int:
@@ -70,21 +75,33 @@ def remove_repeated_passages(
     A null text is empty. Documents without an id come last. Rows that repeat id and text are one document and
     each get its result. In a text that overlaps itself, such as one word a thousand times, one period stays.
     """
-    scanned = docs.select(*document_key(id, text), plain_text(text).alias("text"))
-    seeds = scanned.mapInArrow(partial(_seeds, rule=rule), _SEEDS)
-    places = (F.min(column).alias(column) for column in (*DOCUMENT_KEY, "place"))
-    lone = seeds.groupBy("seed").agg(F.count("*").alias("uses"), *places).where(F.col("uses") == 1)
-    lone = lone.groupBy(*DOCUMENT_KEY).agg(F.collect_list("place").alias("lone"))
-
+    lone, crowded = _seed_census(docs.select(*document_key(id, text), plain_text(text).alias("text")), rule)
     texts = keyed_texts(docs, id, text)
     turn = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(*DOCUMENT_KEY))
     once = texts.join(lone, DOCUMENT_KEY, "left").withColumn("turn", turn).where(F.col("turn") == 1)
     suffixes = once.mapInArrow(partial(_suffixes, rule=rule), _SUFFIXES)
-    suffix_array = suffixes.repartitionByRange("seed", *DOCUMENT_KEY, "place").sortWithinPartitions("seed", "suffix")
+    suffixes = suffixes.join(F.broadcast(crowded), "seed", "left").fillna(1, ["n_parts"])
+    part = F.pmod(F.xxhash64(*DOCUMENT_KEY, "place"), F.col("n_parts"))
+    suffix_array = suffixes.repartition("seed", part).sortWithinPartitions("seed", "suffix")
     matches = suffix_array.mapInArrow(partial(_matches, rule=rule), _MATCHES)
     return cut_copies(texts, _settled(matches), _locate_words, id)
 
 
+def _seed_census(texts: DataFrame, rule: RepeatRule) -> tuple[DataFrame, DataFrame]:
+    """Per document, the places of the seeds that occur nowhere else; and the crowded seeds with their ``n_parts``."""
+    uses, places = F.col("uses"), (F.min(column).alias(column) for column in (*DOCUMENT_KEY, "place"))
+    seeds = texts.mapInArrow(partial(_seeds, rule=rule), _SEEDS)
+    seeds = seeds.groupBy("seed").agg(F.count("*").alias("uses"), *places)
+    crowd = F.struct("seed", F.ceil(uses / rule.part_suffixes).alias("n_parts"))
+    # A crowded seed is filed under some document, so that one small table answers both questions.
+    census = seeds.where((uses == 1) | (uses > rule.part_suffixes)).groupBy(*DOCUMENT_KEY).agg(
+        F.collect_list(F.when(uses == 1, F.col("place"))).alias("lone"),
+        F.collect_list(F.when(uses > 1, crowd)).alias("crowds"),
+    )
+    census = materialize(census)
+    return census.drop("crowds"), census.select(F.inline("crowds")).orderBy(F.desc("n_parts")).limit(_MAX_CROWDED_SEEDS)
+
+
 class _Minimisers(NamedTuple):
     """Word numbers within a block: of each minimiser, and where the windows that chose it start and end."""
 
@@ -168,7 +185,7 @@ def _word_matrix(phrases: pa.Array, width: int, *, backwards: bool = False) -> n
 
 def _matches(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        settled = batch.drop_columns(["place", "seed", "suffix", "lead_in"]).filter(batch["is_repeated"])
+        settled = batch.drop_columns(["place", "seed", "suffix", "lead_in", "n_parts"]).filter(batch["is_repeated"])
         yield settled.append_column("digest", pa.nulls(len(settled), pa.binary()))
         if len(unsettled := batch.filter(pc.invert(batch["is_copy"]))):
             yield from _matches_in_batch(unsettled, rule)
@@ -182,7 +199,7 @@ def _matches_in_batch(batch: pa.RecordBatch, rule: RepeatRule) -> Iterator[pa.Re
     seniority = np.argsort(np.lexsort((places, batch["version"].to_numpy(), batch["doc"].to_numpy())))
     common = np.append(0, ((right[1:] == right[:-1]) & (right[1:] >= 0)).argmin(axis=1))
     seeds = batch["seed"].to_numpy()
-    at_edge = (seeds == seeds[0]) | (seeds == seeds[-1])
+    at_edge = (seeds == seeds[0]) | (seeds == seeds[-1]) | (batch["n_parts"].to_numpy() > 1)
 
     def report(rows: np.ndarray, first: np.ndarray, last: np.ndarray, is_copy: bool, is_repeated, digests: pa.Array):
         starts, ends = (places[rows] - first).astype(np.int32), (places[rows] - last + rule.min_words).astype(np.int32)

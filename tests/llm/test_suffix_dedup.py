@@ -63,13 +63,15 @@ def test_tangled_repeats_are_exact_however_the_suffixes_are_batched(spark, rule,
     assert 20 < sum(bool(result[1]) for result in found.values()) < 120
 
 
-def test_a_passage_in_every_document_stays_once(spark):
+@pytest.mark.parametrize(("rule", "batch_size"), [(RepeatRule(), 40), (RepeatRule(part_suffixes=25), 10_000)])
+def test_a_passage_in_every_document_stays_once(spark, rule, batch_size):
     texts = [f"{prose(n, n % 30)} x{n} {prose(-1, 60)} y{n} {prose(n + 999, n % 20)}" for n in range(2, 302)]
     settings = {
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with spark_settings(spark, settings):
-        assert by_key(remove_repeated_passages(documents(spark, texts)), *RESULT) == brute_force(texts, 50)
+        assert by_key(remove_repeated_passages(documents(spark, texts), rule), *RESULT) == brute_force(texts, 50)
 
 
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
