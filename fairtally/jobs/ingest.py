@@ -3,25 +3,33 @@
 A delivery adds files to the days that it has rows for, however old, and rewrites nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.operators.joins import stacked
-from fairtally.sources.daily import DATED_TABLES, day_of, stored_days
+from fairtally.sources.daily import DATED_TABLES, partition_dates, stored_days
 from fairtally.sources.schemas import SchemaError
 from fairtally.sources.store import StoreView, Transaction, open_store
 from fairtally.sources.warehouse import Frames
 from fairtally.workspace import concurrently
 
 DAILY = "daily"
+_FEW_ROWS = 1_000_000
+
+
+def _by_folder(rows: DataFrame, dates: Sequence[str], n_rows: int) -> DataFrame:
+    """Gather each folder's rows, and split a large one. A few rows for many folders would leave one task all files."""
+    if n_rows <= _FEW_ROWS:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *dates)
+    return rows.hint("rebalance", *dates)
 
 
 def _add_new_rows(transaction: Transaction, table: str, rows: DataFrame, label: str) -> None:
     """Each delivery's range of ids is noted, so one that comes in order is compared with no stored row."""
-    first, last = rows.agg(F.min("id"), F.max("id")).first()
+    first, last, n_rows = rows.agg(F.min("id"), F.max("id"), F.count("*")).first()
     if first is None:
         return
     ranges = transaction.progress.setdefault(f"ids of {table}", {})
@@ -30,7 +38,8 @@ def _add_new_rows(transaction: Transaction, table: str, rows: DataFrame, label:
         rows = rows.join(known, "id", "left_anti")
         if rows.isEmpty():
             return
-    transaction.put_partitioned(table, rows.withColumn("day", day_of(table)), "day", label)
+    dates = partition_dates(table)
+    transaction.put_partitioned(table, _by_folder(rows.withColumns(dates), list(dates), n_rows), list(dates), label)
     ranges[label] = [first, last]
 
 

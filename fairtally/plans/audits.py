@@ -21,7 +21,7 @@ from fairtally.plans.directory import (
 from fairtally.plans.filings import filing_verdicts
 from fairtally.plans.surveys import survey_verdicts
 from fairtally.plans.tasks import described, task_history
-from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
+from fairtally.sources.warehouse import APPLIED, FINISHED, Source, Warehouse, open_warehouse
 from fairtally.workspace import materialize
 
 UNKNOWN_SEASON = "-1"
@@ -59,26 +59,26 @@ class TaskAudits:
     def applications(self) -> DataFrame:
         verdicts = application_verdicts(self._warehouse, self._config, self._config.period, self._tasks)
         verdicts = verdicts.select("task_id", *IDENTITY, "cooldown_kept")
-        return self._described(verdicts, self._warehouse.around(self._config.period), "loan_apply_time").select(
+        return self._described(verdicts, APPLIED).select(
             "task_id", "bank_name", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin",
             "qr_name", "qr_label", "product_name", "apply_date", "state", "rec_amount", "qr_id", "cooldown_kept",
         )
 
     def surveys(self) -> DataFrame:
         verdicts = survey_verdicts(self._warehouse, self._config, self._config.period, self._tasks)
-        return self._described(verdicts, self._warehouse, "research_over_time").select(
+        return self._described(verdicts, FINISHED).select(
             "task_id", "bank_name", "customer_name", "id_card", "mobile", "loan_apply_id", "product_name",
             "marketing_manager", "lead_manager", "finish_rate",
             (F.col("duration_seconds") / 60).alias("duration_minutes"),
             "finished_at", "status", "cooldown_kept", "duration_ok", "completion_ok", "is_valid",
         )
 
-    def _described(self, verdicts: DataFrame, warehouse: Warehouse, time: str) -> DataFrame:
+    def _described(self, verdicts: DataFrame, time: str) -> DataFrame:
         """Describe audited tasks, naming the customer as registered rather than as typed on the task.
 
         Product and amount show only for applications made at an active bank during the campaign.
         """
-        config = self._config
+        config, warehouse = self._config, self._warehouse.around(self._config.period, time)
         details = described(warehouse, config, during(F.col(time), config.period)).drop("customer_name")
         on_offer = bank_is_active(config) & (F.col("apply_date") >= config.campaign_start)
         masked = {name: F.when(on_offer, F.col(name)) for name in ("product_name", "rec_amount")}

@@ -11,7 +11,7 @@ from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.bitmaps import bit_of, word_of
 from fairtally.functions.times import during
 from fairtally.operators.joins import sieve, stacked
-from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
+from fairtally.sources.warehouse import FINISHED, Source, Warehouse, open_warehouse
 
 # The tables that hold answers, each with the column that names the question.
 ANSWER_TABLES = {"survey_answers": "r_id", "photo_answers": "question_id"}
@@ -112,8 +112,8 @@ def finish_rates(warehouse: Warehouse, config: CampaignConfig, finished: Period
     """
     answers = [all_answer_bits(shard) for shard in warehouse.shards(*ANSWER_TABLES)]
     if finished is not None:
-        tasks = warehouse["loan_tasks"]
-        of_period = sieve(tasks.where(during(F.col("research_over_time"), finished)), "research_apply_id")
+        tasks, lately = warehouse["loan_tasks"], warehouse.around(finished, FINISHED)["loan_tasks"]
+        of_period = sieve(lately.where(during(F.col(FINISHED), finished)), "research_apply_id")
         warehouse, answers = warehouse.replacing(loan_tasks=of_period(tasks)), list(map(of_period, answers))
     if len(answers) > 1:
         # Answers that are bucketed by survey are folded completely where they lie.

@@ -15,7 +15,7 @@ from fairtally.plans.directory import IDENTITY, bank_is_active, managers, villag
 from fairtally.plans.filings import rewarded_filings
 from fairtally.plans.surveys import rewarded_surveys
 from fairtally.plans.tasks import CUSTOMER_KEYS, attributed, customer_tasks, described
-from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
+from fairtally.sources.warehouse import FINISHED, Source, Warehouse, open_warehouse
 
 
 def filing_details(rewarded: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
@@ -61,7 +61,8 @@ def application_details(
 
 def survey_details(rewarded: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
     """``valid_surveys`` from the period's rewarded surveys."""
-    details = described(warehouse, config, during(F.col("research_over_time"), config.period), "task_manager_id")
+    finished = during(F.col(FINISHED), config.period)
+    details = described(warehouse.around(config.period, FINISHED), config, finished, "task_manager_id")
     shown = F.col("research_status").isin(*SURVEY_STATUSES) & bank_is_active(config)
     descriptors = (
         "bank_name", "customer_name", "id_card", "mobile", "product_name", "marketing_manager", "lead_manager",

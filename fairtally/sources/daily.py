@@ -1,4 +1,9 @@
-"""Tasks and filings stored by day, so that a period can be read without the rest of the history."""
+"""Tasks and filings stored by day, so that a period can be read without the rest of the history.
+
+A survey may be finished long after its application, so a day's tasks are split further by the week of the finish::
+
+    loan_tasks/part=<delivery>/day=2019-12-13/finish_week=2019-12-16/part-....parquet
+"""
 
 from collections.abc import Mapping
 from typing import Self
@@ -11,20 +16,22 @@ from fairtally.config import Period
 from fairtally.functions.times import during, parse_time
 from fairtally.sources.schemas import SCHEMAS
 from fairtally.sources.store import NotPublishedError, StoreView, no_rows
-from fairtally.sources.warehouse import Frames, Warehouse
+from fairtally.sources.warehouse import APPLIED, FINISHED, Frames, Warehouse
 
 DATED_TABLES = ("loan_tasks", "filings")
 
 
-def day_of(table: str) -> Column:
-    """The day on which a task was applied for or a filing was created; null if that is unknown or unreadable."""
-    return {"loan_tasks": F.col("loan_apply_time"), "filings": parse_time(F.col("c_date"))}[table].cast("date")
+def partition_dates(table: str) -> dict[str, Column]:
+    """A row's ``day`` of application or creation, and a task's ``finish_week``; null if unknown or unreadable."""
+    if table == "filings":
+        return {"day": parse_time(F.col("c_date")).cast("date")}
+    return {"day": F.col(APPLIED).cast("date"), "finish_week": F.trunc(F.col(FINISHED).cast("date"), "week")}
 
 
 def stored_days(store: StoreView, table: str, *deliveries: str) -> DataFrame:
-    """The rows of a table that these deliveries, or all, have brought, with the partition column ``day``."""
+    """The rows of a table that these deliveries, or all, have brought, with their ``partition_dates``."""
     if not store.labels(table):
-        return no_rows(store.spark, StructType.fromDDL(f"{SCHEMAS[table]}, day date"))
+        return no_rows(store.spark, StructType.fromDDL(SCHEMAS[table])).withColumns(partition_dates(table))
     return store.read_partitioned(table, *deliveries)
 
 
@@ -41,6 +48,8 @@ class DailyTables(Frames):
             raise NotPublishedError(f"no delivery has been loaded into {store.root}")
         return cls({table: stored_days(store, table) for table in DATED_TABLES}, others)
 
-    def around(self, period: Period) -> Warehouse:
-        pruned = {table: rows.where(during(F.col("day"), period)) for table, rows in self._tables.items()}
-        return DailyTables(pruned, self._fallback)
+    def around(self, period: Period, time: str = APPLIED) -> Warehouse:
+        wanted = dict.fromkeys(DATED_TABLES, during(F.col("day"), period))
+        if time == FINISHED:
+            wanted["loan_tasks"] = during(F.col("finish_week"), Period(Period.week_of(period.start).start, period.end))
+        return DailyTables({table: rows.where(wanted[table]) for table, rows in self._tables.items()}, self._fallback)

@@ -132,7 +132,7 @@ class StoreView:
         return self.spark.read.schema(self.schema(table)).option("recursiveFileLookup", True).parquet(*folders)
 
     def read_partitioned(self, table: str, *labels: str) -> DataFrame:
-        """``read`` for parts written by ``put_partitioned``. A filter on their column opens only matching folders."""
+        """``read`` for parts written by ``put_partitioned``. A filter on their columns opens only matching folders."""
         folders, schema = [self.locate(table, label) for label in labels or self.labels(table)], self.schema(table)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.locate(table))
         return reader.parquet(*folders).select(schema.names)
@@ -183,11 +183,11 @@ class Transaction(StoreView):
         for label in labels:
             self._state.parts[f"{table}/{label}"] = f"{name}/label={label}" if f"label={label}" in filled else ""
 
-    def put_partitioned(self, table: str, rows: DataFrame, column: str, label: str) -> None:
-        """Write ``rows`` as one part with a subfolder per value of ``column``. A large value is shared among tasks."""
+    def put_partitioned(self, table: str, rows: DataFrame, by: Sequence[str], label: str) -> None:
+        """Write ``rows`` as one part, with a subfolder per value of the columns ``by``."""
         # Spark finds partitions across several folders only if those are named like partitions too.
         name = self._state.parts[f"{table}/{label}"] = self._reserve(table, label, rows.schema, prefix="part=")
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(self._folder.locate(name))
+        rows.write.partitionBy(*by).parquet(self._folder.locate(name))
 
     def withdraw(self, table: str, labels: Sequence[str]) -> None:
         """Take parts out of a table. Their files stay."""

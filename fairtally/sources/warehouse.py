@@ -15,6 +15,9 @@ from fairtally.config import Period
 from fairtally.sources.schemas import SCHEMAS, SchemaError, conform, convert_types, require_columns, schema_problems
 from fairtally.workspace import concurrently
 
+# The two times by which a task belongs to a period.
+APPLIED, FINISHED = "loan_apply_time", "research_over_time"
+
 
 @contextmanager
 def _explaining_absence(table: str, place: str) -> Iterator[None]:
@@ -53,8 +56,8 @@ class Warehouse(ABC):
         """This warehouse with some tables swapped for others, such as a stream or a separately kept roster."""
         return Frames(self.spark, tables, fallback=self)
 
-    def around(self, period: Period) -> "Warehouse":
-        """A warehouse with at least the tasks applied for and the filings created in ``period``.
+    def around(self, period: Period, time: str = APPLIED) -> "Warehouse":
+        """A warehouse with at least the filings created in ``period`` and the tasks whose ``time`` lies in it.
 
         One that keeps those by day leaves the other days unopened. Callers still apply their own filter.
         """
@@ -145,8 +148,8 @@ class Frames(Warehouse):
     def as_stored(self, table: str) -> DataFrame:
         return self._tables[table] if table in self._tables else self._other_source(table).as_stored(table)
 
-    def around(self, period: Period) -> Warehouse:
-        if self._fallback is None or (others := self._fallback.around(period)) is self._fallback:
+    def around(self, period: Period, time: str = APPLIED) -> Warehouse:
+        if self._fallback is None or (others := self._fallback.around(period, time)) is self._fallback:
             return self
         narrowed = copy.copy(self)
         narrowed._fallback, narrowed._opened = others, {}
