@@ -1,10 +1,12 @@
 """Running a stream so that every batch changes its stored result exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fairtally.config import WEEKLY, CampaignConfig, ConfigError, Mode
@@ -17,6 +19,17 @@ from fairtally.streaming.lookups import MAX_BROADCAST_BYTES, Lookups
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    before = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, before)
 
 
 class LiveJob(ABC):
@@ -50,11 +63,14 @@ class LiveJob(ABC):
         """The result as of the last batch. Any session can read it, also while the job is running."""
         return cls.table.read(store)
 
-    def start(self, folder: str, **trigger: Any) -> StreamingQuery:
+    def start(self, folder: str, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
         """Keep the store in ``folder`` current. Starting again on the same folder resumes where it stopped.
 
         A batch's number is committed together with its changes. If Spark offers the batch again, because
         it stopped before noting that the batch was done, the store already knows it.
+
+        The state is cut into ``partitions``, by default the session's shuffle partitions. Spark keeps the number of
+        the first start for good and never merges small ones, so one to a few per core suit better than a batch job's.
         """
         spark, rules = self.warehouse.spark, fingerprint(self.config)
         store = Store(spark, folder)
@@ -78,9 +94,10 @@ class LiveJob(ABC):
         resumed = bool(Folder(spark, folder).children("_stream/offsets"))
         updates = self.updates(Lookups(spark, f"{folder}/_lookups", resumed, self._max_broadcast_bytes))
         writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_stream")
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(handle).start()
+        with _shuffle_partitions(spark, partitions) if partitions else nullcontext():
+            return (writer.trigger(**trigger) if trigger else writer).foreachBatch(handle).start()
 
-    def catch_up(self, folder: str) -> DataFrame:
+    def catch_up(self, folder: str, partitions: int | None = None) -> DataFrame:
         """Work through everything that has arrived so far, stop, and return the result."""
-        self.start(folder, availableNow=True).awaitTermination()
+        self.start(folder, partitions, availableNow=True).awaitTermination()
         return self.result(Store(self.warehouse.spark, folder))
