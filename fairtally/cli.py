@@ -1,7 +1,7 @@
 """The command line: ``python -m fairtally <command> --help``."""
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -23,7 +23,7 @@ from fairtally.jobs.scoring import scoring_run
 from fairtally.jobs.snapshot import open_snapshot, warehouse_snapshot
 from fairtally.reports import REPORTS, build_report, default_config
 from fairtally.session import build_session
-from fairtally.sources.bucketed import BucketedTables, bucket_tables
+from fairtally.sources.bucketed import BUCKET_KEYS, BucketedTables, add_to_buckets, bucket_tables
 from fairtally.sources.daily import DATED_TABLES, DailyTables
 from fairtally.sources.schemas import SchemaError
 from fairtally.sources.store import ConflictError, NotPublishedError, Store, open_store
@@ -84,10 +84,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return totals.groupBy("report").sum("n_rows", "points").toDF("report", "n_rows", "points").orderBy("report")
 
 
+def _delivery(spark: SparkSession, args: argparse.Namespace, tables: Iterable[str]) -> dict[str, DataFrame]:
+    return {table: spark.read.parquet(*paths) for table in tables if (paths := getattr(args, table))}
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a delivery of tasks, filings or both to the tables that are kept by day."""
-    delivery = {table: spark.read.parquet(*paths) for table in DATED_TABLES if (paths := getattr(args, table))}
-    totals = day_totals(load_delivery(spark, delivery, args.output))
+    totals = day_totals(load_delivery(spark, _delivery(spark, args, DATED_TABLES), args.output))
     return totals.groupBy("table_name").sum("n_rows").toDF("table_name", "n_rows")
 
 
@@ -96,6 +99,11 @@ def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
     bucket_tables(spark, _warehouse(spark, args), args.output, args.buckets)
 
 
+def _add_to_buckets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery of new tasks, applicants or answers to the buckets."""
+    add_to_buckets(spark, _delivery(spark, args, BUCKET_KEYS), args.output, args.name)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish any single report or analysis."""
     config = _config(args, default_config(args.name) or WEEKLY)
@@ -149,8 +157,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     job = LIVE_JOBS[args.name](_warehouse(spark, args).replacing(**streams), _config(args))
     folder = f"{args.output}/{args.name}"
     if args.every is None:
-        return job.catch_up(folder)
-    job.start(folder, processingTime=args.every).awaitTermination()
+        return job.catch_up(folder, args.partitions)
+    job.start(folder, args.partitions, processingTime=args.every).awaitTermination()
     return None
 
 
@@ -211,9 +219,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--sheets", action="store_true", help="also publish CSV sheets with Chinese headings")
     score.add_argument("--roster", metavar="SHEET", help="a CSV roster to use in place of the input's")
     add("publish", _publish).add_argument("--database", required=True, help="the database that gets the tables")
-    ingest = add("ingest", _ingest, [writes])
-    for table in DATED_TABLES:
-        ingest.add_argument(f"--{table.replace('_', '-')}", nargs="+", metavar="PATH", help="Parquet files or folders")
+    ingest, extend = add("ingest", _ingest, [writes]), add("add-to-buckets", _add_to_buckets, [writes])
+    extend.add_argument("name", help="the delivery's name; giving it again replaces that delivery")
+    for command, tables in ((ingest, DATED_TABLES), (extend, BUCKET_KEYS)):
+        for option in (f"--{table.replace('_', '-')}" for table in tables):
+            command.add_argument(option, nargs="+", metavar="PATH", help="Parquet files or folders")
     add("bucket", _bucket, [reads, writes]).add_argument(
         "--buckets", type=int, required=True, metavar="N", help="also the number of tasks that will read a table"
     )
@@ -234,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=LIVE_JOBS, metavar="NAME", help="one of: %(choices)s")
     stream.add_argument("--inbox", required=True, metavar="FOLDER", help="holds one folder per followed table")
     stream.add_argument("--files-per-batch", type=int, metavar="N", help="take at most N new files at a time")
+    stream.add_argument("--partitions", type=int, metavar="N", help="how finely to cut the state; set at the first start")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
 
     add("compact", _compact, [writes]).add_argument("name", choices=LIVE_JOBS, metavar="NAME", help="a stream's name")

@@ -1,8 +1,9 @@
 """The largest tables stored in buckets, so that the runs of a campaign do not each shuffle them again.
 
-Tasks and applicants are bucketed alike by applicant, and both kinds of answer by survey number. A bucket is read by
-one task, which adaptive execution cannot split. So the rows of hot and null keys are set aside in a plain table, the
-*crowd*, and are joined and folded in the ordinary way.
+Tasks and applicants are bucketed alike by applicant, and both kinds of answer by survey number. Each delivery adds
+one file to every bucket, so a row is shuffled once, when it arrives. A bucket is read by one task, which adaptive
+execution cannot split. So the rows of hot and null keys are set aside in a plain table, the *crowd*, and are joined
+and folded in the ordinary way.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,7 @@ from fairtally.config import ConfigError
 from fairtally.functions.checksums import fingerprint
 from fairtally.operators.joins import stacked
 from fairtally.sources.catalog import sql_text
-from fairtally.sources.store import StoreView, Transaction, open_store
+from fairtally.sources.store import WHOLE_TABLE, NotPublishedError, StoreView, Transaction, open_store
 from fairtally.sources.warehouse import Frames, Source, Warehouse, open_warehouse
 from fairtally.workspace import concurrently
 
@@ -25,65 +26,118 @@ FAMILIES = (
     {"loan_tasks": "customer_id", "applicants": "id"},
     {"survey_answers": "research_id", "photo_answers": "research_id"},
 )
-_KEYS = {table: key for family in FAMILIES for table, key in family.items()}
+BUCKET_KEYS = {table: key for family in FAMILIES for table, key in family.items()}
 
 
-def _catalog_name(store: StoreView, table: str) -> str:
-    return f"bucketed_{table}_{fingerprint(store.locate(table))[:16]}"
+def _catalog_name(table: str, *folders: str) -> str:
+    return f"bucketed_{table}_{fingerprint(*folders)[:16]}"
 
 
-def _hot_keys(warehouse: Warehouse, family: Mapping[str, str], n_buckets: int) -> list[int]:
-    """The keys that would fill over half of an even bucket. There are fewer than two per bucket."""
-    keys = stacked(warehouse[table].select(F.col(key).alias("key")) for table, key in family.items())
-    counts = keys.dropna().groupBy("key").count()
-    return [row["key"] for row in counts.where(F.col("count") * 2 * n_buckets > keys.count()).collect()]
+def _hot_keys(store: StoreView, table: str) -> list[int]:
+    """The keys that are hot in any table of this one's family."""
+    family = next(family for family in FAMILIES if table in family)
+    return sorted({key for member in family for key in store.progress.get(f"hot keys of {member}", ())})
 
 
-def _write_family(transaction: Transaction, warehouse: Warehouse, family: Mapping[str, str], n_buckets: int) -> None:
-    hot = _hot_keys(warehouse, family, n_buckets)
-    for table, key in family.items():
-        rows, in_crowd = warehouse[table], F.col(key).isNull() | F.col(key).isin(hot)
-        transaction.put(f"{table}_crowd", rows.where(in_crowd))
-        folder = transaction.new_part(table, rows.schema)
+def _note_hot_keys(transaction: Transaction, table: str, rows: DataFrame) -> None:
+    """A key is hot from the delivery on in which it would fill over half a bucket of the table's largest delivery.
+
+    So a table's delivery brings fewer than two keys per bucket to the driver.
+    """
+    notes, key = transaction.progress, BUCKET_KEYS[table]
+    largest = notes[f"most rows of {table}"] = max(notes.get(f"most rows of {table}", 0), rows.count())
+    crowded = rows.groupBy(key).count().dropna().where(F.col("count") * 2 * notes["n_buckets"] > largest)
+    known = notes.get(f"hot keys of {table}", ())
+    notes[f"hot keys of {table}"] = sorted({*known, *(row[key] for row in crowded.collect())})
+
+
+def _write_family(transaction: Transaction, delivery: Mapping[str, DataFrame], label: str) -> None:
+    concurrently(transaction.spark, [partial(_note_hot_keys, transaction, *entry) for entry in delivery.items()])
+    n_buckets = transaction.progress["n_buckets"]
+    for table, rows in delivery.items():
+        key, folder = BUCKET_KEYS[table], transaction.new_part(table, rows.schema, label)
+        in_crowd = F.col(key).isNull() | F.col(key).isin(_hot_keys(transaction, table))
+        transaction.put(f"{table}_crowd", rows.where(in_crowd), label)
         writer = rows.where(~in_crowd).repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
-        writer.format("parquet").option("path", folder).saveAsTable(_catalog_name(transaction, table))
+        # Spark writes buckets only as a catalog table. This one is external, so its files outlive it.
+        writer.format("parquet").option("path", folder).saveAsTable(draft := _catalog_name("draft", folder))
+        transaction.spark.sql(f"DROP TABLE {draft}")
+
+
+def _write_delivery(transaction: Transaction, tables: Mapping[str, DataFrame], label: str) -> None:
+    families = ({table: tables[table] for table in family if table in tables} for family in FAMILIES)
+    concurrently(transaction.spark, [partial(_write_family, transaction, rows, label) for rows in families if rows])
 
 
 def bucket_tables(spark: SparkSession, source: Source, output: str, n_buckets: int) -> StoreView:
-    """Store the source's tasks, applicants and answers in ``<output>/bucketed``, in place of an earlier copy.
+    """Store the source's tasks, applicants and answers in ``<output>/bucketed``, in place of all that it holds.
 
-    ``n_buckets`` is also the number of tasks that will read a table, so aim at a few hundred MB of answers each.
+    ``n_buckets`` is also the number of tasks that will read a table, so aim at a few hundred MB of answers each
+    by the end of the campaign.
     """
     if n_buckets < 1:
         raise ConfigError("there has to be at least one bucket")
     warehouse, store = open_warehouse(spark, source), open_store(spark, output, BUCKETED)
-    warehouse.verify(_KEYS)
+    warehouse.verify(BUCKET_KEYS)
     with store.transaction() as transaction:
-        concurrently(spark, [partial(_write_family, transaction, warehouse, family, n_buckets) for family in FAMILIES])
+        for table in store.tables():
+            transaction.withdraw(table, store.labels(table))
+        transaction.progress.clear()
         transaction.progress["n_buckets"] = n_buckets
+        _write_delivery(transaction, {table: warehouse[table] for table in BUCKET_KEYS}, WHOLE_TABLE)
+    return store
+
+
+def add_to_buckets(spark: SparkSession, delivery: Mapping[str, DataFrame], output: str, name: str) -> StoreView:
+    """Add new rows of any of the bucketed tables, all of them or none, without reading a stored row.
+
+    Answers have no id to be recognised by, so a delivery goes by its ``name``: one that is given again takes the
+    place of its earlier version. Deliveries of different names must not share a task or an applicant.
+    """
+    if others := delivery.keys() - BUCKET_KEYS.keys():
+        raise ConfigError(f"{', '.join(sorted(others))} cannot be kept in buckets")
+    if name == WHOLE_TABLE:
+        raise ConfigError(f"{name!r} names the rows that were bucketed first; call the delivery otherwise")
+    tables, store = Frames(spark, delivery), open_store(spark, output, BUCKETED)
+    if "n_buckets" not in store.progress:
+        raise NotPublishedError(f"there are no buckets in {store.root} to add to")
+    tables.verify(delivery)
+    with store.transaction() as transaction:
+        _write_delivery(transaction, {table: tables[table] for table in delivery}, name)
     return store
 
 
 def _read_buckets(store: StoreView, table: str) -> DataFrame:
-    """Spark knows of buckets only through a catalog, so they are entered into that of the session."""
-    name, key = _catalog_name(store, table), _KEYS[table]
-    store.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({store.schema(table).toDDL()}) USING parquet CLUSTERED BY ({key}) "
-        f"SORTED BY ({key}) INTO {store.progress['n_buckets']} BUCKETS LOCATION {sql_text(store.locate(table))}"
+    """Spark knows of buckets only through a catalog, so they are entered into the session's, a partition a delivery."""
+    spark, key, schema = store.spark, BUCKET_KEYS[table], store.schema(table)
+    folders = {label: store.locate(table, label) for label in store.labels(table)}
+    name, home = _catalog_name(table, *folders.values()), sql_text(f"{store.root}/_catalog/{table}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, delivery string) USING parquet PARTITIONED BY (delivery) "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {store.progress['n_buckets']} BUCKETS LOCATION {home}"
     )
-    return store.spark.table(name)
+    partitions = (f"PARTITION (delivery = '{label}') LOCATION {sql_text(folder)}" for label, folder in folders.items())
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+    return spark.table(name).drop("delivery")
+
+
+def _sides(store: StoreView, table: str) -> tuple[DataFrame, DataFrame]:
+    """A table's buckets and its crowd. The rows that a key had in the buckets before it turned hot join the crowd."""
+    buckets, crowd = _read_buckets(store, table), store.read(f"{table}_crowd")
+    if all(store.labels(other) == [WHOLE_TABLE] for other in BUCKET_KEYS):
+        return buckets, crowd
+    is_hot = F.col(BUCKET_KEYS[table]).isin(_hot_keys(store, table))
+    return buckets.where(~is_hot), crowd.unionByName(buckets.where(is_hot))
 
 
 class BucketedTables(Frames):
-    """The tables that ``bucket_tables`` has stored, with all their rows, and the other tables of another warehouse."""
+    """The tables that are stored in buckets, with all their rows, and the other tables of another warehouse."""
 
     def __init__(self, store: StoreView, others: Warehouse) -> None:
-        self._buckets = {table: _read_buckets(store, table) for table in _KEYS}
-        self._crowds = {table: store.read(f"{table}_crowd") for table in _KEYS}
-        whole = {table: self._buckets[table].unionByName(self._crowds[table]) for table in _KEYS}
-        super().__init__(store.spark, whole, others)
+        self._sides = {table: _sides(store, table) for table in BUCKET_KEYS}
+        super().__init__(store.spark, {table: stacked(sides) for table, sides in self._sides.items()}, others)
 
     def shards(self, *tables: str) -> list[Warehouse]:
         if not any(family.keys() >= set(tables) for family in FAMILIES):
             return [self]
-        return [self.replacing(**{table: side[table] for table in tables}) for side in (self._buckets, self._crowds)]
+        return [self.replacing(**dict(zip(tables, side))) for side in zip(*(self._sides[table] for table in tables))]

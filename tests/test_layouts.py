@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,23 +10,23 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.config import WEEKLY
+from fairtally.config import WEEKLY, ConfigError, Period
 from fairtally.definitions import sql_definition
 from fairtally.jobs.audit import audit_run
 from fairtally.jobs.ingest import day_totals, load_delivery
 from fairtally.jobs.losses import PARSE_LOSSES
 from fairtally.jobs.scoring import bucketed_scoring_run, weekly_scoring_run
-from fairtally.plans.audits import application_audit, filing_audit
+from fairtally.plans.audits import application_audit, filing_audit, survey_audit
 from fairtally.plans.completion import survey_completion
-from fairtally.plans.details import valid_applications, valid_filings
+from fairtally.plans.details import valid_applications, valid_filings, valid_surveys
 from fairtally.plans.tasks import customer_tasks
-from fairtally.sources.bucketed import FAMILIES, BucketedTables, bucket_tables
+from fairtally.sources.bucketed import BUCKET_KEYS, BucketedTables, add_to_buckets, bucket_tables
 from fairtally.sources.daily import DATED_TABLES, DailyTables
 from fairtally.sources.schemas import SchemaError
 from fairtally.sources.store import NotPublishedError, Store
 from fairtally.sources.warehouse import ParquetFolder
 from tests.campaign import filing, task
-from tests.support import assert_equals_sql, bag, spark_settings, task_totals, values
+from tests.support import assert_equals_sql, bag, frame, spark_settings, task_totals, values
 
 N_BUCKETS = 16
 
@@ -75,12 +76,27 @@ def test_the_runs_take_the_daily_tables(spark, messy, daily, run):
 def test_a_weeks_descriptions_open_only_that_weeks_files(spark, daily, report):
     scans = planned(report(spark, daily[1].replacing(roster=daily[1]["roster"])), "Scan parquet")
     dated = (scan for scan in scans if scan.relation().partitionSchema().nonEmpty())
-    (scan,) = (scan for scan in dated if "name" in scan.requiredSchema().simpleString())
+    (scan,) = (scan for scan in dated if re.search("name|bank_pro_id", scan.requiredSchema().simpleString()))
     days = {re.search(r"day=([\d-]+)", file.urlEncodedPath())[1] for file in scanned_files(scan)}
     assert scan.partitionFilters().nonEmpty()
     assert days and all("2019-12-16" <= day <= "2019-12-22" for day in days)
 
 
+@pytest.mark.parametrize(
+    ("report", "period", "weeks"),
+    [
+        (survey_audit, WEEKLY.period, {"2019-12-16"}),
+        (valid_surveys, Period(date(2019, 12, 14), date(2019, 12, 17)), {"2019-12-09", "2019-12-16"}),
+    ],
+)
+def test_surveys_are_described_from_the_files_of_their_finish_weeks(spark, messy, daily, report, period, weeks):
+    config = replace(WEEKLY, period=period)
+    scans = planned(rows := report(spark, daily[1], config), "Scan parquet")
+    (scan,) = (scan for scan in scans if "bank_pro_id" in scan.requiredSchema().simpleString())
+    assert {re.search(r"finish_week=([^/]+)", file.urlEncodedPath())[1] for file in scanned_files(scan)} == weeks
+    assert bag(rows) == bag(report(spark, messy, config))
+
+
 def test_a_late_row_joins_its_day_and_a_stopped_or_repeated_load_changes_nothing(spark, folder_of, tmp_path):
     def delivery(**rows) -> dict[str, DataFrame]:
         delivered = ParquetFolder(spark, folder_of(**rows))
@@ -127,7 +143,7 @@ def bucketed(spark, sample, tmp_path_factory):
 
 def test_bucketed_tables_keep_every_row_and_no_bucket_holds_a_hot_key(spark, sample, bucketed):
     store, tables = bucketed
-    for table, key in (FAMILIES[0] | FAMILIES[1]).items():
+    for table, key in BUCKET_KEYS.items():
         plain = ParquetFolder(spark, sample)[table]
         assert tables[table].exceptAll(plain).union(plain.exceptAll(tables[table])).isEmpty()
         sizes = values(store.read(table).groupBy(F.pmod(F.hash(key), F.lit(N_BUCKETS))).count(), "count")
@@ -135,6 +151,51 @@ def test_bucketed_tables_keep_every_row_and_no_bucket_holds_a_hot_key(spark, sam
     assert store.read("survey_answers_crowd").count() > tables["survey_answers"].count() / 12
 
 
+@pytest.fixture(scope="module")
+def grown(spark, sample, tmp_path_factory):
+    """Bucketed in two deliveries. The first has only a few rows of the survey and the applicant that turn out hot."""
+    plain, output, first, later = ParquetFolder(spark, sample), tmp_path_factory.mktemp("grown"), {}, {}
+    for table, key in BUCKET_KEYS.items():
+        rows = plain[table]
+        (commonest,) = rows.agg(F.mode(key)).first()
+        is_early = F.pmod(F.xxhash64(*rows.columns), F.when(F.col(key) == commonest, 29).otherwise(2)) == 0
+        first[table], later[table] = rows.where(is_early), rows.where(~is_early)
+    bucket_tables(spark, plain.replacing(**first), output, N_BUCKETS)
+    store = add_to_buckets(spark, later, output, "week-2")
+    return store, BucketedTables(store, plain.replacing(banks=F.broadcast(plain["banks"])))
+
+
+def test_a_key_that_turns_hot_later_is_kept_out_of_the_buckets(grown):
+    store, tables = grown
+    buckets, crowd = (shard["survey_answers"] for shard in tables.shards("survey_answers"))
+    assert store.read("survey_answers_crowd", "all").dropna(subset="research_id").isEmpty()
+    assert crowd.count() > buckets.count() / 12 and crowd.join(buckets, "research_id", "left_semi").isEmpty()
+
+
+def test_a_delivery_reads_no_stored_row_and_replaces_only_its_own_earlier_version(spark, warehouse, tmp_path):
+    def stored() -> DataFrame:
+        return BucketedTables(Store(spark, tmp_path / "bucketed"), warehouse)["survey_answers"]
+
+    def deliver(rows: DataFrame, name: str = "late") -> None:
+        add_to_buckets(spark, {"survey_answers": rows}, tmp_path, name)
+
+    new = frame(spark, "r_id bigint, research_id bigint", [(n, n % 7) for n in range(40)])
+    with pytest.raises(NotPublishedError, match="no buckets"):
+        deliver(new)
+    bucket_tables(spark, warehouse, tmp_path, 2)
+    assert task_totals(spark, lambda: deliver(new.where("r_id < 30")))["read"] == 0
+    deliver(new.where("r_id >= 10"))
+    with pytest.raises(SchemaError, match="r_id is missing"):
+        deliver(new.drop("r_id"))
+    with pytest.raises(ConfigError, match="bucketed first"):
+        deliver(new, "all")
+    assert bag(stored()) == bag(warehouse["survey_answers"].union(new.where("r_id >= 10")))
+
+    bucket_tables(spark, warehouse, tmp_path, 3)
+    assert bag(stored()) == bag(warehouse["survey_answers"])
+
+
+@pytest.mark.parametrize("layout", ["bucketed", "grown"])
 @pytest.mark.parametrize(
     ("plan", "kind", "keys"),
     [
@@ -143,11 +204,12 @@ def test_bucketed_tables_keep_every_row_and_no_bucket_holds_a_hot_key(spark, sam
     ],
     ids=["tasks with applicants", "answers per survey"],
 )
-def test_buckets_are_joined_and_folded_without_a_shuffle(spark, sample, bucketed, plan, kind, keys):
+def test_buckets_are_joined_and_folded_without_a_shuffle(request, spark, sample, layout, plan, kind, keys):
+    _, tables = request.getfixturevalue(layout)
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        rows = plan(bucketed[1])
+        rows = plan(tables)
         steps = [node.toString() for node in planned(rows, kind) if re.search(keys, node.simpleString(99))]
-    (over_buckets,) = (step for step in steps if "Bucketed: true" in step)
+    (over_buckets,) = (step for step in steps if f"SelectedBucketsCount: {N_BUCKETS} out of" in step)
     assert over_buckets.count("Bucketed: true") == 2 and "Exchange hashpartitioning" not in over_buckets
     assert bag(rows) == bag(plan(ParquetFolder(spark, sample)))
 
