@@ -75,31 +75,30 @@ def name_words(name: str) -> frozenset[str]:
 _NO_SIGNS = Signs(Doubt.NONE, frozenset(), False, False, False)
 
 
-def signs_of(element: Element) -> Signs:
-    get, tag, around = element.attributes.get, element.tag, element.parent and element.parent.tag
-    # The id of a heading repeats its text, and classes within code colour its syntax.
-    names = "" if around in ("code", "pre") else f"{get('class', '')} {'' if tag in HEADINGS else get('id', '')}"
-    role, is_attribution = get("role") or get("itemprop"), tag == "footer" and around in ("blockquote", "figure")
-    if is_attribution or not (role or names.strip() or tag in FURNITURE_TAGS or tag in ("article", "main")):
-        return _NO_SIGNS
-    return _signs(tag, role, names)
-
-
-def _name_doubt(words: frozenset[str]) -> Doubt:
+def _name_doubt(words: frozenset[str], may_be_subject: bool) -> Doubt:
     """``comment-list`` names furniture, whereas ``comments-open`` and ``side-effects`` only mention some."""
     if _SUSPECT_WORDS.isdisjoint(words):
         return Doubt.NONE
-    is_plain = words - BOX_WORDS <= _SUSPECT_WORDS and not words - {"section"} <= AMBIGUOUS_WORDS
+    is_plain = words - BOX_WORDS <= _SUSPECT_WORDS and not (may_be_subject and words - {"section"} <= AMBIGUOUS_WORDS)
     return Doubt.STRONG if is_plain else Doubt.WEAK
 
 
-def _signs(tag: str, role: str | None, spaced_names: str) -> Signs:
-    names = [name_words(name) - ({"header"} if tag in HEADINGS else set()) for name in spaced_names.split()]
-    words = frozenset().union(*names)
+def signs_of(element: Element) -> Signs:
+    get, tag, around = element.attributes.get, element.tag, element.parent and element.parent.tag
+    # Classes within code colour its syntax, and the footer of a quotation names its source.
+    is_quoted = around in ("code", "pre") or tag == "footer" and around in ("blockquote", "figure")
+    if is_quoted or not (element.attributes or tag in FURNITURE_TAGS or tag in ("article", "main")):
+        return _NO_SIGNS
+    classes, own_id = list(map(name_words, get("class", "").split())), name_words(get("id", ""))
+    if tag in HEADINGS:
+        # The id of a heading repeats its text, whatever that is about.
+        classes, own_id = [name - {"header"} for name in classes], frozenset()
+    words, role = own_id.union(*classes), get("role") or get("itemprop")
     is_main = "main" in (tag, role)
     is_landmark = is_main or "article" in (tag, role) or role == "articleBody"
-    doubt = max(map(_name_doubt, names), default=Doubt.NONE)
-    if doubt is Doubt.WEAK and (is_landmark or any(name and name <= ARTICLE_WORDS for name in names)):
+
+    doubt = max([_name_doubt(own_id, True), *(_name_doubt(name, tag == "section") for name in classes)])
+    if doubt is Doubt.WEAK and (is_landmark or any(name and name <= ARTICLE_WORDS for name in (own_id, *classes))):
         doubt = Doubt.NONE
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         doubt = Doubt.STRONG

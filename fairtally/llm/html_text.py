@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.llm.frames import blockwise, plain_text
-from fairtally.llm.html_signs import COMMENT_WORDS, SITE_WORDS, Doubt, is_unread, name_words, signs_of
+from fairtally.llm.html_signs import COMMENT_WORDS, FURNITURE_WORDS, SITE_WORDS, Doubt, is_unread, name_words, signs_of
 from fairtally.llm.html_tree import HEADINGS, Element, Page
 
 PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
@@ -29,7 +29,8 @@ _MAX_LABEL_CHARS = 60
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A weak sign leaves this share of a score. A strong one leaves its orders of magnitude above so many points, so
 # that no length of comments outweighs a short article, and a notice is not taken for the article of an empty page.
-_WEAK_SHARE, _STRONG_POINTS = 0.25, 30
+_WEAK_SHARE, _STRONG_POINTS = 0.1, 30
+_PASSED_ON = {Doubt.NONE: 1, Doubt.WEAK: _WEAK_SHARE, Doubt.STRONG: 0}
 _SIBLING_SHARE, _LONE_SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 0.5, 8
 
 
@@ -95,10 +96,10 @@ class ScoredTree:
             nearest = holder.parent if holder.tag in PARAGRAPH_TAGS and not self._is_apart(holder) else holder
             for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(nearest)):
                 self._points[ancestor.index] += share * points
-                if self._is_apart(ancestor):
-                    break
+                points *= _PASSED_ON[self.doubts[ancestor.index]]
         sums = (self._upward(values, within_furniture=False) for values in own)
         self._chars, self._linked, self._prose, self._n_paragraphs, self._n_headings = sums
+        self._n_forms = self._upward(element.tag == "form" for element in page.elements)
         self._n_weak = self._downward(doubt is Doubt.WEAK for doubt in self.doubts)
         self._n_strong = self._downward(doubt is Doubt.STRONG for doubt in self.doubts)
 
@@ -121,11 +122,13 @@ class ScoredTree:
         best, spared = self._widened(top), set(_lineage(top))
         siblings = (element for element in self._elements if element.parent is best.parent)
         chosen = {best, *(sibling for sibling in siblings if self._continues(best, sibling))}
+        sure = (block.holder for block in self.blocks if block.is_paragraph)
+        core = [holder.index for holder in sure if self._n_doubts(holder) <= self._n_doubts(top) and best.holds(holder)]
         kept = []
         for element, unread in zip(self._elements, self._unread):
             inside = element in chosen or element.parent is not None and kept[element.parent.index]
             belongs = inside and not unread and not self._is_link_list(element)
-            kept.append(belongs and (element in spared or not self._is_furniture(element)))
+            kept.append(belongs and (element in spared or not self._is_furniture(element, core)))
         # Of the article's header, the headline and the lead stay, and bylines and dates go.
         headed, blocks = self._downward(element in self._own_headers for element in self._elements), self._blocks(kept)
         return [block for block in blocks if not headed[block.holder.index] or block.is_heading or block.is_paragraph]
@@ -177,14 +180,17 @@ class ScoredTree:
         return {element for element in self._elements if self._signs[element.index].is_header and is_own(element)}
 
     def _frames(self) -> list[Element]:
-        """Doubted boxes, such as a form, that hold the main landmark, or prose and all headlines or all the text."""
+        """Doubted boxes around the whole page, such as a form. They hold its main landmark, headline or prose."""
         n_mains, n_blocks = self._upward(signs.is_main for signs in self._signs), self._count(self.blocks)
         n_paragraphs = self._count(block for block in self.blocks if block.is_paragraph)
         n_headlines = self._count(block for block in self.blocks if block.holder.tag == "h1")
 
         def is_frame(index: int) -> bool:
-            has_all = 0 < n_headlines[index] == n_headlines[0] or n_blocks[index] == n_blocks[0]
-            return n_mains[index] > 0 or has_all and n_paragraphs[index] > self._signs[index].is_header
+            is_titled, n_own = 0 < n_headlines[index] == n_headlines[0], n_paragraphs[index]
+            if n_mains[index] or n_own > 1 and (is_titled or n_blocks[index] == n_blocks[0]):
+                return True
+            is_likely = self.doubts[index] is Doubt.WEAK or is_titled and not self._signs[index].is_header
+            return is_likely and 0 < n_own == n_paragraphs[0]
 
         return [element for element in self._elements if self.doubts[element.index] and is_frame(element.index)]
 
@@ -224,6 +230,9 @@ class ScoredTree:
         threads = (row for (parent, _, name), row in makes.items() if is_thread(parent, name, row))
         return [self._elements[own] for row in threads for own in row]
 
+    def _n_doubts(self, element: Element) -> int:
+        return self._n_weak[element.index] + self._n_strong[element.index]
+
     def _link_density(self, element: Element) -> float:
         return self._linked[element.index] / max(self._chars[element.index], 1)
 
@@ -255,14 +264,20 @@ class ScoredTree:
         listing = element.tag in _LIST_TAGS or element.parent is None
         return listing and self._link_density(element) > 0.5 and self._prose[element.index] < 2
 
-    def _is_furniture(self, element: Element) -> bool:
-        """A name that only mentions furniture needs a second sign: many links, or too little text for a section."""
-        index = element.index
+    def _is_furniture(self, element: Element, core: list[int]) -> bool:
+        """A name that only mentions furniture needs a second sign.
+
+        That is many links, a form, too little text for a section, or being a box at the fringe of the article's
+        ``core``, its undoubted paragraphs.
+        """
+        index, is_box = element.index, element.tag not in _PROSE_TAGS
         if self.doubts[index] is not Doubt.WEAK or not self._chars[index]:
             return self._is_apart(element)
-        is_titled = element.tag == "section" or self._n_headings[index] > 0
-        is_slight = element.tag not in _PROSE_TAGS and self._n_paragraphs[index] < 2 - is_titled
-        return is_slight or self._link_density(element) > 1 / 3
+        is_section = element.tag == "section"
+        is_slight = self._n_paragraphs[index] < (1 if is_section or self._n_headings[index] else 2)
+        by_class = not is_section and FURNITURE_WORDS & name_words(element.attributes.get("class", ""))
+        is_fringe = bool(by_class and core) and not core[0] < index < core[-1]
+        return self._link_density(element) > 1 / 3 or is_box and (self._n_forms[index] > 0 or is_slight or is_fringe)
 
 
 def main_text(html: Column | str) -> Column:

@@ -57,8 +57,8 @@ LAYOUTS = {
     "headline in a header": f"<article><header><h1>{LINES[0]}</h1><p>By me</p></header>"
     f"{BODY}<footer>Tags</footer></article>",
     "article named for its topic": f'<article class="post topic-social-policy"><h2>{LINES[0]}</h2>{BODY}</article>',
-    "page named for its header": f'<div class="site header-fixed"><nav>{LINKS}</nav><div><h2>{LINES[0]}</h2>{BODY}</div>'
-    f'<div id="comments">{CHATTER}</div></div><div>Imprint</div>',
+    "page named for its header": f'<div class="site header-fixed"><nav>{LINKS}</nav><div><h2>{LINES[0]}</h2>{BODY}'
+    f'</div><div id="comments">{CHATTER}</div></div><div>Imprint</div>',
     "box named for its comments": f'<div class="post comments-open"><h2>{LINES[0]}</h2>{BODY}</div><div>Imprint</div>',
     "sections named for their subjects": f'<article><h1>{LINES[0]}</h1>{PARAGRAPHS[0]}<section id="discussion">'
     f'{PARAGRAPHS[1]}</section><section id="side-effects">{PARAGRAPHS[2]}</section>'
@@ -68,6 +68,12 @@ LAYOUTS = {
     "two weak signs": f'<article>{STORY}<div class="promo-spring"><p>{prose(1, 30)}.</p></div>'
     f'<section id="discussion">{POSTS}</section><div class="social-follow"><b>Follow us</b></div></article>',
     "replies under headings": f"<div>{STORY}</div><div><h3>9 replies</h3>{POSTS.replace('b>', 'h4>')}</div>",
+    "doubted boxes at the fringe": f'<div class="cookie-law-info">{CHATTER}</div>{STORY}'
+    f'<div class="comments-feed"><h3>Join in</h3>{CHATTER}</div>',
+    "doubted box with a form": f'<article><h1>{LINES[0]}</h1>{PARAGRAPHS[0]}<div class="newsletter-cta"><h3>Join</h3>'
+    f'{PARAGRAPHS[0]}<form></form></div>{"".join(PARAGRAPHS[1:])}</article>',
+    "site name in a banner": f'<div class="banner"><h1>Site</h1><p>Our motto.</p></div><h2>{LINES[0]}</h2>{BODY}',
+    "long side column": f'<div><div class="col">{STORY}</div><div id="side">{CHATTER}</div></div>',
     "endless comments": f'<div>{STORY}</div><div class="comment-list">{CHATTER * 200}</div>',
 }
 # Parts of an article that look a little like reader comments or furniture.
@@ -113,28 +119,29 @@ def random_markup(chooser: random.Random, depth: int) -> str:
 
 
 def plain_score(page: Page, tree: ScoredTree, element: Element) -> float:
-    def blocks_below(box: Element, level: int) -> list[tuple]:
-        found = [(block, level) for block in tree.blocks if block.holder is box]
+    def blocks_below(box: Element, level: int, weight: float) -> list[tuple]:
+        found = [(block, level, weight) for block in tree.blocks if block.holder is box]
         for child in page.elements:
             if child.parent is box and tree.doubts[child.index] != Doubt.STRONG:
-                found += blocks_below(child, level + 1)
+                found += blocks_below(child, level + 1, weight / 10 ** tree.doubts[child.index])
         return found
 
     def doubts_around(box: Element | None) -> list[Doubt]:
         return [tree.doubts[box.index], *doubts_around(box.parent)] if box else []
 
-    blocks, doubts, points = blocks_below(element, 0), doubts_around(element), 0
-    for (text, holder, _), level in blocks:
+    blocks, doubts, points = blocks_below(element, 0, 1), doubts_around(element), 0
+    for (text, holder, _), level, weight in blocks:
         if 0 <= (distance := level - (holder.tag in PARAGRAPH_TAGS)) < 5:
-            points += min(len(text), 25) / 25 * (1 + text.count(",") + len(text) / 100) / (1, 2, 6, 9, 12)[distance]
+            own = min(len(text), 25) / 25 * (1 + text.count(",") + len(text) / 100)
+            points += weight * own / (1, 2, 6, 9, 12)[distance]
     if not points:
         return 0
     if element.tag == "article":
         points = 2 * points + 10
     elif element.tag == "main" or element.attributes.get("class") == "content":
         points = 1.25 * points + 1
-    linked = sum(len(block.text) * block.link_share for block, _ in blocks)
-    score = points * (1 - linked / sum(len(block.text) for block, _ in blocks)) / 4 ** doubts.count(Doubt.WEAK)
+    linked = sum(len(block.text) * block.link_share for block, *_ in blocks)
+    score = points * (1 - linked / sum(len(block.text) for block, *_ in blocks)) / 10 ** doubts.count(Doubt.WEAK)
     return math.log10((1 + score) / 31 ** doubts.count(Doubt.STRONG)) if Doubt.STRONG in doubts else score
 
 
