@@ -26,6 +26,7 @@ from fairtally.llm.arrays import ranges
 from fairtally.llm.frames import DOCUMENT_KEY, blockwise, document_key, plain_text, salted_lookup, spare_name
 from fairtally.llm.words import WHITE_SPACE, alphabet, split_words
 from fairtally.operators.components import BLOCK_EDGES, connected_components
+from fairtally.operators.joins import sift
 from fairtally.workspace import materialize
 
 SEED = 42
@@ -92,14 +93,20 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the ``near_duplicate_groups``, with all its columns: that with the least id.
 
     A row without an id stays only if its group has none with one. Of rows that repeat id and text, one stays.
+    Only the rows that may have to go are shuffled, as picked out by a bitmap of fixed size.
     """
-    prints = docs.select(*document_key(id, text), fingerprint(text, rule.shingle_words).alias("fingerprint"))
-    members = with_roots(prints.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("least")), rule)
-    key, turn = spare_name("key"), spare_name("turn")
-    keepers = members.groupBy("root").agg(F.min("least").alias(key)).select(key)
-    kept = docs.withColumn(key, F.struct(*document_key(id, text))).join(keepers, key, "left_semi")
-    kept = kept.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return kept.where(F.col(turn) == 1).drop(key, turn)
+    key, stays, turn = map(spare_name, ("key", "stays", "turn"))
+    keyed = docs.withColumn(key, F.struct(*document_key(id, text)))
+    prints = materialize(keyed.select(key, fingerprint(text, rule.shingle_words).alias("fingerprint")))
+    members = with_roots(prints.groupBy("fingerprint").agg(F.min(key).alias(key)), rule)
+    keepers = members.groupBy("root").agg(F.min(key).alias(key), F.lit(True).alias(stays))
+    verdicts = prints.groupBy(key).count().join(keepers, key, "left")
+    contested = materialize(verdicts.where(F.col(stays).isNull() | (F.col("count") > 1)).select(key, stays))
+
+    suspects, others = sift(keyed, contested, key)
+    survivors = suspects.join(contested.where(F.col(stays).isNull()), key, "left_anti")
+    survivors = survivors.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return others.drop(key).union(survivors.where(F.col(turn) == 1).drop(key, turn))
 
 
 def with_roots(distinct: DataFrame, rule: SimHash) -> DataFrame:

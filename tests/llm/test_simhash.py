@@ -9,7 +9,7 @@ import xxhash
 from fairtally.llm.queries import near_duplicates
 from fairtally.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, with_roots
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, sample_rows, words
-from tests.support import bag, by_key
+from tests.support import bag, by_key, task_totals, values
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -72,6 +72,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     )
 
 
+def test_documents_without_a_copy_are_not_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(n % 1_000, 40) for n in range(1_020)]))
+    assert task_totals(spark, kept.collect)["shuffled"] < 100
+    assert values(kept, "doc_id") == list(range(1_000))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
