@@ -1,6 +1,6 @@
 """Which applications end in a declined survey."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.labels import SURVEY_DECLINED, SURVEY_STATUSES
 from fairtally.models.features import application_features, feature_hasher
+from fairtally.sources.files import scratch_folder
 from fairtally.sources.warehouse import Source, open_warehouse
 from fairtally.workspace import materialize
 
@@ -16,6 +17,13 @@ _CATEGORIES = ("bank_id", "pro_id", "route", "daypart")
 _PRIOR_PRECISION = 10.0
 
 
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A fitted model's summary holds the session, which Spark 4.1 cannot send to tasks once it has observed metrics."""
+    with scratch_folder(spark, "model") as scratch:
+        model.save(scratch.locate("model"))
+        return LogisticRegressionModel.load(scratch.locate("model"))
+
+
 def survey_decline_model(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
     """The predicted chance of a decline, beside the outcome, for surveys closed since the period began.
 
@@ -44,5 +52,5 @@ def survey_decline_model(spark: SparkSession, source: Source, config: CampaignCo
     learner = LogisticRegression(
         labelCol="outcome", regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=30
     )
-    predicted = learner.fit(vectorised(training)).transform(vectorised(judged))
+    predicted = _without_summary(spark, learner.fit(vectorised(training))).transform(vectorised(judged))
     return predicted.select("task_id", "declined", vector_to_array(F.col("probability"))[1].alias("p_declined"))

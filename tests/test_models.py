@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fairtally.analysis.estimates import approx_prospect_reach, approx_survey_duration_quantiles
@@ -21,6 +22,12 @@ from tests.support import by_key, run_sql, values
 EARLIER = datetime(2019, 10, 1)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_an_observation(spark) -> None:
+    """The models have to work in a session that has observed metrics, as every audit and scoring does."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 @pytest.fixture(params=["large", "messy", "empty"])
 def tables(request, data_dir, messy, empty) -> str:
     return {"large": str(data_dir / "sf0.1"), "messy": messy, "empty": empty}[request.param]
