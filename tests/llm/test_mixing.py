@@ -49,7 +49,8 @@ def assert_follows_the_recipe(rows: list, weights: dict, recipe: Recipe) -> None
 def corpus(spark):
     dice = random.Random(1)
     names = dice.choices([None, *"abcdefg"], [1, 900, 400, 200, 60, 20, 9, 3], k=6_000)
-    return rows_of(spark, [(number, name, int(dice.paretovariate(1.2) * 20)) for number, name in enumerate(names)], DOCS)
+    rows = [(number, name, int(dice.paretovariate(1.2) * 20)) for number, name in enumerate(names)]
+    return rows_of(spark, rows, DOCS)
 
 
 def test_an_excess_can_push_the_next_source_over_its_limit(spark):

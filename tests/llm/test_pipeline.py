@@ -79,10 +79,11 @@ def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, tmp_path,
 
         return name, apply
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a", "doc_id > 1"), stage("b", "raise_error('stop') IS NULL")])
+    stages = [stage("a", "doc_id > 1"), stage("b", "raise_error('stop') IS NULL")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     with pytest.raises(Exception, match="stop"):
         corpus_pipeline.run(spark, folder, output)
-    corpus_pipeline.STAGES[1] = stage("b", "true")
+    stages[1] = stage("b", "true")
     for _ in range(2):
         assert values(corpus_pipeline.run(spark, folder, output), "doc_id") == [2] and called == ["a", "b", "b"]
 
