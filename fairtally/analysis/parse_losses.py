@@ -38,7 +38,8 @@ def losses_by_column(counts: Mapping[str, DataFrame]) -> DataFrame:
     def line(column: str) -> Column:
         n_rows, n_stored, n_read = F.col("n_rows"), F.col(f"{column}_stored"), F.col(f"{column}_read")
         figures = {"n_rows": n_rows, "n_null": n_rows - n_stored, "n_lost": n_stored - n_read, "n_read": n_read}
-        return F.struct(F.lit(column).alias("column_name"), *(n.cast("long").alias(name) for name, n in figures.items()))
+        typed = (n.cast("long").alias(name) for name, n in figures.items())
+        return F.struct(F.lit(column).alias("column_name"), *typed)
 
     return stacked(
         row.select(F.lit(table).alias("table_name"), F.inline(F.array(*map(line, READERS[table]))))

@@ -244,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=LIVE_JOBS, metavar="NAME", help="one of: %(choices)s")
     stream.add_argument("--inbox", required=True, metavar="FOLDER", help="holds one folder per followed table")
     stream.add_argument("--files-per-batch", type=int, metavar="N", help="take at most N new files at a time")
-    stream.add_argument("--partitions", type=int, metavar="N", help="how finely to cut the state; set at the first start")
+    stream.add_argument("--partitions", type=int, metavar="N", help="how finely the first start cuts the state")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
 
     add("compact", _compact, [writes]).add_argument("name", choices=LIVE_JOBS, metavar="NAME", help="a stream's name")

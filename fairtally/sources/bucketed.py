@@ -113,8 +113,9 @@ def _read_buckets(store: StoreView, table: str) -> DataFrame:
     folders = {label: store.locate(table, label) for label in store.labels(table)}
     name, home = _catalog_name(table, *folders.values()), sql_text(f"{store.root}/_catalog/{table}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, delivery string) USING parquet PARTITIONED BY (delivery) "
-        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {store.progress['n_buckets']} BUCKETS LOCATION {home}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, delivery string) USING parquet "
+        f"PARTITIONED BY (delivery) CLUSTERED BY ({key}) SORTED BY ({key}) "
+        f"INTO {store.progress['n_buckets']} BUCKETS LOCATION {home}"
     )
     partitions = (f"PARTITION (delivery = '{label}') LOCATION {sql_text(folder)}" for label, folder in folders.items())
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
