@@ -8,11 +8,15 @@ One count for all 64 bits would leave a third of all pairs to compare, whatever
 bound holds just as well for the summed count differences of separate bit fields, so the word is cut into as
 many fields as it takes for fingerprints with equal counts to fit one tile. The work per fingerprint then grows
 only with the logarithm of the corpus, to the power of the radius.
+
+Two tiles meet at the counts halfway between their own, so one copy of a tile serves many pairs. With k fields and
+a radius of 2, a tile has 2k² + 2k + 1 neighbouring counts, but is sent to only 2k + 1 meetings.
 """
 
 import itertools
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +38,9 @@ _ALPHABET = alphabet(WHITE_SPACE, lower_case=True)
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _COMPARISONS_AT_ONCE = 1 << 16
 
+# By how much the count of each field changes.
+Step = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -113,8 +120,10 @@ def with_roots(distinct: DataFrame, rule: SimHash) -> DataFrame:
     """Add to rows with distinct fingerprints the ``root``, one fingerprint that stands for each component."""
     distinct = materialize(distinct)
     fields = _bit_fields(distinct.count(), rule.tile_size)
-    pairs = _tile_pairs(_tiles(distinct.select("fingerprint"), fields, rule.tile_size), len(fields), rule.radius)
-    links = materialize(pairs.mapInArrow(partial(_compare_tiles, radius=rule.radius), "one long, other long"))
+    routes = Routes(len(fields), rule.radius)
+    meetings = _meetings(_tiles(distinct.select("fingerprint"), fields, rule.tile_size), routes)
+    compare = partial(_compare_tiles, partners=routes.partners, radius=rule.radius)
+    links = materialize(meetings.mapInArrow(compare, "one long, other long"))
     # A task settles the links that it holds by itself, so full tasks save passes.
     roots = connected_components(links.coalesce(1 + links.count() // BLOCK_EDGES))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -141,33 +150,84 @@ def _tiles(prints: DataFrame, fields: list[int], tile_size: int) -> DataFrame:
     return materialize(parted.groupBy("counts", part).agg(F.collect_list("fingerprint").alias("tile")))
 
 
-def _steps(n_fields: int, radius: int) -> list[tuple[int, ...]]:
+def _steps(n_fields: int, radius: int) -> list[Step]:
     """Every way in which the counts of ``n_fields`` fields can differ by at most ``radius`` in all."""
     if not n_fields:
         return [()]
     return [(step, *rest) for step in range(-radius, radius + 1) for rest in _steps(n_fields - 1, radius - abs(step))]
 
 
-def _tile_pairs(tiles: DataFrame, n_fields: int, radius: int) -> DataFrame:
-    """Each unordered pair of tiles whose counts allow a link, once.
+def _halfway(step: Step) -> Step:
+    """How far a tile goes to meet one that is ``step`` away. That one, by the same rule, comes the rest of the way."""
+    back = tuple(-move for move in step)
+    if step < back:
+        return tuple(move + returned for move, returned in zip(step, _halfway(back)))
+    left, trip = sum(map(abs, step)) // 2, []
+    for move in step:
+        trip.append(max(-left, min(left, move)))
+        left -= abs(trip[-1])
+    return tuple(trip)
+
 
-    The tiles' names are paired by an equi-join on the counts. Their contents follow by name, which spreads the
-    comparisons of a crowd over as many tasks as it has tiles.
+class Routes:
+    """The ``trips`` that take every tile to its meetings, known elsewhere by their numbers.
+
+    ``towards`` has the trip for each step to a neighbour. At a meeting, a tile is compared with those that came by
+    the ``partners`` of its own trip, which pairs any two neighbours exactly once.
     """
-    tiles = tiles.withColumn("name", F.struct("counts", "part"))
-    upward = [list(step) for step in _steps(n_fields, radius) if step >= (0,) * n_fields]
-    seekers = tiles.withColumn("step", F.explode(F.lit(upward))).select(
-        F.zip_with("counts", "step", lambda count, step: count + step).alias("counts"), F.col("name").alias("other")
-    )
-    pairs = seekers.join(tiles.select("counts", "name"), "counts").where(F.col("other") <= F.col("name"))
-    contents = tiles.select("name", "tile")
-    return pairs.join(contents, "name").join(contents.toDF("other", "other_tile"), "other").select("tile", "other_tile")
+
+    def __init__(self, n_fields: int, radius: int) -> None:
+        halves = {step: _halfway(step) for step in _steps(n_fields, radius)}
+        self.trips = sorted(set(halves.values()))
+        numbers = {trip: number for number, trip in enumerate(self.trips)}
+        self.towards = {step: numbers[trip] for step, trip in halves.items()}
+        self.partners: list[list[int]] = [[] for _ in self.trips]
+        for step, trip in self.towards.items():
+            if step >= (back := tuple(-move for move in step)):
+                self.partners[trip].append(self.towards[back])
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+def _each(legs: Iterable[tuple[Step, int]]) -> Column:
+    """A row for each ``step`` with its ``trip``. They are one literal in the plan, however many there are."""
+    entries = json.dumps([{"step": step, "trip": trip} for step, trip in legs])
+    return F.inline(F.from_json(F.lit(entries), "array<struct<trip: int, step: array<int>>>"))
+
+
+def _meetings(tiles: DataFrame, routes: Routes) -> DataFrame:
+    """The ``guests`` of every meeting: each a ``tile`` with its ``trip``, its ``part`` and the part that it ``seeks``.
+
+    Where counts have several parts, every two part numbers get a meeting of their own. So a meeting holds at most
+    two tiles per trip, and the comparisons of a crowd spread over many tasks.
+    """
+    crowds = tiles.where(F.col("part") > 0).groupBy("counts").agg(F.max("part").alias("last_part"))
+    near_crowds = crowds.select("*", _each(routes.towards.items()))
+    near_crowds = near_crowds.groupBy(F.zip_with("counts", "step", lambda to, step: to - step).alias("counts"), "trip")
+    sought = near_crowds.agg(F.max("last_part").alias("last_part")).groupBy("counts")
+    sought = sought.agg(F.map_from_entries(F.collect_list(F.struct("trip", "last_part"))).alias("last_parts"))
+    sought = tiles.select("counts", "part").join(sought, "counts")
+
+    guests = tiles.join(sought, ["counts", "part"], "left").select("*", _each(zip(routes.trips, itertools.count())))
+    last_part = F.coalesce(F.try_element_at("last_parts", F.col("trip")), F.lit(0))
+    guests = guests.withColumn("seeks", F.explode(F.sequence(F.lit(0), last_part)))
+    venue = F.zip_with("counts", "step", lambda count, step: count + step)
+    meetings = guests.groupBy(venue, F.least("part", "seeks"), F.greatest("part", "seeks"))
+    return meetings.agg(F.collect_list(F.struct("trip", "part", "seeks", "tile")).alias("guests")).select("guests")
+
+
+def _compare_tiles(
+    batches: Iterator[pa.RecordBatch], partners: list[list[int]], radius: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tile_pairs = zip(batch["tile"], batch["other_tile"])
-        links = [_links(one.values.to_numpy(), other.values.to_numpy(), radius) for one, other in tile_pairs]
+        *names, contents = batch["guests"].flatten().flatten()
+        tiles = np.split(contents.flatten().to_numpy(), np.cumsum(contents.value_lengths().to_numpy())[:-1])
+        guests, links = zip(*(name.to_pylist() for name in names), tiles), [np.zeros((2, 0), np.int64)]
+        for n_guests in batch["guests"].value_lengths().to_pylist():
+            meeting = list(itertools.islice(guests, n_guests))
+            present = {(trip, part): tile for trip, part, _, tile in meeting}
+            for trip, part, seeks, tile in meeting:
+                wanted = ((other, seeks) for other in partners[trip] if other != trip or part <= seeks)
+                if others := [present[name] for name in wanted if name in present]:
+                    links.append(_links(tile, np.concatenate(others), radius))
         yield pa.record_batch(list(np.hstack(links)), ["one", "other"])
 
 

@@ -1,13 +1,15 @@
 """Fingerprints and their groups, held to a comparison of all pairs."""
 
+import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 
 from fairtally.llm.queries import near_duplicates
-from fairtally.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, with_roots
+from fairtally.llm.simhash import Routes, SimHash, drop_near_duplicates, near_duplicate_groups, with_roots
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, sample_rows, words
 from tests.support import bag, by_key, task_totals, values
 
@@ -43,7 +45,7 @@ def test_odd_long_and_nearly_equal_texts(spark):
     assert len(set(prints)) > len(set(components(prints)))
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(2, 4096), (2, 3), (3, 20), (0, 20)])
+@pytest.mark.parametrize(("radius", "tile_size"), [(2, 4096), (2, 3), (3, 20), (1, 20), (0, 20)])
 def test_no_link_is_lost_between_tiles(spark, radius, tile_size):
     chooser, prints = random.Random(radius), {0, -1, -(2**63)}
     for _ in range(30):
@@ -58,6 +60,34 @@ def test_no_link_is_lost_between_tiles(spark, radius, tile_size):
     assert [roots[value] for value in prints] == [prints[place] for place in components(prints, radius)]
 
 
+def test_a_crowd_with_equal_counts_links_across_its_parts(spark):
+    # Moving one set bit keeps the count, so these fill several tiles and link only through single pairs.
+    chooser, prints = random.Random(1), set()
+    while len(prints) < 600:
+        prints.add(sum(1 << 2 * bit for bit in chooser.sample(range(19), chooser.choice([7, 7, 7, 8]))))
+    prints = sorted(prints)
+    distinct = rows_of(spark, [(value,) for value in prints], "fingerprint long")
+    roots = by_key(with_roots(distinct, SimHash(tile_size=25)), "fingerprint", "root")
+    assert [roots[value] for value in prints] == [prints[place] for place in components(prints)]
+    assert 100 < len(set(roots.values())) < 500
+
+
+@pytest.mark.parametrize(("n_fields", "radius"), [(1, 2), (3, 0), (3, 1), (4, 2), (3, 3), (2, 5)])
+def test_any_two_neighbouring_counts_meet_exactly_once(n_fields, radius):
+    routes = Routes(n_fields, radius)
+    met = Counter(
+        tuple(np.subtract(trip, routes.trips[other]))
+        for trip, partners in zip(routes.trips, routes.partners)
+        for other in partners
+    )
+    steps = itertools.product(range(-radius, radius + 1), repeat=n_fields)
+    assert met == Counter(step for step in steps if sum(map(abs, step)) <= radius and step >= (0,) * n_fields)
+
+
+def test_the_copies_of_a_tile_grow_only_with_the_number_of_fields():
+    assert [len(Routes(n_fields, 2).trips) for n_fields in (3, 6, 13)] == [7, 13, 27]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     one, other, third = prose(1, 30), prose(2, 30), prose(3, 30)
     rows = [(5, one), (5, one), (7, one), (None, one), (5, other), (None, third), (None, third), (9, ""), (8, None)]
