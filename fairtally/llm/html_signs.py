@@ -30,6 +30,11 @@ BOX_WORDS = ARTICLE_WORDS | SITE_WORDS | frozenset(
     " links list message outer page panel posts primary reader right secondary section slot stories thread title top"
     " unit user wrap wrapper".split()
 )
+# What may stand beside a word for comments in the title of a thread, as in "Leave a reply".
+THREAD_TITLE_WORDS = COMMENT_WORDS | frozenset("a add all leave no one post reader readers user your".split())
+# The captions of advert slots, and the classes of text that only screen readers get.
+ADVERT_LABELS = frozenset("ad ads advert advertisement advertisements sponsored".split())
+OFF_SCREEN_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
 # What follows one of these in a class is a state or a topic.
 MODIFIER_WORDS = frozenset("category has is no tag topic with without".split())
 
@@ -64,6 +69,7 @@ def is_unread(element: Element) -> bool:
     """Whether a visitor sees no text of this element."""
     attributes = element.attributes
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    hidden = hidden or not OFF_SCREEN_CLASSES.isdisjoint(attributes.get("class", "").split())
     return element.tag in UNREAD_TAGS or hidden or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
 
 
@@ -72,6 +78,12 @@ def name_words(name: str) -> frozenset[str]:
     return frozenset(itertools.takewhile(lambda word: word not in MODIFIER_WORDS, words))
 
 
+def announces_comments(title: str) -> bool:
+    """Whether a title says that comments follow, and nothing else."""
+    words = frozenset(map(str.lower, _NAME_WORD.findall(title)))
+    return words <= THREAD_TITLE_WORDS and not COMMENT_WORDS.isdisjoint(words)
+
+
 _NO_SIGNS = Signs(Doubt.NONE, frozenset(), False, False, False)
 
 

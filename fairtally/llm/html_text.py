@@ -2,15 +2,17 @@
 
 Every paragraph earns points for its length and its commas and passes them to its ancestors, less with each
 level. A container's score is discounted by the share of its text that is in links, and penalised by the signs of
-page furniture on it and around it. The best container is the article, together with those of its siblings that
-read like more of it. Within them, a part is left out on one strong sign or two weak ones, and never if it holds
-the best container. Pages are handled where they lie, without a shuffle.
+page furniture on it and around it. The best container is the article, together with those of its siblings and
+cousins that read like more of it, and with its headline and lead. Within them, a part is left out on one strong sign
+or two weak ones, and never if it holds the best container. Pages are handled where they lie, without a shuffle.
 """
 
 import itertools
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.llm.frames import blockwise, plain_text
-from fairtally.llm.html_signs import COMMENT_WORDS, FURNITURE_WORDS, SITE_WORDS, Doubt, is_unread, name_words, signs_of
+from fairtally.llm.html_signs import (
+    ADVERT_LABELS,
+    COMMENT_WORDS,
+    FURNITURE_WORDS,
+    SITE_WORDS,
+    Doubt,
+    announces_comments,
+    is_unread,
+    name_words,
+    signs_of,
+)
 from fairtally.llm.html_tree import HEADINGS, Element, Page
 
 PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
@@ -32,6 +44,10 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _WEAK_SHARE, _STRONG_POINTS = 0.1, 30
 _PASSED_ON = {Doubt.NONE: 1, Doubt.WEAK: _WEAK_SHARE, Doubt.STRONG: 0}
 _SIBLING_SHARE, _LONE_SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 0.5, 8
+_MAX_COUSIN_LEVELS, _MIN_MENU_ITEMS = 3, 3
+# "3 comments" or "Comments (3)", but not the section "3. Comments".
+_COUNT = re.compile(r"^\d+ [a-z]|\(\d+\)")
+_LEGAL_LINE = re.compile(r"©|\(c\) *\d{4}|copyright *(©|\(c\)|\d{4})|all rights reserved", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -55,7 +71,15 @@ class Block(NamedTuple):
 
     @property
     def is_paragraph(self) -> bool:
-        return self.link_share < 0.5 and not self.is_label and not self.is_heading
+        return not (self.is_link or self.is_label or self.is_heading)
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_share >= 0.5
+
+    @property
+    def is_advert_label(self) -> bool:
+        return self.holder.tag == "div" and self.is_label and self.text.lower() in ADVERT_LABELS
 
 
 def article_text(source: str) -> str:
@@ -69,6 +93,18 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _make(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
+def _are_cousins(one: Element, other: Element) -> bool:
+    """Whether two boxes of one named make lie in the same place of like boxes, as in the rows of a grid."""
+    for own, its in itertools.islice(zip(_lineage(one), _lineage(other)), _MAX_COUSIN_LEVELS + 1):
+        if own is its or _make(own) != _make(its):
+            return own is its and "class" in one.attributes
+    return False
+
+
 class ScoredTree:
     """A page's visible ``blocks`` and the ``doubts`` about its elements. Other lists also have an entry per element."""
 
@@ -90,7 +126,7 @@ class ScoredTree:
             holder, points = block.holder, block.points
             chars[holder.index] += len(block.text)
             linked[holder.index] += len(block.text) * block.link_share
-            prose[holder.index] += points * (block.link_share < 0.5 and not block.is_heading)
+            prose[holder.index] += points * (not block.is_link and not block.is_heading)
             n_paragraphs[holder.index] += block.is_paragraph
             n_headings[holder.index] += block.is_heading
             nearest = holder.parent if holder.tag in PARAGRAPH_TAGS and not self._is_apart(holder) else holder
@@ -121,7 +157,7 @@ class ScoredTree:
         top = max(self._elements, key=self.score)
         best, spared = self._widened(top), set(_lineage(top))
         siblings = (element for element in self._elements if element.parent is best.parent)
-        chosen = {best, *(sibling for sibling in siblings if self._continues(best, sibling))}
+        chosen = {best, *(sibling for sibling in siblings if self._continues(best, sibling)), *self._cousins(best)}
         sure = (block.holder for block in self.blocks if block.is_paragraph)
         core = [holder.index for holder in sure if self._n_doubts(holder) <= self._n_doubts(top) and best.holds(holder)]
         kept = []
@@ -129,10 +165,36 @@ class ScoredTree:
             inside = element in chosen or element.parent is not None and kept[element.parent.index]
             belongs = inside and not unread and not self._is_link_list(element)
             kept.append(belongs and (element in spared or not self._is_furniture(element, core)))
+        if opening := self._opening(kept, self._n_doubts(top)):
+            added = self._downward(element in opening for element in self._elements)
+            for element in self._elements:
+                if added[element.index] and self._n_doubts(element) <= self._n_doubts(top):
+                    kept[element.index] = not self._unread[element.index]
         # Of the article's header, the headline and the lead stay, and bylines and dates go.
-        headed, blocks = self._downward(element in self._own_headers for element in self._elements), self._blocks(kept)
+        headed = self._downward(element in self._own_headers for element in self._elements)
+        blocks = (block for block in self._blocks(kept) if not block.is_advert_label)
         return [block for block in blocks if not headed[block.holder.index] or block.is_heading or block.is_paragraph]
 
+    def _opening(self, kept: list[bool], n_doubts: int) -> set[Element]:
+        """The last ``h1`` before the ``kept`` prose and the lead after it, as far as they lie in boxes of their own.
+
+        An ``h1`` names the site instead if a menu comes between, or if the article has a title of its own.
+        """
+        blocks = self.blocks
+        end = next((n for n, block in enumerate(blocks) if kept[block.holder.index] and block.is_paragraph), 0)
+        start = next((n for n in reversed(range(end)) if blocks[n].holder.tag == "h1"), None)
+        if start is None or self._n_doubts(blocks[start].holder) > n_doubts:
+            return set()
+        trusted = [block for block in blocks[start:end] if self._n_doubts(block.holder) <= n_doubts]
+        if not kept[blocks[start].holder.index]:
+            between = self._elements[blocks[start].holder.index : blocks[end].holder.index]
+            has_menu = sum(block.is_link for block in trusted) >= _MIN_MENU_ITEMS
+            is_titled = any(block.is_heading and kept[block.holder.index] for block in trusted)
+            if has_menu or is_titled or any(element.tag == "nav" for element in between):
+                return set()
+        lead = (block.holder for block in trusted if block.holder.tag == "p" and block.is_paragraph)
+        return {holder for holder in (blocks[start].holder, *lead) if not kept[holder.index]}
+
     def _blocks(self, shown: list[bool]) -> list[Block]:
         blocks = []
         fragments = (fragment for fragment in self._page.fragments if shown[fragment.element.index])
@@ -199,6 +261,7 @@ class ScoredTree:
 
         They are siblings of one make, each with a paragraph and a signature, that follow some prose and are not set
         among their parent's paragraphs. A heading starts a section, unless the parent's own heading announces replies.
+        A box with such a title goes whole if that counts the comments, or if it is no section among others.
         """
         blocks, makes, prose = self.blocks, defaultdict(list), defaultdict(list)
         firsts, lasts = [len(blocks)] * len(self._elements), [-1] * len(self._elements)
@@ -210,7 +273,7 @@ class ScoredTree:
             own, parent = element.index, element.parent.index
             firsts[parent], lasts[parent] = min(firsts[parent], firsts[own]), max(lasts[parent], lasts[own])
             if element.tag in _POST_TAGS and lasts[own] >= 0:
-                makes[parent, element.tag, element.attributes.get("class")].append(own)
+                makes[parent, *_make(element)].append(own)
         n_paragraphs = [0, *itertools.accumulate(block.is_paragraph for block in blocks)]
 
         def is_post(own: int, announced: bool) -> bool:
@@ -219,15 +282,29 @@ class ScoredTree:
             is_captioned = any(end.holder.tag in ("figcaption", "pre") for end in ends)
             return signed and not is_captioned and n_paragraphs[firsts[own]] < n_paragraphs[lasts[own] + 1]
 
+        def follows_prose(parent: int, own: int) -> bool:
+            around = prose[parent]
+            return n_paragraphs[firsts[own]] > 0 and not (around and around[0] < own < around[-1])
+
         def is_thread(parent: int, name: str | None, row: list[int]) -> bool:
-            if len(row) < (2 if name else 3) or not n_paragraphs[firsts[min(row)]]:
+            if len(row) < (2 if name else 3) or not follows_prose(parent, min(row)):
                 return False
-            title, around = blocks[firsts[parent]], prose[parent]
+            title = blocks[firsts[parent]]
             announced = title.is_label and not COMMENT_WORDS.isdisjoint(name_words(title.text))
-            embedded = around and around[0] < min(row) < around[-1]
-            return not embedded and all(is_post(own, announced and title.holder.tag != "h1") for own in row)
-
-        threads = (row for (parent, _, name), row in makes.items() if is_thread(parent, name, row))
+            return all(is_post(own, announced and title.holder.tag != "h1") for own in row)
+
+        def titled_threads(parent: int, row: list[int]) -> Iterator[int]:
+            n_titled = Counter(blocks[firsts[own]].holder.tag for own in row)
+            for own in row:
+                text, holder, _ = title = blocks[firsts[own]]
+                if title.is_heading and holder.tag != "h1" and title.is_label and announces_comments(text):
+                    if follows_prose(parent, own) and (n_titled[holder.tag] == 1 or _COUNT.search(text)):
+                        yield own
+
+        threads = (
+            row if is_thread(parent, name, row) else titled_threads(parent, row)
+            for (parent, _, name), row in makes.items()
+        )
         return [self._elements[own] for row in threads for own in row]
 
     def _n_doubts(self, element: Element) -> int:
@@ -247,17 +324,40 @@ class ScoredTree:
         return best
 
     def _continues(self, best: Element, sibling: Element) -> bool:
-        alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
+        alike = _make(sibling) == _make(best)
         if self._link_density(sibling) > 1 / 3 or self._signs[best.index].is_landmark and not alike:
             return False
         if sibling.tag in _PROSE_TAGS or sibling in self._own_headers:
-            return True
+            return sibling not in self._legal_lines
         if alike and ("class" in best.attributes or best.tag == "section"):
             return True
-        # A lone paragraph in a box of another make is a notice or an advert, unless it is a good part of the whole.
-        share = _SIBLING_SHARE if self._n_paragraphs[sibling.index] > 1 else _LONE_SIBLING_SHARE
-        needed = max(share * self._prose[best.index], _MIN_SIBLING_POINTS)
-        return not self.doubts[sibling.index] and self._prose[sibling.index] >= needed
+        return not self.doubts[sibling.index] and self._is_weighty(best, sibling)
+
+    def _cousins(self, best: Element) -> list[Element]:
+        if self._signs[best.index].is_landmark:
+            return []
+        cousins = (element for element in self._elements if _are_cousins(best, element) and element is not best)
+        trusted = (cousin for cousin in cousins if self._n_doubts(cousin) <= self._n_doubts(best))
+        return [cousin for cousin in trusted if self._link_density(cousin) <= 1 / 3 and self._is_weighty(best, cousin)]
+
+    def _is_weighty(self, best: Element, box: Element) -> bool:
+        """A lone paragraph is a notice or an advert, unless it is a good part of the whole.
+
+        Paragraphs that each have a linked heading are teasers for other pages.
+        """
+        n_paragraphs = self._n_paragraphs[box.index]
+        share = _SIBLING_SHARE if n_paragraphs > 1 else _LONE_SIBLING_SHARE
+        if self._prose[box.index] < max(share * self._prose[best.index], _MIN_SIBLING_POINTS):
+            return False
+        return not 1 < n_paragraphs <= self._n_linked_headings[box.index]
+
+    @cached_property
+    def _n_linked_headings(self) -> list[float]:
+        return self._count(block for block in self.blocks if block.is_heading and block.is_link)
+
+    @cached_property
+    def _legal_lines(self) -> set[Element]:
+        return {block.holder for block in self.blocks if _LEGAL_LINE.match(block.text)}
 
     def _is_link_list(self, element: Element) -> bool:
         """Whether this is a menu that does not say so: mostly links, with no real paragraph among them."""

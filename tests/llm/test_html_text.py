@@ -24,6 +24,8 @@ STORY = f"<h1>{LINES[0]}</h1>{BODY}"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 6)}, more</a></li>' for n in range(30))
 CHATTER = f"<p>{prose(20, 60)}, {prose(21, 60)}, really.</p>" * 6
 POSTS = "".join(f'<div class="c7"><b>Reader {n}</b><p>{prose(n + 30, 90)}, no, yes.</p></div>' for n in range(9))
+HEADLINE = f"<h1>{LINES[0]}</h1>"
+TEASERS = "".join(f'<div><h4><a href="/{n}">Story {n}</a></h4><p>{prose(n, 40)}, too.</p></div>' for n in range(3))
 
 LAYOUTS = {
     "nameless posts beside": f'<main><div class="a1">{STORY}</div><div class="b2"><h3>Replies</h3>{POSTS}</div></main>',
@@ -75,6 +77,24 @@ LAYOUTS = {
     "site name in a banner": f'<div class="banner"><h1>Site</h1><p>Our motto.</p></div><h2>{LINES[0]}</h2>{BODY}',
     "long side column": f'<div><div class="col">{STORY}</div><div id="side">{CHATTER}</div></div>',
     "endless comments": f'<div>{STORY}</div><div class="comment-list">{CHATTER * 200}</div>',
+    "headline before the article": f"<main>{HEADLINE}<article>{BODY}</article></main>",
+    "headline above a grid": f'<div>{HEADLINE}<div class="row"><div class="wide"><div>{BODY}</div></div>'
+    f'<div class="narrow"><ul>{LINKS}</ul></div></div></div>',
+    "headline in a nameless box": f'<div><div class="a"><h1>The <i>title</i></h1>By me</div>'
+    f'<ul class="share">{LINKS}</ul><div itemprop="articleBody">{BODY}</div></div>',
+    "lead in a box": f'<div>{HEADLINE}<div class="a">{PARAGRAPHS[0]}</div>'
+    f'<div class="b">{"".join(PARAGRAPHS[1:])}</div></div>',
+    "site name in a nameless box": f"<div><h1>Site</h1></div><article><h2>{LINES[0]}</h2>{BODY}</article>",
+    "rows of a grid": f'{HEADLINE}<div class="row"><div class="a">{"".join(PARAGRAPHS[:2])}</div><ul>{LINKS}</ul></div>'
+    f'<div class="row"><div class="a">{"".join(PARAGRAPHS[2:])}</div><ul>{LINKS}</ul></div>'
+    f'<div class="row"><div class="a"><p>Made with care.</p></div><ul>{LINKS}</ul></div>',
+    "one counted comment": f"<article>{STORY}<section><h3>1 comment</h3><b>Ann</b>{CHATTER}</section></article>",
+    "unsigned comments inside": f"<article>{STORY}<section><h2>Comments</h2><article>{CHATTER}</article></section>",
+    "unsigned comments beside": f"<div>{STORY}</div><div><h3>Reader comments (6)</h3>{CHATTER}</div>",
+    "teasers": f'<div class="a">{STORY}</div><div class="b"><h3>More stories</h3>{TEASERS}</div>',
+    "advert label": f"<article>{HEADLINE}<div><span>Advertisement</span></div>{BODY}</article>",
+    "bare legal line": f"<div>{STORY}</div><p>Copyright 2020 Site. All rights reserved.</p>",
+    "text for screen readers": f'<article>{HEADLINE}<span class="sr-only">Opens a menu</span>{BODY}</article>',
 }
 # Parts of an article that look a little like reader comments or furniture.
 PARTS = {
@@ -99,6 +119,19 @@ def test_repeated_parts_of_an_article_stay(part, container):
     assert article_text(f"<{container}>{page}</{container}>").split("\n") == re.findall(r">([^<]+)<", page)
 
 
+@pytest.mark.parametrize("numbers", [("", "", ""), ("1. ", "2. ", "3. ")])
+def test_a_section_about_comments_stays_among_its_like(numbers):
+    titles = map("".join, zip(numbers, ["Names", "Responses", "Comments"]))
+    page = STORY + "".join(f"<section><h2>{title}</h2>{BODY}</section>" for title in titles)
+    assert article_text(f"<article>{page}</article>").split("\n") == re.findall(r">([^<]+)<", page)
+
+
+@pytest.mark.parametrize("menu", ["nav", "ul"])
+def test_a_headline_above_the_menu_names_the_site(menu):
+    page = f"<div><h1>Site</h1><p>Our motto.</p></div><{menu}>{LINKS}</{menu}><article>{BODY}</article>"
+    assert article_text(page).split("\n") == LINES[1:]
+
+
 def test_signed_boxes_among_the_paragraphs_stay():
     page = STORY + POSTS + BODY
     assert article_text(f"<article>{page}</article>").split("\n") == re.findall(r">([^<]+)<", page)
