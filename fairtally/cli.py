@@ -15,7 +15,7 @@ from fairtally.jobs.conformance import filing_conformance
 from fairtally.jobs.cooldown_state import cooldown_state_incremental
 from fairtally.jobs.export import audit_csv_export
 from fairtally.jobs.handouts import publish_sheets
-from fairtally.jobs.ingest import day_totals, load_delivery
+from fairtally.jobs.ingest import DAILY, compact_days, day_totals, load_delivery
 from fairtally.jobs.publication import publish_period
 from fairtally.jobs.roster import load_roster, read_roster_sheet
 from fairtally.jobs.score_history import update_score_history
@@ -23,7 +23,14 @@ from fairtally.jobs.scoring import scoring_run
 from fairtally.jobs.snapshot import open_snapshot, warehouse_snapshot
 from fairtally.reports import REPORTS, build_report, default_config
 from fairtally.session import build_session
-from fairtally.sources.bucketed import BUCKET_KEYS, BucketedTables, add_to_buckets, bucket_tables
+from fairtally.sources.bucketed import (
+    BUCKET_KEYS,
+    BUCKETED,
+    BucketedTables,
+    add_to_buckets,
+    bucket_tables,
+    compact_buckets,
+)
 from fairtally.sources.daily import DATED_TABLES, DailyTables
 from fairtally.sources.schemas import SchemaError
 from fairtally.sources.store import ConflictError, NotPublishedError, Store, open_store
@@ -31,6 +38,7 @@ from fairtally.sources.warehouse import CatalogTables, ParquetFolder, Warehouse,
 from fairtally.streaming import LIVE_JOBS
 
 _PREVIEW_ROWS = 30
+_LAYOUT_COMPACTIONS = {DAILY: compact_days, BUCKETED: compact_buckets}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -163,8 +171,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a live result's batches as one part. Its stream may keep running."""
-    LIVE_JOBS[args.name].table.compact(open_store(spark, args.output, args.name))
+    """Rewrite a layout's recent deliveries, or a live result's batches, as one part. A stream may keep running."""
+    if args.name in _LAYOUT_COMPACTIONS:
+        _LAYOUT_COMPACTIONS[args.name](spark, args.output)
+    else:
+        LIVE_JOBS[args.name].table.compact(open_store(spark, args.output, args.name))
 
 
 def _published(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -247,7 +258,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--partitions", type=int, metavar="N", help="how finely the first start cuts the state")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
 
-    add("compact", _compact, [writes]).add_argument("name", choices=LIVE_JOBS, metavar="NAME", help="a stream's name")
+    add("compact", _compact, [writes]).add_argument(
+        "name", choices=[*_LAYOUT_COMPACTIONS, *LIVE_JOBS], metavar="NAME", help="one of: %(choices)s"
+    )
 
     published = add("published", _published, [])
     published.add_argument("store", help="a store's folder, such as <output>/weekly")

@@ -1,6 +1,7 @@
 """Loading deliveries of tasks and filings into tables kept by day.
 
-A delivery adds files to the days that it has rows for, however old, and rewrites nothing.
+A delivery adds files to the days that it has rows for, however old, and rewrites nothing. Late rows thus leave
+each day a trail of small files, which ``compact_days`` gathers.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from fairtally.operators.joins import stacked
 from fairtally.sources.daily import DATED_TABLES, partition_dates, stored_days
 from fairtally.sources.schemas import SchemaError
-from fairtally.sources.store import StoreView, Transaction, open_store
+from fairtally.sources.store import NotPublishedError, StoreView, Transaction, open_store
 from fairtally.sources.warehouse import Frames
 from fairtally.workspace import concurrently
 
@@ -43,6 +44,18 @@ def _add_new_rows(transaction: Transaction, table: str, rows: DataFrame, label:
     ranges[label] = [first, last]
 
 
+def _merge_deliveries(transaction: Transaction, table: str) -> None:
+    """A delivery is labelled with its number, and a merged part with its first and last number."""
+    labels = [label for label in transaction.labels(table) if label.isdigit()]
+    if len(labels) > 1:
+        rows, dates = stored_days(transaction, table, *labels), list(partition_dates(table))
+        label, ranges = f"{labels[0]}-{labels[-1]}", transaction.progress[f"ids of {table}"]
+        transaction.put_partitioned(table, _by_folder(rows, dates, rows.count()), dates, label)
+        transaction.withdraw(table, labels)
+        firsts, lasts = zip(*map(ranges.pop, labels))
+        ranges[label] = [min(firsts), max(lasts)]
+
+
 def day_totals(store: StoreView) -> DataFrame:
     """The number of stored rows and their least and greatest id, per table and day."""
     ids = (stored_days(store, table).select(F.lit(table).alias("table_name"), "day", "id") for table in DATED_TABLES)
@@ -68,3 +81,17 @@ def load_delivery(spark: SparkSession, delivery: Mapping[str, DataFrame], output
         if transaction.made:
             transaction.progress["deliveries"] = number
     return store
+
+
+def compact_days(spark: SparkSession, output: str) -> StoreView:
+    """Rewrite the deliveries that came since the last compaction as one, which has one folder per day.
+
+    Older rows stay where they are, so no row is rewritten twice. Readers go on undisturbed; of a load and a
+    compaction at the same time, the later one fails and can be repeated.
+    """
+    store = open_store(spark, output, DAILY)
+    if "deliveries" not in store.progress:
+        raise NotPublishedError(f"no delivery has been loaded into {store.root}")
+    with store.transaction() as transaction:
+        concurrently(spark, [partial(_merge_deliveries, transaction, table) for table in DATED_TABLES])
+    return store

@@ -6,7 +6,7 @@ execution cannot split. So the rows of hot and null keys are set aside in a plai
 and folded in the ordinary way.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,15 @@ from fairtally.config import ConfigError
 from fairtally.functions.checksums import fingerprint
 from fairtally.operators.joins import stacked
 from fairtally.sources.catalog import sql_text
-from fairtally.sources.store import WHOLE_TABLE, NotPublishedError, StoreView, Transaction, open_store
+from fairtally.sources.store import (
+    WHOLE_TABLE,
+    ConflictError,
+    NotPublishedError,
+    Store,
+    StoreView,
+    Transaction,
+    open_store,
+)
 from fairtally.sources.warehouse import Frames, Source, Warehouse, open_warehouse
 from fairtally.workspace import concurrently
 
@@ -27,6 +35,8 @@ FAMILIES = (
     {"survey_answers": "research_id", "photo_answers": "research_id"},
 )
 BUCKET_KEYS = {table: key for family in FAMILIES for table, key in family.items()}
+_WITH_IDS = ("loan_tasks", "applicants")
+_MERGED = "merged-"
 
 
 def _catalog_name(table: str, *folders: str) -> str:
@@ -51,8 +61,34 @@ def _note_hot_keys(transaction: Transaction, table: str, rows: DataFrame) -> Non
     notes[f"hot keys of {table}"] = sorted({*known, *(row[key] for row in crowded.collect())})
 
 
+def _delivered(store: StoreView, table: str, labels: Sequence[str]) -> DataFrame:
+    return store.read(table, *labels).unionByName(store.read(f"{table}_crowd", *labels))
+
+
+def _claim_ids(transaction: Transaction, table: str, rows: DataFrame, label: str) -> None:
+    """Refuse a task or an applicant that another delivery has, as it would count twice.
+
+    Each delivery's range of ids is noted, so one that comes in order is compared with no stored row.
+    """
+    first, last = rows.agg(F.min("id"), F.max("id")).first()
+    others = [other for other in transaction.labels(table) if other != label]
+    noted = transaction.progress.get(f"ids of {table}", {})
+    ranges = transaction.progress[f"ids of {table}"] = {other: noted[other] for other in others if other in noted}
+    if first is None:
+        return
+    apart = {other for other, (low, high) in ranges.items() if high < first or last < low}
+    if overlapping := [other for other in others if other not in apart]:
+        known = _delivered(transaction, table, overlapping).where(F.col("id").between(first, last))
+        n_shared, least = rows.join(known, "id", "left_semi").agg(F.count("*"), F.min("id")).first()
+        if n_shared:
+            raise ConflictError(f"{n_shared} of the {table} in {label}, from id {least} on, came in other deliveries")
+    ranges[label] = [first, last]
+
+
 def _write_family(transaction: Transaction, delivery: Mapping[str, DataFrame], label: str) -> None:
-    concurrently(transaction.spark, [partial(_note_hot_keys, transaction, *entry) for entry in delivery.items()])
+    checks = [partial(_note_hot_keys, transaction, *entry) for entry in delivery.items()]
+    checks += [partial(_claim_ids, transaction, *entry, label) for entry in delivery.items() if entry[0] in _WITH_IDS]
+    concurrently(transaction.spark, checks)
     n_buckets = transaction.progress["n_buckets"]
     for table, rows in delivery.items():
         key, folder = BUCKET_KEYS[table], transaction.new_part(table, rows.schema, label)
@@ -88,25 +124,55 @@ def bucket_tables(spark: SparkSession, source: Source, output: str, n_buckets: i
     return store
 
 
+def _open_buckets(spark: SparkSession, output: str) -> Store:
+    store = open_store(spark, output, BUCKETED)
+    if "n_buckets" not in store.progress:
+        raise NotPublishedError(f"there are no buckets in {store.root}")
+    return store
+
+
 def add_to_buckets(spark: SparkSession, delivery: Mapping[str, DataFrame], output: str, name: str) -> StoreView:
-    """Add new rows of any of the bucketed tables, all of them or none, without reading a stored row.
+    """Add new rows of any of the bucketed tables, all of them or none, without rewriting a stored row.
 
     Answers have no id to be recognised by, so a delivery goes by its ``name``: one that is given again takes the
-    place of its earlier version. Deliveries of different names must not share a task or an applicant.
+    place of its earlier version. One that shares a task or an applicant with another delivery is refused.
     """
     if others := delivery.keys() - BUCKET_KEYS.keys():
         raise ConfigError(f"{', '.join(sorted(others))} cannot be kept in buckets")
     if name == WHOLE_TABLE:
         raise ConfigError(f"{name!r} names the rows that were bucketed first; call the delivery otherwise")
-    tables, store = Frames(spark, delivery), open_store(spark, output, BUCKETED)
-    if "n_buckets" not in store.progress:
-        raise NotPublishedError(f"there are no buckets in {store.root} to add to")
+    if name.startswith(_MERGED):
+        raise ConfigError(f"names that start with {_MERGED!r} are kept for compacted deliveries")
+    tables, store = Frames(spark, delivery), _open_buckets(spark, output)
+    if name in store.progress.get("merged deliveries", ()):
+        raise ConflictError(f"{name} has been compacted with other deliveries and can no longer be replaced")
     tables.verify(delivery)
     with store.transaction() as transaction:
         _write_delivery(transaction, {table: tables[table] for table in delivery}, name)
     return store
 
 
+def compact_buckets(spark: SparkSession, output: str) -> StoreView:
+    """Rewrite the deliveries that came since the last compaction as one, which has one file per bucket.
+
+    Older rows stay where they are, so no row is rewritten twice. The merged deliveries can no longer be replaced.
+    """
+    store = _open_buckets(spark, output)
+    names = {name for table in BUCKET_KEYS for name in store.labels(table)}
+    names = {name for name in names if name != WHOLE_TABLE and not name.startswith(_MERGED)}
+    if len(names) > 1:
+        with store.transaction() as transaction:
+            merged, tables = sorted([*store.progress.get("merged deliveries", ()), *names]), {}
+            for table in BUCKET_KEYS:
+                if labels := sorted(names.intersection(store.labels(table))):
+                    tables[table] = _delivered(store, table, labels)
+                    transaction.withdraw(table, labels)
+                    transaction.withdraw(f"{table}_crowd", labels)
+            _write_delivery(transaction, tables, f"{_MERGED}{len(merged):06d}")
+            transaction.progress["merged deliveries"] = merged
+    return store
+
+
 def _read_buckets(store: StoreView, table: str) -> DataFrame:
     """Spark knows of buckets only through a catalog, so they are entered into the session's, a partition a delivery."""
     spark, key, schema = store.spark, BUCKET_KEYS[table], store.schema(table)

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from fairtally.config import WEEKLY, ConfigError, Period
 from fairtally.definitions import sql_definition
 from fairtally.jobs.audit import audit_run
-from fairtally.jobs.ingest import day_totals, load_delivery
+from fairtally.jobs.ingest import compact_days, day_totals, load_delivery
 from fairtally.jobs.losses import PARSE_LOSSES
 from fairtally.jobs.scoring import bucketed_scoring_run, weekly_scoring_run
 from fairtally.plans.audits import application_audit, filing_audit, survey_audit
 from fairtally.plans.completion import survey_completion
 from fairtally.plans.details import valid_applications, valid_filings, valid_surveys
 from fairtally.plans.tasks import customer_tasks
-from fairtally.sources.bucketed import BUCKET_KEYS, BucketedTables, add_to_buckets, bucket_tables
+from fairtally.sources.bucketed import BUCKET_KEYS, BucketedTables, add_to_buckets, bucket_tables, compact_buckets
 from fairtally.sources.daily import DATED_TABLES, DailyTables
 from fairtally.sources.schemas import SchemaError
-from fairtally.sources.store import NotPublishedError, Store
+from fairtally.sources.store import ConflictError, NotPublishedError, Store
 from fairtally.sources.warehouse import ParquetFolder
 from tests.campaign import filing, task
 from tests.support import assert_equals_sql, bag, frame, spark_settings, task_totals, values
@@ -131,6 +131,32 @@ def test_a_late_row_joins_its_day_and_a_stopped_or_repeated_load_changes_nothing
     )
 
 
+def test_compacting_days_gathers_late_rows_once_and_still_knows_their_ids(spark, folder_of, tmp_path):
+    times = [datetime(2019, 12, 16), datetime(2019, 12, 17), None]
+    plain = ParquetFolder(spark, folder_of(loan_tasks=[task(n, times[n % 3]) for n in range(12)], filings=[filing(1)]))
+
+    def load(first: int, last: int) -> None:
+        share = F.col("id").between(first, last)
+        load_delivery(spark, {table: plain[table].where(share) for table in DATED_TABLES}, tmp_path)
+
+    with pytest.raises(NotPublishedError):
+        compact_days(spark, tmp_path)
+    load(0, 2)
+    load(3, 5)
+    older = compact_days(spark, tmp_path).locate("loan_tasks", "000001-000002")
+    files = list(Path(older).rglob("*.parquet"))
+    assert len(files) == len({path.parent for path in files}) == len(times)
+
+    load(2, 8)
+    load(9, 11)
+    store = compact_days(spark, tmp_path)
+    assert store.labels("loan_tasks") == ["000001-000002", "000003-000004"] and store.labels("filings") == ["000001"]
+    assert store.locate("loan_tasks", "000001-000002") == older
+    tables = DailyTables.open(store, plain)
+    assert all(bag(tables[table]) == bag(plain[table]) for table in DATED_TABLES)
+    assert values(tables.around(Period(date(2019, 12, 17), date(2019, 12, 17)))["loan_tasks"], "id") == [1, 4, 7, 10]
+
+
 @pytest.fixture(scope="module")
 def bucketed(spark, sample, tmp_path_factory):
     """Opened as in a new session, whose catalog does not know the tables."""
@@ -195,7 +221,47 @@ def test_a_delivery_reads_no_stored_row_and_replaces_only_its_own_earlier_versio
     assert bag(stored()) == bag(warehouse["survey_answers"])
 
 
-@pytest.mark.parametrize("layout", ["bucketed", "grown"])
+@pytest.mark.parametrize("table", ["loan_tasks", "applicants"])
+def test_a_row_of_another_delivery_is_refused_and_nothing_is_stored(spark, warehouse, tmp_path, table):
+    rows = warehouse[table]
+    bucket_tables(spark, warehouse.replacing(**{table: rows.where("id % 3 = 0")}), tmp_path, 2)
+    add_to_buckets(spark, {table: rows.where("id % 3 = 1")}, tmp_path, "monday")
+    with pytest.raises(ConflictError, match=f"{rows.where('id % 3 = 1').count()} of the {table} in tuesday"):
+        overlapping = {table: rows.where("id % 3 > 0"), "photo_answers": warehouse["photo_answers"]}
+        add_to_buckets(spark, overlapping, tmp_path, "tuesday")
+    assert not list(tmp_path.rglob("tuesday*"))
+    store = add_to_buckets(spark, {table: rows.where("id % 3 > 0")}, tmp_path, "monday")
+    assert bag(BucketedTables(store, warehouse)[table]) == bag(rows)
+
+
+@pytest.fixture(scope="module")
+def compacted(spark, sample, tmp_path_factory):
+    """Bucketed in three deliveries, of which the last two were then merged."""
+    plain, output = ParquetFolder(spark, sample), tmp_path_factory.mktemp("compacted")
+    first, *later = (
+        {table: plain[table].where(F.pmod(F.xxhash64("*"), F.lit(3)) == share) for table in BUCKET_KEYS}
+        for share in range(3)
+    )
+    bucket_tables(spark, plain.replacing(**first), output, N_BUCKETS)
+    for name, delivery in zip(["monday", "tuesday"], later):
+        add_to_buckets(spark, delivery, output, name)
+    store = compact_buckets(spark, output)
+    return store, BucketedTables(store, plain.replacing(banks=F.broadcast(plain["banks"])))
+
+
+def test_compacted_deliveries_have_one_file_per_bucket_and_cannot_come_again(spark, sample, compacted):
+    (store, tables), plain = compacted, ParquetFolder(spark, sample)
+    for table in BUCKET_KEYS:
+        assert store.labels(table) == ["all", "merged-000002"]
+        assert len(store.read(table, "merged-000002").inputFiles()) == N_BUCKETS
+        assert tables[table].exceptAll(plain[table]).union(plain[table].exceptAll(tables[table])).isEmpty()
+    output = Path(store.root).parent
+    with pytest.raises(ConflictError, match="monday has been compacted"):
+        add_to_buckets(spark, {"photo_answers": plain["photo_answers"]}, output, "monday")
+    assert compact_buckets(spark, output).obsolete_folders() == store.obsolete_folders()
+
+
+@pytest.mark.parametrize("layout", ["bucketed", "grown", "compacted"])
 @pytest.mark.parametrize(
     ("plan", "kind", "keys"),
     [
