@@ -1,4 +1,4 @@
-"""What an element's tag, role, class and id say about it. These are only signs; the tree score weighs them."""
+"""What an element's tag, role, class, id and text say about it. These are only signs; the tree score weighs them."""
 
 import itertools
 import re
@@ -32,6 +32,8 @@ BOX_WORDS = ARTICLE_WORDS | SITE_WORDS | frozenset(
 )
 # What may stand beside a word for comments in the title of a thread, as in "Leave a reply".
 THREAD_TITLE_WORDS = COMMENT_WORDS | frozenset("a add all leave no one post reader readers user your".split())
+# Words that begin the label of an article's part, where a comment would have a name.
+PART_WORDS = frozenset("answer chapter example exercise note option part question rule section step tip".split())
 # The captions of advert slots, and the classes of text that only screen readers get.
 ADVERT_LABELS = frozenset("ad ads advert advertisement advertisements sponsored".split())
 OFF_SCREEN_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
@@ -39,6 +41,8 @@ OFF_SCREEN_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visua
 MODIFIER_WORDS = frozenset("category has is no tag topic with without".split())
 
 _SUSPECT_WORDS = FURNITURE_WORDS | AMBIGUOUS_WORDS
+_MAX_LABEL_CHARS = 60
+_TABLE_HEAD_TAGS = frozenset("caption th thead tr".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -65,6 +69,38 @@ class Signs(NamedTuple):
         return self.is_landmark or not ARTICLE_WORDS.isdisjoint(self.words)
 
 
+class Block(NamedTuple):
+    text: str
+    holder: Element
+    link_share: float
+
+    @property
+    def points(self) -> float:
+        commas = sum(map(self.text.count, ",،、，"))
+        return min(len(self.text) / 25, 1) * (1 + commas + len(self.text) / 100)
+
+    @property
+    def is_heading(self) -> bool:
+        return self.holder.tag in HEADINGS
+
+    @property
+    def is_label(self) -> bool:
+        """Whether this is a name, a date or the like rather than a sentence."""
+        return len(self.text) <= _MAX_LABEL_CHARS and (self.text[-1].isalnum() or self.text[-1] in ":)")
+
+    @property
+    def is_paragraph(self) -> bool:
+        return not (self.is_link or self.is_label or self.is_heading)
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_share >= 0.5
+
+    @property
+    def is_advert_label(self) -> bool:
+        return self.holder.tag == "div" and self.is_label and self.text.lower() in ADVERT_LABELS
+
+
 def is_unread(element: Element) -> bool:
     """Whether a visitor sees no text of this element."""
     attributes = element.attributes
@@ -84,6 +120,12 @@ def announces_comments(title: str) -> bool:
     return words <= THREAD_TITLE_WORDS and not COMMENT_WORDS.isdisjoint(words)
 
 
+def labels_a_part(label: str) -> bool:
+    """Whether a label is like "Step 2" or "2. Mixing"."""
+    first = label.split(maxsplit=1)[0]
+    return first.rstrip(":").lower() in PART_WORDS or first[-1] == "." and first[:-1].isdigit()
+
+
 _NO_SIGNS = Signs(Doubt.NONE, frozenset(), False, False, False)
 
 
@@ -102,9 +144,11 @@ def signs_of(element: Element) -> Signs:
     if is_quoted or not (element.attributes or tag in FURNITURE_TAGS or tag in ("article", "main")):
         return _NO_SIGNS
     classes, own_id = list(map(name_words, get("class", "").split())), name_words(get("id", ""))
+    if tag in HEADINGS or tag in _TABLE_HEAD_TAGS:
+        classes = [name - {"header"} for name in classes]
     if tag in HEADINGS:
         # The id of a heading repeats its text, whatever that is about.
-        classes, own_id = [name - {"header"} for name in classes], frozenset()
+        own_id = frozenset()
     words, role = own_id.union(*classes), get("role") or get("itemprop")
     is_main = "main" in (tag, role)
     is_landmark = is_main or "article" in (tag, role) or role == "articleBody"

@@ -10,7 +10,6 @@ or two weak ones, and never if it holds the best container. Pages are handled wh
 import itertools
 import math
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from typing import NamedTuple
@@ -20,24 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.llm.frames import blockwise, plain_text
-from fairtally.llm.html_signs import (
-    ADVERT_LABELS,
-    COMMENT_WORDS,
-    FURNITURE_WORDS,
-    SITE_WORDS,
-    Doubt,
-    announces_comments,
-    is_unread,
-    name_words,
-    signs_of,
-)
+from fairtally.llm.html_signs import FURNITURE_WORDS, SITE_WORDS, Block, Doubt, is_unread, name_words, signs_of
+from fairtally.llm.html_threads import Threads
 from fairtally.llm.html_tree import HEADINGS, Element, Page
 
 PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _PROSE_TAGS = PARAGRAPH_TAGS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 _LIST_TAGS = frozenset("div dl ol section table ul".split())
-_POST_TAGS = frozenset("article div li section".split())
-_MAX_LABEL_CHARS = 60
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A weak sign leaves this share of a score. A strong one leaves its orders of magnitude above so many points, so
 # that no length of comments outweighs a short article, and a notice is not taken for the article of an empty page.
@@ -45,43 +33,9 @@ _WEAK_SHARE, _STRONG_POINTS = 0.1, 30
 _PASSED_ON = {Doubt.NONE: 1, Doubt.WEAK: _WEAK_SHARE, Doubt.STRONG: 0}
 _SIBLING_SHARE, _LONE_SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 0.5, 8
 _MAX_COUSIN_LEVELS, _MIN_MENU_ITEMS = 3, 3
-# "3 comments" or "Comments (3)", but not the section "3. Comments".
-_COUNT = re.compile(r"^\d+ [a-z]|\(\d+\)")
 _LEGAL_LINE = re.compile(r"©|\(c\) *\d{4}|copyright *(©|\(c\)|\d{4})|all rights reserved", re.IGNORECASE)
 
 
-class Block(NamedTuple):
-    text: str
-    holder: Element
-    link_share: float
-
-    @property
-    def points(self) -> float:
-        commas = sum(map(self.text.count, ",،、，"))
-        return min(len(self.text) / 25, 1) * (1 + commas + len(self.text) / 100)
-
-    @property
-    def is_heading(self) -> bool:
-        return self.holder.tag in HEADINGS
-
-    @property
-    def is_label(self) -> bool:
-        """Whether this is a name, a date or the like rather than a sentence."""
-        return len(self.text) <= _MAX_LABEL_CHARS and (self.text[-1].isalnum() or self.text[-1] in ":)")
-
-    @property
-    def is_paragraph(self) -> bool:
-        return not (self.is_link or self.is_label or self.is_heading)
-
-    @property
-    def is_link(self) -> bool:
-        return self.link_share >= 0.5
-
-    @property
-    def is_advert_label(self) -> bool:
-        return self.holder.tag == "div" and self.is_label and self.text.lower() in ADVERT_LABELS
-
-
 def article_text(source: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space collapsed."""
     return "\n".join(block.text for block in ScoredTree(Page(source)).article())
@@ -93,14 +47,10 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _make(element: Element) -> tuple[str, str | None]:
-    return element.tag, element.attributes.get("class")
-
-
 def _are_cousins(one: Element, other: Element) -> bool:
     """Whether two boxes of one named make lie in the same place of like boxes, as in the rows of a grid."""
     for own, its in itertools.islice(zip(_lineage(one), _lineage(other)), _MAX_COUSIN_LEVELS + 1):
-        if own is its or _make(own) != _make(its):
+        if own is its or own.make != its.make:
             return own is its and "class" in one.attributes
     return False
 
@@ -117,7 +67,7 @@ class ScoredTree:
         self._own_headers = self._find_own_headers()
         for element in (*self._own_headers, *self._frames()):
             self.doubts[element.index] = Doubt.NONE
-        for element in self._posts():
+        for element in Threads(page.elements, self.blocks, self.doubts).posts():
             self.doubts[element.index] = Doubt.STRONG
 
         self._points, *own = ([0.0] * len(page.elements) for _ in range(6))
@@ -256,57 +206,6 @@ class ScoredTree:
 
         return [element for element in self._elements if self.doubts[element.index] and is_frame(element.index)]
 
-    def _posts(self) -> list[Element]:
-        """Reader comments that do not say what they are.
-
-        They are siblings of one make, each with a paragraph and a signature, that follow some prose and are not set
-        among their parent's paragraphs. A heading starts a section, unless the parent's own heading announces replies.
-        A box with such a title goes whole if that counts the comments, or if it is no section among others.
-        """
-        blocks, makes, prose = self.blocks, defaultdict(list), defaultdict(list)
-        firsts, lasts = [len(blocks)] * len(self._elements), [-1] * len(self._elements)
-        for number, (_, holder, _) in enumerate(blocks):
-            firsts[holder.index], lasts[holder.index] = min(firsts[holder.index], number), number
-            if holder.tag == "p" and blocks[number].is_paragraph and not self.doubts[holder.index]:
-                prose[holder.parent.index].append(holder.index)
-        for element in reversed(self._elements[1:]):
-            own, parent = element.index, element.parent.index
-            firsts[parent], lasts[parent] = min(firsts[parent], firsts[own]), max(lasts[parent], lasts[own])
-            if element.tag in _POST_TAGS and lasts[own] >= 0:
-                makes[parent, *_make(element)].append(own)
-        n_paragraphs = [0, *itertools.accumulate(block.is_paragraph for block in blocks)]
-
-        def is_post(own: int, announced: bool) -> bool:
-            ends = blocks[firsts[own]], blocks[lasts[own]]
-            signed = any(end.is_label for end in ends) and (announced or not ends[0].is_heading)
-            is_captioned = any(end.holder.tag in ("figcaption", "pre") for end in ends)
-            return signed and not is_captioned and n_paragraphs[firsts[own]] < n_paragraphs[lasts[own] + 1]
-
-        def follows_prose(parent: int, own: int) -> bool:
-            around = prose[parent]
-            return n_paragraphs[firsts[own]] > 0 and not (around and around[0] < own < around[-1])
-
-        def is_thread(parent: int, name: str | None, row: list[int]) -> bool:
-            if len(row) < (2 if name else 3) or not follows_prose(parent, min(row)):
-                return False
-            title = blocks[firsts[parent]]
-            announced = title.is_label and not COMMENT_WORDS.isdisjoint(name_words(title.text))
-            return all(is_post(own, announced and title.holder.tag != "h1") for own in row)
-
-        def titled_threads(parent: int, row: list[int]) -> Iterator[int]:
-            n_titled = Counter(blocks[firsts[own]].holder.tag for own in row)
-            for own in row:
-                text, holder, _ = title = blocks[firsts[own]]
-                if title.is_heading and holder.tag != "h1" and title.is_label and announces_comments(text):
-                    if follows_prose(parent, own) and (n_titled[holder.tag] == 1 or _COUNT.search(text)):
-                        yield own
-
-        threads = (
-            row if is_thread(parent, name, row) else titled_threads(parent, row)
-            for (parent, _, name), row in makes.items()
-        )
-        return [self._elements[own] for row in threads for own in row]
-
     def _n_doubts(self, element: Element) -> int:
         return self._n_weak[element.index] + self._n_strong[element.index]
 
@@ -324,7 +223,7 @@ class ScoredTree:
         return best
 
     def _continues(self, best: Element, sibling: Element) -> bool:
-        alike = _make(sibling) == _make(best)
+        alike = sibling.make == best.make
         if self._link_density(sibling) > 1 / 3 or self._signs[best.index].is_landmark and not alike:
             return False
         if sibling.tag in _PROSE_TAGS or sibling in self._own_headers:

@@ -47,6 +47,11 @@ class Element:
     index: int
     last: int = 0
 
+    @property
+    def make(self) -> tuple[str, str | None]:
+        """What the elements that come from one template have in common."""
+        return self.tag, self.attributes.get("class")
+
     def holds(self, other: "Element") -> bool:
         return self.index <= other.index <= self.last
 

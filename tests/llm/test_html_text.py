@@ -91,6 +91,7 @@ LAYOUTS = {
     "one counted comment": f"<article>{STORY}<section><h3>1 comment</h3><b>Ann</b>{CHATTER}</section></article>",
     "unsigned comments inside": f"<article>{STORY}<section><h2>Comments</h2><article>{CHATTER}</article></section>",
     "unsigned comments beside": f"<div>{STORY}</div><div><h3>Reader comments (6)</h3>{CHATTER}</div>",
+    "nameless list of posts": f'<div>{STORY}</div><ol>{POSTS.replace("div", "li")}</ol>',
     "teasers": f'<div class="a">{STORY}</div><div class="b"><h3>More stories</h3>{TEASERS}</div>',
     "advert label": f"<article>{HEADLINE}<div><span>Advertisement</span></div>{BODY}</article>",
     "bare legal line": f"<div>{STORY}</div><p>Copyright 2020 Site. All rights reserved.</p>",
@@ -104,6 +105,12 @@ PARTS = {
     "quotations": '<blockquote class="q"><p>{1}</p><cite>{0}</cite></blockquote>',
     "quotations with footers": "<blockquote><p>{1}</p><footer>{0}</footer></blockquote>",
     "code": '<div class="listing"><p>{1}</p><pre><span class="comment">{0}</span></pre></div>',
+    "labelled parts": '<div class="q"><strong>{0}</strong><p>{1}</p></div>',
+    "wrapped quotations": '<div class="pull"><blockquote><p>{1}</p><cite>Ann</cite></blockquote></div>',
+    "boxes that end in lists": '<div class="a"><p>{1}</p><ul><li>one</li><li>two</li></ul></div>',
+    "boxes that end in headings": '<div class="a"><p>{1}</p><h2>What comes next</h2></div>',
+    "boxes that end in tables": '<div class="a"><p>{1}</p><table><tr class="header"><th>a<tr><td>1</table></div>',
+    "lists with bold leads": "<ol>" + "<li><b>Be brief</b><p>{1}</p></li>" * 3 + "</ol>",
 }
 
 
@@ -132,8 +139,9 @@ def test_a_headline_above_the_menu_names_the_site(menu):
     assert article_text(page).split("\n") == LINES[1:]
 
 
-def test_signed_boxes_among_the_paragraphs_stay():
-    page = STORY + POSTS + BODY
+@pytest.mark.parametrize("boxes", [POSTS, f"<div>{POSTS}</div>"], ids=["bare", "wrapped"])
+def test_signed_boxes_among_the_paragraphs_stay(boxes):
+    page = STORY + boxes + BODY
     assert article_text(f"<article>{page}</article>").split("\n") == re.findall(r">([^<]+)<", page)
 
 
