@@ -1,23 +1,38 @@
 """A live job that follows ``survey_answers`` and ``photo_answers``."""
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.functions.bitmaps import holds, word_of
-from fairtally.operators.joins import stacked
-from fairtally.plans.completion import ANSWER_TABLES, bitmap_per_survey, required_words
+from fairtally.plans.completion import ANSWER_TABLES, SURVEY_WORD, all_answer_bits, bitmap_per_survey, required_words
 from fairtally.plans.surveys import complete_enough
 from fairtally.sources.keyed import KeyedTable
 from fairtally.streaming.live import LiveJob
 from fairtally.streaming.lookups import Lookup, Lookups
-from fairtally.streaming.state import pre_aggregate
+from fairtally.streaming.state import KeyedRule, pre_aggregate
+
+
+class _AnsweredQuestions(KeyedRule):
+    """Unites the words of a survey's answers to required questions, and counts their bits."""
+
+    remembers = "n_required bigint, words array<struct<word: bigint, answered: bigint>>"
+    emits = "n_required bigint, n_answered bigint"
+
+    def advance(self, key: tuple, rows: Iterator[tuple]) -> Iterable[tuple]:
+        n_required, before = self.state.get() or (0, [])
+        words = dict(before)
+        for n_listed, word, answered in rows:
+            n_required, words[word] = max(n_required, n_listed), words.get(word, 0) | answered
+        self.state.update((n_required, list(words.items())))
+        return [(n_required, sum((answered % 2**64).bit_count() for answered in words.values()))]
 
 
 class SurveyProgress(LiveJob):
     """The finish rate of every survey that has an answer to a required question.
 
-    The state is each survey's set of such questions, so it is no larger than the questionnaire, and a question
-    counts once however often it is sent.
+    The state is each survey's bitmap of such questions, so it is no larger than the questionnaire, and a question
+    counts once however often it is sent. Answers are folded into its words before they are looked up or shuffled.
     """
 
     follows = tuple(ANSWER_TABLES)
@@ -29,20 +44,13 @@ class SurveyProgress(LiveJob):
 
     def updates(self, lookups: Lookups) -> DataFrame:
         (survey,) = self.table.keys
-        answers = stacked(
-            self.warehouse[table].select(F.col("research_id").alias(survey), F.col(question).alias("question"))
-            for table, question in ANSWER_TABLES.items()
-        )
         required = bitmap_per_survey(required_words(self.warehouse, self.config), "required")
-        sent = pre_aggregate(answers.dropna(), [survey], questions=("distinct", "question"))
+        sent = pre_aggregate(all_answer_bits(self.warehouse), SURVEY_WORD, answered=("bit_or", "answered"))
         words = F.map_from_entries("required")
-        counted = F.filter("questions", lambda question: holds(words[word_of(question)], question))
         n_required = F.aggregate(F.map_values(words), F.lit(0), lambda total, word: total + F.bit_count(word))
-        answered = lookups.join(sent, Lookup("required_questions", required, survey)).select(
-            survey, n_required.alias("n_required"), counted.alias("questions")
-        )
-        progress = answered.select(survey, "n_required", F.explode("questions").alias("question")).groupBy(survey).agg(
-            F.max("n_required").alias("n_required"), F.size(F.collect_set("question")).alias("n_answered")
+        counted = lookups.join(sent, Lookup("required_questions", required, survey)).withColumns(
+            {"n_required": n_required, "answered": F.col("answered").bitwiseAND(words[F.col("word")])}
         )
+        progress = _AnsweredQuestions().over(counted.where("answered <> 0"), [survey], "n_required", "word", "answered")
         rated = progress.withColumn("finish_rate", F.col("n_answered") / F.col("n_required"))
         return rated.withColumn("completion_ok", complete_enough(self.config))
