@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig
+from fairtally.jobs.groundwork import Groundwork
 from fairtally.jobs.losses import PARSE_LOSSES, LossMeter, report_names
 from fairtally.operators.joins import stacked
 from fairtally.plans.audits import TaskAudits, invalid_side, named_filing_verdicts, valid_side
@@ -16,7 +17,11 @@ from fairtally.workspace import concurrently
 
 
 def audit_run(
-    spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = WEEKLY,
+    output: str | None = None,
+    groundwork: Groundwork | None = None,
 ) -> DataFrame:
     """Publish the period's nine audit reports together under ``<output>/audit`` and list the records in each.
 
@@ -25,7 +30,8 @@ def audit_run(
     """
     warehouse = open_warehouse(spark, source)
     warehouse.verify(table for table in TABLES if table != "roster")
-    store, meter = open_store(spark, output, "audit"), LossMeter(warehouse)
+    groundwork = groundwork or Groundwork()
+    store, meter = open_store(spark, output, "audit"), LossMeter(warehouse, groundwork.losses)
 
     with store.transaction() as transaction:
         label = transaction.label_for(config.period)
@@ -35,11 +41,12 @@ def audit_run(
             transaction.put_all({f"{name}_valid": valid_side(audit), f"{name}_invalid": invalid_side(audit)}, label)
 
         def publish_task_audits() -> None:
-            tasks = task_history(meter.watching("applicants"), config, config.period)
+            watched = meter.watching("applicants")
+            tasks = task_history(watched, config, config.period) if groundwork.tasks is None else groundwork.tasks
             audits = TaskAudits(warehouse, config, tasks).for_both()
             steps = [
                 lambda: publish("application_audit", audits.applications()),
-                lambda: publish("survey_audit", audits.surveys()),
+                lambda: publish("survey_audit", audits.surveys(groundwork.rates)),
             ]
             concurrently(spark, steps)
 

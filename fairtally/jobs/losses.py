@@ -1,6 +1,7 @@
 """Counting a run's unreadable values on the scans that it makes anyway."""
 
 from collections import Counter, defaultdict
+from collections.abc import Mapping
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -39,15 +40,19 @@ class _Watched(Warehouse):
 
 
 class LossMeter:
-    """Gathers a ``parse_loss_report`` with ``DataFrame.observe`` while a run reads its tables."""
+    """Gathers a ``parse_loss_report`` with ``DataFrame.observe`` while a run reads its tables.
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+    Tables whose ``loss_counters`` are ``known`` are not counted again.
+    """
+
+    def __init__(self, warehouse: Warehouse, known: Mapping[str, DataFrame] | None = None) -> None:
+        self._warehouse, self._known = warehouse, known or {}
         self._observations: dict[str, list[Observation]] = defaultdict(list)
 
     def watching(self, table: str) -> Warehouse:
         """The warehouse for the one step that reads ``table`` whole. Its filters no longer reach that scan."""
-        return _Watched(self._warehouse, table, self._observations[table])
+        observations = self._observations[table]
+        return self._warehouse if table in self._known else _Watched(self._warehouse, table, observations)
 
     def report(self) -> DataFrame:
         """The losses of the watched tables. Call it after their steps have run, or it waits for them."""
@@ -60,6 +65,8 @@ class LossMeter:
         A scan is repeated in part when an executor is lost, and dropped when the other side of its join is empty.
         Either shows in the number of rows, which Parquet gives without reading a column.
         """
+        if table in self._known:
+            return self._known[table]
         rows, observed = self._warehouse[table], Counter()
         try:
             for observation in self._observations[table]:

@@ -1,9 +1,12 @@
 """A period's audit and scoring reports under fixed table names, where readers find one current version of each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.config import CampaignConfig
 from fairtally.jobs.audit import audit_run
+from fairtally.jobs.groundwork import Groundwork
 from fairtally.jobs.losses import report_names
 from fairtally.jobs.scoring import scoring_run, totals_by_bank
 from fairtally.sources.catalog import register_reports
@@ -25,7 +28,8 @@ def publish_period(
     """
     warehouse = open_warehouse(spark, source)
     warehouse.verify(TABLES)
-    concurrently(spark, [lambda run=run: run(spark, warehouse, config, output) for run in (audit_run, scoring_run)])
+    runs, groundwork = (audit_run, scoring_run), Groundwork.lay(warehouse, config)
+    concurrently(spark, [partial(run, spark, warehouse, config, output, groundwork=groundwork) for run in runs])
     tables = {}
     for store in (open_store(spark, output, name) for name in ("audit", config.mode.value)):
         register_reports(store, database, report_names(store), switch=[str(config.period.end)])

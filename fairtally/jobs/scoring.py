@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairtally.config import MONTHLY, WEEKLY, CampaignConfig, Mode
 from fairtally.functions.times import during
+from fairtally.jobs.groundwork import Groundwork
 from fairtally.jobs.losses import PARSE_LOSSES, LossMeter, report_names
 from fairtally.jobs.roster import read_roster_sheet
 from fairtally.operators.joins import stacked
@@ -31,12 +32,15 @@ BY_BANK = ("bank_name", "account", "manager_name")
 class _Publisher:
     """Writes one period's reports into a transaction, applying each rule once for all the reports that need it."""
 
-    def __init__(self, transaction: Transaction, warehouse: Warehouse, config: CampaignConfig) -> None:
+    def __init__(
+        self, transaction: Transaction, warehouse: Warehouse, config: CampaignConfig, groundwork: Groundwork
+    ) -> None:
         self._transaction = transaction
         self._warehouse = warehouse
         self._config = config
         self._label = transaction.label_for(config.period)
-        self._meter = LossMeter(warehouse)
+        self._groundwork = groundwork
+        self._meter = LossMeter(warehouse, groundwork.losses)
 
     def publish(self) -> None:
         warehouse, config, period = self._warehouse, self._config, self._config.period
@@ -45,10 +49,12 @@ class _Publisher:
         span, extra = (config.since_start, MILESTONE_COLUMNS) if monthly else (period, ())
 
         def judge_tasks() -> list[DataFrame]:
-            tasks = task_history(self._meter.watching("applicants"), config, span)
+            watched, tasks = self._meter.watching("applicants"), self._groundwork.tasks
+            if monthly or tasks is None:
+                tasks = task_history(watched, config, span)
             rules = [
                 lambda: rewarded_applications(warehouse, config, span, *extra, tasks=tasks).drop("mobile", "id_card"),
-                lambda: rewarded_surveys(warehouse, config, period, tasks),
+                lambda: rewarded_surveys(warehouse, config, period, tasks, self._groundwork.rates),
                 lambda: application_details(warehouse, config, span, tasks),
             ]
             return concurrently(warehouse.spark, [lambda rule=rule: materialize(rule()) for rule in rules])
@@ -124,6 +130,7 @@ def scoring_run(
     config: CampaignConfig,
     output: str | None = None,
     roster: DataFrame | None = None,
+    groundwork: Groundwork | None = None,
 ) -> DataFrame:
     """Score ``config.period`` in ``config.mode``, publish the reports together and return their control totals.
 
@@ -137,7 +144,7 @@ def scoring_run(
     warehouse.verify(TABLES)
     store = open_store(spark, output, config.mode.value)
     with store.transaction() as transaction:
-        _Publisher(transaction, warehouse, config).publish()
+        _Publisher(transaction, warehouse, config, groundwork or Groundwork()).publish()
     return control_totals(store, config)
 
 

@@ -64,8 +64,8 @@ class TaskAudits:
             "qr_name", "qr_label", "product_name", "apply_date", "state", "rec_amount", "qr_id", "cooldown_kept",
         )
 
-    def surveys(self) -> DataFrame:
-        verdicts = survey_verdicts(self._warehouse, self._config, self._config.period, self._tasks)
+    def surveys(self, rates: DataFrame | None = None) -> DataFrame:
+        verdicts = survey_verdicts(self._warehouse, self._config, self._config.period, self._tasks, rates)
         return self._described(verdicts, FINISHED).select(
             "task_id", "bank_name", "customer_name", "id_card", "mobile", "loan_apply_id", "product_name",
             "marketing_manager", "lead_manager", "finish_rate",

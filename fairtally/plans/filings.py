@@ -15,7 +15,7 @@ from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.text import null_if_blank
 from fairtally.functions.times import SECONDS_PER_DAY, during, parse_time, text_during, text_up_to_end
 from fairtally.operators.bursts import drop_bursts
-from fairtally.operators.joins import join_summary
+from fairtally.operators.joins import join_summary, sieve
 from fairtally.operators.per_key import first_per_key
 from fairtally.sources.schemas import NO_CREATOR
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
@@ -90,6 +90,9 @@ def _firsts_around(filings: DataFrame, config: CampaignConfig, period: Period, *
     reach = timedelta(days=burst_reach_days(config))
     around = Period(period.start - reach, period.end and period.end + reach)
     contenders = filings.where(text_up_to_end(F.col("c_date"), around))
+    if period.end is not None:
+        # A phone that nobody filed on those days cannot have its first filing there.
+        contenders = sieve(filings.where(text_during(F.col("c_date"), around)), "phone")(contenders)
     return first_for_phone(contenders, *carry).where(during(F.col("created_at"), around))
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig, Period
 from fairtally.functions.labels import origin_name, qr_label_name, survey_status_name
-from fairtally.functions.times import up_to_end, whole_seconds
-from fairtally.operators.joins import look_up_optional, stacked
+from fairtally.functions.times import during, up_to_end, whole_seconds
+from fairtally.operators.joins import look_up_optional, sieve, stacked
 from fairtally.plans.directory import CONTACTS, village_banks, with_manager_name
 from fairtally.sources.schemas import NO_BANK
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
@@ -99,12 +99,23 @@ def attributed(tasks: DataFrame, warehouse: Warehouse) -> DataFrame:
 def task_history(warehouse: Warehouse, config: CampaignConfig, through: Period) -> DataFrame:
     """The attributed ``customer_tasks`` made or finished by the end of ``through``, narrow and materialized.
 
-    A run passes this as ``tasks`` to each of its rules, so that the joins are made once.
+    A run passes this as ``tasks`` to each of its rules, so that the joins are made once. If ``through`` has an end,
+    customers who have no bearing on its tasks are left out.
     """
     only = up_to_end(F.col("loan_apply_time"), through) | up_to_end(F.col("research_over_time"), through)
     tasks = attributed(customer_tasks(warehouse, config, only), warehouse)
     keys = ("task_id", "bank_id", "manager_id", "lead_id", "qr_id", "loan_apply_id", "research_apply_id")
-    return materialize(tasks.select(*keys, *CONTACTS, *_TIMES.values(), "bank_name", "is_eligible"))
+    history = materialize(tasks.select(*keys, *CONTACTS, *_TIMES.values(), "bank_name", "is_eligible"))
+    return history if through.end is None else materialize(_bearing_on(history, through))
+
+
+def _bearing_on(history: DataFrame, period: Period) -> DataFrame:
+    """At least the tasks that can decide a cooldown of those made or finished in ``period``.
+
+    Any task with the same ID card can block one, if it survives among all the tasks of its own phone.
+    """
+    judged = history.where(during(F.col("applied_at"), period) | during(F.col("finished_at"), period))
+    return sieve(sieve(judged, "id_card")(history), "mobile")(history)
 
 
 def described(

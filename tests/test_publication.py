@@ -1,7 +1,7 @@
 """Reports as catalog tables and behind pointer files, read without a ``Store``, and the losses published with them."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,11 +14,13 @@ from fairtally.jobs import publication
 from fairtally.jobs.handouts import publish_sheets
 from fairtally.jobs.losses import PARSE_LOSSES, LossMeter
 from fairtally.jobs.publication import publish_period
+from fairtally.plans.applications import rewarded_applications
+from fairtally.plans.tasks import task_history
 from fairtally.sources.catalog import register_reports
 from fairtally.sources.store import ConflictError, Store
 from fairtally.sources.warehouse import ParquetFolder
-from tests.campaign import applicant, filing
-from tests.support import assert_equals_sql, bag, values
+from tests.campaign import IN_ORDER, MONDAY, applicant, filing, surveyed, task
+from tests.support import assert_equals_sql, bag, task_totals, values
 
 WEEK_END, WEEK_BEFORE = "2019-12-22", "2019-12-15"
 
@@ -73,6 +75,25 @@ def test_a_corrected_rerun_shows_one_copy_and_deletes_nothing(spark, messy, tmp_
     assert files_under(tmp_path) == files
 
 
+def test_a_publication_reads_the_answers_once_for_audit_and_scoring(spark, folder_of, tmp_path):
+    answers = [{"r_id": 1, "research_id": 1}] * 50_000
+    source = folder_of(**IN_ORDER | {"survey_answers": answers, "loan_tasks": [surveyed(1)], "filings": [filing(1)]})
+    n_read = task_totals(spark, lambda: publish_period(spark, source, WEEKLY, tmp_path, "read_once"))["read"]
+    assert len(answers) <= n_read < 2 * len(answers)
+    assert values(spark.table("read_once.valid_surveys"), "task_id") == [1]
+
+
+def test_a_weeks_history_holds_the_customers_who_bear_on_it(spark, folder_of):
+    """The contacts are made up. Task 3 takes the phone of task 2, which would have blocked 1 by its ID card."""
+    contacts = {1: ("a", "A"), 2: ("b", "A"), 3: ("b", "B"), 4: ("c", "C")}
+    applicants = [applicant(number, mobile=mobile, id_card=card) for number, (mobile, card) in contacts.items()]
+    tasks = [task(number, MONDAY - timedelta(days=10 * (number - 1))) for number in contacts]
+    warehouse = ParquetFolder(spark, folder_of(**IN_ORDER | {"applicants": applicants, "loan_tasks": tasks}))
+    history = task_history(warehouse, WEEKLY, WEEKLY.period)
+    assert values(history, "task_id") == [1, 2, 3]
+    assert values(rewarded_applications(warehouse, WEEKLY, WEEKLY.period, tasks=history), "task_id") == [1]
+
+
 def test_a_catalog_is_rebuilt_from_a_store_and_a_foreign_table_is_refused(spark, tmp_path):
     stores = [Store(spark, tmp_path / name) for name in ("the bank's reports", "other")]
     for store in stores:
