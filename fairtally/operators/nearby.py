@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.operators.joins import join_summary, stacked
+from fairtally.operators.joins import join_summary, sieve, sift, stacked
 from fairtally.workspace import materialize, materialize_all
 
 # The kernel travels with its tasks, so executors need not have this package installed.
@@ -63,14 +63,15 @@ def count_nearby(
         {"cell": F.array(*(F.floor(F.col(axis) / width) for axis in _AXES)), "n": F.lit(0), "n_own": F.lit(0)}
     )
 
-    leaves = []
+    probes = materialize(probes)
+    # Most cells that a spot reaches into have no centre, and its copies for those need not be kept or moved.
+    spots, leaves = materialize(sieve(probes, "cell")(spots)), []
     while True:
-        probes, spots = materialize_all(probes, spots)
         crowded = materialize(_boxes(probes, cell).where(F.col("n_centres") > block_points))
         if crowded.isEmpty():
             break
         leaves.append([join_summary(rows, crowded, cell, "left_anti") for rows in (probes, spots)])
-        probes, spots = _nested(probes, spots, crowded, keys, chord)
+        probes, spots = materialize_all(*_nested(probes, spots, crowded, keys, chord))
     probes, spots = map(stacked, zip(*leaves, (probes, spots)))
 
     counts = _counts_by_block(probes, _blocks(spots, cell, block_points), keys, chord)
@@ -128,10 +129,13 @@ def _blocks(spots: DataFrame, cell: Sequence[str], size: int) -> DataFrame:
     """Pack each cell's spots by label, so that distinct labels can be counted block by block.
 
     A label with too many spots for one block fills several of its own, which name it as their ``shared_label``.
+    The spots of a cell that fits one block bypass the counting by label and its joins.
     """
     per_cell = spots.groupBy(*cell).agg(F.count("*").alias("n_in_cell")).where(F.col("n_in_cell") > size)
-    per_label = spots.groupBy(*cell, "label").agg(F.count("*").alias("n_of_label")).where(F.col("n_of_label") > size)
-    sized = join_summary(join_summary(spots, per_cell, cell), per_label, [*cell, "label"])
+    per_cell = materialize(per_cell)
+    many, few = (spots.limit(0), spots) if per_cell.isEmpty() else sift(spots, per_cell, "cell")
+    per_label = many.groupBy(*cell, "label").agg(F.count("*").alias("n_of_label")).where(F.col("n_of_label") > size)
+    sized = stacked([join_summary(join_summary(many, per_cell, cell), per_label, [*cell, "label"]), few])
     is_large = F.col("n_of_label").isNotNull()
     n_blocks = F.ceil(F.coalesce("n_of_label", "n_in_cell", F.lit(1)) / size)
     block = F.pmod(F.when(is_large, F.xxhash64(*_AXES)).otherwise(F.xxhash64("label")), n_blocks)

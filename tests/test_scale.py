@@ -139,6 +139,17 @@ def test_a_crowd_within_one_reach_is_counted_from_subtotals_alone(spark):
     assert counts == [(99_999, 33_333, 99_999)]
 
 
+def test_scattered_points_are_not_moved_to_cells_without_a_centre(spark):
+    points, counts = crowd(spark, 30_000, 1_000_000), []
+    centres = materialize(points.limit(100))
+
+    def count() -> None:
+        counts.extend(count_nearby(centres, points, KEY, "label", 20).select("n_nearby", "n_labels").collect())
+
+    assert task_totals(spark, count)["shuffled"] < 2 * 30_000
+    assert counts == [(1, 1)] * 100
+
+
 def test_a_crowd_that_straddles_the_reach_is_counted_exactly_by_many_tasks(spark):
     points = crowd(spark, 100_000, 30)
     with spark_settings(spark, NO_BROADCASTS):
