@@ -9,20 +9,37 @@ from pyspark.sql import functions as F
 from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.text import spelled_id
 from fairtally.functions.times import week_end
+from fairtally.operators.cooldown import ALONE, mark_alone
 from fairtally.operators.joins import stacked
 from fairtally.plans.applications import application_cooldown_flags, rewarded_applications
+from fairtally.plans.completion import finish_rates
 from fairtally.plans.details import application_details, filing_details, survey_details
+from fairtally.plans.directory import IDENTITY
 from fairtally.plans.filings import filing_rule_flags
 from fairtally.plans.leaderboards import enrolled_totals
 from fairtally.plans.scores import Rewarded, score_days
 from fairtally.plans.surveys import survey_rule_flags
+from fairtally.plans.tasks import CUSTOMER_KEYS, attributed, eligible
 from fairtally.sources.warehouse import Source, Warehouse, open_warehouse
-from fairtally.workspace import concurrently, materialize
-
-
-def _all_verdicts(warehouse: Warehouse, config: CampaignConfig) -> list[DataFrame]:
-    """The audit's flags on the campaign's filings, applications and surveys, in that order."""
-    flags = (filing_rule_flags, application_cooldown_flags, survey_rule_flags)
+from fairtally.workspace import concurrently, materialize, materialize_all
+
+
+def _all_verdicts(
+    warehouse: Warehouse,
+    config: CampaignConfig,
+    tasks: DataFrame | None = None,
+    survey_tasks: DataFrame | None = None,
+    rates: DataFrame | None = None,
+) -> list[DataFrame]:
+    """The audit's flags on the campaign's filings, applications and surveys, in that order.
+
+    What is at hand can be given as for ``Rewarded.during``.
+    """
+    flags = (
+        filing_rule_flags,
+        partial(application_cooldown_flags, tasks=tasks),
+        partial(survey_rule_flags, tasks=survey_tasks, rates=rates),
+    )
     return concurrently(warehouse.spark, [partial(flag, warehouse.spark, warehouse, config) for flag in flags])
 
 
@@ -76,11 +93,27 @@ def _disagreements(
     )
 
 
+def _disputable_tasks(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
+    """The eligible tasks on which the audit and the scoring can differ, with all that can block them, materialized.
+
+    The two differ in how they combine the cooldowns, which leaves a customer's only task untouched, and in that
+    the audit also judges surveys whose finish is dated before the campaign.
+    """
+    keys = ("task_id", "task_manager_id", "lead_id", "qr_id", "research_apply_id", *IDENTITY)
+    times = ("applied_at", "started_at", "finished_at")
+    tasks = materialize(eligible(warehouse, config).select(*keys, *times, "is_eligible"))
+    marked = mark_alone(tasks, CUSTOMER_KEYS.values(), "task_id")
+    return materialize(marked.where(~F.col(ALONE) | (F.col("finished_at") < config.campaign_start)).drop(ALONE))
+
+
 def audit_scoring_disagreement(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
     """The records that exactly one of the audit and the scoring accepts."""
     warehouse = open_warehouse(spark, source)
-    filings, applications, surveys = _all_verdicts(warehouse, config)
-    rewarded = Rewarded.during(warehouse, config, config.since_start)
+    tasks = _disputable_tasks(warehouse, config)
+    rates = finish_rates(warehouse, config, wanted=tasks).select("research_apply_id", "finish_rate")
+    credited, rates = materialize_all(attributed(tasks, warehouse), rates)
+    filings, applications, surveys = _all_verdicts(warehouse, config, credited, tasks, rates)
+    rewarded = Rewarded.during(warehouse, config, config.since_start, credited, tasks, rates)
     by_activity = [
         _disagreements("filing", filings, "is_valid", rewarded.filings, "filing_id", "created_at"),
         _disagreements("application", applications, "cooldown_kept", rewarded.applications, "task_id", "apply_date"),

@@ -43,7 +43,7 @@ def audit_run(
         def publish_task_audits() -> None:
             watched = meter.watching("applicants")
             tasks = task_history(watched, config, config.period) if groundwork.tasks is None else groundwork.tasks
-            audits = TaskAudits(warehouse, config, tasks).for_both()
+            audits = TaskAudits(warehouse, config, tasks, groundwork.particulars).for_both()
             steps = [
                 lambda: publish("application_audit", audits.applications()),
                 lambda: publish("survey_audit", audits.surveys(groundwork.rates)),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from fairtally.analysis.parse_losses import loss_counters
 from fairtally.config import CampaignConfig
 from fairtally.plans.completion import finish_rates
-from fairtally.plans.tasks import task_history
+from fairtally.plans.filings import filings_bearing_on
+from fairtally.plans.tasks import task_history, task_particulars
 from fairtally.sources.warehouse import Warehouse
 from fairtally.workspace import concurrently, materialize, materialize_all
 
@@ -17,11 +18,16 @@ _COUNTED = ("applicants", "filings")
 
 @dataclass(frozen=True)
 class Groundwork:
-    """A period's ``task_history`` and ``finish_rates``, and ``loss_counters`` by table. A run makes what is missing."""
+    """A period's ``task_history``, ``finish_rates`` and ``task_particulars``, and ``loss_counters`` by table.
+
+    A run makes what is missing. ``filings`` are the ``filings_bearing_on`` the period, to be read in the table's place.
+    """
 
     tasks: DataFrame | None = None
     rates: DataFrame | None = None
     losses: dict[str, DataFrame] = field(default_factory=dict)
+    particulars: DataFrame | None = None
+    filings: DataFrame | None = None
 
     @classmethod
     def lay(cls, warehouse: Warehouse, config: CampaignConfig) -> Self:
@@ -30,6 +36,8 @@ class Groundwork:
             lambda: task_history(warehouse, config, config.period),
             lambda: materialize(finish_rates(warehouse, config, config.period)),
             lambda: materialize_all(*(warehouse[table].agg(*loss_counters(table)) for table in _COUNTED)),
+            lambda: task_particulars(warehouse, config, config.period),
+            lambda: filings_bearing_on(warehouse, config, config.period),
         ]
-        tasks, rates, losses = concurrently(warehouse.spark, steps)
-        return cls(tasks, rates, dict(zip(_COUNTED, losses, strict=True)))
+        tasks, rates, losses, particulars, filings = concurrently(warehouse.spark, steps)
+        return cls(tasks, rates, dict(zip(_COUNTED, losses, strict=True)), particulars, filings)

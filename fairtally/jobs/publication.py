@@ -29,7 +29,8 @@ def publish_period(
     warehouse = open_warehouse(spark, source)
     warehouse.verify(TABLES)
     runs, groundwork = (audit_run, scoring_run), Groundwork.lay(warehouse, config)
-    concurrently(spark, [partial(run, spark, warehouse, config, output, groundwork=groundwork) for run in runs])
+    narrowed = warehouse.replacing(filings=groundwork.filings)
+    concurrently(spark, [partial(run, spark, narrowed, config, output, groundwork=groundwork) for run in runs])
     tables = {}
     for store in (open_store(spark, output, name) for name in ("audit", config.mode.value)):
         register_reports(store, database, report_names(store), switch=[str(config.period.end)])

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fairtally.config import WEEKLY, CampaignConfig, Mode
 from fairtally.plans.leaderboards import TOTALS
-from fairtally.plans.scores import SCORING_TABLES, score_days
+from fairtally.plans.scores import SCORING_TABLES, Rewarded, score_days
+from fairtally.plans.tasks import marked_history
 from fairtally.sources.keyed import KeyedTable
 from fairtally.sources.store import Store, open_store
 from fairtally.sources.warehouse import Source, open_warehouse
@@ -21,7 +22,9 @@ _MAX_PARTS = 8
 
 def all_daily_scores(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
     """The daily scores, without milestones, of every day since the campaign began."""
-    return score_days(open_warehouse(spark, source), config.in_mode(Mode.WEEKLY), config.since_start)
+    warehouse, config, period = open_warehouse(spark, source), config.in_mode(Mode.WEEKLY), config.since_start
+    rewarded = Rewarded.during(warehouse, config, period, marked_history(warehouse, config))
+    return score_days(warehouse, config, period, rewarded)
 
 
 def merge_daily_scores(store: Store, scores: DataFrame) -> DataFrame:

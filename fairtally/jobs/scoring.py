@@ -47,6 +47,7 @@ class _Publisher:
         monthly = config.mode is Mode.MONTHLY
         # The QR code reports cover all months, whatever the period.
         span, extra = (config.since_start, MILESTONE_COLUMNS) if monthly else (period, ())
+        particulars = self._groundwork.particulars
 
         def judge_tasks() -> list[DataFrame]:
             watched, tasks = self._meter.watching("applicants"), self._groundwork.tasks
@@ -55,7 +56,7 @@ class _Publisher:
             rules = [
                 lambda: rewarded_applications(warehouse, config, span, *extra, tasks=tasks).drop("mobile", "id_card"),
                 lambda: rewarded_surveys(warehouse, config, period, tasks, self._groundwork.rates),
-                lambda: application_details(warehouse, config, span, tasks),
+                lambda: application_details(warehouse, config, span, tasks, None if monthly else particulars),
             ]
             return concurrently(warehouse.spark, [lambda rule=rule: materialize(rule()) for rule in rules])
 
@@ -67,7 +68,7 @@ class _Publisher:
             lambda: self._scores(Rewarded(filings, applications, surveys)),
             lambda: self._put("valid_filings", filing_details(filings, warehouse, config)),
             lambda: self._put("valid_applications", listed.where(during(F.col("apply_date"), period))),
-            lambda: self._put("valid_surveys", survey_details(surveys, warehouse, config)),
+            lambda: self._put("valid_surveys", survey_details(surveys, warehouse, config, particulars)),
         ]
         if monthly:
             steps.append(lambda: self._qr_code_reports(applications, listed))

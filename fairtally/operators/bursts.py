@@ -17,14 +17,28 @@ from fairtally.functions.times import SECONDS_PER_DAY, second_number, seconds_be
 from fairtally.operators.per_key import first_per_key
 
 
-def _cells(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int, last: str) -> DataFrame:
-    """The first row of each cell, with the cell's ``_size`` and its greatest value of ``last`` as ``_last``."""
+def _celled(rows: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
+    """Add the first second of each row's cell as ``_cell``."""
     if seconds < 0:
         raise ValueError("a burst limit cannot be negative")
-    second = F.col("_second")
-    timed = rows.dropna(subset=[*keys, order[0]]).withColumn("_second", second_number(F.col(order[0])))
-    celled = timed.withColumn("_cell", second - second % SECONDS_PER_DAY % (seconds + 1))
-    return first_per_key(celled, [*keys, "_cell"], order, _size=F.count("*"), _last=F.max(last))
+    second = second_number(F.col(time))
+    return rows.dropna(subset=[*keys, time]).withColumn("_cell", second - second % SECONDS_PER_DAY % (seconds + 1))
+
+
+def _cells(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> DataFrame:
+    """Each cell's ``_size``, the seconds that its rows ``_span``, and the ``order`` columns of the first one.
+
+    The other columns are those of any row. Each is an aggregate of its own, so Spark prunes the unread ones.
+    """
+    second = second_number(F.col(order[0]))
+    # The cell leads, as it tells rows apart at once when Spark sorts them for the aggregate.
+    cells = _celled(rows, keys, order[0], seconds).groupBy("_cell", *keys).agg(
+        F.min(F.struct(*order)).alias("_first"),
+        F.count("*").alias("_size"),
+        F.max(second - F.col("_cell")).alias("_reach"),
+        *[F.any_value(name).alias(name) for name in rows.columns if name not in (*keys, *order)],
+    )
+    return cells.select("*", "_first.*").withColumn("_span", F.col("_cell") + F.col("_reach") - second)
 
 
 def neighbour_gaps(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> DataFrame:
@@ -33,13 +47,14 @@ def neighbour_gaps(rows: DataFrame, keys: Sequence[str], order: Sequence[str], s
     ``next_row`` holds the next row's ``order`` columns. A row that has a neighbour within ``seconds``
     on its own day may be missing from the result; every other row is there.
     """
-    timeline = Window.partitionBy(*keys).orderBy("_cell")
+    time = F.col(order[0])
+    second, timeline = second_number(time), Window.partitionBy(*keys).orderBy(time)
     gaps = {
-        "gap_before": F.col("_second") - F.lag("_last").over(timeline),
-        "gap_after": F.lead("_second").over(timeline) - F.col("_second"),
+        "gap_before": second - second_number(F.lag(time).over(timeline)) - F.lag("_span").over(timeline),
+        "gap_after": second_number(F.lead(time).over(timeline)) - second,
         "next_row": F.lead(F.struct(*order)).over(timeline),
     }
-    cells = _cells(rows, keys, order, seconds, last="_second").withColumns(gaps)
+    cells = _cells(rows, keys, order, seconds).withColumns(gaps)
     return cells.where(F.col("_size") == 1).select(*rows.columns, *gaps)
 
 
@@ -56,8 +71,9 @@ def drop_bursts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seco
 def short_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> DataFrame:
     """Pieces for ``merge_runs``: ``started_at``, ``ended_at``, ``n_rows`` and the first row's tie-breakers."""
     time, *tie_breakers = order
-    cells = _cells(rows.select(*keys, *order), keys, order, seconds, last=time)
-    pieces = cells.withColumnsRenamed({time: "started_at", "_last": "ended_at", "_size": "n_rows"})
+    celled = _celled(rows.select(*keys, *order), keys, time, seconds)
+    pieces = first_per_key(celled, [*keys, "_cell"], order, _size=F.count("*"), _last=F.max(time))
+    pieces = pieces.withColumnsRenamed({time: "started_at", "_last": "ended_at", "_size": "n_rows"})
     return pieces.select(*keys, "started_at", "ended_at", "n_rows", *tie_breakers)
 
 

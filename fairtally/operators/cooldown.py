@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairtally.config import Period
@@ -28,6 +28,8 @@ from fairtally.operators.per_key import first_per_key, group_for_sorting
 
 # A row's place in time as a number: its day when counting calendar days, its second when counting elapsed time.
 TICK = "_tick"
+# Whether a row is known to share none of its keys with another row.
+ALONE = "_alone"
 _SECONDS_PER_CELL = 3_600
 
 
@@ -97,8 +99,13 @@ class Cooldown:
         """Filter by each set of keys in turn, so that later passes see only the survivors of earlier ones.
 
         With a ``period``, only its rows are returned. Earlier rows still block; later ones are not read.
+        If ``rows`` come from ``mark_alone``, those that are alone go round the passes, and the mark is dropped.
         """
-        survivors = self._history(rows, period)
+        survivors, identities = self._history(rows, period), list(identities)
+        if ALONE in rows.columns:
+            alone = survivors.where(ALONE).dropna(subset=[self.time, *(key for keys in identities for key in keys)])
+            contested = survivors.where(~F.col(ALONE)).drop(ALONE)
+            return self.cascade(contested, identities, period).unionByName(self._reported(alone.drop(ALONE), period))
         for keys in identities:
             survivors = self.filter(survivors, keys)
         return self._reported(survivors, period)
@@ -212,6 +219,20 @@ def _gather(rows: DataFrame, keys: Sequence[str], item: Column, name: str) -> Da
     return group_for_sorting(rows, keys).agg(F.sort_array(F.collect_list(item)).alias(name)).select(*keys, name)
 
 
+def mark_alone(rows: DataFrame, identities: Iterable[Sequence[str]], row_id: str) -> DataFrame:
+    """Add ``ALONE``, which is true only if no other row has the row's id or its keys under any of ``identities``.
+
+    Such a row neither blocks nor is blocked, in a cooldown over these rows or over any part of them. Only hashes of
+    the keys are counted; where two collide, the rows merely go unmarked. ``rows`` is read twice.
+    """
+    hashes = [F.xxhash64(F.lit(number), *keys) for number, keys in enumerate(identities)]
+    uses = rows.select(row_id, F.explode(F.array(*hashes)).alias("_key"))
+    holders = uses.groupBy("_key").agg(F.count("*").alias("_n_uses"), F.min(row_id).alias(row_id))
+    own_keys = holders.where(F.col("_n_uses") == 1).groupBy(row_id).agg(F.count("*").alias("_n_own"))
+    alone = F.col("_n_own").eqNullSafe(len(hashes)) & (F.count("*").over(Window.partitionBy(row_id)) == 1)
+    return rows.join(own_keys, row_id, "left").select(*rows.columns, alone.alias(ALONE))
+
+
 def sweep_cooldowns(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, lengths: str) -> DataFrame:
     """Run calendar-day cooldowns of several lengths while moving each row only once.
 

@@ -41,9 +41,13 @@ def filing_details(rewarded: DataFrame, warehouse: Warehouse, config: CampaignCo
 
 
 def application_details(
-    warehouse: Warehouse, config: CampaignConfig, period: Period, tasks: DataFrame | None = None
+    warehouse: Warehouse,
+    config: CampaignConfig,
+    period: Period,
+    tasks: DataFrame | None = None,
+    particulars: DataFrame | None = None,
 ) -> DataFrame:
-    """``valid_applications`` for any period. ``tasks`` is the ``task_history`` if that is at hand."""
+    """``valid_applications`` for any period, from its ``task_history`` and ``task_particulars`` if at hand."""
     stored_time = F.col("loan_apply_time")
     if tasks is None:
         tasks = attributed(customer_tasks(warehouse, config, up_to_end(stored_time, period)), warehouse)
@@ -51,7 +55,7 @@ def application_details(
     history = credited.select("task_id", "applied_at", *IDENTITY)
     survivors = application_cooldown(config).cascade(history, CUSTOMER_KEYS.values(), period)
     listed = during(stored_time, period) & (stored_time >= config.campaign_start)
-    details = described(warehouse.around(period), config, listed)
+    details = described(warehouse.around(period), config, listed, particulars=particulars)
     return with_readable_contacts(survivors.join(details, "task_id")).select(
         "task_id", "bank_name", "customer_name", "id_card", "mobile", "marketing_manager", "lead_manager", "origin",
         "qr_name", "qr_label", "product_name", "apply_date", "state", "rec_amount", "qr_id",
@@ -59,10 +63,12 @@ def application_details(
     )
 
 
-def survey_details(rewarded: DataFrame, warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
-    """``valid_surveys`` from the period's rewarded surveys."""
+def survey_details(
+    rewarded: DataFrame, warehouse: Warehouse, config: CampaignConfig, particulars: DataFrame | None = None
+) -> DataFrame:
+    """``valid_surveys`` from the period's rewarded surveys, and its ``task_particulars`` if at hand."""
     finished = during(F.col(FINISHED), config.period)
-    details = described(warehouse.around(config.period, FINISHED), config, finished, "task_manager_id")
+    details = described(warehouse.around(config.period, FINISHED), config, finished, "task_manager_id", particulars)
     shown = F.col("research_status").isin(*SURVEY_STATUSES) & bank_is_active(config)
     descriptors = (
         "bank_name", "customer_name", "id_card", "mobile", "product_name", "marketing_manager", "lead_manager",

@@ -15,6 +15,8 @@ from fairtally.jobs.handouts import publish_sheets
 from fairtally.jobs.losses import PARSE_LOSSES, LossMeter
 from fairtally.jobs.publication import publish_period
 from fairtally.plans.applications import rewarded_applications
+from fairtally.plans.audits import application_audit, filing_audit, survey_audit
+from fairtally.plans.details import valid_applications, valid_filings, valid_surveys
 from fairtally.plans.tasks import task_history
 from fairtally.sources.catalog import register_reports
 from fairtally.sources.store import ConflictError, Store
@@ -83,6 +85,36 @@ def test_a_publication_reads_the_answers_once_for_audit_and_scoring(spark, folde
     assert values(spark.table("read_once.valid_surveys"), "task_id") == [1]
 
 
+def test_a_publication_does_not_read_old_filings_and_tasks_again_for_each_report(spark, folder_of, tmp_path):
+    n_old, weeks_ago = 20_000, MONDAY - timedelta(days=30)
+    filings = [filing(number, c_date=str(weeks_ago)) for number in range(2, n_old)]
+    tasks = [task(number, weeks_ago, m_state=0) for number in range(2, n_old)]
+    source = folder_of(**IN_ORDER | {"filings": [filing(1), *filings], "loan_tasks": [surveyed(1), *tasks]})
+    n_read = task_totals(spark, lambda: publish_period(spark, source, WEEKLY, tmp_path, "read_little"))["read"]
+    assert n_read < 8 * n_old
+    assert values(spark.table("read_little.valid_surveys"), "task_id") == [1]
+
+
+def test_published_reports_equal_the_single_ones_on_null_keys_and_repeated_ids(spark, folder_of, tmp_path):
+    """The rows are made up. Filings outside the week take a phone, the null phone and an address from it."""
+    day = 86_400
+    filings = [
+        *(filing(number, name="客户") for number in (1, 2, 3, 4, 4)),
+        filing(5, mobile_phone=None),
+        filing(6, c_user=None, real_address=None),
+        filing(11, -30 * day, extentive52=filing(1)["mobile_phone"]),
+        filing(12, -31 * day, mobile_phone=None),
+        *(filing(number, number * day, real_address="2号") for number in range(20, 28)),
+    ]
+    tasks = [surveyed(1), surveyed(1, MONDAY - timedelta(days=9)), surveyed(2, a_user_id=None), task(3, qrcode=7)]
+    tables = {"filings": filings, "loan_tasks": tasks, "managers": IN_ORDER["managers"] * 2}
+    source = folder_of(**IN_ORDER | tables)
+    publish_period(spark, source, WEEKLY, tmp_path, "oddities")
+    for report in (filing_audit, application_audit, survey_audit, valid_filings, valid_applications, valid_surveys):
+        assert bag(spark.table(f"oddities.{report.__name__}").drop("period_end")) == bag(report(spark, source))
+    assert set(values(spark.table("oddities.filing_audit_valid"), "filing_id")) == {3, 4}
+
+
 def test_a_weeks_history_holds_the_customers_who_bear_on_it(spark, folder_of):
     """The contacts are made up. Task 3 takes the phone of task 2, which would have blocked 1 by its ID card."""
     contacts = {1: ("a", "A"), 2: ("b", "A"), 3: ("b", "B"), 4: ("c", "C")}
