audit_scoring_disagreement: skip customers whose contacts never vary

Symptom: Every returning customer's tasks went through the shuffles of both cooldowns, for applications and surveys, on both sides of the comparison.
Evidence: The event log shows the cooldown exchanges as the largest shuffle after the filing rules. Where a phone and an ID card occur only together, both rules keep the same tasks.
Fix: Compare only customers who share a contact with another, or who have a task with a missing or repeated id or a finish before the campaign.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2170 -> 1434 s, shuffle 8.19 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.48 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 8154 -> 4434 s, shuffle 52.03 -> 26.57 GB, spill 0.00 -> 0.00 GB, read 13.76 -> 8.84 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 573 -> 570 MB; with hot keys, at 1 GB of input CPU 2091 -> 1575 s, shuffle 8.18 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.47 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -10,7 +10,7 @@ from fairtally.config import WEEKLY, CampaignConfig
 from fairtally.functions.text import spelled_id
 from fairtally.functions.times import week_end
 from fairtally.operators.cooldown import ALONE, mark_alone
-from fairtally.operators.joins import stacked
+from fairtally.operators.joins import join_summary, stacked
 from fairtally.plans.applications import application_cooldown_flags, rewarded_applications
 from fairtally.plans.completion import finish_rates
 from fairtally.plans.details import application_details, filing_details, survey_details
@@ -96,14 +96,22 @@ def _disagreements(
 def _disputable_tasks(warehouse: Warehouse, config: CampaignConfig) -> DataFrame:
     """The eligible tasks on which the audit and the scoring can differ, with all that can block them, materialized.
 
-    The two differ in how they combine the cooldowns, which leaves a customer's only task untouched, and in that
-    the audit also judges surveys whose finish is dated before the campaign.
+    The two differ in how they combine the cooldowns, which leaves a customer's only task untouched, and all tasks of
+    a customer whose phone and ID card occur only together. They also differ on irregular tasks: those whose id is
+    missing or repeated, and those whose finish is dated before the campaign, which only the audit judges.
     """
     keys = ("task_id", "task_manager_id", "lead_id", "qr_id", "research_apply_id", *IDENTITY)
     times = ("applied_at", "started_at", "finished_at")
     tasks = materialize(eligible(warehouse, config).select(*keys, *times, "is_eligible"))
-    marked = mark_alone(tasks, CUSTOMER_KEYS.values(), "task_id")
-    return materialize(marked.where(~F.col(ALONE) | (F.col("finished_at") < config.campaign_start)).drop(ALONE))
+    early = F.col("finished_at") < config.campaign_start
+    repeated = F.count("task_id").over(Window.partitionBy("task_id")) != 1
+    marked = mark_alone(tasks, CUSTOMER_KEYS.values(), "task_id").withColumn("irregular", early | repeated)
+    contested = materialize(marked.where(~F.col(ALONE) | early).drop(ALONE))
+
+    per_customer = (F.min("task_id").alias("task_id"), F.bool_or("irregular").alias("irregular"))
+    customers = mark_alone(contested.groupBy(*IDENTITY).agg(*per_customer), CUSTOMER_KEYS.values(), "task_id")
+    disputable = customers.where(~F.col(ALONE) | F.col("irregular")).select(*IDENTITY)
+    return materialize(join_summary(contested.drop("irregular"), disputable, IDENTITY, "left_semi"))
 
 
 def audit_scoring_disagreement(spark: SparkSession, source: Source, config: CampaignConfig = WEEKLY) -> DataFrame:
