@@ -33,13 +33,13 @@ def merge_daily_scores(store: Store, scores: DataFrame) -> DataFrame:
     ``change`` is ``insert``, ``update``, ``delete`` or ``same``, going by the points and counts. The new
     values are read back from the table. The merge happens entirely or not at all, so it is safe to repeat.
     """
-    before = DAILY_SCORES.read(store)
+    stored, before = DAILY_SCORES.read(store), DAILY_SCORES.read_columns(store, TOTALS)
     with store.transaction() as transaction:
-        DAILY_SCORES.replace(transaction, before, scores)
+        DAILY_SCORES.replace(transaction, stored, scores)
     DAILY_SCORES.compact(store, _MAX_PARTS)
 
     keys, old, new = list(DAILY_SCORES.keys), F.col("old"), F.col("new")
-    after = DAILY_SCORES.read(store).select(*keys, F.struct(*TOTALS).alias("new"))
+    after = DAILY_SCORES.read_columns(store, TOTALS).select(*keys, F.struct(*TOTALS).alias("new"))
     compared = before.select(*keys, F.struct(*TOTALS).alias("old")).join(after, keys, "full")
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old != new, "update").otherwise("same")
     return compared.select(*keys, change.alias("change"), old["points"].alias("old_points"), "new.*")
